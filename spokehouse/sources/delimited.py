@@ -41,7 +41,7 @@ def header_positions(all_records: Column, names: Sequence[str]) -> Column:
 
 def cells(record: Column) -> Column:
     """The cells of a record, still with their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 

@@ -37,6 +37,7 @@ _FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
@@ -161,6 +162,9 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(columns)}, '' AS {_LOAD_COLUMN} LIMIT 0")
         schema = self.schema or self._written.get(loads[-1].name)
         reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
+        if self._format == "csv":
+            # Bare empty cells stay null; naming a text that never occurs keeps "" a string.
+            reader = reader.option("nullValue", secrets.token_hex())
         return reader.load(folders, self._format, schema)
 
     def _write(self, rows: DataFrame, mode: str, batch: str | None) -> None:
