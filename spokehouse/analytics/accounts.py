@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.graph import connected_components
+from spokehouse.operators.joins import lookup_side
 from spokehouse.operators.sales import ReadTable
 from spokehouse.session import materialize
 
@@ -18,16 +19,16 @@ def account_groups(read: ReadTable) -> DataFrame:
     """
     accounts = read("raw_customer").select("customerid", "personid", "storeid")
     persons = accounts.where(F.col("personid").isNotNull()).groupBy("personid")
-    first_stores = materialize(persons.agg(F.min("storeid").alias("first_store")))
+    first_stores = lookup_side(persons.agg(F.min("storeid").alias("first_store")))
     accounts = accounts.join(first_stores, "personid", "left")
     chains = connected_components(
         accounts.where(F.col("storeid") != F.col("first_store")).select("storeid", "first_store")
     )
 
     # A group is a chain of stores, or else a person without a store, or else a lone account.
-    kind = F.when(F.col("node").isNotNull(), "store").when(F.col("personid").isNotNull(), "person")
     anchor = F.struct(
-        kind.otherwise("account").alias("kind"),
+        F.col("node").isNotNull().alias("has_store"),
+        F.coalesce("node", "personid").isNotNull().alias("is_linked"),
         F.coalesce("root", "node", "personid", "customerid").alias("id"),
     )
     orders = read("raw_salesorderheader").groupBy("customerid").count()
@@ -42,4 +43,4 @@ def account_groups(read: ReadTable) -> DataFrame:
         F.count("*").alias("group_accounts"),
         F.zeroifnull(F.sum("count")).alias("group_orders"),
     )
-    return members.join(materialize(groups), "anchor").drop("anchor", "count")
+    return members.join(lookup_side(groups), "anchor").drop("anchor", "count")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import lookup_side
 from spokehouse.session import materialize
 
 MIN_SHARED_ORDERS = 2
@@ -28,8 +29,8 @@ def product_pairs(items: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> D
     support = items.groupBy("productid").agg(
         F.count("*").alias("orders"), F.bool_or(in_largest).alias("in_largest")
     )
-    frequent = materialize(support.where(F.col("orders") >= MIN_SHARED_ORDERS))
-    oversized = materialize(sizes.where(F.col("size") > items_per_block))
+    frequent = lookup_side(support.where(F.col("orders") >= MIN_SHARED_ORDERS))
+    oversized = lookup_side(sizes.where(F.col("size") > items_per_block))
     candidates = (
         items.where(~in_largest)
         .join(frequent, "productid")

@@ -34,9 +34,7 @@ def company_figures(figures: DataFrame, company: str) -> DataFrame:
 def competitor_trend(figures: DataFrame, home_company: str = HOME_COMPANY) -> DataFrame:
     """Each competitor's revenue, with ``point_no`` counting its rows by date, then amount."""
     points = revenues(figures, non_competitors(home_company))
-    # Repeated figures are equal in every column; a stored id lets them span several tasks.
-    points = materialize(points.withColumn("copy", F.monotonically_increasing_id()))
-    numbered = number_rows(points, "point_no", ["report_date", "revenue", "copy"], ["company_name"])
+    numbered = number_rows(points, "point_no", ["report_date", "revenue"], ["company_name"])
     return numbered.select(
         "company_name", F.col("point_no").cast("int"), "report_date", "revenue"
     ).orderBy("company_name", "point_no")

@@ -28,15 +28,16 @@ CONTROL_MEASURES = {
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each table of the star and, for facts, the sum of their measure."""
 
-    def control(name: str) -> DataFrame:
-        measure = F.col(CONTROL_MEASURES[name]) if name in CONTROL_MEASURES else F.lit(None)
-        return warehouse.read(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(measure.cast(MONEY)).alias("control_total"),
-        )
-
-    return union_all(map(control, STAR_TABLES))
+    def measures(name: str) -> DataFrame:
+        measure = f"CAST({CONTROL_MEASURES.get(name, 'NULL')} AS {MONEY}) AS measure"
+        return warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1 AS row", measure)
+
+    # A table without rows is listed too.
+    names = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit([*STAR_TABLES])))
+    rows = union_all([names.toDF("table_name"), *map(measures, STAR_TABLES)])
+    return rows.groupBy("table_name").agg(
+        F.count("row").alias("row_count"), F.sum("measure").alias("control_total")
+    )
 
 
 def sales_reconciliation(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +97,7 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
 
     def repeated(table: str, column: str) -> DataFrame:
         return duplicate_keys(warehouse.read(table), [column]).select(
-            F.lit("repeated"), F.lit(table), F.lit(column), F.col(column).cast("string"), "row_count"
+            *map(F.lit, ("repeated", table, column)), F.col(column).cast("string"), "row_count"
         )
 
     unknown = orphan_keys(warehouse.read, FOREIGN_KEYS).select(

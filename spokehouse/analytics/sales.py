@@ -75,7 +75,7 @@ def rank_salespeople(read: ReadTable) -> DataFrame:
     year_before = Window.partitionBy("employeeid").orderBy("year").rangeBetween(-1, -1)
     change = (F.col("total_sales") - F.max("total_sales").over(year_before)).cast(MONEY)
     staff = yearly.withColumn("sales_change", change).join(sales.employees(read), "employeeid")
-    ranked = rank_rows(staff, "rank", "total_sales", "employeeid", group=["department", "year"])
+    ranked = rank_rows(staff, "rank", "total_sales", group=["department", "year"])
     return ranked.select(
         "year",
         "employeeid",

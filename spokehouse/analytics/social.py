@@ -110,7 +110,7 @@ def _name_lengths(catalogue: DataFrame, max_inline_openings: int) -> Lookup:
     If the catalogue has too many opening terms to send along, every term gets all lengths.
     """
     name = terms(F.col("name"))
-    shapes = catalogue.select(F.get(name, 0).alias("opening"), F.size(name).alias("length")).dropna()
+    shapes = catalogue.select(F.get(name, 0), F.size(name)).toDF("opening", "length").dropna()
     openings = shapes.groupBy("opening").agg(F.collect_set("length")).take(max_inline_openings + 1)
     if len(openings) <= max_inline_openings:
         return inline_lookup(dict(openings), "array<int>")

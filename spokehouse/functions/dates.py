@@ -11,8 +11,13 @@ _LEADING_TIME = r"\A(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) - "
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def is_time(text: Column) -> Column:
+    """Whether the text is a real time written as ``yyyy-MM-dd H:mm:ss``; false for null."""
+    return text.try_cast("timestamp_ntz").isNotNull() & text.rlike(_TIME)
+
+
 def parse_time(text: Column) -> Column:
-    """The time written as ``yyyy-MM-dd H:mm:ss``; null for other text and impossible times."""
+    """The time in a text that passes :func:`is_time`, else null."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.session import materialize
 from spokehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,8 @@ def label_accuracy(rows: DataFrame, known: str, predicted: str) -> DataFrame:
 
 def report(warehouse: Warehouse, model: str, figures: DataFrame) -> dict[str, float]:
     """Add a row of ``figures`` to the model's metrics table, log it and return it."""
-    seen = Observation()
-    observed = figures.observe(seen, *(F.first(name).alias(name) for name in figures.columns))
-    warehouse.metrics(model).append(observed.withColumn("evaluated_at", F.current_timestamp()))
-    log.info("%s: %s", model, seen.get)
-    return seen.get
+    figures = materialize(figures)
+    warehouse.metrics(model).append(figures.withColumn("evaluated_at", F.current_timestamp()))
+    values = figures.first().asDict()
+    log.info("%s: %s", model, values)
+    return values

@@ -31,7 +31,7 @@ def forecast_temperatures(climate: DataFrame, test_from: datetime.date) -> DataF
     previous = F.col("previous_c")
     pulls = (F.avg("actual_c").over(history.rangeBetween(-n, -1)) - previous for n in LOOKBACK_DAYS)
     days = materialize(
-        climate.select("zone_name", "measurement_date", F.col("avg_temperature_c").alias("actual_c"))
+        climate.selectExpr("zone_name", "measurement_date", "avg_temperature_c AS actual_c")
         .dropna(subset="actual_c")
         .withColumn("previous_c", F.max("actual_c").over(history.rangeBetween(-1, -1)))
         .withColumn("features", F.array(*pulls))
@@ -63,7 +63,8 @@ def forecast_demand(read: ReadTable, year: int) -> DataFrame:
     catalogue = read("raw_product").select("productid")
     monthly = materialize(
         dated_lines(read)
-        .groupBy("productid", F.year("orderdate").alias("year"), F.month("orderdate").alias("month"))
+        .withColumns({"year": F.year("orderdate"), "month": F.month("orderdate")})
+        .groupBy("productid", "year", "month")
         .agg(F.zeroifnull(F.sum("orderqty")).alias("units"))
         .join(catalogue, "productid", "left_semi")
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,44 +17,36 @@ from spokehouse.session import materialize
 
 VOCABULARY_SIZE = 20_000
 LEADING_WORDS = 8
-# A word in a larger share of the posts says nothing about any one theme.
-MAX_POST_SHARE = 0.2
 
-_POSTS_PER_STEP = 2_000
+_MIN_POSTS_PER_STEP = 500
 
 
 def main_topics(posts: DataFrame, topics: int = 8, steps: int = 20, seed: int = 1) -> DataFrame:
     """Each non-blank post's main theme, that theme's share in the post, and its leading words.
 
     Themes are learned by online latent Dirichlet allocation, whose ``steps`` mini-batches add up
-    to at least the number of posts. A post without any telling word has no theme.
+    to at least the number of posts. A post that has only stop words, and words that no other post
+    uses, has no theme.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     telling = F.array_except(words(F.col("tweet_text")), stop_words)
     texts = materialize(non_blank(posts).select("post_id", telling.alias("words")))
-    count = texts.count()
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=2,
-        maxDF=max(2, count * max(MAX_POST_SHARE, 1 / topics)),
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2
     ).fit(texts)
 
     leading, mixes = [], texts.withColumn("mix", F.array(F.lit(0.0)))
-    if vocabulary.vocabulary:
-        vectors = vocabulary.transform(texts)
+    if vocabulary := counter.vocabulary:
+        vectors = counter.transform(texts)
         model = LDA(
             k=topics,
             maxIter=steps,
             seed=seed,
-            subsamplingRate=min(1.0, max(1 / steps, _POSTS_PER_STEP / count)),
+            subsamplingRate=min(1.0, max(1 / steps, _MIN_POSTS_PER_STEP / texts.count())),
             learningOffset=1.0,
             optimizeDocConcentration=False,
         ).fit(vectors)
-        known = vocabulary.vocabulary
-        described = sorted(model.describeTopics(LEADING_WORDS).collect())
-        leading = [" ".join(known[term] for term in topic.termIndices) for topic in described]
+        leading = _leading_words(model, vocabulary)
         mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
 
     share = F.nullif(F.array_max("mix"), F.lit(0.0))
@@ -62,3 +57,11 @@ def main_topics(posts: DataFrame, topics: int = 8, steps: int = 20, seed: int =
         share.alias("topic_share"),
         F.get(F.lit(leading).cast("array<string>"), topic_no - 1).alias("topic_words"),
     )
+
+
+def _leading_words(model: LDAModel, vocabulary: Sequence[str]) -> list[str]:
+    """Rank a theme's words by weight times exclusiveness, so that those of all themes drop back."""
+    weights = model.topicsMatrix().toArray()
+    relevance = weights * weights / weights.sum(axis=1, keepdims=True)
+    ranked = np.argsort(-relevance, axis=0)[:LEADING_WORDS]
+    return [" ".join(vocabulary[word] for word in theme) for theme in ranked.T]

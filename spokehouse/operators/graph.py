@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import lookup_side
 from spokehouse.session import materialize
 
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 1_000_000
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -22,16 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     method (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number of
     steps grows with the logarithm of the longest chain.
     """
-    links = _contract_batches(links.toDF("node", "root"))
+    links = _shorten_chains(links.toDF("node", "root"))
     while not _all_stars(links):
-        links = _contract_batches(_small_star(materialize(_large_star(links))))
+        links = _shorten_chains(_small_star(materialize(_large_star(links))))
     return links.distinct()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _shorten_chains(links: DataFrame) -> DataFrame:
     """Shorten the chains within each Arrow batch, the way a sum is combined before a shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def find(parents: dict[int, int], node: int) -> int:
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = node = parents[parent]
@@ -45,7 +46,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
             nodes = [node for node in parents if parents[node] != node]
             yield pa.record_batch([nodes, [find(parents, n) for n in nodes]], schema=batch.schema)
 
-    return materialize(links.distinct().mapInArrow(contract, links.schema))
+    return materialize(links.distinct().mapInArrow(shorten, links.schema))
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -56,9 +57,8 @@ def _all_stars(links: DataFrame) -> bool:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    # Spark splits a hub's rows in a join only if neither side is an aggregate, so this is stored.
-    least = materialize(links.groupBy("node").agg(F.min("root").alias("least")))
-    return links.join(least, "node")
+    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    return links.join(lookup_side(least), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -80,44 +80,55 @@ def page_rank(
     """Weighted PageRank over undirected links, each given once as two nodes and a weight.
 
     Returns each ``node`` with its number of ``neighbours``, their ``link_weight`` and its
-    ``score``. The links are laid out once, a hub's over several shards, and stay where they are;
-    a step only moves scores.
+    ``score``. The links are laid out once and stay where they are; a step only moves scores.
+
+    With no more nodes than ``links_per_shard``, all scores are broadcast and each node's incoming
+    links lie together, so a step needs no shuffle. Beyond that, links lie with their sender, a
+    hub's in several shards, and each score is sent to its own shards only.
     """
     links = materialize(links.toDF("node", "neighbour", "weight"))
     links = links.union(links.select("neighbour", "node", "weight"))
-    nodes = materialize(
-        links.groupBy("node").agg(
-            F.count("*").alias("neighbours"),
-            F.sum("weight").alias("link_weight"),
-            F.ceil(F.count("*") / links_per_shard).alias("shards"),
-        )
+    nodes = links.groupBy("node").agg(
+        F.count("*").alias("neighbours"),
+        F.sum("weight").alias("link_weight"),
+        F.ceil(F.count("*") / links_per_shard).alias("shards"),
     )
-    start = 1 / max(nodes.count(), 1)
-    targets = nodes.select(F.col("node").alias("neighbour"), F.col("shards").alias("its_shards"))
-    shares = materialize(
-        links.join(nodes, "node")
-        .join(targets, "neighbour")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("neighbour"), "shards").alias("shard"),
-            "neighbour",
-            "its_shards",
-            (F.col("weight") / F.col("link_weight")).alias("share"),
-        )
-    )
-    shares = shares.repartition("node", "shard").persist()
-
-    to_shards = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    receiver = (F.col("neighbour").alias("node"), F.col("its_shards").alias("shards"))
-    received = (1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("node", "shards", F.lit(start).alias("score"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    count = max(nodes.count(), 1)
+    few = count <= links_per_shard
+    layout = ["to_id"] if few else ["id", "shard"]
+    shares = materialize(_shares(links, nodes)).repartition(*layout).persist()
+
+    def flows(scores: DataFrame) -> DataFrame:
+        if few:
+            return shares.join(F.broadcast(scores), "id")
+        sent = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        return shares.join(sent.hint("shuffle_hash"), layout)
+
+    received = (1 - damping) / count + damping * F.sum(F.col("score") * F.col("share"))
+    next_scores = (received.alias("score"), F.max("to_shards").alias("shards"))
+    scores = nodes.select("id", "shards", F.lit(1 / count).alias("score"))
     try:
         for step in range(1, steps + 1):
-            sent = scores.select("node", to_shards, "score").hint("shuffle_hash")
-            flows = shares.join(sent, ["node", "shard"])
-            scores = flows.groupBy(*receiver).agg(received.alias("score"))
+            scores = flows(scores).groupBy(F.col("to_id").alias("id")).agg(*next_scores)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
     finally:
         shares.unpersist()
-    return nodes.join(scores, "node").select("node", "neighbours", "link_weight", "score")
+    return nodes.join(scores, "id").select("node", "neighbours", "link_weight", "score")
+
+
+def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link between numbered nodes, with the share of its sender's score that it carries."""
+    receivers = nodes.select("node", "id", "shards").toDF("neighbour", "to_id", "to_shards")
+    return (
+        links.join(nodes.hint("shuffle_hash"), "node")
+        .join(receivers.hint("shuffle_hash"), "neighbour")
+        .select(
+            "id",
+            F.pmod(F.xxhash64("to_id"), "shards").alias("shard"),
+            "to_id",
+            "to_shards",
+            (F.col("weight") / F.col("link_weight")).alias("share"),
+        )
+    )

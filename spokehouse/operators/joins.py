@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Choosing how to join by the measured size of one side."""
 
 from __future__ import annotations
 
@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from spokehouse.session import materialize
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_VALUES = 4_000_000
 
 
-def rows_with_ids(
-    rows: DataFrame, ids: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
-) -> DataFrame:
-    """The rows whose id is in ``ids``, a single column of distinct integers.
+def lookup_side(rows: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Compute the smaller side of a join, whose columns are numbers, and count it.
 
-    The ids are counted first. If they are few, ``rows`` is filtered where it lies; if not, both
-    sides are shuffled.
+    Few values are broadcast, so that the other side stays where it is. Many are joined by
+    shuffling both sides, and Spark then splits hot keys, which it can't do while a side is an
+    aggregate. Its own estimate of an aggregate's size is often off by orders of magnitude.
     """
-    ids = materialize(ids)
-    wanted = F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids
-    return rows.join(wanted, ids.columns, "left_semi").select(rows.columns)
+    rows = materialize(rows)
+    few = rows.count() * len(rows.columns) <= max_values
+    return F.broadcast(rows) if few else rows.hint("merge")

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.expressions import Lookup, inline_lookup
 from spokehouse.functions.means import finite
 from spokehouse.functions.sentiment import sentiment_category, sentiment_score, sentiment_tokens
+from spokehouse.schemas import SOURCE_TABLES
 from spokehouse.session import materialize
 
 MAX_INLINE_WORDS = 50_000
 
+# A few English words to start from, by polarity, and intensifiers by their factor.
+_STARTER_POLARITIES = {
+    1.0: "amazing awesome best excellent fantastic perfect superb wonderful",
+    0.75: "beautiful good great happy impressed impressive love loved lovely loving",
+    0.5: "better comfortable enjoy enjoyed friendly fun helpful nice recommend reliable",
+    0.25: "durable easy fast fine smooth solid sturdy worth",
+    -0.25: "delayed expensive heavy late noisy slow",
+    -0.5: "broke broken faulty flimsy overpriced poor rude uncomfortable worse",
+    -0.75: "bad disappointed disappointing frustrating hate unhappy useless",
+    -1.0: "awful dreadful horrible terrible worst",
+}
+_STARTER_INTENSITIES = {
+    1.5: "absolutely extremely incredibly",
+    1.25: "really so very",
+    0.5: "slightly somewhat",
+}
+
 
 class Lexicon:
     """A table of ``word``, ``polarity`` and ``intensity``, ready to score posts.
@@ -35,6 +53,13 @@ class Lexicon:
                 inline_lookup(polarity, "double"), inline_lookup(intensity, "double")
             )
 
+    @classmethod
+    def starter(cls, spark: SparkSession) -> Lexicon:
+        """A small English lexicon, for a first run before a proper word list is at hand."""
+        rows = [(w, p, None) for p, some in _STARTER_POLARITIES.items() for w in some.split()]
+        rows += [(w, None, i) for i, some in _STARTER_INTENSITIES.items() for w in some.split()]
+        return cls(spark.createDataFrame(rows, SOURCE_TABLES["sentiment_lexicon"]))
+
     def score(self, posts: DataFrame) -> DataFrame:
         """Add ``sentiment_score`` and ``sentiment_category``, judged on ``tweet_text``."""
         if self._inline_score is None:

@@ -18,8 +18,8 @@ from spokehouse.session import materialize
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[str], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows from 1 without gaps. ``order`` has to tell all rows apart."""
-    within_slice = Window.partitionBy("_slice", *group).orderBy(*order)
+    """Number each group's rows from 1 without gaps; equal rows get consecutive numbers."""
+    within_slice = Window.partitionBy("_slice", *group).orderBy(*order, "_row")
     return (
         _sliced(rows, [*group, *order], _group_before=group)
         .withColumn(name, F.col("_group_before") + F.row_number().over(within_slice))
@@ -27,18 +27,12 @@ def number_rows(
     )
 
 
-def rank_rows(
-    rows: DataFrame, name: str, measure: str, row_id: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Rank each group's rows from the greatest ``measure`` down; ties share a rank.
-
-    ``row_id`` only serves to spread a large tie over several slices.
-    """
+def rank_rows(rows: DataFrame, name: str, measure: str, group: Sequence[str] = ()) -> DataFrame:
+    """Rank each group's rows from the greatest ``measure`` down; ties share a rank."""
     within_slice = Window.partitionBy("_slice", *group).orderBy(F.desc(measure))
     rank = F.col("_group_before") - F.col("_tie_before") + F.rank().over(within_slice)
-    order = [*group, F.desc(measure), row_id]
     return (
-        _sliced(rows, order, _group_before=group, _tie_before=[*group, measure])
+        _sliced(rows, [*group, F.desc(measure)], _group_before=group, _tie_before=[*group, measure])
         .withColumn(name, rank)
         .select(*rows.columns, name)
     )
@@ -46,11 +40,14 @@ def rank_rows(
 
 def _sliced(rows: DataFrame, order: Sequence[str | Column], **runs: Sequence[str]) -> DataFrame:
     """Add ``_slice`` and, for each of ``runs``, the count of equal rows in earlier slices."""
-    # Spark picks the cuts by sampling, so they are fixed before anything is counted.
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    if sliced.rdd.getNumPartitions() <= 1:
-        return sliced.withColumns({name: F.lit(0).cast("bigint") for name in runs})
+    # A stored id lets a large tie span slices, and keeps its order when a task is run again.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    if rows.rdd.getNumPartitions() <= 1:
+        return rows.withColumns(dict.fromkeys(["_slice", *runs], F.lit(0).cast("bigint")))
 
+    # Spark picks the cuts by sampling, so they are fixed before anything is counted.
+    ranges = rows.repartitionByRange(*order, "_row")
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     result = sliced
     for name, keys in runs.items():
         place = F.struct("_slice", *keys).alias("_place")

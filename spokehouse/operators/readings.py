@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.dates import parse_time
+from spokehouse.functions.dates import is_time
 from spokehouse.functions.means import finite, rounded_mean, total
 from spokehouse.sources import delimited
 from spokehouse.sources.documents import decode_files
@@ -21,6 +21,9 @@ SENSOR_HEADERS = {
     "reading_date": "date",
     "temperature": "temperature",
 }
+
+REJECT_REASONS = ("no_time", "bad_time", "no_zone")
+
 _MEASURES = ("temperature_c", "humidity_percent", "temperature")
 _CLIMATE = ("measurement_date", "zone_name", "avg_temperature_c", "avg_humidity_percent")
 
@@ -53,29 +56,22 @@ def _number(cell: Column) -> Column:
     return F.when(~cell.rlike("[dDfFxX]"), finite(cell.try_cast("double")))
 
 
-def classify_readings(readings: DataFrame) -> DataFrame:
-    """Add the typed time ``measured_at``, and a ``reason`` to readings that can't be used."""
-    reason = (
-        F.when(F.col("reading_time").isNull(), "no_time")
-        .when(F.col("measured_at").isNull(), "bad_time")
-        .when(F.col("zone_id").isNull(), "no_zone")
-    )
-    timed = readings.withColumn("measured_at", parse_time(F.col("reading_time")))
-    return timed.withColumn("reason", reason)
-
-
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings with a real time and a zone, which become ``measured_at`` and ``zone_name``."""
+    written = F.col("reading_time")
     return (
-        readings.withColumn("measured_at", parse_time(F.col("reading_time")))
-        .where(F.col("zone_id").isNotNull() & F.col("measured_at").isNotNull())
+        readings.where(F.col("zone_id").isNotNull() & is_time(written))
+        .withColumn("measured_at", written.try_cast("timestamp_ntz"))
         .withColumnRenamed("zone_id", "zone_name")
     )
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:
-    """All other readings, unchanged, with their ``reason``."""
-    return classify_readings(readings).where(F.col("reason").isNotNull()).drop("measured_at")
+    """All other readings, unchanged, with the first of the ``REJECT_REASONS`` that applies."""
+    written = F.col("reading_time")
+    faults = (written.isNull(), ~is_time(written), F.col("zone_id").isNull())
+    reason = F.coalesce(*map(F.when, faults, REJECT_REASONS))
+    return readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def daily_totals(usable: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.amounts import line_total
 from spokehouse.functions.dates import date_key
 from spokehouse.functions.text import full_name
-from spokehouse.operators.joins import rows_with_ids
+from spokehouse.operators.joins import lookup_side
 
 # Gives a table of the order database by name, from its source or from a staged copy.
 ReadTable = Callable[[str], DataFrame]
@@ -128,9 +128,11 @@ def sales_facts(read: ReadTable, one_vendor: bool = False) -> DataFrame:
     supply = read("raw_productvendor").select("productid", vendor)
     if one_vendor:
         supply = supply.groupBy("productid").agg(F.min("vendorid").alias("vendorid"))
+    # Spark can't estimate the joined orders, and would rather broadcast well-compressed lines.
+    orders = with_store(dated_orders(read), read).hint("merge")
     return (
         read("raw_salesorderdetail")
-        .join(with_store(dated_orders(read), read), "salesorderid")
+        .join(orders, "salesorderid")
         .join(supply, "productid", "left")
         .select(
             "salesorderid",
@@ -156,16 +158,16 @@ def rejected_lines(read: ReadTable) -> DataFrame:
     The affected orders are found from ids alone, which spares the lines a second shuffle.
     """
     lines, headers = read("raw_salesorderdetail"), read("raw_salesorderheader")
-    ordered = lines.select("salesorderid").distinct()
-    affected = ordered.join(dated_orders(read), "salesorderid", "left_anti")
-    undated = headers.where(F.col("orderdate").isNull()).select(
-        "salesorderid", F.lit("no_order_date").alias("reason")
-    )
-    return (
-        rows_with_ids(lines, affected)
-        .join(undated, "salesorderid", "left")
-        .select(*lines.columns, F.coalesce("reason", F.lit("no_header")).alias("reason"))
+    has_header = F.col("dated").isNotNull().alias("has_header")
+    affected = (
+        lines.select("salesorderid")
+        .distinct()
+        .join(headers.withColumn("dated", F.col("orderdate").isNotNull()), "salesorderid", "left")
+        .where(~F.col("dated").eqNullSafe(True))
+        .select("salesorderid", has_header)
     )
+    reason = F.when(F.col("has_header"), "no_order_date").otherwise("no_header").alias("reason")
+    return lines.join(lookup_side(affected), "salesorderid").select(*lines.columns, reason)
 
 
 def substitute(read: ReadTable, **tables: DataFrame) -> ReadTable:

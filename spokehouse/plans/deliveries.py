@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.dates import month_key
 from spokehouse.functions.means import TOTAL_TYPE, add_totals
 from spokehouse.operators.readings import (
+    REJECT_REASONS,
     daily_totals,
     rejected_readings,
     usable_readings,
@@ -18,8 +19,6 @@ from spokehouse.session import run_together
 from spokehouse.sources.tables import Table
 from spokehouse.warehouse import Warehouse
 
-REJECT_REASONS = ("no_time", "bad_time", "no_zone")
-
 # The columns of `zone_days` that are of use to a reader; the others serve the next merge.
 DAILY_MEANS = (
     "measurement_date",

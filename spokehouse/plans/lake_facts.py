@@ -34,7 +34,8 @@ log = logging.getLogger(__name__)
 def load_temperature_facts(warehouse: Warehouse, climate: DataFrame) -> None:
     """Store daily means per zone as ``fact_warehouse_temperature``."""
     climate = materialize(climate)
-    _load(warehouse, "fact_warehouse_temperature", "dim_warehouse_zone", "measurement_date", climate)
+    fact, dimension = "fact_warehouse_temperature", "dim_warehouse_zone"
+    _load(warehouse, fact, dimension, "measurement_date", climate)
 
 
 def load_readings(warehouse: Warehouse, readings: DataFrame) -> None:

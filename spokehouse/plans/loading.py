@@ -76,7 +76,7 @@ def extend_calendar(warehouse: Warehouse, rows: DataFrame, day: str) -> None:
 
 def replace_facts(warehouse: Warehouse, fact: str, rows: DataFrame) -> None:
     """Make ``rows`` the whole fact table, each under an id of its own."""
-    warehouse.table(fact).replace(_with_ids(rows, fact, above=0))
+    warehouse.table(fact).replace(_ready_to_store(rows, fact, above=0))
 
 
 def append_facts(warehouse: Warehouse, fact: str, rows: DataFrame, batch: str) -> None:
@@ -87,12 +87,16 @@ def append_facts(warehouse: Warehouse, fact: str, rows: DataFrame, batch: str) -
     # Ids rise from load to load, so the newest load that has rows holds the highest one.
     newest_first = (table.read_load(load) for load in reversed(table.loads()))
     peaks = (facts.agg(F.max(STAR_TABLES[fact].key)).first()[0] for facts in newest_first)
-    table.append(_with_ids(rows, fact, above=next(filter(None, peaks), 0)), batch)
+    table.append(_ready_to_store(rows, fact, above=next(filter(None, peaks), 0)), batch)
 
 
-def _with_ids(rows: DataFrame, fact: str, above: int) -> DataFrame:
-    """Each task counts in a range of its own, so ids stay unique when a task is run again."""
-    return rows.withColumn(STAR_TABLES[fact].key, F.monotonically_increasing_id() + (above + 1))
+def _ready_to_store(rows: DataFrame, fact: str, above: int) -> DataFrame:
+    """Each task counts ids in a range of its own, so they stay unique when a task is run again."""
+    declared = STAR_TABLES[fact]
+    if declared.partition_by:
+        # Otherwise every task writes a small file for every year. Large years are split.
+        rows = rows.hint("rebalance", *declared.partition_by)
+    return rows.withColumn(declared.key, F.monotonically_increasing_id() + (above + 1))
 
 
 def upsert(

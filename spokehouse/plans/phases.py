@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from spokehouse.session import run_together
 
 log = logging.getLogger(__name__)
 
+# The steps of a job by name, in the order in which they have to run.
+Phases = Mapping[str, Callable[[], None]]
+
 
 class PhaseFailed(RuntimeError):
     """A job stopped in ``phase``. What earlier phases stored is intact; run the job again."""
@@ -18,13 +26,21 @@ class PhaseFailed(RuntimeError):
         self.phase = phase
 
 
-@contextmanager
-def phase(name: str) -> Iterator[None]:
-    """Log how long the block took, or raise :class:`PhaseFailed` for whatever went wrong in it."""
-    started = time.monotonic()
-    try:
-        yield
-    except Exception as cause:
-        log.error("Phase '%s' failed", name)
-        raise PhaseFailed(name, cause) from cause
-    log.info("Phase '%s' took %.1f s", name, time.monotonic() - started)
+def run_phases(spark: SparkSession, *jobs: Phases) -> None:
+    """Run independent jobs side by side. Once a phase has failed, no further phase begins."""
+    failed = threading.Event()
+
+    def run(phases: Phases) -> None:
+        for name, work in phases.items():
+            if failed.is_set():
+                return
+            started = time.monotonic()
+            try:
+                work()
+            except Exception as cause:
+                failed.set()
+                log.error("Phase '%s' failed", name)
+                raise PhaseFailed(name, cause) from cause
+            log.info("Phase '%s' took %.1f s", name, time.monotonic() - started)
+
+    run_together(spark, *(partial(run, phases) for phases in jobs))

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
 
 from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules
 from spokehouse.plans.lake_facts import load_staged_summaries
-from spokehouse.plans.phases import phase
+from spokehouse.plans.phases import Phases, run_phases
 from spokehouse.plans.raw_zone import land_files
-from spokehouse.plans.sales_star import refresh_sales_star
+from spokehouse.plans.sales_star import sales_phases
 from spokehouse.plans.setup import reset_warehouse
-from spokehouse.plans.staging import Source
 from spokehouse.plans.summaries import summarise_files
-from spokehouse.session import run_together
 from spokehouse.sources.drop_folder import Drop
+from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 
 
@@ -30,12 +28,7 @@ def refresh_lake(
 
     Each phase reads only what the one before it stored. The sales tables are left alone.
     """
-    with phase("land the dropped files"):
-        land_files(warehouse, drop, rules)
-    with phase("summarise the landed files"):
-        summarise_files(warehouse, warehouse.raw_files().read(), lexicon, run_date, rules)
-    with phase("load the staged summaries"):
-        load_staged_summaries(warehouse)
+    run_phases(warehouse.spark, _lake_phases(warehouse, drop, lexicon, run_date, rules))
 
 
 def rebuild_warehouse(
@@ -45,16 +38,28 @@ def rebuild_warehouse(
     lexicon: Lexicon,
     run_date: datetime.date,
     rules: FileRules = DEFAULT_RULES,
-    source_names: Mapping[str, str] | None = None,
+    one_vendor: bool = False,
 ) -> None:
     """Empty the warehouse and fill it from the order database and the dropped files.
 
     The two halves share nothing but the calendar, so they run side by side.
     """
-    with phase("empty the warehouse"):
-        reset_warehouse(warehouse)
-    run_together(
+    run_phases(warehouse.spark, {"empty the warehouse": lambda: reset_warehouse(warehouse)})
+    run_phases(
         warehouse.spark,
-        lambda: refresh_sales_star(warehouse, source, source_names),
-        lambda: refresh_lake(warehouse, drop, lexicon, run_date, rules),
+        sales_phases(warehouse, source, one_vendor),
+        _lake_phases(warehouse, drop, lexicon, run_date, rules),
     )
+
+
+def _lake_phases(
+    warehouse: Warehouse, drop: Drop, lexicon: Lexicon, run_date: datetime.date, rules: FileRules
+) -> Phases:
+    def summarise() -> None:
+        summarise_files(warehouse, warehouse.raw_files().read(), lexicon, run_date, rules)
+
+    return {
+        "land the dropped files": lambda: land_files(warehouse, drop, rules),
+        "summarise the landed files": summarise,
+        "load the staged summaries": lambda: load_staged_summaries(warehouse),
+    }

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from functools import cache, partial
+
+from pyspark.sql import DataFrame
 
 from spokehouse.operators.integrity import orphan_keys
-from spokehouse.operators.sales import (
-    SALES_DIMENSIONS,
-    ReadTable,
-    rejected_lines,
-    sales_facts,
-)
+from spokehouse.operators.sales import SALES_DIMENSIONS, ReadTable, rejected_lines, sales_facts
 from spokehouse.plans.loading import append_facts, extend_calendar, insert_if_absent, replace_facts
-from spokehouse.plans.phases import phase
-from spokehouse.plans.staging import Source, stage_tables
+from spokehouse.plans.phases import Phases, run_phases
+from spokehouse.plans.staging import stage_tables
 from spokehouse.schemas import ORDER_TABLES, SALES_FOREIGN_KEYS, STAR_TABLES
 from spokehouse.session import run_together
+from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 
 
@@ -50,23 +47,28 @@ def append_sales_facts(
     append_facts(warehouse, "fact_sales", sales_facts(read, one_vendor), batch)
 
 
-def refresh_sales_star(
-    warehouse: Warehouse,
-    source: Source,
-    source_names: Mapping[str, str] | None = None,
-    one_vendor: bool = False,
-) -> None:
+def sales_phases(warehouse: Warehouse, source: Source, one_vendor: bool = False) -> Phases:
+    """The steps of :func:`refresh_sales_star`."""
+
+    @cache
+    def staged(name: str) -> DataFrame:
+        return warehouse.staging(name).read()
+
+    def report_unknown_keys() -> None:
+        warehouse.rejects("sales_keys").replace(orphan_keys(warehouse.read, SALES_FOREIGN_KEYS))
+
+    targets = {name: [name] for name in ORDER_TABLES}
+    return {
+        "stage the order database": lambda: stage_tables(warehouse, source, targets),
+        "load the sales dimensions": lambda: load_dimensions(warehouse, staged),
+        "load the sales facts": lambda: load_sales_facts(warehouse, staged, one_vendor),
+        "check the sales keys": report_unknown_keys,
+    }
+
+
+def refresh_sales_star(warehouse: Warehouse, source: Source, one_vendor: bool = False) -> None:
     """Stage the order database, then load the six dimensions and the fact from the copies.
 
-    ``source_names`` gives the source's own name for the tables that it calls differently.
     Facts with keys that no dimension knows stay, and are listed in the rejects ``sales_keys``.
     """
-    with phase("stage the order database"):
-        targets = {(source_names or {}).get(name, name): [name] for name in ORDER_TABLES}
-        stage_tables(warehouse, source, targets)
-        staged = {name: warehouse.staging(name).read() for name in ORDER_TABLES}
-    with phase("load the sales dimensions"):
-        load_dimensions(warehouse, staged.__getitem__)
-    with phase("load the sales facts"):
-        load_sales_facts(warehouse, staged.__getitem__, one_vendor)
-        warehouse.rejects("sales_keys").replace(orphan_keys(warehouse.read, SALES_FOREIGN_KEYS))
+    run_phases(warehouse.spark, sales_phases(warehouse, source, one_vendor))

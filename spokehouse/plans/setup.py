@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from spokehouse.plans.loading import seed_categories
-from spokehouse.schemas import STAGED_CSV, STAR_TABLES
+from spokehouse.schemas import STAR_TABLES
 from spokehouse.session import run_together
-from spokehouse.sources.tables import Table
 from spokehouse.warehouse import Warehouse
 
 
 def create_warehouse(warehouse: Warehouse) -> None:
     """Create the star's missing tables and seed the categories. Stored rows stay."""
-    missing = [table for table in _star(warehouse) if not table.exists()]
+    missing = [table for table in map(warehouse.table, STAR_TABLES) if not table.exists()]
     run_together(warehouse.spark, *(table.clear for table in missing))
     seed_categories(warehouse)
 
@@ -21,17 +20,5 @@ def reset_warehouse(warehouse: Warehouse) -> None:
 
     Missing star tables are created. Running tables belong to their streams and are left alone.
     """
-    others = [
-        warehouse.raw_files(),
-        warehouse.manifest(),
-        *map(warehouse.staged_csv, STAGED_CSV),
-        *map(warehouse.staging, warehouse.names_in("staging")),
-        *map(warehouse.rejects, warehouse.names_in("rejects")),
-    ]
-    tables = _star(warehouse) + [table for table in others if table.exists()]
-    run_together(warehouse.spark, *(table.clear for table in tables))
+    run_together(warehouse.spark, *(table.clear for table in warehouse.batch_tables()))
     seed_categories(warehouse)
-
-
-def _star(warehouse: Warehouse) -> list[Table]:
-    return [warehouse.table(name) for name in STAR_TABLES]

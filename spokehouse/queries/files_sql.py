@@ -60,7 +60,8 @@ FROM (
     SELECT path, string_split(replace(found[1], '"', ''), ',') AS header,
            string_split(replace(unnest(found[2:]), '"', ''), ',') AS cells
     FROM (
-        SELECT path, regexp_extract_all(ltrim(try(decode(content)), chr(65279)), '[^\r\n]+') AS found
+        SELECT path,
+               regexp_extract_all(ltrim(try(decode(content)), chr(65279)), '[^\r\n]+') AS found
         FROM ({FILE_INVENTORY}) JOIN landing_files USING (path)
         WHERE domain = 'sensors' AND extension = 'csv'
     )

@@ -20,7 +20,7 @@ from spokehouse.plans.refresh import rebuild_warehouse, refresh_lake
 from spokehouse.plans.setup import create_warehouse, reset_warehouse
 from spokehouse.plans.summaries import summarise_files
 from spokehouse.queries import inputs
-from spokehouse.schemas import ORDER_TABLES, STAR_TABLES
+from spokehouse.schemas import ORDER_TABLES
 from spokehouse.sources.parquet import ParquetSource
 from spokehouse.warehouse import Warehouse
 

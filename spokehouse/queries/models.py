@@ -48,7 +48,8 @@ def zone_temperature_forecast(
     spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM
 ) -> DataFrame:
     """Each held-out daily mean temperature beside its prediction from the days before."""
-    days = forecasts.forecast_temperatures(daily_climate(inputs.readings(spark, data_dir)), test_from)
+    climate = daily_climate(inputs.readings(spark, data_dir))
+    days = forecasts.forecast_temperatures(climate, test_from)
     error = evaluation.forecast_error(days, "actual_c", "predicted_c", "previous_c")
     evaluation.report(Warehouse.scratch(spark), "temperature_forecast", error)
     return days

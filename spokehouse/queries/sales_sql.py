@@ -72,7 +72,8 @@ FROM ({LINE_FACTS}) GROUP BY 1, 2
 """
 
 _UNKNOWN = " UNION ALL ".join(
-    f"SELECT '{name}id', {name}id FROM facts WHERE {name}id IS NOT NULL AND {name}id NOT IN ({known})"
+    f"SELECT '{name}id', {name}id FROM facts "
+    f"WHERE {name}id IS NOT NULL AND {name}id NOT IN ({known})"
     for name, known in _KNOWN.items()
 )
 

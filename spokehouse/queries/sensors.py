@@ -52,7 +52,8 @@ def zone_day_climate(
     """One zone's mean temperature and humidity on one day."""
     # Unlike a test of the parsed time, this one reaches the scan and skips other days' row groups.
     that_day = F.col("reading_time").startswith(day.isoformat())
-    return climate_on(daily_climate(inputs.readings(spark, data_dir).where(that_day)), zone_name, day)
+    readings = inputs.readings(spark, data_dir).where(that_day)
+    return climate_on(daily_climate(readings), zone_name, day)
 
 
 def zone_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def late_readings_merge(
 
 def sensor_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable readings and show per file why rows were lost."""
-    return deliveries.quarantine_readings(Warehouse.scratch(spark), inputs.readings(spark, data_dir))
+    readings = inputs.readings(spark, data_dir)
+    return deliveries.quarantine_readings(Warehouse.scratch(spark), readings)
 
 
 def zone_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

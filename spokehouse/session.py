@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every batch; Spark frees those files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load is many short jobs; these two spare them most of their code compilation.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

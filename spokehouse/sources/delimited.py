@@ -35,20 +35,20 @@ def data_records(all_records: Column) -> Column:
 
 def header_positions(all_records: Column, names: Sequence[str]) -> Column:
     """For each name, its first position in the header from 0, or -1 if it isn't there."""
-    header = F.transform(cells(F.get(all_records, 0)), _unquote)
+    header = cells(F.get(all_records, 0))
     return let(header, lambda found: F.array(*(F.array_position(found, n) - 1 for n in names)))
 
 
 def cells(record: Column) -> Column:
-    """The cells of a record, still with their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    """The texts of a record's cells."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
 def cell_at(all_cells: Column, position: Column) -> Column:
     """The text of one cell; null if it is missing or empty."""
     cell = F.get(all_cells, position.cast("int"))
-    return F.when(~cell.isin("", '"', '""'), _unquote(cell))
+    return F.when(cell != "", cell)
 
 
 def _unquote(cell: Column) -> Column:

@@ -58,7 +58,8 @@ def _decode(by_extension: Mapping[str, Decoder], extension: Column, content: Col
         results = map(decode_one, kinds.to_pylist(), contents.to_pylist())
         return pa.array(results, pa.struct({"text": pa.string(), "error": pa.string()}))
 
-    return decode(extension, content)
+    # The mark keeps Spark from decoding each file a second time for a filter on the result.
+    return decode.asNondeterministic()(extension, content)
 
 
 def readable(scanned: DataFrame) -> DataFrame:

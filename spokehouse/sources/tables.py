@@ -119,7 +119,10 @@ class Table:
     def read_with_batch(self) -> DataFrame:
         """The rows stored now, each with the name of the ``batch`` that wrote it."""
         batch = F.nullif(F.regexp_extract(_LOAD_COLUMN, _LOAD_NAME, 3), F.lit(""))
-        return self._scan(self.loads()).withColumn("batch", batch).drop(_LOAD_COLUMN)
+        rows = self._scan(self.loads())
+        # Spark takes the load from the paths of data files, of which an empty table has none.
+        batch = batch if _LOAD_COLUMN in rows.columns else F.lit(None).cast("string")
+        return rows.withColumn("batch", batch).drop(_LOAD_COLUMN)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table and forget its batches."""
@@ -159,7 +162,7 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"No table at {self.path}")
             columns = (_typed("NULL", field) for field in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(columns)}, '' AS {_LOAD_COLUMN} LIMIT 0")
+            return self.spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
         schema = self.schema or self._written.get(loads[-1].name)
         reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
         if self._format == "csv":

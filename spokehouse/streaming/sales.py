@@ -50,7 +50,7 @@ def stream_sales(
 
     def apply_batch(arrivals: DataFrame, batch: str) -> None:
         new_lines, new_headers = (
-            arrivals.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("line", "header")
+            arrivals.dropna(subset=kind).select(f"{kind}.*") for kind in ("line", "header")
         )
         # Waiting lines match no earlier header, so only the new lines' ids need looking up.
         low, high = new_lines.agg(F.min("salesorderid"), F.max("salesorderid")).first()

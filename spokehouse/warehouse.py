@@ -85,6 +85,17 @@ class Warehouse:
         """The names of the tables in one of the folders above."""
         return sorted(Folder(self.spark, self.root).names(area))
 
+    def batch_tables(self) -> list[Table]:
+        """The star's tables, and all others that the batch jobs have written."""
+        others = [
+            self.raw_files(),
+            self.manifest(),
+            *map(self.staged_csv, STAGED_CSV),
+            *map(self.staging, self.names_in("staging")),
+            *map(self.rejects, self.names_in("rejects")),
+        ]
+        return [*map(self.table, STAR_TABLES), *(table for table in others if table.exists())]
+
     def _open(
         self,
         place: str,

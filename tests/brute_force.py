@@ -215,14 +215,15 @@ class Lake:
         """Company, year, revenue and profit of every record that has a date."""
         return [record[2:] for record in self.records if record[3]]
 
-    def versions(self):
-        """Each company-year's reports as time, revenue and profit, the winning one last."""
+    def newest_figures(self):
+        """Company, year, winning revenue and profit, their time, records, and whether restated."""
         versions = defaultdict(list)
         for _, modified_at, company, year, revenue, profit in self.records:
             versions[company, year].append((modified_at, revenue, profit))
-        for reports in versions.values():
-            reports.sort(key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]))
-        return dict(versions)
+        for key, reports in versions.items():
+            time, revenue, profit = max(reports, key=lambda r: (*r[:2], r[2] is not None, r[2]))
+            restated = any(report[1] != revenue for report in reports)
+            yield *key, revenue, profit, time, len(reports), restated
 
 
 def components(links):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import uuid
 import zipfile
 import zlib
 from contextlib import contextmanager
@@ -112,6 +113,12 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def in_memory_database(spark):
+    """The URL of a new database that lives inside this process and writes no log."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
 def docx(body):
     """A Word document with this XML as its body."""
     namespace = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"

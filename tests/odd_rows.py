@@ -196,7 +196,12 @@ TABLES = {
     "raw_person": _PERSONS,
     "raw_employeedepartmenthistory": _ASSIGNMENTS,
     "raw_product": _table(
-        "productid name", (-1, "Odd Tent"), (-2, "ODD  tent"), (-4, "Tent 2"), (-5, "?!"), (-6, None)
+        "productid name",
+        (-1, "Odd Tent"),
+        (-2, "ODD  tent"),
+        (-4, "Tent 2"),
+        (-5, "?!"),
+        (-6, None),
     ),
     "raw_productvendor": _table("productid businessentityid", (-1, -4), (-1, -99)),
     "raw_orgunit": _table(

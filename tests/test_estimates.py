@@ -31,7 +31,8 @@ def test_buyers_are_within_a_few_percent(spark, data_dir, duck):
 
 def assert_frequent(found, exact, share):
     total = sum(exact.values())
-    assert {word for word, count in exact.items() if count >= share * total} <= {r[0] for r in found}
+    frequent = {word for word, count in exact.items() if count >= share * total}
+    assert frequent <= {row[0] for row in found}
     for word, estimate, total_words in found:
         assert total_words == total
         assert exact[word] >= share / 2 * total
@@ -45,7 +46,9 @@ def test_frequent_words_are_all_found(spark, data_dir, duck):
 
 def test_frequent_words_are_found_among_more_words_than_the_sketch_holds(spark):
     rare = map("".join, product("abcdefghijklmn", repeat=4))
-    texts = [f"{word} {'often' if n % 40 == 0 else 'x' * (3 + n % 150)}" for n, word in enumerate(rare)]
+    texts = [
+        f"{word} {'often' if n % 40 == 0 else 'x' * (3 + n % 150)}" for n, word in enumerate(rare)
+    ]
     posts = spark.createDataFrame(zip(texts), "tweet_text string")
     found = rows_of(frequent_words(posts, share=0.01))
     assert [row[0] for row in found] == ["often"]

@@ -109,7 +109,7 @@ def test_one_company_is_matched_exactly(spark, data_dir, revenues):
 
 
 def test_growth_and_share_use_the_newest_figures(spark, data_dir, lake):
-    newest = {key: reports[-1][1:] for key, reports in lake.versions().items()}
+    newest = {row[:2]: row[2:4] for row in lake.newest_figures()}
     expected = []
     for (company, year), (revenue, profit) in newest.items():
         earlier = newest.get((company, year - 1), (0,))[0]

@@ -196,8 +196,8 @@ def test_means_are_exact_however_the_values_are_split(spark):
         [3.4e38, 1.0],
         [math.nan, None],
         *(
-            [round(chance.uniform(-30, 30), chance.randrange(5)) for _ in range(chance.randint(1, 4))]
-            for _ in range(2000)
+            [round(chance.uniform(-30, 30), chance.randrange(5)) for _ in range(1 + number % 4)]
+            for number in range(2000)
         ),
     ]
     rows = [(key, at % 2, v) for key, values in enumerate(groups) for at, v in enumerate(values)]

@@ -1,7 +1,7 @@
 """What the load jobs promise about second runs, failures and rejected rows."""
 
 import logging
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -60,7 +60,8 @@ def test_fact_ids_stay_unique_across_batches(spark, warehouse, data_dir, duck):
     batches = {"old": "year(orderdate) < 2020", "none": "false", "new": "year(orderdate) >= 2020"}
     for name in (*batches, "old"):
         orders = read("raw_salesorderheader").where(batches[name])
-        sales_star.append_sales_facts(warehouse, substitute(read, raw_salesorderheader=orders), name)
+        batch = substitute(read, raw_salesorderheader=orders)
+        sales_star.append_sales_facts(warehouse, batch, name)
     ids = rows_of(warehouse.read("fact_sales").select("factid"))
     assert len(set(ids)) == len(ids) == len(duck.sql(sales_sql.LINE_FACTS).fetchall())
     assert warehouse.table("fact_sales").batches() == [*batches]
@@ -112,14 +113,16 @@ def test_staged_posts_are_cleaned_and_missing_summaries_skipped(spark, warehouse
         ("d", 0.0, "Neutral", "[]", None, ""),
         ("e", 0.0, " ", None, DAY, ""),
     ]
-    warehouse.staged_csv(POST_SUMMARY).replace(spark.createDataFrame(posts, STAGED_CSV[POST_SUMMARY]))
+    staged = spark.createDataFrame(posts, STAGED_CSV[POST_SUMMARY])
+    warehouse.staged_csv(POST_SUMMARY).replace(staged)
     with caplog.at_level(logging.WARNING):
         lake_facts.load_staged_summaries(warehouse)
 
     facts = warehouse.read("fact_social_media_sentiment").drop("fact_sentiment_id")
     assert_rows(facts, [(20250630, 1, 2, 0.5, "[('bell', 1)]"), (20250630, 4, 1, 0.0, "[]")])
     set_aside = warehouse.rejects("fact_social_media_sentiment").read()
-    assert_rows(set_aside.select("tweet_text", "reason"), [("d", "no_date"), ("e", "no_category_name")])
+    reasons = [("d", "no_date"), ("e", "no_category_name")]
+    assert_rows(set_aside.select("tweet_text", "reason"), reasons)
     assert_rows(warehouse.rejects("word_lists").read().select("tweet_text"), [("b",)])
     assert caplog.text.count("Nothing is staged") == 2
 
@@ -170,7 +173,8 @@ class TestRebuiltWarehouse:
     def test_lines_without_a_dated_header_are_kept_with_their_reason(self, history, duck):
         expected = """
             SELECT line.*, if(header.salesorderid IS NULL, 'no_header', 'no_order_date') AS reason
-            FROM raw_salesorderdetail line LEFT JOIN raw_salesorderheader header USING (salesorderid)
+            FROM raw_salesorderdetail line
+            LEFT JOIN raw_salesorderheader header USING (salesorderid)
             WHERE orderdate IS NULL"""
         assert_matches_sql(history["rebuilt"]["rejects"]["order_lines"], duck, expected)
 
@@ -178,7 +182,7 @@ class TestRebuiltWarehouse:
         rejects = history["rebuilt"]["rejects"]
         kinds = ("sensor_files", "post_files", "report_files")
         reasons = dict(row for kind in kinds for row in rows_of(rejects[kind]))
-        assert set(reasons) == {path for path, _, status, _ in lake.accounts if status == "rejected"}
+        assert set(reasons) == {account[0] for account in lake.accounts if account[2] == "rejected"}
         assert reasons["tweets_latin.txt"] == "the file is not UTF-8"
         assert reasons["tweets.docx"] == "no reader for this type of file"
         assert "could not be decoded" in reasons["competitor_cut.docx"]
@@ -198,6 +202,7 @@ class TestRebuiltWarehouse:
     def test_a_reset_leaves_only_schemas_and_the_categories(self, history):
         reset = history["reset"]
         assert_rows(reset["totals"].where("row_count > 0"), [("dim_sentiment_category", 3, None)])
-        assert_rows(reset["dim_sentiment_category"], enumerate(["Positive", "Negative", "Neutral"], 1))
+        seeded = enumerate(["Positive", "Negative", "Neutral"], 1)
+        assert_rows(reset["dim_sentiment_category"], seeded)
         assert reset["staged"].isEmpty()
         assert reset["staged"].schema == history["rebuilt"]["staged"].schema

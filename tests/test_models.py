@@ -75,7 +75,12 @@ def test_climate_classes_are_close_to_the_best_of_all_splits(spark):
 
 @pytest.mark.parametrize(
     ("temperatures", "classes"),
-    [([5.0], [1]), ([5.0, 5.0], [1, 1]), ([9.0, 1.0, 9.0], [2, 1, 2]), ([3.0, 1.0, 2.0], [3, 1, 2])],
+    [
+        ([5.0], [1]),
+        ([5.0, 5.0], [1, 1]),
+        ([9.0, 1.0, 9.0], [2, 1, 2]),
+        ([3.0, 1.0, 2.0], [3, 1, 2]),
+    ],
 )
 def test_there_are_no_more_classes_than_distinct_climates(spark, temperatures, classes):
     zones = [(str(number), value, 50.1) for number, value in enumerate(temperatures)]

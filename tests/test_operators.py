@@ -9,7 +9,7 @@ import pytest
 from spokehouse.analytics import social
 from spokehouse.analytics.baskets import product_pairs
 from spokehouse.operators.graph import connected_components, page_rank
-from spokehouse.operators.joins import rows_with_ids
+from spokehouse.operators.joins import lookup_side
 from spokehouse.operators.numbering import number_rows, rank_rows
 from spokehouse.queries import inputs, sales, social_sql
 from spokehouse.queries.social import keyword_rank
@@ -34,7 +34,7 @@ def large(spark):
 def lopsided():
     chance = random.Random(2)
     teams = chance.choices(["hot", None, "a", "z"], [10, 5, 1, 1], k=600)
-    return [(team, chance.choice([5, 5, 5, number % 9]), number) for number, team in enumerate(teams)]
+    return [(team, chance.choice([5, 5, 5, n % 9]), n) for n, team in enumerate(teams)]
 
 
 def test_rows_are_numbered_across_slices(large, lopsided):
@@ -53,12 +53,12 @@ def test_a_tie_that_spans_slices_shares_its_rank(large, lopsided):
         (*row, 1 + sum(other[0] == row[0] and other[1] > row[1] for other in lopsided))
         for row in lopsided
     ]
-    assert_rows(rank_rows(frame, "rank", "points", "id", ["team"]), expected)
+    assert_rows(rank_rows(frame, "rank", "points", ["team"]), expected)
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
-def test_ids_are_broadcast_only_when_they_are_few(large, limit, broadcast):
-    kept = rows_with_ids(large.range(10), large.range(3), max_broadcast_ids=limit)
+def test_a_lookup_side_is_broadcast_only_when_it_is_small(large, limit, broadcast):
+    kept = large.range(10).join(lookup_side(large.range(3), max_values=limit), "id")
     assert ("BroadcastHashJoin" in final_plan(kept)) == broadcast
     assert_rows(kept, [(0,), (1,), (2,)])
 

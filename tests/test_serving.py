@@ -82,7 +82,8 @@ def test_selected_companies_keep_their_place_in_the_whole_list(star):
 
 
 def test_the_trend_leaves_out_the_home_company_and_market_reports(star):
-    points = serving.competitor_trend(star).select("company_name", "point_no", F.year("report_date"))
+    trend = serving.competitor_trend(star)
+    points = trend.select("company_name", "point_no", F.year("report_date"))
     assert rows_of(points) == [
         ("Competitor X", 1, 2029),
         ("Competitor X", 2, 2030),

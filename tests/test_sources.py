@@ -2,7 +2,6 @@
 
 import os
 import random
-import uuid
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -19,7 +18,7 @@ from spokehouse.sources.decoders import docx_text, plain_pdf_text
 from spokehouse.sources.documents import readable
 from spokehouse.sources.drop_folder import read_drop_folder
 from tests import brute_force
-from tests.helpers import assert_rows, docx, pdf, rows_of, write_tables
+from tests.helpers import assert_rows, docx, in_memory_database, pdf, rows_of, write_tables
 
 NOON = datetime(2023, 1, 5, 12)
 
@@ -44,7 +43,8 @@ def test_a_folder_tree_becomes_a_table_of_files(spark, tmp_path):
     (drop / ".damaged.txt.crc").write_bytes(b"crc\0\0\0\2\0junk")
     (drop / "_uploading.csv").write_bytes(b"4")
 
-    expected = [(path, NOON, content) for path, content in (contents | {"damaged.txt": None}).items()]
+    contents["damaged.txt"] = None
+    expected = [(path, NOON, content) for path, content in contents.items()]
     assert_rows(read_drop_folder(spark, f"{drop}/"), expected)
 
 
@@ -135,9 +135,7 @@ def test_records_span_pdf_pages_and_any_decoder_can_be_configured(spark, tmp_pat
 
 @pytest.fixture
 def url(spark):
-    """An in-memory database inside this process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    return in_memory_database(spark)
 
 
 def test_values_come_back_from_a_database_unchanged(spark, url):
@@ -156,7 +154,7 @@ def test_values_come_back_from_a_database_unchanged(spark, url):
 
 def test_sparse_and_skewed_ids_are_read_once_in_even_parts(spark, url):
     ids = [None, -(2**63) + 1, 2**63 - 1, *range(-150, 150), *range(10**18, 10**18 + 300)]
-    database = Database(spark, url, split_keys={"sparse": "id"}, rows_per_task=100)
+    database = Database(spark, url, split_keys={"sparse": "id"}, min_rows_per_task=100)
     database.write(spark.createDataFrame(zip(ids), "id bigint"), "sparse")
     extracted = database.extract("sparse")
     assert_rows(extracted, zip(ids))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import Warehouse
 from spokehouse.functions.dates import date_key
+from spokehouse.operators.integrity import duplicate_keys
 from spokehouse.plans.deliveries import DAILY_MEANS, zone_days
 from spokehouse.queries import inputs, sales_sql, sensors_sql, social_sql
 from spokehouse.sources.tables import Table
@@ -30,7 +31,8 @@ def run(spark, warehouse, data_dir, tmp_path):
         order = random.Random(name).sample(range(len(table)), len(table))
         (tmp_path / name).mkdir()
         for number in range(DELIVERIES):
-            pq.write_table(table.take(order[number::DELIVERIES]), tmp_path / name / f"{number}.parquet")
+            delivery = table.take(order[number::DELIVERIES])
+            pq.write_table(delivery, tmp_path / name / f"{number}.parquet")
         return read_inbox(spark, tmp_path / name, name, files_per_batch=1)
 
     def run_stream(start, tables, crash_at):
@@ -57,18 +59,13 @@ def test_every_file_is_landed_once(run, warehouse, data_dir):
     manifest = warehouse.manifest().read()
     statuses = [(path, "failed" if content is None else "landed") for path, content in dropped]
     assert_rows(manifest.select("path", "status"), statuses)
-    assert manifest.dropna(subset="landed_name").groupBy("landed_name").count().where("count > 1").isEmpty()
+    assert_rows(duplicate_keys(manifest, ["file_type", "landed_name"]), [])
 
 
 def test_the_newest_report_wins(run, warehouse, lake):
     run(files.stream_reports, ["landing_files"], crash_at="streamed_reports")
-    expected = []
-    for key, reports in lake.versions().items():
-        reported_at, revenue, profit = reports[-1]
-        restated = any(report[1] != revenue for report in reports)
-        expected.append((*key, revenue, profit, reported_at, len(reports), restated))
     figures = files.report_figures(warehouse).read()
-    assert_rows(figures.select(figures.columns[:7]), expected)
+    assert_rows(figures.select(figures.columns[:7]), lake.newest_figures())
     rejected = [(a[0],) for a in lake.accounts if a[1:3] == ("financial", "rejected")]
     assert_rows(warehouse.rejects("streamed_reports").read().select("path"), rejected)
 

@@ -47,7 +47,8 @@ def test_a_failed_write_changes_nothing(spark, table, frame):
 
 def test_a_batch_whose_job_died_before_its_marker_is_written_again(table, frame):
     unfinished = f"{table.path}/table_load=000001-append-0123abcd-june"
-    writer = frame(("half", 1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = frame(("half", 1)).write
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(unfinished, partitionBy="part")
     assert table.batches() == []
     table.append(frame(("whole", 1)), "june")
