@@ -109,6 +109,19 @@ def key_violations(warehouse: Warehouse) -> DataFrame:
     return union_all(rows.toDF(*columns) for rows in findings)
 
 
+def reject_counts(warehouse: Warehouse) -> DataFrame:
+    """How many rows or files each step has set aside, by reason."""
+    none = warehouse.spark.sql("SELECT '' AS rejects, '' AS reason LIMIT 0")
+    tables = {name: warehouse.rejects(name) for name in warehouse.names_in("rejects")}
+    reasons = (
+        table.read().select(F.lit(name).alias("rejects"), "reason")
+        for name, table in tables.items()
+        if table.exists()
+    )
+    counted = F.count("*").alias("row_count")
+    return union_all([none, *reasons]).groupBy("rejects", "reason").agg(counted)
+
+
 def drill_across(orders: DataFrame, climate: DataFrame, analysed: DataFrame) -> DataFrame:
     """Order totals, daily climate and analysed posts side by side, each reduced to days first."""
     sales = orders.groupBy(F.to_date("orderdate").alias("fulldate")).agg(

@@ -50,6 +50,7 @@ _REPORTS: dict[str, tuple[Callable[..., DataFrame], dict[str, dict]]] = {
     "charts": (serving.chart_data, _HOME),
     "totals": (overview.control_totals, {}),
     "keys": (overview.key_violations, {}),
+    "rejects": (overview.reject_counts, {}),
     "sql": (serving.sql, {"query": {}, "--parameters": {"type": json.loads, "metavar": "JSON"}}),
 }
 
@@ -157,10 +158,9 @@ def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _superseded(warehouse: Warehouse, _: Arguments) -> None:
-    """Print the folders that no table uses any more."""
-    for table in warehouse.batch_tables():
-        for folder in table.superseded():
-            print(folder)
+    """Print the files and folders that no table uses any more."""
+    for path in warehouse.superseded():
+        print(path)
 
 
 def _show(warehouse: Warehouse, args: Arguments) -> None:

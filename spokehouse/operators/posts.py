@@ -7,7 +7,6 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.expressions import let
 from spokehouse.functions.text import has_text, lines
 from spokehouse.functions.words import encode_word_list, top_words
 from spokehouse.operators.lexicon import Lexicon
@@ -24,21 +23,20 @@ def scan_post_files(routed: DataFrame) -> DataFrame:
     A file that can't be read gives a single row that says why in ``error``.
     """
     texts = decode_files(routed.where(F.col("domain") == "social"), plain=["txt", "csv"])
-    text = F.col("text")
-    posts = F.when(F.col("extension") == "txt", lines(text)).otherwise(
-        let(delimited.records(text, multiline=True), _post_cells)
+    text, records, is_csv = F.col("text"), F.col("records"), F.col("extension") == "csv"
+    csv_records = F.when(is_csv, delimited.records(text, multiline=True))
+    files = texts.withColumn("records", csv_records).select(
+        "path",
+        "size_bytes",
+        "extension",
+        "error",
+        delimited.header_positions(records, ["tweet_text"])[0].alias("position"),
+        F.when(is_csv, delimited.data_records(records)).otherwise(lines(text)).alias("records"),
     )
-    return texts.select("path", F.explode_outer(posts).alias("tweet_text"), "error").where(
-        has_text(F.col("tweet_text")) | F.col("error").isNotNull()
-    )
-
-
-def _post_cells(records: Column) -> Column:
-    def column_at(position: Column) -> Column:
-        split = F.transform(delimited.data_records(records), delimited.cells)
-        return F.transform(split, lambda cells: delimited.cell_at(cells, position))
-
-    return let(delimited.header_positions(records, ["tweet_text"])[0], column_at)
+    cell = delimited.cell_at(delimited.cells(F.col("record")), F.col("position"))
+    post = F.when(is_csv, cell).otherwise(F.col("record")).alias("tweet_text")
+    posts = delimited.one_row_per_record(files).select("path", post, "error")
+    return posts.where(has_text(F.col("tweet_text")) | F.col("error").isNotNull())
 
 
 def non_blank(posts: DataFrame) -> DataFrame:

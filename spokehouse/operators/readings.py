@@ -35,12 +35,17 @@ def scan_sensor_files(routed: DataFrame) -> DataFrame:
     """
     texts = decode_files(routed.where(F.col("domain") == "sensors"), plain=["csv"])
     records = F.col("records")
+    files = texts.withColumn("records", delimited.records(F.col("text"), multiline=False)).select(
+        "path",
+        "size_bytes",
+        "error",
+        delimited.header_positions(records, [*SENSOR_HEADERS.values()]).alias("positions"),
+        delimited.data_records(records).alias("records"),
+    )
     lines = (
-        texts.select("path", "error", delimited.records(F.col("text"), False).alias("records"))
-        .withColumn("positions", delimited.header_positions(records, [*SENSOR_HEADERS.values()]))
-        .withColumn("line", F.explode_outer(delimited.data_records(records)))
-        .where(F.col("line").isNotNull() | F.col("error").isNotNull())
-        .select("path", "error", "positions", delimited.cells(F.col("line")).alias("cells"))
+        delimited.one_row_per_record(files)
+        .where(F.col("record").isNotNull() | F.col("error").isNotNull())
+        .withColumn("cells", delimited.cells(F.col("record")))
     )
     cells = (
         delimited.cell_at(F.col("cells"), F.col("positions")[at]).alias(column)

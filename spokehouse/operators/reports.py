@@ -9,7 +9,7 @@ from spokehouse.functions.amounts import MONEY, SCALE_ZEROS, grouped_integer, sc
 from spokehouse.functions.dates import year_start
 from spokehouse.functions.expressions import let
 from spokehouse.functions.paths import file_name
-from spokehouse.functions.text import ensure_prefix, strip
+from spokehouse.functions.text import ensure_prefix
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules
 from spokehouse.sources.decoders import docx_text
 from spokehouse.sources.documents import decode_files, readable
@@ -18,8 +18,9 @@ REPORT_TYPE = "Annual"
 PARSED_LAYOUTS = ("statement", "narrative")
 
 # The wording of competitor statements. A header stays within one line.
-_GAP = r"[^\S\n]+"
-_HEADER = rf"(?iU)Competitor{_GAP}([^\n]+?){_GAP}-{_GAP}Year:{_GAP}([0-9]{{4}})"
+_GAP = r"[^\S\n]++"
+_NAME = r"\S(?:[^\n]*?\S)??"
+_HEADER = rf"(?iU)Competitor{_GAP}({_NAME}){_GAP}-{_GAP}Year:{_GAP}([0-9]{{4}})"
 _FIGURES = r"(?isU)Revenue:\s+IDR\s+([0-9,]++)(?:.*?Net\s+Income:\s+IDR\s+([0-9,]++))?"
 
 # The wording of the home company's Indonesian prose.
@@ -58,7 +59,7 @@ def _statement_records(text: Column) -> Column:
 
     def record(header: Column, body: Column) -> Column:
         return _record(
-            ensure_prefix(strip(header["name"]), "Competitor"),
+            ensure_prefix(header["name"], "Competitor"),
             header["year"],
             grouped_integer(F.regexp_extract(body, _FIGURES, 1)),
             grouped_integer(F.regexp_extract(body, _FIGURES, 2)),

@@ -47,7 +47,7 @@ DEFAULT_RULES = FileRules()
 
 
 def route_files(files: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``file_name``, ``extension``, ``file_type``, ``domain`` and ``layout`` to files."""
+    """Add each file's name, extension, type, domain, layout and size."""
     name = paths.file_name(F.col("path"))
     extension = paths.extension(name)
     domain = _first_match(name, rules.domain_keywords)
@@ -58,6 +58,7 @@ def route_files(files: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame
             "file_type": F.when(extension.isin(*FILE_TYPES), extension).otherwise("others"),
             "domain": domain,
             "layout": F.when(domain == "financial", _first_match(name, rules.layout_keywords)),
+            "size_bytes": F.octet_length("content").cast("bigint"),
         }
     )
 
@@ -76,7 +77,7 @@ def inventory(routed: DataFrame) -> DataFrame:
         "file_type",
         "domain",
         "layout",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         "modified_at",
     )
 

@@ -66,12 +66,11 @@ def _categories(spark: SparkSession) -> DataFrame:
 def extend_calendar(warehouse: Warehouse, rows: DataFrame, day: str) -> None:
     """Widen ``dim_date``, without gaps, to its default years and to every ``day`` in ``rows``."""
     first, last = rows.agg(F.to_date(F.min(day)), F.to_date(F.max(day))).first()
-    days = calendar(
-        warehouse.spark, min(first or FIRST_DAY, FIRST_DAY), max(last or LAST_DAY, LAST_DAY)
-    )
+    first, last = min(first or FIRST_DAY, FIRST_DAY), max(last or LAST_DAY, LAST_DAY)
+    days = calendar(warehouse.spark, first, last)
     with warehouse.calendar_lock:
         table = warehouse.table("dim_date")
-        table.append(_absent(days, table, "datekey"))
+        table.append(_absent(days, table, "datekey"), batch=f"{first}_{last}")
 
 
 def replace_facts(warehouse: Warehouse, fact: str, rows: DataFrame) -> None:

@@ -53,9 +53,7 @@ def land_more_files(
 
 
 def _described(files: DataFrame, rules: FileRules) -> DataFrame:
-    return route_files(files, rules).withColumns(
-        {"size_bytes": F.octet_length("content"), "content_sha256": F.sha2("content", 256)}
-    )
+    return route_files(files, rules).withColumn("content_sha256", F.sha2("content", 256))
 
 
 def _manifest(stored: DataFrame, renamed: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.operators.integrity import orphan_keys
 from spokehouse.operators.sales import SALES_DIMENSIONS, ReadTable, rejected_lines, sales_facts
@@ -55,7 +56,8 @@ def sales_phases(warehouse: Warehouse, source: Source, one_vendor: bool = False)
         return warehouse.staging(name).read()
 
     def report_unknown_keys() -> None:
-        warehouse.rejects("sales_keys").replace(orphan_keys(warehouse.read, SALES_FOREIGN_KEYS))
+        orphans = orphan_keys(warehouse.read, SALES_FOREIGN_KEYS)
+        warehouse.rejects("sales_keys").replace(orphans.withColumn("reason", F.lit("unknown_key")))
 
     targets = {name: [name] for name in ORDER_TABLES}
     return {

@@ -1,8 +1,7 @@
 """Turning routed files into the three staged summaries.
 
 Each domain's files are decoded once, into a staged *scan* of lines, posts or records. Summaries,
-rejects and the account of every file are read from there, where even the rows of one huge file
-are spread over many tasks.
+rejects and the account of every file are all read from there.
 """
 
 from __future__ import annotations

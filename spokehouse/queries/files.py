@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.analytics.overview import reject_counts
 from spokehouse.operators.posts import scan_post_files
 from spokehouse.operators.readings import scan_sensor_files
 from spokehouse.operators.routing import inventory, route_files, volume_by_domain
@@ -78,3 +79,12 @@ def lake_analysis(
     warehouse, routed = Warehouse.scratch(spark), inputs.routed_files(spark, data_dir)
     summaries.summarise_files(warehouse, routed, inputs.lexicon(spark, data_dir), run_date)
     return summaries.account_for_files(warehouse, routed)
+
+
+def lake_reject_reasons(
+    spark: SparkSession, data_dir: str, run_date: datetime.date = inputs.RUN_DATE
+) -> DataFrame:
+    """Stage all three summaries and count the files, readings and records lost, by reason."""
+    warehouse, routed = Warehouse.scratch(spark), inputs.routed_files(spark, data_dir)
+    summaries.summarise_files(warehouse, routed, inputs.lexicon(spark, data_dir), run_date)
+    return reject_counts(warehouse)

@@ -52,4 +52,4 @@ def files(spark: SparkSession, data_dir: str, drop: Drop | None = None) -> DataF
 
 def routed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of files with each file's type, domain and layout."""
-    return route_files(files(spark, data_dir))
+    return route_files(ParquetSource(spark, data_dir).read_spread("landing_files"))

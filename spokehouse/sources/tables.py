@@ -28,7 +28,7 @@ from spokehouse.sources.folders import Folder
 
 _BATCH = r"[A-Za-z0-9_.-]+"
 _LOAD_COLUMN = "table_load"
-_LOAD_NAME = rf"(\d+)-(replace|append|patch)-[0-9a-f]{{8}}(?:-({_BATCH}))?"
+_LOAD_NAME = rf"(\d+)-(replace|rewrite|append|patch)-[0-9a-f]{{8}}(?:-({_BATCH}))?"
 _LOAD = re.compile(f"{_LOAD_COLUMN}={_LOAD_NAME}")
 
 # With these, commas, quotes, line breaks and outer spaces come back as they were written.
@@ -47,12 +47,12 @@ _FORMAT_OPTIONS = {
 
 
 class Load(NamedTuple):
-    """One finished write."""
+    """One write, and the name of its folder."""
 
     number: int
+    name: str
     mode: str
     batch: str | None
-    name: str
 
 
 class Table:
@@ -76,7 +76,9 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._format = file_format
         self._folder = Folder(spark, path)
+        # A finished load never changes, so what is known about it needs no second look.
         self._finished: set[str] = set()
+        self._contents: dict[str, set[str]] = {}
         self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -85,9 +87,8 @@ class Table:
 
     def loads(self) -> list[Load]:
         """The finished writes since the table was last replaced, oldest first."""
-        named = filter(None, map(_LOAD.fullmatch, self._folder.names()))
         current = []
-        for load in sorted((Load(int(m[1]), m[2], m[3], m[0]) for m in named), key=_newest_first):
+        for load in reversed(self._attempts()):
             if load.name in self._finished or self._folder.holds(f"{load.name}/_SUCCESS"):
                 self._finished.add(load.name)
                 current.append(load)
@@ -137,25 +138,35 @@ class Table:
 
         A table without partition columns counts as a single partition.
         """
-        self._write(rows, "patch", batch)
+        self._write(rows, "patch" if self.partition_by else "rewrite", batch)
+
+    def compact(self) -> None:
+        """Gather the rows of many small loads into one. Stored batches still count as stored."""
+        self._write(self.read().hint("rebalance", *self.partition_by), "rewrite", None)
 
     def clear(self) -> None:
         """Leave the table with its schema and no rows."""
         self.replace(self.read().limit(0))
 
     def superseded(self) -> list[str]:
-        """Folders of earlier writes that the table no longer uses, for a retention job."""
+        """The files and folders that the table no longer uses, for a retention job to remove."""
         loads = self.loads()
-        current = {load.name for load in loads}
-        newest = loads[-1].number if loads else 0
-        named = filter(None, map(_LOAD.fullmatch, self._folder.names()))
-        unused = {m[0] for m in named if m[0] not in current and int(m[1]) <= newest}
-        if self.partition_by:
-            parts = {f"{load.name}/{part}" for load in loads for part in self._partitions(load)}
-            live = self._live_folders(loads)
-            unused |= {part for part in parts if not {part, part.split("/")[0]} & set(live)}
+        if not loads:
+            return []
+        earlier = (load for load in self._attempts() if load.number <= loads[-1].number)
+        unused = {load.name for load in earlier if load not in loads}
+        # An overwritten load's own folder stays, as the record that its batch was stored.
+        live = set(self._live_folders(loads))
+        for load in loads:
+            if load.name not in live:
+                unused |= {f"{load.name}/{part}" for part in self._parts(load)} - live
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
+    def _attempts(self) -> list[Load]:
+        """All writes, finished or not, oldest first."""
+        named = filter(None, map(_LOAD.fullmatch, self._folder.names()))
+        return sorted(Load(int(found[1]), found[0], found[2], found[3]) for found in named)
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in self._live_folders(loads)]
         if not folders:
@@ -187,26 +198,26 @@ class Table:
         self._written[name] = rows.schema
 
     def _live_folders(self, loads: Sequence[Load]) -> list[str]:
-        """The folders of ``loads`` that no later patch has replaced."""
+        """The folders of ``loads`` that no later load has overwritten."""
         folders: list[str] = []
         patched: set[str] = set()
         for load in reversed(loads):
             if patched:
-                folders += [f"{load.name}/{part}" for part in self._partitions(load) - patched]
+                folders += [f"{load.name}/{part}" for part in self._parts(load) - patched]
             else:
                 folders.append(load.name)
+            if load.mode == "rewrite":
+                break
             if load.mode == "patch":
-                if not self.partition_by:
-                    break
-                patched |= self._partitions(load)
+                patched |= self._parts(load)
         return sorted(folders)
 
-    def _partitions(self, load: Load) -> set[str]:
-        return {name for name in self._folder.names(load.name) if "=" in name}
-
-
-def _newest_first(load: Load) -> int:
-    return -load.number
+    def _parts(self, load: Load) -> set[str]:
+        """A load's top-level partitions or, in a table without any, its data files."""
+        if load.name not in self._contents:
+            names = self._folder.names(load.name)
+            self._contents[load.name] = {name for name in names if name[0] not in "._"}
+        return self._contents[load.name]
 
 
 def _typed(value: str, field: StructField) -> str:

@@ -12,6 +12,8 @@ from spokehouse.session import scratch_path
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.tables import Table
 
+_TABLE_AREAS = ("raw", "staging", "csv", "star", "running", "rejects", "metrics")
+
 
 class Warehouse:
     """The tables below one root folder, on any file system that Spark can write.
@@ -96,6 +98,12 @@ class Warehouse:
         ]
         return [*map(self.table, STAR_TABLES), *(table for table in others if table.exists())]
 
+    def superseded(self) -> list[str]:
+        """The files and folders that no table uses any more. Removing them is up to the owner."""
+        places = (f"{area}/{name}" for area in _TABLE_AREAS for name in self.names_in(area))
+        tables = (Table(self.spark, f"{self.root}/{place}") for place in places)
+        return [path for table in tables for path in table.superseded()]
+
     def _open(
         self,
         place: str,

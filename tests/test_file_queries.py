@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from spokehouse.queries import files, finance, jobs, sales_sql
+from spokehouse.queries import files, files_sql, finance, jobs, sales_sql
 from tests.brute_force import leading
 from tests.helpers import assert_rows, rows_of, source_rows
 
@@ -37,6 +37,21 @@ def test_every_file_is_accounted_for(spark, data_dir, lake):
     assert_rows(files.lake_analysis(spark, data_dir), lake.accounts)
 
 
+def test_losses_are_counted_by_reason(spark, data_dir, duck, lake):
+    lost = Counter()
+    for rejects, _, count in rows_of(files.lake_reject_reasons(spark, data_dir)):
+        lost[rejects] += count
+    rejected = Counter(domain for _, domain, status, _ in lake.accounts if status == "rejected")
+    kept = sum(count for _, domain, _, count in lake.accounts if domain == "sensors")
+    assert lost.pop("report_records") > 0
+    assert lost == {
+        "sensor_files": rejected["sensors"],
+        "post_files": rejected["social"],
+        "report_files": rejected["financial"],
+        "sensor_lines": len(duck.sql(files_sql.SENSOR_LINES).fetchall()) - kept,
+    }
+
+
 def test_documents_give_their_text_or_an_error(spark, data_dir, lake):
     texts = finance.document_text_extract(spark, data_dir)
     assert_rows(texts.drop("error"), lake.documents)

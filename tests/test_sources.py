@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.posts import scan_post_files
 from spokehouse.operators.readings import scan_sensor_files
+from spokehouse.operators.reports import scan_report_files
 from spokehouse.operators.routing import FileRules, route_files
 from spokehouse.queries.finance import pdf_report_records, pdf_text_extract
 from spokehouse.schemas import LANDING_FILES
 from spokehouse.sources.database import Database
 from spokehouse.sources.decoders import docx_text, plain_pdf_text
-from spokehouse.sources.documents import readable
+from spokehouse.sources.delimited import LARGE_FILE_BYTES
+from spokehouse.sources.documents import readable, unreadable
 from spokehouse.sources.drop_folder import read_drop_folder
 from tests import brute_force
 from tests.helpers import assert_rows, docx, in_memory_database, pdf, rows_of, write_tables
@@ -91,6 +93,31 @@ def test_post_cells_equal_those_of_the_standard_csv_reader(spark):
     assert_rows(readable(scan_post_files(files)), expected)
 
 
+def test_a_large_file_is_parsed_whole_by_several_tasks(spark):
+    numbers = range(42_001)
+    padded = "".join(f"{'x' * 100},{number}\n" for number in numbers).encode()
+    files = {
+        "sensor.csv": b"padding,zone_id\n" + padded,
+        "sensor_small.csv": b"zone_id\nsmall",
+        "tweets.csv": b"padding,tweet_text\n" + padded,
+        "tweets_latin.txt": padded + b"\xe9",
+    }
+    assert len(padded) > LARGE_FILE_BYTES
+    lines, posts = scan_sensor_files(routed(spark, files)), scan_post_files(routed(spark, files))
+    assert_rows(lines.select("zone_id"), zip(["small", *map(str, numbers)]))
+    assert_rows(readable(posts).drop("path"), zip(map(str, numbers)))
+    assert_rows(unreadable(posts).drop("reason"), [("tweets_latin.txt",)])
+    per_task = rows_of(lines.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) < len(numbers) / 2
+
+
+def test_long_runs_of_white_space_do_not_stall_a_statement(spark):
+    gap = " " * 200_000
+    text = f"competitor{gap}x{gap}\nCompetitor{gap}A{gap}- Year: 2020 Revenue: IDR 2"
+    records = scan_report_files(routed(spark, {"competitor.txt": text.encode()}))
+    assert_rows(records.select("company_name", "revenue"), [("Competitor A", 2)])
+
+
 def test_a_word_document_gives_its_body_paragraphs():
     body = """
         <w:p><w:pPr><w:tabs><w:tab w:pos="720"/></w:tabs></w:pPr>

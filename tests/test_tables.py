@@ -75,6 +75,16 @@ def test_a_patch_replaces_only_its_partitions(table, frame):
     assert table.superseded() == [f"{table.path}/{table.loads()[0].name}/part=2"]
 
 
+def test_compacting_keeps_rows_and_batches(table, frame):
+    for batch in ("june", "july"):
+        table.append(frame((batch, 1)), batch)
+    table.compact()
+    table.append(frame(("june", 1)), "june")
+    assert_rows(table.read(), [("june", 1), ("july", 1)])
+    assert len(table.read().inputFiles()) == 1
+    assert table.superseded() == [f"{table.path}/{load.name}/part=1" for load in table.loads()[:2]]
+
+
 def test_clearing_keeps_the_schema_forgets_batches_and_deletes_nothing(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path / "inferred"))
     table.append(frame(("a", 1)), "june")
