@@ -13,6 +13,7 @@ from spokehouse.session import materialize
 
 LINKS_PER_SHARD = 1_000_000
 
+_MIN_LINKS_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -94,10 +95,13 @@ def page_rank(
         F.ceil(F.count("*") / links_per_shard).alias("shards"),
     )
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    count = max(nodes.count(), 1)
+    count, link_count = (n or 1 for n in nodes.agg(F.count("*"), F.sum("neighbours")).first())
     few = count <= links_per_shard
     layout = ["to_id"] if few else ["id", "shard"]
-    shares = materialize(_shares(links, nodes)).repartition(*layout).persist()
+    # Spark doesn't resize cached partitions, and every step runs one task for each of them.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(link_count // links_per_shard, min(cores, link_count // _MIN_LINKS_PER_TASK), 1)
+    shares = materialize(_shares(links, nodes)).repartition(tasks, *layout).persist()
 
     def flows(scores: DataFrame) -> DataFrame:
         if few:
