@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import clock_seconds, from_clock_seconds
-from spokehouse.functions.means import above_mean, add_totals, finite, mean, total
+from spokehouse.functions.means import above_mean, finite, mean, total
+from spokehouse.operators.joins import lookup_side
 
 _HOUR = 3600
 
@@ -41,17 +42,24 @@ def _with_temperature(usable: DataFrame) -> DataFrame:
 
 
 def warm_spells(usable: DataFrame, margin_c: float = 3.0, min_hours: int = 2) -> DataFrame:
-    """Unbroken runs of hours whose peak lay more than ``margin_c`` above the zone's mean."""
+    """Unbroken runs of hours whose peak lay more than ``margin_c`` above the zone's mean.
+
+    The readings are scanned twice, so that only the few warm ones have to be put in order.
+    """
+    readings, temperature = _with_temperature(usable), F.col("temperature_c")
+    zones = readings.groupBy("zone_name").agg(total(temperature).alias("usual"))
+    # A quick test in floating point lets slightly too many readings through to the exact one.
+    nearly_warm = mean(F.col("usual")) + (margin_c - 0.001)
     hour = F.floor(clock_seconds(F.col("measured_at")) / _HOUR).alias("hour")
-    hours = _with_temperature(usable).groupBy("zone_name", hour).agg(
-        F.max("temperature_c").alias("peak_c"), total(F.col("temperature_c")).alias("total")
-    )
-    zone = Window.partitionBy("zone_name")
-    warm = hours.withColumn("usual", add_totals(F.col("total"), zone)).where(
-        above_mean(F.col("peak_c"), F.col("usual")) > margin_c
+    warm = (
+        readings.join(lookup_side(zones.withColumn("nearly_warm", nearly_warm)), "zone_name")
+        .where(temperature > F.col("nearly_warm"))
+        .where(above_mean(temperature, F.col("usual")) > margin_c)
+        .groupBy("zone_name", hour)
+        .agg(F.max(temperature).alias("peak_c"))
     )
     # Within a run, hour and row number rise together.
-    spell = F.col("hour") - F.row_number().over(zone.orderBy("hour"))
+    spell = F.col("hour") - F.row_number().over(Window.partitionBy("zone_name").orderBy("hour"))
     return (
         warm.withColumn("spell", spell)
         .groupBy("zone_name", "spell")

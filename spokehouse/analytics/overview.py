@@ -13,7 +13,15 @@ from spokehouse.operators.integrity import (
     stacked_keys,
     union_all,
 )
-from spokehouse.schemas import FOREIGN_KEYS, SALES_FOREIGN_KEYS, STAR_TABLES
+from spokehouse.schemas import (
+    FINANCIAL,
+    FOREIGN_KEYS,
+    SALES_FOREIGN_KEYS,
+    SENTIMENT,
+    STAR_TABLES,
+    TEMPERATURE,
+    LakeFact,
+)
 from spokehouse.warehouse import Warehouse
 
 # The measure by which each fact is checked against its source.
@@ -71,23 +79,23 @@ def sales_reconciliation(warehouse: Warehouse) -> DataFrame:
 def lake_fact_listing(warehouse: Warehouse) -> DataFrame:
     """The temperature, sentiment and financial facts in one list, with their members' names."""
 
-    def listed(fact: str, dimension: str, measures: tuple[str, str], *more: str) -> DataFrame:
-        key, member = STAR_TABLES[dimension].key, STAR_TABLES[dimension].member
-        return warehouse.read(fact).join(warehouse.read(dimension), key).select(
-            F.lit(fact).alias("fact_table"),
+    def listed(fact: LakeFact, first: str, second: str, *more: str) -> DataFrame:
+        dimension = STAR_TABLES[fact.dimension]
+        named = warehouse.read(fact.table).join(warehouse.read(fact.dimension), dimension.key)
+        return named.select(
+            F.lit(fact.table).alias("fact_table"),
             "datekey",
-            F.col(member).alias("member"),
-            *(F.col(m).cast("double").alias(f"measure_{n}") for n, m in enumerate(measures, 1)),
+            F.col(dimension.member).alias("member"),
+            F.col(first).cast("double").alias("measure_1"),
+            F.col(second).cast("double").alias("measure_2"),
             *more,
         )
 
-    climate = ("avg_temperature_c", "avg_humidity_percent")
-    mood = ("tweet_count", "avg_sentiment_score")
     return union_all(
         [
-            listed("fact_warehouse_temperature", "dim_warehouse_zone", climate),
-            listed("fact_social_media_sentiment", "dim_sentiment_category", mood, "top_words_json"),
-            listed("fact_financial", "dim_company", ("revenue", "net_profit")),
+            listed(TEMPERATURE, "avg_temperature_c", "avg_humidity_percent"),
+            listed(SENTIMENT, "tweet_count", "avg_sentiment_score", "top_words_json"),
+            listed(FINANCIAL, "revenue", "net_profit"),
         ]
     )
 

@@ -43,9 +43,9 @@ def total(value: Column, over: WindowSpec | None = None) -> Column:
     )
 
 
-def add_totals(totals: Column, over: WindowSpec | None = None) -> Column:
-    """Add totals up, per group or ``over`` a window."""
-    return F.struct(*(_sum(totals[part], over).alias(part) for part in ("n", "exact", "excess")))
+def add_totals(totals: Column) -> Column:
+    """Aggregate totals into one."""
+    return F.struct(*(F.sum(totals[part]).alias(part) for part in ("n", "exact", "excess")))
 
 
 def _sum(value: Column, over: WindowSpec | None) -> Column:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from spokehouse.session import materialize
 
-MAX_BROADCAST_VALUES = 4_000_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def lookup_side(rows: DataFrame, max_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
-    """Compute the smaller side of a join, whose columns are numbers, and count it.
+def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute the smaller side of a join, a table of numbers and strings, and measure it.
 
-    Few values are broadcast, so that the other side stays where it is. Many are joined by
-    shuffling both sides, and Spark then splits hot keys, which it can't do while a side is an
-    aggregate. Its own estimate of an aggregate's size is often off by orders of magnitude.
+    If it is small it is broadcast, so that the other side stays where it is. If not, both sides
+    are shuffled, and Spark splits hot keys, which it can't do while a side is still an aggregate.
+    Its own estimate of an aggregate's size is often off by orders of magnitude.
     """
     rows = materialize(rows)
-    few = rows.count() * len(rows.columns) <= max_values
-    return F.broadcast(rows) if few else rows.hint("merge")
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")

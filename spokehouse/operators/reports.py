@@ -12,7 +12,7 @@ from spokehouse.functions.paths import file_name
 from spokehouse.functions.text import ensure_prefix
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules
 from spokehouse.sources.decoders import docx_text
-from spokehouse.sources.documents import decode_files, readable
+from spokehouse.sources.documents import decode_files
 
 REPORT_TYPE = "Annual"
 PARSED_LAYOUTS = ("statement", "narrative")
@@ -100,14 +100,14 @@ def _shortcoming() -> Column:
     )
 
 
-def complete_records(scanned: DataFrame) -> DataFrame:
-    """The records of :func:`scan_report_files` that hold all the figures they need."""
-    return readable(scanned).where(_shortcoming().isNull())
+def complete_records(records: DataFrame) -> DataFrame:
+    """The rows of :func:`scan_report_files` that hold all the figures they need."""
+    return records.where(_shortcoming().isNull())
 
 
-def incomplete_records(scanned: DataFrame) -> DataFrame:
+def incomplete_records(records: DataFrame) -> DataFrame:
     """All other records, with a ``reason``."""
-    return readable(scanned).withColumn("reason", _shortcoming()).dropna(subset="reason")
+    return records.withColumn("reason", _shortcoming()).dropna(subset="reason")
 
 
 def report_summary(records: DataFrame) -> DataFrame:

@@ -24,7 +24,16 @@ from spokehouse.operators.word_counts import (
     tally_posts,
 )
 from spokehouse.plans.loading import add_members, extend_calendar, replace_facts, seed_categories
-from spokehouse.schemas import POST_SUMMARY, REPORT_SUMMARY, SENSOR_SUMMARY, STAR_TABLES
+from spokehouse.schemas import (
+    FINANCIAL,
+    POST_SUMMARY,
+    REPORT_SUMMARY,
+    SENSOR_SUMMARY,
+    SENTIMENT,
+    STAR_TABLES,
+    TEMPERATURE,
+    LakeFact,
+)
 from spokehouse.session import materialize, run_together
 from spokehouse.warehouse import Warehouse
 
@@ -33,56 +42,61 @@ log = logging.getLogger(__name__)
 
 def load_temperature_facts(warehouse: Warehouse, climate: DataFrame) -> None:
     """Store daily means per zone as ``fact_warehouse_temperature``."""
-    climate = materialize(climate)
-    fact, dimension = "fact_warehouse_temperature", "dim_warehouse_zone"
-    _load(warehouse, fact, dimension, "measurement_date", climate)
+    _load(warehouse, TEMPERATURE, materialize(climate))
 
 
 def load_readings(warehouse: Warehouse, readings: DataFrame) -> None:
     """Summarise a table of readings into temperature facts, keeping the unusable ones."""
     run_together(
         warehouse.spark,
-        lambda: load_temperature_facts(warehouse, daily_climate(readings)),
+        lambda: _store(warehouse, TEMPERATURE, materialize(daily_climate(readings))),
         lambda: warehouse.rejects("sensor_readings").replace(rejected_readings(readings)),
     )
 
 
 def load_sentiment_facts(warehouse: Warehouse, analysed: DataFrame) -> None:
     """Roll analysed posts up to one ``fact_social_media_sentiment`` per day and category."""
-    seed_categories(warehouse)
-    daily = materialize(daily_sentiment(tally_posts(analysed)))
     posts = analysed.withColumnRenamed("sentiment_category", "category_name")
-    fact, dimension = "fact_social_media_sentiment", "dim_sentiment_category"
-    _load(warehouse, fact, dimension, "date_processed", daily, rolled_up_from=posts)
+    daily, *_ = run_together(
+        warehouse.spark,
+        lambda: materialize(daily_sentiment(tally_posts(analysed))),
+        lambda: _set_aside(warehouse, SENTIMENT, posts),
+        lambda: seed_categories(warehouse),
+    )
+    _store(warehouse, SENTIMENT, daily)
 
 
 def load_financial_facts(warehouse: Warehouse, summary: DataFrame) -> None:
     """Store each row of the report summary as a ``fact_financial``, dated 1 January."""
-    figures = materialize(dated_figures(summary))
-    _load(warehouse, "fact_financial", "dim_company", "report_date", figures)
-
-
-def _load(
-    warehouse: Warehouse,
-    fact: str,
-    dimension: str,
-    day: str,
-    rows: DataFrame,
-    rolled_up_from: DataFrame | None = None,
-) -> None:
-    """Swap names and days for keys. Rows that lack either go to the rejects named ``fact``."""
-    key, member = STAR_TABLES[dimension].key, STAR_TABLES[dimension].member
-    usable = rows.dropna(subset=[day, member])
-    reason = F.when(F.col(day).isNull(), "no_date").when(F.col(member).isNull(), f"no_{member}")
-    rejects = (rolled_up_from or rows).withColumn("reason", reason).dropna(subset="reason")
+    _load(warehouse, FINANCIAL, materialize(dated_figures(summary)))
+
+
+def _load(warehouse: Warehouse, fact: LakeFact, rows: DataFrame) -> None:
+    run_together(
+        warehouse.spark,
+        lambda: _store(warehouse, fact, rows),
+        lambda: _set_aside(warehouse, fact, rows),
+    )
+
+
+def _store(warehouse: Warehouse, fact: LakeFact, rows: DataFrame) -> None:
+    """Add the names and days of ``rows`` to their dimensions, then store the rows under keys."""
+    key, member = STAR_TABLES[fact.dimension].key, STAR_TABLES[fact.dimension].member
+    usable = rows.dropna(subset=[fact.day, member])
     run_together(
         warehouse.spark,
-        lambda: add_members(warehouse, dimension, usable),
-        lambda: extend_calendar(warehouse, usable, day),
-        lambda: warehouse.rejects(fact).replace(rejects),
+        lambda: add_members(warehouse, fact.dimension, usable),
+        lambda: extend_calendar(warehouse, usable, fact.day),
     )
-    keyed = usable.join(warehouse.read(dimension).select(key, member), member)
-    replace_facts(warehouse, fact, keyed.withColumn("datekey", date_key(F.col(day))))
+    keyed = usable.join(warehouse.read(fact.dimension).select(key, member), member)
+    replace_facts(warehouse, fact.table, keyed.withColumn("datekey", date_key(F.col(fact.day))))
+
+
+def _set_aside(warehouse: Warehouse, fact: LakeFact, rows: DataFrame) -> None:
+    """Keep the rows that lack a day or a name as rejects, under the fact's name."""
+    member = STAR_TABLES[fact.dimension].member
+    reason = F.when(F.isnull(fact.day), "no_date").when(F.isnull(member), f"no_{member}")
+    warehouse.rejects(fact.table).replace(rows.withColumn("reason", reason).dropna(subset="reason"))
 
 
 def load_staged_summaries(warehouse: Warehouse) -> None:

@@ -7,7 +7,6 @@ rejects and the account of every file are all read from there.
 from __future__ import annotations
 
 import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +20,37 @@ from spokehouse.session import run_together
 from spokehouse.sources.documents import readable, unreadable
 from spokehouse.warehouse import Warehouse
 
-SENSOR_SCAN = "sensor_lines"
-POST_SCAN = "post_texts"
-REPORT_SCAN = "report_records"
+_SENSOR_SCAN = "sensor_lines"
+_POST_SCAN = "post_texts"
+_REPORT_SCAN = "report_records"
 
 
-def stage_scan(warehouse: Warehouse, name: str, scanned: DataFrame) -> DataFrame:
-    """Store a scan of files and return the stored rows."""
+def stage_sensor_lines(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
+    """Stage the lines of the sensor files and return them."""
+    return _stage_scan(warehouse, _SENSOR_SCAN, readings.scan_sensor_files(routed), "sensor_files")
+
+
+def stage_post_texts(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
+    """Stage the posts of the social files and return them."""
+    return _stage_scan(warehouse, _POST_SCAN, posts.scan_post_files(routed), "post_files")
+
+
+def _stage_scan(warehouse: Warehouse, name: str, scanned: DataFrame, rejects: str) -> DataFrame:
     warehouse.staging(name).replace(scanned)
-    return warehouse.staging(name).read()
+    stored = warehouse.staging(name).read()
+    warehouse.rejects(rejects).replace(unreadable(stored))
+    return readable(stored)
 
 
 def summarise_sensor_files(warehouse: Warehouse, routed: DataFrame) -> None:
     """Stage the daily mean temperature and humidity per zone."""
-    scan = stage_scan(warehouse, SENSOR_SCAN, readings.scan_sensor_files(routed))
-    summary = readings.daily_climate(readable(scan)).withColumnsRenamed(
-        {"measurement_date": "date", "zone_name": "zone_id"}
-    )
-    _publish(
-        warehouse,
-        SENSOR_SUMMARY,
-        summary,
-        sensor_files=unreadable(scan),
-        sensor_lines=readings.rejected_readings(readable(scan)),
+    lines = stage_sensor_lines(warehouse, routed)
+    names = {"measurement_date": "date", "zone_name": "zone_id"}
+    summary = readings.daily_climate(lines).withColumnsRenamed(names)
+    run_together(
+        warehouse.spark,
+        lambda: _publish(warehouse, SENSOR_SUMMARY, summary),
+        lambda: warehouse.rejects(_SENSOR_SCAN).replace(readings.rejected_readings(lines)),
     )
 
 
@@ -51,34 +58,28 @@ def summarise_post_files(
     warehouse: Warehouse, routed: DataFrame, lexicon: Lexicon, run_date: datetime.date
 ) -> None:
     """Stage every post with its sentiment and top words, dated ``run_date``."""
-    scan = stage_scan(warehouse, POST_SCAN, posts.scan_post_files(routed))
-    summary = posts.post_summary(readable(scan), lexicon, run_date)
-    _publish(warehouse, POST_SUMMARY, summary, post_files=unreadable(scan))
+    texts = stage_post_texts(warehouse, routed)
+    _publish(warehouse, POST_SUMMARY, posts.post_summary(texts, lexicon, run_date))
 
 
 def summarise_report_files(
     warehouse: Warehouse, routed: DataFrame, rules: FileRules = DEFAULT_RULES
 ) -> None:
     """Stage the yearly revenue and profit found in statements and narratives."""
-    scan = stage_scan(warehouse, REPORT_SCAN, reports.scan_report_files(routed, rules))
-    _publish(
-        warehouse,
-        REPORT_SUMMARY,
-        reports.report_summary(reports.complete_records(scan)),
-        report_files=unreadable(scan),
-        report_records=reports.incomplete_records(scan),
+    scanned = reports.scan_report_files(routed, rules)
+    records = _stage_scan(warehouse, _REPORT_SCAN, scanned, "report_files")
+    summary = reports.report_summary(reports.complete_records(records))
+    run_together(
+        warehouse.spark,
+        lambda: _publish(warehouse, REPORT_SUMMARY, summary),
+        lambda: warehouse.rejects(_REPORT_SCAN).replace(reports.incomplete_records(records)),
     )
 
 
-def _publish(warehouse: Warehouse, name: str, summary: DataFrame, **rejects: DataFrame) -> None:
-    """Replace a summary's staging table, its CSV files and its tables of rejects."""
-
-    def write_summary() -> None:
-        warehouse.staging(name).replace(summary)
-        warehouse.staged_csv(name).replace(warehouse.staging(name).read())
-
-    set_aside = (partial(warehouse.rejects(kind).replace, rows) for kind, rows in rejects.items())
-    run_together(warehouse.spark, write_summary, *set_aside)
+def _publish(warehouse: Warehouse, name: str, summary: DataFrame) -> None:
+    """Put a summary in place of the earlier one, as a staging table and as CSV."""
+    warehouse.staging(name).replace(summary)
+    warehouse.staged_csv(name).replace(warehouse.staging(name).read())
 
 
 def summarise_files(
@@ -99,9 +100,9 @@ def summarise_files(
 
 def account_for_files(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
     """For each summarised file: was it read, rejected or ignored, and what did it contribute?"""
-    scans = [warehouse.staging(name).read() for name in (SENSOR_SCAN, POST_SCAN, REPORT_SCAN)]
-    lines, texts, records = scans
-    counted = (readings.usable_readings(lines), readable(texts), reports.complete_records(records))
+    scans = [warehouse.staging(name).read() for name in (_SENSOR_SCAN, _POST_SCAN, _REPORT_SCAN)]
+    lines, texts, records = map(readable, scans)
+    counted = (readings.usable_readings(lines), texts, reports.complete_records(records))
     opened = F.col("domain").isin("sensors", "social") | F.col("layout").isin(
         *reports.PARSED_LAYOUTS
     )

@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.overview import reject_counts
-from spokehouse.operators.posts import scan_post_files
-from spokehouse.operators.readings import scan_sensor_files
 from spokehouse.operators.routing import inventory, route_files, volume_by_domain
 from spokehouse.plans import summaries
 from spokehouse.plans.raw_zone import land_files
 from spokehouse.queries import inputs
 from spokehouse.schemas import POST_SUMMARY, SENSOR_SUMMARY
-from spokehouse.sources.documents import readable, unreadable
 from spokehouse.sources.drop_folder import Drop
 from spokehouse.warehouse import Warehouse
 
@@ -37,23 +34,16 @@ def raw_zone_ingest(spark: SparkSession, data_dir: str, drop: Drop | None = None
     return warehouse.manifest().read().where(F.col("status") == "landed").drop("domain", "status")
 
 
-def _staged(spark: SparkSession, name: str, rejects: str, scanned: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    scan = summaries.stage_scan(warehouse, name, scanned)
-    warehouse.rejects(rejects).replace(unreadable(scan))
-    return readable(scan)
-
-
 def sensor_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all sensor files in one table, aligned by column name."""
-    scanned = scan_sensor_files(inputs.routed_files(spark, data_dir))
-    return _staged(spark, summaries.SENSOR_SCAN, "sensor_files", scanned)
+    routed = inputs.routed_files(spark, data_dir)
+    return summaries.stage_sensor_lines(Warehouse.scratch(spark), routed)
 
 
 def post_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank posts of all text and CSV files in one table."""
-    scanned = scan_post_files(inputs.routed_files(spark, data_dir))
-    return _staged(spark, summaries.POST_SCAN, "post_files", scanned)
+    routed = inputs.routed_files(spark, data_dir)
+    return summaries.stage_post_texts(Warehouse.scratch(spark), routed)
 
 
 def sensor_files_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

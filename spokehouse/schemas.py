@@ -133,6 +133,19 @@ STAR_TABLES = {
 SENTIMENT_CATEGORIES = ("Positive", "Negative", "Neutral")
 
 
+class LakeFact(NamedTuple):
+    """A fact from files. Outside the star, its rows hold a ``day`` and a member's name as keys."""
+
+    table: str
+    dimension: str
+    day: str
+
+
+TEMPERATURE = LakeFact("fact_warehouse_temperature", "dim_warehouse_zone", "measurement_date")
+SENTIMENT = LakeFact("fact_social_media_sentiment", "dim_sentiment_category", "date_processed")
+FINANCIAL = LakeFact("fact_financial", "dim_company", "report_date")
+
+
 class ForeignKey(NamedTuple):
     """``column`` of ``fact`` points to the column of the same name in ``dimension``."""
 

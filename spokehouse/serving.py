@@ -16,7 +16,7 @@ from spokehouse.analytics import finance
 from spokehouse.operators import readings, word_counts
 from spokehouse.operators.integrity import union_all
 from spokehouse.operators.routing import HOME_COMPANY
-from spokehouse.schemas import STAR_TABLES
+from spokehouse.schemas import FINANCIAL, SENTIMENT, STAR_TABLES, TEMPERATURE, LakeFact
 from spokehouse.warehouse import Warehouse
 
 
@@ -51,31 +51,28 @@ def _calendar_keys(days: DataFrame) -> DataFrame:
     return F.broadcast(days.select("datekey", "fulldate"))
 
 
-def named_facts(warehouse: Warehouse, fact: str, dimension: str, day: str) -> DataFrame:
-    """Facts with their dimension's columns, and with their date in the column ``day``."""
+def _named_facts(warehouse: Warehouse, fact: LakeFact) -> DataFrame:
     return (
-        warehouse.read(fact)
+        warehouse.read(fact.table)
         .join(_calendar_keys(warehouse.read("dim_date")), "datekey")
-        .join(warehouse.read(dimension), STAR_TABLES[dimension].key)
-        .withColumnRenamed("fulldate", day)
+        .join(warehouse.read(fact.dimension), STAR_TABLES[fact.dimension].key)
+        .withColumnRenamed("fulldate", fact.day)
     )
 
 
 def climate_facts(warehouse: Warehouse) -> DataFrame:
     """The temperature facts with ``measurement_date`` and ``zone_name``."""
-    fact, dimension = "fact_warehouse_temperature", "dim_warehouse_zone"
-    return named_facts(warehouse, fact, dimension, "measurement_date")
+    return _named_facts(warehouse, TEMPERATURE)
 
 
 def sentiment_facts(warehouse: Warehouse) -> DataFrame:
     """The sentiment facts with ``date_processed`` and ``category_name``."""
-    fact, dimension = "fact_social_media_sentiment", "dim_sentiment_category"
-    return named_facts(warehouse, fact, dimension, "date_processed")
+    return _named_facts(warehouse, SENTIMENT)
 
 
 def financial_facts(warehouse: Warehouse) -> DataFrame:
     """The financial facts with ``report_date`` and ``company_name``."""
-    return named_facts(warehouse, "fact_financial", "dim_company", "report_date")
+    return _named_facts(warehouse, FINANCIAL)
 
 
 def temperature_history(warehouse: Warehouse) -> DataFrame:

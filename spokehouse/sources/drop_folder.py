@@ -47,7 +47,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed = files.select(relative, F.unix_millis("modificationTime").alias("millis"))
     contents = files.where(F.col("length") <= MAX_FILE_BYTES).select(relative, "content")
 
-    # Spark finds empty files but gives them no row.
+    # Spark gives an empty file no row, so those are taken from the listing it already holds.
     found = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
     rowless = found.select(relative).join(listed, "path", "left_anti").toLocalIterator()
     empty = spark.createDataFrame(

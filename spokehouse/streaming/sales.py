@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.operators.joins import lookup_side
 from spokehouse.operators.sales import ReadTable, sales_facts, substitute
-from spokehouse.session import run_together
+from spokehouse.session import materialize, run_together
 from spokehouse.sources.tables import Table
 from spokehouse.streaming.batches import start_stream
 from spokehouse.warehouse import Warehouse
@@ -52,10 +53,9 @@ def stream_sales(
         new_lines, new_headers = (
             arrivals.dropna(subset=kind).select(f"{kind}.*") for kind in ("line", "header")
         )
-        # Waiting lines match no earlier header, so only the new lines' ids need looking up.
-        low, high = new_lines.agg(F.min("salesorderid"), F.max("salesorderid")).first()
-        earlier = seen.read_before(batch).where(F.col("salesorderid").between(low, high))
-        known = earlier.unionByName(new_headers)
+        # Waiting lines match no earlier header, so only the new lines' orders are looked up.
+        earlier = _headers_of(new_lines, seen.read_before(batch))
+        known = materialize(earlier.unionByName(new_headers))
         unmatched = waiting.read_before(batch).unionByName(new_lines)
         tables = substitute(read, raw_salesorderdetail=unmatched, raw_salesorderheader=known)
         run_together(
@@ -69,3 +69,11 @@ def stream_sales(
         headers.select(F.struct(*seen.schema.names).alias("header")), allowMissingColumns=True
     )
     return start_stream(warehouse, "sales", both, apply_batch, interval)
+
+
+def _headers_of(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pick the lines' headers from the history, skipping the row groups outside their id range."""
+    orders = lookup_side(lines.select("salesorderid").distinct())
+    low, high = lines.agg(F.min("salesorderid"), F.max("salesorderid")).first()
+    nearby = stored.where(F.col("salesorderid").between(low, high))
+    return nearby.join(orders, "salesorderid", "left_semi")

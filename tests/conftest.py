@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("spokehouse-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("spokehouse-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spokehouse import Warehouse
@@ -67,6 +68,21 @@ def test_fact_ids_stay_unique_across_batches(spark, warehouse, data_dir, duck):
     assert warehouse.table("fact_sales").batches() == [*batches]
 
 
+def test_tasks_that_die_half_way_through_a_write_leave_no_trace(spark, warehouse):
+    def die_at_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    ids = spark.range(120_000, numPartitions=4).mapInArrow(die_at_first_attempt, "id bigint")
+    means = dict.fromkeys(["datekey", "avg_temperature_c", "avg_humidity_percent"], F.lit(1))
+    rows = ids.toDF("zone_id").withColumns(means)
+    loading.append_facts(warehouse, "fact_warehouse_temperature", rows, "first")
+    counts = (F.count("*"), F.count_distinct("zone_id"), F.count_distinct("fact_temp_id"))
+    assert_rows(warehouse.read("fact_warehouse_temperature").agg(*counts), [(120_000,) * 3])
+
+
 def test_a_delivery_that_comes_again_changes_nothing(spark, warehouse, data_dir, duck):
     readings = inputs.readings(spark, data_dir)
     late = F.col("source_file") == "odd.csv"

@@ -56,11 +56,12 @@ def test_a_tie_that_spans_slices_shares_its_rank(large, lopsided):
     assert_rows(rank_rows(frame, "rank", "points", ["team"]), expected)
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
-def test_a_lookup_side_is_broadcast_only_when_it_is_small(large, limit, broadcast):
-    kept = large.range(10).join(lookup_side(large.range(3), max_values=limit), "id")
-    assert ("BroadcastHashJoin" in final_plan(kept)) == broadcast
-    assert_rows(kept, [(0,), (1,), (2,)])
+@pytest.mark.parametrize(("name", "broadcast"), [("short", True), ("long" * 20, False)])
+def test_a_lookup_side_is_broadcast_only_when_it_is_small(large, name, broadcast):
+    names = large.createDataFrame([(1, name), (2, None)], "id bigint, name string")
+    joined = large.range(10).join(lookup_side(names, max_bytes=100), "id")
+    assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+    assert_rows(joined, [(1, name), (2, None)])
 
 
 def test_components_follow_long_chains_and_hubs(large):
