@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # yyyy-MM-dd H:mm:ss with nothing around it. Spark's calendar has a year 0; the civil one doesn't.
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d?:\d\d:\d\d\z"
 _LEADING_TIME = r"\A(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) - "
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def is_time(text: Column) -> Column:
@@ -48,9 +49,9 @@ def week_start(day: Column) -> Column:
 
 def clock_seconds(time: Column) -> Column:
     """Seconds since 1970 on a clock that is never put forward or back."""
-    return (time - F.expr(_EPOCH)).cast("interval second").cast("bigint")
+    return (time - F.expr(EPOCH)).cast("interval second").cast("bigint")
 
 
 def from_clock_seconds(seconds: Column) -> Column:
     """The inverse of :func:`clock_seconds`."""
-    return F.expr(_EPOCH) + seconds.cast("interval second")
+    return F.expr(EPOCH) + seconds.cast("interval second")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.dates import EPOCH
 from spokehouse.sources.folders import Folder
 
 # Spark holds a file in one row, and a row has to stay below 2 GiB.
@@ -39,12 +40,10 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         ignoreCorruptFiles=True,
         ignoreMissingFiles=True,
     )
-    relative = F.substr(
-        F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.length(F.lit(root.absolute())) + 2
-    ).alias("path")
+    relative = relative_path(root)
 
     # Listing opens no file, so it also names the files that reading has to skip.
-    listed = files.select(relative, F.unix_millis("modificationTime").alias("millis"))
+    listed = files.select(relative, modified_at())
     contents = files.where(F.col("length") <= MAX_FILE_BYTES).select(relative, "content")
 
     # Spark gives an empty file no row, so those are taken from the listing it already holds.
@@ -53,11 +52,19 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     empty = spark.createDataFrame(
         [(row.path, root.modified_millis(row.path), b"") for row in rowless],
         "path string, millis bigint, content binary",
-    )
+    ).withColumn("modificationTime", F.timestamp_millis("millis"))
 
-    modified_at = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + millis * INTERVAL '0.001' SECOND")
-    return (
-        listed.join(contents, "path", "left")
-        .unionByName(empty)
-        .select("path", modified_at.alias("modified_at"), "content")
-    )
+    filled = listed.join(contents, "path", "left")
+    return filled.unionByName(empty.select("path", modified_at(), "content"))
+
+
+def relative_path(root: Folder) -> Column:
+    """The ``path`` that Spark's binary file source reports, without the folder it lies in."""
+    absolute = F.regexp_replace("path", _SCHEME_AND_HOST, "")
+    return F.substr(absolute, F.lit(len(root.absolute()) + 2)).alias("path")
+
+
+def modified_at() -> Column:
+    """That source's ``modificationTime`` on a clock in UTC, whatever the session's zone."""
+    since_1970 = F.unix_millis("modificationTime") * F.expr("INTERVAL '0.001' SECOND")
+    return (F.expr(EPOCH) + since_1970).alias("modified_at")

@@ -16,9 +16,9 @@ from spokehouse.streaming.batches import start_stream
 from spokehouse.warehouse import Warehouse
 
 _REPORT_FIGURES = """
-    company_name string, report_year int, revenue bigint, net_profit bigint,
-    reported_at timestamp_ntz, record_count bigint, restated boolean, lowest_revenue bigint,
-    highest_revenue bigint"""
+    company_name string, revenue bigint, net_profit bigint, reported_at timestamp_ntz,
+    record_count bigint, restated boolean, lowest_revenue bigint, highest_revenue bigint,
+    report_year int"""
 
 
 def stream_files(
@@ -35,9 +35,14 @@ def stream_files(
     return start_stream(warehouse, "files", files, apply_batch, interval)
 
 
-def report_figures(warehouse: Warehouse) -> Table:
+def report_figures(warehouse: Warehouse) -> DataFrame:
     """The newest figures of each company and year, and whether they were restated."""
-    return warehouse.running("report_figures", _REPORT_FIGURES)
+    figures = ("revenue", "net_profit", "reported_at", "record_count", "restated")
+    return _figures_table(warehouse).read().select("company_name", "report_year", *figures)
+
+
+def _figures_table(warehouse: Warehouse) -> Table:
+    return warehouse.running("report_figures", _REPORT_FIGURES, partition_by=["report_year"])
 
 
 def stream_reports(
@@ -53,7 +58,7 @@ def stream_reports(
         changes = reports.newest_figures(reports.complete_records(scanned))
         run_together(
             warehouse.spark,
-            lambda: upsert(report_figures(warehouse), changes, reports.merge_figures, batch),
+            lambda: upsert(_figures_table(warehouse), changes, reports.merge_figures, batch),
             lambda: warehouse.rejects("streamed_reports").append(unreadable(scanned), batch),
         )
 

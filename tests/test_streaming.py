@@ -1,6 +1,8 @@
 """Streams give the batch result, whatever the order of arrival and wherever they break off."""
 
+import os
 import random
+from datetime import datetime
 from functools import partial
 from unittest import mock
 
@@ -16,7 +18,7 @@ from spokehouse.plans.deliveries import DAILY_MEANS, zone_days
 from spokehouse.queries import inputs, sales_sql, sensors_sql, social_sql
 from spokehouse.sources.tables import Table
 from spokehouse.streaming import files, posts, readings, sales
-from spokehouse.streaming.batches import read_inbox
+from spokehouse.streaming.batches import read_inbox, watch_drop_folder
 from tests.helpers import assert_matches_sql, assert_rows, source_rows
 
 DELIVERIES = 3
@@ -62,10 +64,24 @@ def test_every_file_is_landed_once(run, warehouse, data_dir):
     assert_rows(duplicate_keys(manifest, ["file_type", "landed_name"]), [])
 
 
+def test_a_watched_folder_lands_namesakes_however_old(spark, warehouse, tmp_path):
+    for folder, seconds in (("new", 1_700_000_000), ("old one", 86_400)):
+        path = tmp_path / "drop" / folder / "sensor.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(folder)
+        os.utime(path, (seconds, seconds))
+        arrivals = watch_drop_folder(spark, tmp_path / "drop")
+        files.stream_files(warehouse, arrivals).awaitTermination()
+    expected = [
+        ("new/sensor.csv", datetime(2023, 11, 14, 22, 13, 20), b"new"),
+        ("old one/sensor.csv", datetime(1970, 1, 2), b"old one"),
+    ]
+    assert_rows(warehouse.raw_files().read().select("path", "modified_at", "content"), expected)
+
+
 def test_the_newest_report_wins(run, warehouse, lake):
     run(files.stream_reports, ["landing_files"], crash_at="streamed_reports")
-    figures = files.report_figures(warehouse).read()
-    assert_rows(figures.select(figures.columns[:7]), lake.newest_figures())
+    assert_rows(files.report_figures(warehouse), lake.newest_figures())
     rejected = [(a[0],) for a in lake.accounts if a[1:3] == ("financial", "rejected")]
     assert_rows(warehouse.rejects("streamed_reports").read().select("path"), rejected)
 
