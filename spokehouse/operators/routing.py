@@ -63,6 +63,13 @@ def route_files(files: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def has_record_per_line(path: Column, rules: FileRules = DEFAULT_RULES) -> Column:
+    """Whether the file can be cut at any line end: a sensor CSV, or a text file of posts."""
+    name = paths.file_name(path)
+    kind = F.concat_ws(" ", _first_match(name, rules.domain_keywords), paths.extension(name))
+    return kind.isin("sensors csv", "social txt")
+
+
 def _first_match(name: Column, keywords: Mapping[str, Sequence[str]]) -> Column:
     return F.coalesce(*(F.when(contains_any(name, some), key) for key, some in keywords.items()))
 

@@ -6,23 +6,35 @@ is shuffled. The manifest gives every landed file a name that is unique within i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.paths import unique_name
-from spokehouse.operators.routing import DEFAULT_RULES, FileRules, route_files
+from spokehouse.operators.routing import DEFAULT_RULES, FileRules, has_record_per_line, route_files
 from spokehouse.session import run_together
 from spokehouse.sources.documents import UNREADABLE
-from spokehouse.sources.drop_folder import Drop, dropped_files
+from spokehouse.sources.drop_folder import read_drop_folder
 from spokehouse.warehouse import Warehouse
 
+# Dropped files: a folder tree, or a table of ``path``, ``modified_at`` and ``content``.
+Drop = str | os.PathLike | DataFrame
+
+
+def dropped_files(spark: SparkSession, drop: Drop, rules: FileRules = DEFAULT_RULES) -> DataFrame:
+    """The table of files, whichever way they were given."""
+    if isinstance(drop, DataFrame):
+        return drop
+    return read_drop_folder(spark, os.fspath(drop), has_record_per_line(F.col("path"), rules))
+
 
 def land_files(warehouse: Warehouse, drop: Drop, rules: FileRules = DEFAULT_RULES) -> None:
     """Replace the raw zone by the dropped files. Of namesakes, the first by path keeps its name.
 
     An unreadable file leaves a row without content, so that later jobs can account for it.
     """
-    warehouse.raw_files().replace(_described(dropped_files(warehouse.spark, drop), rules))
+    warehouse.raw_files().replace(_described(dropped_files(warehouse.spark, drop, rules), rules))
     stored = warehouse.raw_files().read().drop("content")
     firsts = (
         stored.where(F.col("size_bytes").isNotNull())

@@ -8,11 +8,10 @@ from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules
 from spokehouse.plans.lake_facts import load_staged_summaries
 from spokehouse.plans.phases import Phases, run_phases
-from spokehouse.plans.raw_zone import land_files
+from spokehouse.plans.raw_zone import Drop, land_files
 from spokehouse.plans.sales_star import sales_phases
 from spokehouse.plans.setup import reset_warehouse
 from spokehouse.plans.summaries import summarise_files
-from spokehouse.sources.drop_folder import Drop
 from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 

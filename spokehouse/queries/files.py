@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.overview import reject_counts
 from spokehouse.operators.routing import inventory, route_files, volume_by_domain
 from spokehouse.plans import summaries
-from spokehouse.plans.raw_zone import land_files
+from spokehouse.plans.raw_zone import Drop, land_files
 from spokehouse.queries import inputs
 from spokehouse.schemas import POST_SUMMARY, SENSOR_SUMMARY
-from spokehouse.sources.drop_folder import Drop
 from spokehouse.warehouse import Warehouse
 
 

@@ -11,7 +11,7 @@ from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.posts import analyse_posts
 from spokehouse.operators.routing import route_files
 from spokehouse.operators.sales import ReadTable
-from spokehouse.sources.drop_folder import Drop, dropped_files
+from spokehouse.plans.raw_zone import Drop, dropped_files
 from spokehouse.sources.parquet import ParquetSource
 
 # The processing date of posts from files, unless the caller gives another.

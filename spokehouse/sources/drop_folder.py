@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-import os
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.dates import EPOCH
+from spokehouse.functions.paths import extension, file_name
 from spokehouse.sources.folders import Folder
 
 # Spark holds a file in one row, and a row has to stay below 2 GiB.
 MAX_FILE_BYTES = 2_000_000_000
+SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
+_LINES_PER_PIECE = 20_000
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
+_GLOB_SIGN = r"[\\*?\[\]{}]"
 
-# Dropped files: a folder tree, or a table that already has the three columns.
-Drop = str | os.PathLike | DataFrame
 
-
-def dropped_files(spark: SparkSession, drop: Drop) -> DataFrame:
-    """The table of files, whichever way they were given."""
-    return drop if isinstance(drop, DataFrame) else read_drop_folder(spark, os.fspath(drop))
-
-
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_drop_folder(
+    spark: SparkSession,
+    folder: str,
+    by_lines: Column | None = None,
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+) -> DataFrame:
     """Every file at any depth, with its path relative to ``folder`` and its time in UTC.
 
-    A file that can't be read, or is too large for a row, has null content and so shows up among
-    the rejects of every job. Names that start with ``.`` or ``_`` mark uploads in progress, as
+    ``by_lines`` tells from ``path`` which files hold one record per line. A large one of those is
+    read by many tasks and comes as pieces ``<path>/<number>/<name>``, each CSV piece with the
+    header.
+
+    Any other file that is too large for a row, or can't be read, has null content and so shows up
+    among the rejects. Names that start with ``.`` or ``_`` mark uploads in progress, as
     everywhere in Spark, and are left for a later run.
     """
     root = Folder(spark, folder)
@@ -39,23 +44,16 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
         recursiveFileLookup=True,
         ignoreCorruptFiles=True,
         ignoreMissingFiles=True,
-    )
-    relative = relative_path(root)
+    ).select(relative_path(root), modified_at(), "length", "content")
+    to_split = F.lit(False) if by_lines is None else by_lines & (files.length > split_above_bytes)
 
     # Listing opens no file, so it also names the files that reading has to skip.
-    listed = files.select(relative, modified_at())
-    contents = files.where(F.col("length") <= MAX_FILE_BYTES).select(relative, "content")
-
-    # Spark gives an empty file no row, so those are taken from the listing it already holds.
-    found = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
-    rowless = found.select(relative).join(listed, "path", "left_anti").toLocalIterator()
-    empty = spark.createDataFrame(
-        [(row.path, root.modified_millis(row.path), b"") for row in rowless],
-        "path string, millis bigint, content binary",
-    ).withColumn("modificationTime", F.timestamp_millis("millis"))
-
-    filled = listed.join(contents, "path", "left")
-    return filled.unionByName(empty.select("path", modified_at(), "content"))
+    whole = files.where(~to_split)
+    contents = whole.where(files.length <= MAX_FILE_BYTES).select("path", "content")
+    rows = whole.select("path", "modified_at").join(contents, "path", "left")
+    if large := [row.path for row in files.where(to_split).select("path").collect()]:
+        rows = rows.unionByName(_pieces(spark, root, large))
+    return rows.unionByName(_empty_files(files, root))
 
 
 def relative_path(root: Folder) -> Column:
@@ -68,3 +66,46 @@ def modified_at() -> Column:
     """That source's ``modificationTime`` on a clock in UTC, whatever the session's zone."""
     since_1970 = F.unix_millis("modificationTime") * F.expr("INTERVAL '0.001' SECOND")
     return (F.expr(EPOCH) + since_1970).alias("modified_at")
+
+
+def _empty_files(files: DataFrame, root: Folder) -> DataFrame:
+    """Spark gives an empty file no row, so those are taken from the listing it already holds."""
+    spark = files.sparkSession
+    found = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
+    rowless = found.select(relative_path(root)).join(files, "path", "left_anti").toLocalIterator()
+    times = [(row.path, root.modified_millis(row.path)) for row in rowless]
+    return (
+        spark.createDataFrame(times, "path string, millis bigint")
+        .withColumn("modificationTime", F.timestamp_millis("millis"))
+        .select("path", modified_at(), F.lit(b"").alias("content"))
+    )
+
+
+def _pieces(spark: SparkSession, root: Folder, paths: list[str]) -> DataFrame:
+    """Read large files split by split, and bundle their lines into small files of their own."""
+    literal = [f"{root.path}/" + re.sub(_GLOB_SIGN, r"\\\g<0>", path) for path in paths]
+    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    lines = spark.read.text(literal).where(F.col("value") != "").select(
+        F.url_decode(uri).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modificationTime"),
+        F.struct(F.monotonically_increasing_id().alias("number"), "value").alias("line"),
+    )
+    piece = F.expr(f"line.number DIV {_LINES_PER_PIECE}").alias("piece")
+    bundles = lines.groupBy("path", "modificationTime", piece).agg(
+        F.sort_array(F.collect_list("line"))["value"].alias("lines")
+    )
+    first_lines = spark.createDataFrame(
+        [(path, root.first_line(path)) for path in paths], "path string, first_line string"
+    )
+    name = file_name(F.col("path"))
+    header = F.when(extension(name) == "csv", F.col("first_line"))
+    missing_header = F.when(F.col("lines")[0] != header, header)
+    return (
+        bundles.withColumn("path", relative_path(root))
+        .join(first_lines, "path")
+        .select(
+            F.concat_ws("/", "path", "piece", name).alias("path"),
+            modified_at(),
+            F.concat_ws("\n", missing_header, "lines").cast("binary").alias("content"),
+        )
+    )

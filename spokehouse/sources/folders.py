@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,8 @@ class Folder:
     """A folder, which need not exist, seen through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._jvm = spark._jvm
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,5 +40,12 @@ class Folder:
         """When the file at this relative path was last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._child(name)).getModificationTime()
 
+    def first_line(self, name: str) -> str:
+        """The first non-empty line of a UTF-8 file, without any byte-order mark."""
+        decoded = self._jvm.java.io.InputStreamReader(self._files.open(self._child(name)), "UTF-8")
+        with closing(self._jvm.java.io.BufferedReader(decoded)) as reader:
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next(filter(None, lines), "")
+
     def _child(self, name: str):
         return self._make_path(self._path, f"./{name}") if name else self._path

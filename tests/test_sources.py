@@ -11,16 +11,25 @@ from pyspark.sql import functions as F
 from spokehouse.operators.posts import scan_post_files
 from spokehouse.operators.readings import scan_sensor_files
 from spokehouse.operators.reports import scan_report_files
-from spokehouse.operators.routing import FileRules, route_files
+from spokehouse.operators.routing import FileRules, has_record_per_line, route_files
 from spokehouse.queries.finance import pdf_report_records, pdf_text_extract
 from spokehouse.schemas import LANDING_FILES
+from spokehouse.session import materialize
 from spokehouse.sources.database import Database
 from spokehouse.sources.decoders import docx_text, plain_pdf_text
 from spokehouse.sources.delimited import LARGE_FILE_BYTES
 from spokehouse.sources.documents import readable, unreadable
 from spokehouse.sources.drop_folder import read_drop_folder
 from tests import brute_force
-from tests.helpers import assert_rows, docx, in_memory_database, pdf, rows_of, write_tables
+from tests.helpers import (
+    assert_rows,
+    docx,
+    in_memory_database,
+    pdf,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 NOON = datetime(2023, 1, 5, 12)
 
@@ -50,6 +59,29 @@ def test_a_folder_tree_becomes_a_table_of_files(spark, tmp_path):
     assert_rows(read_drop_folder(spark, f"{drop}/"), expected)
 
 
+def test_huge_files_of_lines_come_in_pieces_that_lose_nothing(spark, tmp_path):
+    numbers = [str(number) for number in range(50_000)]
+    body = "\r\n".join(numbers).encode()
+    contents = {
+        "a+b %20/Sensor [1] {é}.CSV": b"\xef\xbb\xbf\r\nzone_id\r\n" + body,
+        "tweets.txt": body,
+        "competitor.txt": body,
+    }
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+
+    by_lines = has_record_per_line(F.col("path"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        files = read_drop_folder(spark, str(tmp_path), by_lines, split_above_bytes=1000)
+        files = materialize(files)
+    paths = [path for (path,) in rows_of(files.select("path"))]
+    assert len(set(paths)) == len(paths) >= 7
+    assert contents.keys() & paths == {"competitor.txt"}
+    assert_rows(scan_sensor_files(route_files(files)).select("zone_id"), zip(numbers))
+    assert_rows(scan_post_files(route_files(files)).select("tweet_text"), zip(numbers))
+
+
 def test_an_empty_folder_has_no_files(spark, tmp_path):
     assert_rows(read_drop_folder(spark, str(tmp_path)), [])
 
