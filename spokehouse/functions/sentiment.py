@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.expressions import Lookup, let
 
+# The words and factors that modify a polarity, and the scores that still count as neutral.
 NEGATORS = ("no", "not", "never")
 NEGATION_FACTOR = -0.5
 EXCLAMATION_FACTOR = 1.25

@@ -107,7 +107,7 @@ def page_rank(
         if few:
             return shares.join(F.broadcast(scores), "id")
         sent = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        return shares.join(sent.hint("shuffle_hash"), layout)
+        return shares.join(sent.repartition(tasks, *layout).hint("shuffle_hash"), layout)
 
     received = (1 - damping) / count + damping * F.sum(F.col("score") * F.col("share"))
     next_scores = (received.alias("score"), F.max("to_shards").alias("shards"))

@@ -118,18 +118,22 @@ def with_store(orders: DataFrame, read: ReadTable) -> DataFrame:
     return orders.join(read("raw_customer").select("customerid", "storeid"), "customerid", "left")
 
 
-def sales_facts(read: ReadTable, one_vendor: bool = False) -> DataFrame:
+def sales_facts(read: ReadTable, one_vendor: bool = False, some_orders: bool = False) -> DataFrame:
     """One fact per dated order line and vendor of its product.
 
     Each of those facts carries the line's full amounts, so a sum over facts counts a line once
     per vendor. With ``one_vendor`` a line comes only once, under its lowest vendor id.
+
+    ``some_orders`` says that the headers are only a batch. They are then measured, and if they are
+    few the lines aren't shuffled.
     """
     vendor = F.col("businessentityid").alias("vendorid")
     supply = read("raw_productvendor").select("productid", vendor)
     if one_vendor:
         supply = supply.groupBy("productid").agg(F.min("vendorid").alias("vendorid"))
+    orders = with_store(dated_orders(read), read)
     # Spark can't estimate the joined orders, and would rather broadcast well-compressed lines.
-    orders = with_store(dated_orders(read), read).hint("merge")
+    orders = lookup_side(orders) if some_orders else orders.hint("merge")
     return (
         read("raw_salesorderdetail")
         .join(orders, "salesorderid")

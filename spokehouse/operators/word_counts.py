@@ -44,17 +44,16 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
 
 def daily_sentiment(tallies: DataFrame, limit: int = WORDS_PER_DAY) -> DataFrame:
     """Per day and category: the number of posts, their mean score and the leading words."""
-    word = F.col("word")
-    # No word has more posts than the null word, which therefore always takes the first place.
+    is_word = F.col("word").isNotNull()
     # Spark applies the limit before it shuffles, so a group sends few rows to its task.
-    order = Window.partitionBy(*_GROUP).orderBy(F.desc("posts"), word.asc_nulls_first())
+    order = Window.partitionBy(*_GROUP).orderBy(is_word, F.desc("posts"), "word")
     leading = tallies.withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= limit + 1
     )
-    entry = F.when(word.isNotNull(), F.struct("place", "word", F.col("posts").alias("count")))
+    entry = F.when(is_word, F.struct("place", "word", F.col("posts").alias("count")))
     return leading.groupBy(*_GROUP).agg(
-        F.max("posts").alias("tweet_count"),
-        F.min_by(F.try_divide("score_sum", "scores"), "place").alias("avg_sentiment_score"),
+        F.max(F.when(~is_word, F.col("posts"))).alias("tweet_count"),
+        F.max(F.when(~is_word, F.try_divide("score_sum", "scores"))).alias("avg_sentiment_score"),
         encode_word_list(F.sort_array(F.collect_list(entry))).alias("top_words_json"),
     )
 

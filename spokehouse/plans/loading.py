@@ -81,8 +81,6 @@ def replace_facts(warehouse: Warehouse, fact: str, rows: DataFrame) -> None:
 def append_facts(warehouse: Warehouse, fact: str, rows: DataFrame, batch: str) -> None:
     """Add ``rows`` under ids above all stored ones, unless ``batch`` is already stored."""
     table = warehouse.table(fact)
-    if batch in table.batches():
-        return
     # Ids rise from load to load, so the newest load that has rows holds the highest one.
     newest_first = (table.read_load(load) for load in reversed(table.loads()))
     peaks = (facts.agg(F.max(STAR_TABLES[fact].key)).first()[0] for facts in newest_first)

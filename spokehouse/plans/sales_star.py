@@ -45,7 +45,9 @@ def append_sales_facts(
     warehouse: Warehouse, read: ReadTable, batch: str, one_vendor: bool = False
 ) -> None:
     """Add the facts of a batch of new orders. A batch that is offered again is left out."""
-    append_facts(warehouse, "fact_sales", sales_facts(read, one_vendor), batch)
+    if batch not in warehouse.table("fact_sales").batches():
+        facts = sales_facts(read, one_vendor, some_orders=True)
+        append_facts(warehouse, "fact_sales", facts, batch)
 
 
 def sales_phases(warehouse: Warehouse, source: Source, one_vendor: bool = False) -> Phases:

@@ -21,6 +21,7 @@ from spokehouse.plans.setup import create_warehouse, reset_warehouse
 from spokehouse.plans.summaries import summarise_files
 from spokehouse.queries import inputs
 from spokehouse.schemas import ORDER_TABLES
+from spokehouse.session import run_together
 from spokehouse.sources.parquet import ParquetSource
 from spokehouse.warehouse import Warehouse
 
@@ -85,8 +86,11 @@ def warehouse_setup_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {}
     create_warehouse(warehouse)
     counts["rows_after_setup"] = overview.control_totals(warehouse)
-    sales_star.load_dimensions(warehouse, read, "dim_product")
-    replace_facts(warehouse, "fact_sales", sales.sales_facts(read))
+    run_together(
+        spark,
+        lambda: sales_star.load_dimensions(warehouse, read, "dim_product"),
+        lambda: replace_facts(warehouse, "fact_sales", sales.sales_facts(read)),
+    )
     create_warehouse(warehouse)
     counts["rows_after_load"] = overview.control_totals(warehouse)
     reset_warehouse(warehouse)

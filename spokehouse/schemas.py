@@ -57,6 +57,7 @@ MANIFEST = """
     path string, file_type string, domain string, status string, landed_name string,
     renamed boolean, size_bytes bigint, content_sha256 string, modified_at timestamp_ntz"""
 
+# The names under which the three summaries are staged.
 SENSOR_SUMMARY = "warehouse_daily_sensor_summary"
 POST_SUMMARY = "social_media_analysis_summary"
 REPORT_SUMMARY = "financial_reports_summary"

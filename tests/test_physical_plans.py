@@ -1,8 +1,11 @@
 """The shapes of plans on which the jobs rely at scale."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators import graph
 from spokehouse.operators.sales import sales_facts, substitute
 from spokehouse.queries import files, finance, inputs, sales, sensors, social
 from spokehouse.session import SCRATCH_SETTING, materialize, scratch_path
@@ -70,8 +73,32 @@ def test_a_giant_order_and_a_best_seller_are_split_over_tasks(spark, data_dir):
     assert "Join(skew=true) [productid" in plan
 
 
+@pytest.mark.parametrize(("links_per_shard", "join"), [(100, "Broadcast"), (99, "Shuffled")])
+def test_a_page_rank_step_moves_scores_but_no_links(spark, monkeypatch, links_per_shard, join):
+    plans = []
+
+    def record(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", record)
+    links = spark.range(200).selectExpr("id % 50", "50 + id DIV 4", "1")
+    with session_settings(spark, AS_IF_LARGE):
+        graph.page_rank(links, steps=1, links_per_shard=links_per_shard)
+    above_the_links = plans[-1].split(f"{join}HashJoin")[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in above_the_links
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SCRATCH_SETTING)
     assert scratch_path(spark, "example").startswith(shared)
     stored = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert shared in stored.getCheckpointFile().get()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
+        scratch_path(cluster, "example")
