@@ -24,6 +24,10 @@ from spokehouse.sources.database import Database
 from spokehouse.sources.decoders import plain_pdf_text
 from spokehouse.sources.order_system import OrderSystem, Source
 from spokehouse.sources.parquet import ParquetSource
+from spokehouse.streaming.batches import read_inbox, watch_drop_folder
+from spokehouse.streaming.files import stream_files, stream_reports
+from spokehouse.streaming.posts import stream_sentiment
+from spokehouse.streaming.readings import stream_current_climate, stream_daily_means
 from spokehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,6 +58,14 @@ _REPORTS: dict[str, tuple[Callable[..., DataFrame], dict[str, dict]]] = {
     "sql": (serving.sql, {"query": {}, "--parameters": {"type": json.loads, "metavar": "JSON"}}),
 }
 
+_STREAMS = {
+    "files": stream_files,
+    "reports": stream_reports,
+    "daily-means": stream_daily_means,
+    "current-climate": stream_current_climate,
+    "sentiment": stream_sentiment,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -86,6 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, _order_options(), _file_options())
     command("superseded", _superseded)
 
+    stream = command("stream", _stream, _reading_options())
+    stream.add_argument("what", choices=_STREAMS)
+    stream.add_argument("folder", help="the drop folder, or an inbox of Parquet files")
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+
     reports = command("show", _show).add_subparsers(dest="report", required=True, metavar="report")
     for name, (answer, options) in _REPORTS.items():
         report = reports.add_parser(name, help=answer.__doc__)
@@ -105,16 +122,21 @@ def _order_options() -> argparse.ArgumentParser:
     return options
 
 
-def _file_options() -> argparse.ArgumentParser:
+def _reading_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--drop", required=True, help="the folder that files are dropped into")
     options.add_argument("--lexicon", help="a Parquet table of word, polarity and intensity")
-    options.add_argument("--run-date", type=_DAY, default=datetime.date.today())
     options.add_argument("--home-company", default=HOME_COMPANY)
     options.add_argument("--plain-pdf", action="store_true", help="also read plain PDF reports")
     return options
 
 
+def _file_options() -> argparse.ArgumentParser:
+    options = _reading_options()
+    options.add_argument("--drop", required=True, help="the folder that files are dropped into")
+    options.add_argument("--run-date", type=_DAY, default=datetime.date.today())
+    return options
+
+
 def _source(spark: SparkSession, args: Arguments) -> Source:
     if args.tables:
         return ParquetSource(spark, args.tables)
@@ -123,12 +145,12 @@ def _source(spark: SparkSession, args: Arguments) -> Source:
     return OrderSystem(Database(spark, **settings), names)
 
 
-def _file_inputs(
-    spark: SparkSession, args: Arguments
-) -> tuple[str, Lexicon, datetime.date, FileRules]:
-    lexicon = Lexicon(spark.read.parquet(args.lexicon)) if args.lexicon else Lexicon.starter(spark)
-    rules = FileRules(args.home_company, pdf_decoder=plain_pdf_text if args.plain_pdf else None)
-    return args.drop, lexicon, args.run_date, rules
+def _lexicon(spark: SparkSession, args: Arguments) -> Lexicon:
+    return Lexicon(spark.read.parquet(args.lexicon)) if args.lexicon else Lexicon.starter(spark)
+
+
+def _rules(args: Arguments) -> FileRules:
+    return FileRules(args.home_company, pdf_decoder=plain_pdf_text if args.plain_pdf else None)
 
 
 def _setup(warehouse: Warehouse, _: Arguments) -> None:
@@ -148,13 +170,27 @@ def _refresh_sales(warehouse: Warehouse, args: Arguments) -> None:
 
 def _refresh_files(warehouse: Warehouse, args: Arguments) -> None:
     """Load the temperature, sentiment and financial facts from the drop folder."""
-    refresh_lake(warehouse, *_file_inputs(warehouse.spark, args))
+    refresh_lake(warehouse, args.drop, _lexicon(warehouse.spark, args), args.run_date, _rules(args))
 
 
 def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     """Empty the tables and load everything."""
-    source = _source(warehouse.spark, args)
-    rebuild_warehouse(warehouse, source, *_file_inputs(warehouse.spark, args), args.one_vendor)
+    source, lexicon = _source(warehouse.spark, args), _lexicon(warehouse.spark, args)
+    rebuild_warehouse(
+        warehouse, source, args.drop, lexicon, args.run_date, _rules(args), args.one_vendor
+    )
+
+
+def _stream(warehouse: Warehouse, args: Arguments) -> None:
+    """Take in what has arrived since the stream last ran."""
+    spark, start = warehouse.spark, _STREAMS[args.what]
+    if start in (stream_files, stream_reports):
+        inputs = [watch_drop_folder(spark, args.folder), _rules(args)]
+    elif start is stream_sentiment:
+        inputs = [read_inbox(spark, args.folder, "social_posts"), _lexicon(spark, args)]
+    else:
+        inputs = [read_inbox(spark, args.folder, "sensor_readings")]
+    start(warehouse, *inputs, interval=args.every).awaitTermination()
 
 
 def _superseded(warehouse: Warehouse, _: Arguments) -> None:

@@ -48,6 +48,7 @@ def add_members(
     members = number_rows(unseen, key, order=[member]).withColumns(
         {key: F.col(key) + (highest or 0), "modified_date": F.localtimestamp()}
     )
+    # Only the company dimension stores the load time. Its industry is never known.
     unknown = {name: F.lit(None) for name in table.schema.names if name not in members.columns}
     table.append(members.withColumns(unknown), batch)
 

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.dates import month_key
 from spokehouse.operators.lexicon import Lexicon
-from spokehouse.operators.posts import analyse_posts
+from spokehouse.operators.posts import analyse_posts, non_blank
 from spokehouse.operators.word_counts import add_tallies, daily_sentiment, tally_posts
 from spokehouse.plans.loading import upsert
+from spokehouse.session import run_together
 from spokehouse.sources.tables import Table
 from spokehouse.streaming.batches import start_stream
 from spokehouse.warehouse import Warehouse
@@ -39,14 +40,22 @@ def stream_sentiment(
     """
     tallies = warehouse.running("word_tallies", _WORD_TALLIES, partition_by=["month"])
 
-    def apply_batch(batch_posts: DataFrame, batch: str) -> None:
+    def merge_days(batch_posts: DataFrame, batch: str) -> None:
         changes = tally_posts(analyse_posts(batch_posts, lexicon, F.col("collected_at")))
         upsert(tallies, _with_month(changes), lambda rows: _with_month(add_tallies(rows)), batch)
         changed_months = daily_sentiment(tallies.read_batch(batch))
         sentiment_days(warehouse).patch(_with_month(changed_months), batch)
 
-    dated_texts = posts.select("tweet_text", "collected_at")
-    return start_stream(warehouse, "sentiment", dated_texts, apply_batch, interval)
+    def apply_batch(batch_posts: DataFrame, batch: str) -> None:
+        undated = non_blank(batch_posts).where(F.col("collected_at").isNull())
+        rejects = undated.withColumn("reason", F.lit("no_date"))
+        run_together(
+            warehouse.spark,
+            lambda: merge_days(batch_posts, batch),
+            lambda: warehouse.rejects("streamed_posts").append(rejects, batch),
+        )
+
+    return start_stream(warehouse, "sentiment", posts, apply_batch, interval)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

@@ -58,11 +58,16 @@ def stream_sales(
         known = materialize(earlier.unionByName(new_headers))
         unmatched = waiting.read_before(batch).unionByName(new_lines)
         tables = substitute(read, raw_salesorderdetail=unmatched, raw_salesorderheader=known)
+        undated = known.where(F.col("orderdate").isNull())
+        rejects = unmatched.join(undated, "salesorderid", "left_semi").withColumn(
+            "reason", F.lit("no_order_date")
+        )
         run_together(
             warehouse.spark,
             lambda: line_facts(warehouse).append(sales_facts(tables), batch),
             lambda: waiting.patch(unmatched.join(known, "salesorderid", "left_anti"), batch),
             lambda: seen.append(new_headers, batch),
+            lambda: warehouse.rejects("streamed_lines").append(rejects, batch),
         )
 
     both = lines.select(F.struct(*waiting.schema.names).alias("line")).unionByName(

@@ -116,6 +116,10 @@ def test_word_lists_count_the_posts_of_all_batches(spark, run, warehouse, duck,
     days = days.select(date_key(F.col("date_processed")).alias("datekey"), *days.columns[1:5])
     expected = f"SELECT * EXCLUDE (sentiment_id) FROM ({social_sql.SENTIMENT_FACTS})"
     assert_matches_sql(days, duck, expected)
+    undated = f"""
+        SELECT post_id FROM ({social_sql.SENTIMENT_SCORES})
+        ANTI JOIN ({social_sql.DATED_SCORES}) USING (post_id)"""
+    assert_matches_sql(warehouse.rejects("streamed_posts").read().select("post_id"), duck, undated)
 
 
 def test_lines_wait_for_their_headers(spark, run, warehouse, duck, data_dir):
@@ -127,3 +131,9 @@ def test_lines_wait_for_their_headers(spark, run, warehouse, duck, data_dir):
         FROM raw_salesorderdetail ANTI JOIN raw_salesorderheader USING (salesorderid)"""
     waiting = sales.waiting_lines(warehouse).read().select("salesorderid", "salesorderdetailid")
     assert_matches_sql(waiting, duck, headless)
+    undated = """
+        SELECT salesorderid, salesorderdetailid
+        FROM raw_salesorderdetail JOIN raw_salesorderheader USING (salesorderid)
+        WHERE orderdate IS NULL"""
+    rejected = warehouse.rejects("streamed_lines").read().select(waiting.columns)
+    assert_matches_sql(rejected, duck, undated)
