@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup_side
-from spokehouse.session import materialize
+from spokehouse.session import materialize, scratch_path
 
 LINKS_PER_SHARD = 1_000_000
 
@@ -47,7 +47,12 @@ def _shorten_chains(links: DataFrame) -> DataFrame:
             nodes = [node for node in parents if parents[node] != node]
             yield pa.record_batch([nodes, [find(parents, n) for n in nodes]], schema=batch.schema)
 
-    return materialize(links.distinct().mapInArrow(shorten, links.schema))
+    # A checkpoint would inherit Spark's size estimate, which every self-join squares, until
+    # planning stalls on numbers with millions of digits. A written table has its true size.
+    spark = links.sparkSession
+    path = scratch_path(spark, "links")
+    links.distinct().mapInArrow(shorten, links.schema).write.parquet(path)
+    return spark.read.schema(links.schema).parquet(path)
 
 
 def _all_stars(links: DataFrame) -> bool:

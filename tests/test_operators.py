@@ -76,6 +76,8 @@ def test_components_follow_long_chains_and_hubs(large):
         found = connected_components(large.createDataFrame(links, "a bigint, b bigint"))
     expected = brute_force.components(links).items()
     assert_rows(found, [(node, root) for node, root in expected if node != root])
+    # An estimate that compounds from step to step would stall the planning of longer chains.
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1_000_000
 
 
 def test_accounts_are_grouped_through_persons_and_stores(spark, data_dir):
