@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup_side
-from spokehouse.session import materialize, scratch_path
+from spokehouse.session import materialize, stored
 
 LINKS_PER_SHARD = 1_000_000
 
@@ -17,42 +18,52 @@ _MIN_LINKS_PER_TASK = 50_000
 _STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_SHARD) -> DataFrame:
     """For links between integer nodes, each ``node`` with the least one it is connected to.
 
     That least node, the ``root``, has no row of its own. This is the large-star and small-star
     method (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose number of
     steps grows with the logarithm of the longest chain.
     """
-    links = _shorten_chains(links.toDF("node", "root"))
-    while not _all_stars(links):
-        links = _shorten_chains(_small_star(materialize(_large_star(links))))
-    return links.distinct()
-
-
-def _shorten_chains(links: DataFrame) -> DataFrame:
-    """Shorten the chains within each Arrow batch, the way a sum is combined before a shuffle."""
+    links = links.toDF("node", "root")
+    while True:
+        links = stored(links.distinct(), "links")
+        tasks = links.count() // links_per_task + 1
+        links = stored(_shorten_chains(links.coalesce(tasks), links_per_task), "links")
+        if tasks == 1:
+            return links
+        if _all_stars(links):
+            return links.distinct()
+        links = _small_star(materialize(_large_star(links)))
+
+
+def _shorten_chains(links: DataFrame, at_once: int) -> DataFrame:
+    """Turn each run of ``at_once`` links into stars, the way a sum is combined before a shuffle."""
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        nodes, ends = np.unique([column.to_numpy() for column in table], return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+            ends = roots[ends]
+        below = nodes[roots] != nodes
+        return pa.record_batch([nodes[below], nodes[roots[below]]], schema=table.schema)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def find(parents: dict[int, int], node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
+        held, count = [], 0
         for batch in batches:
-            parents: dict[int, int] = {}
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(find(parents, end) for end in ends)
-                parents[high] = low
-            nodes = [node for node in parents if parents[node] != node]
-            yield pa.record_batch([nodes, [find(parents, n) for n in nodes]], schema=batch.schema)
-
-    # A checkpoint would inherit Spark's size estimate, which every self-join squares, until
-    # planning stalls on numbers with millions of digits. A written table has its true size.
-    spark = links.sparkSession
-    path = scratch_path(spark, "links")
-    links.distinct().mapInArrow(shorten, links.schema).write.parquet(path)
-    return spark.read.schema(links.schema).parquet(path)
+            held.append(batch)
+            count += len(batch)
+            if count >= at_once:
+                yield stars(held)
+                held, count = [], 0
+        if count:
+            yield stars(held)
+
+    return links.mapInArrow(shorten, links.schema)
 
 
 def _all_stars(links: DataFrame) -> bool:

@@ -67,6 +67,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table.
+
+    Readers can skip its columns, and Spark knows its true size. A checkpoint inherits an estimate,
+    which every self-join squares, until planning stalls on numbers with millions of digits.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results in order.
 

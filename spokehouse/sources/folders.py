@@ -21,6 +21,10 @@ class Folder:
         """The path from the top of its file system, without scheme, host or final slash."""
         return self._files.makeQualified(self._path).toUri().getPath().rstrip("/")
 
+    def uri(self) -> str:
+        """The folder's full address, with scheme and host."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder at this relative path."""
         return self._files.exists(self._child(name))
