@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import decontamination, jaccard, mixing, quality_rules, sharding
+from spokehouse.llm import (
+    decontamination,
+    html_text,
+    jaccard,
+    mixing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    secrets,
+    sharding,
+    warc,
+)
+from spokehouse.llm.spans import count_spans, span_summary
 from spokehouse.llm.tables import read_table
-from spokehouse.session import stored
+from spokehouse.session import scratch_path, stored
 
 TRAINING_RING = sharding.Ring(shards=40)
+GOOD_FROM_SCORE = 0.3
+FOLDS = 5
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +44,37 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.withColumn("clean_chars", F.length("clean_text")).drop("text", "clean_text")
 
 
+def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and report each page's capture."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder, payloads=False))
+    full = F.coalesce("original.response", "response")
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0)["fields"]["page-id"].cast("bigint")
+
+    return warc.resolve_revisits(captures).select(
+        page_id("metadata").alias("page_id"),
+        full["payload_bytes"].alias("payload_bytes"),
+        full["payload_digest"].alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        page_id("original.metadata").alias("refers_to"),
+        "response.url",
+        F.get("requests", 0)["http_line"].alias("request_line"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of one fold in five are never learned from."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    labels = read_table(spark, sf_dir, "labels").withColumnRenamed("quality", "label")
+    scored = quality_model.fit_quality_model(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def ring_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 40 shards whose row counts are at most one apart."""
     docs = read_table(spark, sf_dir, "documents")
@@ -53,3 +98,26 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("leaks.item_id").alias("item_ids"),
         F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
     )
+
+
+def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's credentials, and how many are copied examples or its source's own."""
+    return secrets.find_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *span_summary(secrets.BASE_KINDS),
+        *(count_spans("verdict", verdict).alias(f"n_{verdict}") for verdict in secrets.VERDICTS),
+    )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page as plain text."""
+    extracted = html_text.extract_main_text(read_table(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's addresses and numbers, and the terms in it that would give one away."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+    terms = count_spans("kind", "term").alias("n_term")
+    return found.select("doc_id", *span_summary(personal_data.BASE_KINDS), terms)
