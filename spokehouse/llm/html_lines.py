@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 BLANKS_PER_EDGE = 2
@@ -61,7 +61,9 @@ def strip_markup(html: str) -> list[Line]:
     """The lines of a page that may be content. Where it marks its main part, only those within."""
     stripper = _Stripper()
     stripper.feed(html.replace("<![", "<!-["))
-    stripper.close()
+    # The parser would hand a tag that the end of the page cuts off back as text.
+    if not re.match("<[!/a-zA-Z]", stripper.rawdata):
+        stripper.close()
     stripper.end_block()
     blocks = [block for block in stripper.blocks if block[0].in_main]
     if 10 * sum(block[2] for block in blocks) < sum(block[2] for block in stripper.blocks):
@@ -75,8 +77,9 @@ def strip_markup(html: str) -> list[Line]:
 
 
 def common_container(lines: Sequence[Line]) -> Element:
-    """The innermost container that holds all these lines."""
-    return reduce(_meet, (line.container for line in lines))
+    """The innermost container that holds all these consecutive lines."""
+    meetings = (_meet(one.container, other.container) for one, other in pairwise(lines))
+    return min(meetings, key=lambda container: container.depth, default=lines[0].container)
 
 
 def _meet(one: Element, other: Element) -> Element:
@@ -102,7 +105,8 @@ def _is_marked(tag: str, attributes: dict[str, str | None]) -> bool:
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
         return True
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return tag not in ("html", "body", "main") and bool(_FURNITURE_NAME.search(names.lower()))
+    words = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
+    return tag not in ("html", "body", "main") and bool(_FURNITURE_NAME.search(words))
 
 
 class _Stripper(HTMLParser):
