@@ -187,7 +187,8 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
         menu = marked & (_count(line, _SEPARATOR) > most_separators)
         notice = short & line.rlike(any_of(rules.boilerplate_phrases))
         filler = 2 * F.octet_length(F.regexp_replace(line, _STUTTER, "")) < F.octet_length(line)
-        strewn = marked & (_count(line, _NOISE) > length * rules.max_symbols_per_char + 2)
+        most_symbols = F.greatest(F.lit(4.0), length * rules.max_symbols_per_char)
+        strewn = marked & (_count(line, _NOISE) > most_symbols)
         return (
             F.when(label | menu, "navigation")
             .when(notice | filler, "boilerplate")
