@@ -52,13 +52,14 @@ def write_archives(
         .selectExpr("sha1", "first.page_id AS first_id", "first.url AS first_url")
     )
     uri, run = Folder(pages.sparkSession, folder).uri(), uuid.uuid4().hex[:12]
+    store, path = open_store(uri)
+    store.create_dir(path)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         files, top = open_store(uri)
-        files.create_dir(top)
         task, count = TaskContext.get(), 0
         name = f"{run}-{task.partitionId():05}.warc.gz"
         draft = f"{top}/{name}.{task.taskAttemptId()}.open"
