@@ -27,7 +27,6 @@ def scan_post_files(routed: DataFrame) -> DataFrame:
     csv_records = F.when(is_csv, delimited.records(text, multiline=True))
     files = texts.withColumn("records", csv_records).select(
         "path",
-        "size_bytes",
         "extension",
         "error",
         delimited.header_positions(records, ["tweet_text"])[0].alias("position"),

@@ -37,7 +37,6 @@ def scan_sensor_files(routed: DataFrame) -> DataFrame:
     records = F.col("records")
     files = texts.withColumn("records", delimited.records(F.col("text"), multiline=False)).select(
         "path",
-        "size_bytes",
         "error",
         delimited.header_positions(records, [*SENSOR_HEADERS.values()]).alias("positions"),
         delimited.data_records(records).alias("records"),

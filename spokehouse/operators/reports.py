@@ -12,7 +12,7 @@ from spokehouse.functions.paths import file_name
 from spokehouse.functions.text import ensure_prefix
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules
 from spokehouse.sources.decoders import docx_text
-from spokehouse.sources.documents import decode_files
+from spokehouse.sources.documents import decode_files, whole_files
 
 REPORT_TYPE = "Annual"
 PARSED_LAYOUTS = ("statement", "narrative")
@@ -33,7 +33,8 @@ _SCALED_AMOUNT = rf" IDR ([0-9.,]++ (?:{'|'.join(SCALE_ZEROS)}))"
 def report_texts(routed: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame:
     """The financial files with their whole ``text``, or with the ``error`` that prevents it."""
     decoders = {"docx": docx_text} | ({"pdf": rules.pdf_decoder} if rules.pdf_decoder else {})
-    texts = decode_files(routed.where(F.col("domain") == "financial"), ["txt"], decoders)
+    documents = whole_files(routed.where(F.col("domain") == "financial"))
+    texts = decode_files(documents, ["txt"], decoders)
     unix_lines = F.when(F.col("extension") == "txt", F.regexp_replace("text", r"\r\n?", "\n"))
     return texts.withColumn("text", unix_lines.otherwise(F.col("text")))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions import paths
 from spokehouse.functions.text import contains_any
 from spokehouse.sources.documents import Decoder
+from spokehouse.sources.drop_folder import CHUNK_BYTES
 
 HOME_COMPANY = "Velmarra"
 
@@ -32,6 +33,7 @@ class FileRules:
     home_company: str = HOME_COMPANY
     domain_keywords: Mapping[str, Sequence[str]] = field(default_factory=DOMAIN_KEYWORDS.copy)
     pdf_decoder: Decoder | None = None
+    chunk_bytes: int = CHUNK_BYTES
 
     @property
     def layout_keywords(self) -> Mapping[str, Sequence[str]]:
@@ -47,27 +49,40 @@ DEFAULT_RULES = FileRules()
 
 
 def route_files(files: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame:
-    """Add each file's name, extension, type, domain, layout and size."""
+    """Add each file's name, extension, type, domain and layout to a listing or to chunks.
+
+    In a table of whole files, each row becomes its file's only chunk.
+    """
     name = paths.file_name(F.col("path"))
     extension = paths.extension(name)
     domain = _first_match(name, rules.domain_keywords)
-    return files.withColumns(
-        {
-            "file_name": name,
-            "extension": extension,
-            "file_type": F.when(extension.isin(*FILE_TYPES), extension).otherwise("others"),
-            "domain": domain,
-            "layout": F.when(domain == "financial", _first_match(name, rules.layout_keywords)),
+    columns = {
+        "file_name": name,
+        "extension": extension,
+        "file_type": F.when(extension.isin(*FILE_TYPES), extension).otherwise("others"),
+        "domain": domain,
+        "layout": F.when(domain == "financial", _first_match(name, rules.layout_keywords)),
+    }
+    if "size_bytes" not in files.columns:
+        columns |= {
             "size_bytes": F.octet_length("content").cast("bigint"),
+            "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
+            "chunked": F.lit(False),
+            "offset": F.lit(0).cast("bigint"),
+            "header": F.lit(None).cast("binary"),
         }
-    )
+    return files.withColumns(columns)
 
 
-def has_record_per_line(path: Column, rules: FileRules = DEFAULT_RULES) -> Column:
-    """Whether the file can be cut at any line end: a sensor CSV, or a text file of posts."""
+def record_format(path: Column, rules: FileRules = DEFAULT_RULES) -> Column:
+    """How a file's records end, which says where it may be cut; null if anywhere will do."""
     name = paths.file_name(path)
     kind = F.concat_ws(" ", _first_match(name, rules.domain_keywords), paths.extension(name))
-    return kind.isin("sensors csv", "social txt")
+    return (
+        F.when(kind == "sensors csv", "csv_lines")
+        .when(kind == "social csv", "csv_quoted")
+        .when(kind == "social txt", "text_lines")
+    )
 
 
 def _first_match(name: Column, keywords: Mapping[str, Sequence[str]]) -> Column:

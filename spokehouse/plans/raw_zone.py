@@ -1,7 +1,7 @@
 """Landing dropped files in the raw zone.
 
-Bytes are stored under their source path, so namesakes can't overwrite each other and no content
-is shuffled. The manifest gives every landed file a name that is unique within its file type.
+Bytes are stored in chunks under their source path, so namesakes can't overwrite each other and no
+content is shuffled. The manifest gives every landed file a name that is unique within its type.
 """
 
 from __future__ import annotations
@@ -12,21 +12,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.paths import unique_name
-from spokehouse.operators.routing import DEFAULT_RULES, FileRules, has_record_per_line, route_files
+from spokehouse.operators.routing import DEFAULT_RULES, FileRules, record_format, route_files
 from spokehouse.session import run_together
 from spokehouse.sources.documents import UNREADABLE
-from spokehouse.sources.drop_folder import read_drop_folder
+from spokehouse.sources.drop_folder import cut_into_chunks, read_chunks
+from spokehouse.sources.stores import list_files
 from spokehouse.warehouse import Warehouse
 
 # Dropped files: a folder tree, or a table of ``path``, ``modified_at`` and ``content``.
 Drop = str | os.PathLike | DataFrame
 
 
-def dropped_files(spark: SparkSession, drop: Drop, rules: FileRules = DEFAULT_RULES) -> DataFrame:
-    """The table of files, whichever way they were given."""
+def list_drop(spark: SparkSession, drop: Drop) -> DataFrame:
+    """One row per dropped file. No file of a folder is opened for this."""
+    return drop if isinstance(drop, DataFrame) else list_files(spark, os.fspath(drop))
+
+
+def routed_chunks(drop: Drop, listed: DataFrame, rules: FileRules = DEFAULT_RULES) -> DataFrame:
+    """The routed chunks of some rows of :func:`list_drop`."""
+    cutting = record_format(F.col("path"), rules), rules.chunk_bytes
     if isinstance(drop, DataFrame):
-        return drop
-    return read_drop_folder(spark, os.fspath(drop), has_record_per_line(F.col("path"), rules))
+        return route_files(cut_into_chunks(listed, *cutting), rules)
+    return route_files(read_chunks(os.fspath(drop), listed, *cutting), rules)
 
 
 def land_files(warehouse: Warehouse, drop: Drop, rules: FileRules = DEFAULT_RULES) -> None:
@@ -34,16 +41,16 @@ def land_files(warehouse: Warehouse, drop: Drop, rules: FileRules = DEFAULT_RULE
 
     An unreadable file leaves a row without content, so that later jobs can account for it.
     """
-    warehouse.raw_files().replace(_described(dropped_files(warehouse.spark, drop, rules), rules))
-    stored = warehouse.raw_files().read().drop("content")
+    warehouse.raw_files().replace(routed_chunks(drop, list_drop(warehouse.spark, drop), rules))
+    files = _one_per_file(warehouse.raw_files().read())
     firsts = (
-        stored.where(F.col("size_bytes").isNotNull())
+        files.where(F.col("size_bytes").isNotNull())
         .groupBy("file_name")
         .agg(F.min("path").alias("path"))
         .select("path", F.lit(True).alias("is_first"))
     )
-    manifest = _manifest(stored.join(firsts, "path", "left"), F.col("is_first").isNull())
-    failed = stored.where(F.col("size_bytes").isNull())
+    manifest = _manifest(files.join(firsts, "path", "left"), F.col("is_first").isNull())
+    failed = files.where(F.col("size_bytes").isNull())
     rejects = failed.select("path", F.lit(UNREADABLE).alias("reason"))
     run_together(
         warehouse.spark,
@@ -52,26 +59,24 @@ def land_files(warehouse: Warehouse, drop: Drop, rules: FileRules = DEFAULT_RULE
     )
 
 
-def land_more_files(
-    warehouse: Warehouse, files: DataFrame, batch: str, rules: FileRules = DEFAULT_RULES
-) -> None:
-    """Add a batch of new files to the raw zone, once.
+def land_more_files(warehouse: Warehouse, routed: DataFrame, batch: str) -> None:
+    """Add the :func:`routed_chunks` of a batch of new files to the raw zone, once.
 
     Every file gets a suffixed name here, so that names don't depend on the order of arrival.
     """
-    warehouse.raw_files().append(_described(files, rules), batch)
-    stored = warehouse.raw_files().read_batch(batch)
-    warehouse.manifest().append(_manifest(stored, renamed=F.lit(True)), batch)
+    warehouse.raw_files().append_small(routed, batch)
+    files = _one_per_file(warehouse.raw_files().read_batch(batch))
+    warehouse.manifest().append_small(_manifest(files, renamed=F.lit(True)), batch)
 
 
-def _described(files: DataFrame, rules: FileRules) -> DataFrame:
-    return route_files(files, rules).withColumn("content_sha256", F.sha2("content", 256))
+def _one_per_file(chunks: DataFrame) -> DataFrame:
+    return chunks.where(F.col("offset") == 0).drop("content", "header")
 
 
-def _manifest(stored: DataFrame, renamed: Column) -> DataFrame:
+def _manifest(files: DataFrame, renamed: Column) -> DataFrame:
     landed = F.col("size_bytes").isNotNull()
     name = F.when(renamed, unique_name(F.col("path"))).otherwise(F.col("file_name"))
-    return stored.withColumns(
+    return files.withColumns(
         {
             "status": F.when(landed, "landed").otherwise("failed"),
             "landed_name": F.when(landed, name),

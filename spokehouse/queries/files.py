@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.overview import reject_counts
 from spokehouse.operators.routing import inventory, route_files, volume_by_domain
 from spokehouse.plans import summaries
-from spokehouse.plans.raw_zone import Drop, land_files
+from spokehouse.plans.raw_zone import Drop, land_files, list_drop
 from spokehouse.queries import inputs
 from spokehouse.schemas import POST_SUMMARY, SENSOR_SUMMARY
 from spokehouse.warehouse import Warehouse
@@ -18,7 +18,7 @@ from spokehouse.warehouse import Warehouse
 
 def file_inventory(spark: SparkSession, data_dir: str, drop: Drop | None = None) -> DataFrame:
     """Every file with its type, domain and layout; from the folder ``drop`` if one is given."""
-    return inventory(route_files(inputs.files(spark, data_dir, drop)))
+    return inventory(route_files(list_drop(spark, drop or inputs.files(spark, data_dir))))
 
 
 def files_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def files_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_zone_ingest(spark: SparkSession, data_dir: str, drop: Drop | None = None) -> DataFrame:
     """Land the files, or those of the folder ``drop``, and describe each landed one."""
     warehouse = Warehouse.scratch(spark)
-    land_files(warehouse, inputs.files(spark, data_dir, drop))
+    land_files(warehouse, drop or inputs.files(spark, data_dir))
     return warehouse.manifest().read().where(F.col("status") == "landed").drop("domain", "status")
 
 

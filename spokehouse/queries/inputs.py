@@ -11,7 +11,6 @@ from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.posts import analyse_posts
 from spokehouse.operators.routing import route_files
 from spokehouse.operators.sales import ReadTable
-from spokehouse.plans.raw_zone import Drop, dropped_files
 from spokehouse.sources.parquet import ParquetSource
 
 # The processing date of posts from files, unless the caller gives another.
@@ -43,10 +42,8 @@ def analysed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_posts(posts(spark, data_dir), lexicon(spark, data_dir), F.col("collected_at"))
 
 
-def files(spark: SparkSession, data_dir: str, drop: Drop | None = None) -> DataFrame:
-    """The dropped files: those of ``drop`` if it is given, else the table of files."""
-    if drop is not None:
-        return dropped_files(spark, drop)
+def files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of dropped files."""
     return ParquetSource(spark, data_dir).read("landing_files")
 
 

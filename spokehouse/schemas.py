@@ -49,9 +49,11 @@ SOURCE_TABLES = {
     "sentiment_lexicon": "word string, polarity double, intensity double",
 }
 
+# One row per chunk of a file; only `offset`, `header` and `content` differ between its chunks.
 RAW_FILES = """
     path string, modified_at timestamp_ntz, file_name string, extension string, layout string,
-    size_bytes bigint, content_sha256 string, content binary, file_type string, domain string"""
+    size_bytes bigint, content_sha256 string, is_utf8 boolean, offset bigint, header binary,
+    content binary, file_type string, domain string, chunked boolean"""
 
 MANIFEST = """
     path string, file_type string, domain string, status string, landed_name string,
@@ -171,3 +173,6 @@ FOREIGN_KEYS = (
 )
 
 SALES_FOREIGN_KEYS = tuple(key for key in FOREIGN_KEYS if key.fact == "fact_sales")
+
+# The staged number of sales facts per month and key value.
+SALES_KEY_USAGE = "sales_key_usage"

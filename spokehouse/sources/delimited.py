@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.expressions import let
 
-LARGE_FILE_BYTES = 4 * 1024 * 1024
-
-_RECORDS_PER_BLOCK = 5000
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # A quote is special only at the start of a cell. Possessive loops keep long cells off the stack.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
@@ -42,26 +39,9 @@ def header_positions(all_records: Column, names: Sequence[str]) -> Column:
     return let(header, lambda found: F.array(*(F.array_position(found, n) - 1 for n in names)))
 
 
-def one_row_per_record(files: DataFrame) -> DataFrame:
-    """Turn each file's ``records`` into rows of ``record``; a file without any keeps one null.
-
-    Small files stay where they are. A large one is dealt out in blocks, so that it isn't parsed
-    and scored by a single task.
-    """
-    all_records, large = F.col("records"), F.col("size_bytes") > LARGE_FILE_BYTES
-    last = F.greatest(F.size(all_records), F.lit(1))
-    starts = F.sequence(F.lit(1), last, F.lit(_RECORDS_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice(all_records, start, _RECORDS_PER_BLOCK))
-    others = [column for column in files.columns if column != "records"]
-    dealt_out = (
-        files.where(large)
-        .select(*others, F.posexplode(blocks).alias("block", "records"))
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "path", "block")
-        .drop("block")
-    )
-    in_place = files.where(~large | F.col("size_bytes").isNull())
-    record = F.explode_outer(all_records).alias("record")
-    return in_place.unionByName(dealt_out).select(*others, record)
+def one_row_per_record(chunks: DataFrame) -> DataFrame:
+    """Turn each chunk's ``records`` into rows of ``record``; one without any keeps one null."""
+    return chunks.withColumn("record", F.explode_outer("records")).drop("records")
 
 
 def cells(record: Column) -> Column:

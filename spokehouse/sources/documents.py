@@ -15,25 +15,48 @@ Decoder = Callable[[bytes], str]
 
 UNREADABLE = "the file could not be read"
 
+# The largest value that Spark can hold, less room for the rest of its row.
+_MAX_VALUE_BYTES = 2**31 - 2**20
+
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(decoders)
 
 
+def whole_files(chunks: DataFrame) -> DataFrame:
+    """Put each file's chunks together, for formats that can only be read as a whole.
+
+    Only files of several chunks are shuffled, and the raw zone keeps those in folders of their own.
+    One that no value could hold comes without content.
+    """
+    same = chunks.drop("offset", "header", "content").columns
+    fits = F.col("size_bytes") <= _MAX_VALUE_BYTES
+    pieces = F.sort_array(F.collect_list(F.when(fits, F.struct("offset", "content"))))["content"]
+    content = F.when(fits, F.array_join(pieces.cast("array<string>"), "").cast("binary"))
+    joined = chunks.where("chunked").groupBy(same).agg(content.alias("content"))
+    joined = joined.withColumn("offset", F.lit(0))
+    return chunks.where("not chunked").unionByName(joined, allowMissingColumns=True)
+
+
 def decode_files(
     files: DataFrame, plain: Sequence[str], encoded: Mapping[str, Decoder] | None = None
 ) -> DataFrame:
-    """Swap ``content`` for ``text`` and ``error``, of which exactly one is filled.
+    """Swap each chunk's ``content`` for ``text`` and ``error``, of which exactly one is filled.
 
-    Files whose ``extension`` is among ``plain`` are read as UTF-8 inside the JVM. Only the bytes
-    of the ``encoded`` formats cross over to Python.
+    Files whose ``extension`` is among ``plain`` are read as UTF-8 inside the JVM, each chunk below
+    its CSV header. Only the bytes of the ``encoded`` formats cross over to Python. A file is
+    readable as a whole or not at all, and then gives a single row.
     """
     content, extension = F.col("content"), F.col("extension")
+    first, is_plain = F.col("offset") == 0, extension.isin(*plain) & F.col("is_utf8")
+    files = files.where(first | is_plain)
     utf8 = content.cast("string")
-    text = F.when(extension.isin(*plain), F.try_validate_utf8(utf8))
+    continued = F.concat_ws("\n", F.lit(""), F.col("header").cast("string"), utf8)
+    text = F.when(is_plain, F.when(first, utf8).otherwise(continued))
     error = (
         F.when(~extension.isin(*plain, *(encoded or ())), "no reader for this type of file")
-        .when(content.isNull(), UNREADABLE)
-        .when(extension.isin(*plain) & ~F.is_valid_utf8(utf8), "the file is not UTF-8")
+        .when(F.col("size_bytes").isNull(), UNREADABLE)
+        .when(content.isNull(), "the document is too large to be read as one text")
+        .when(extension.isin(*plain) & ~F.col("is_utf8"), "the file is not UTF-8")
     )
     if encoded:
         to_decode = F.when(extension.isin(*encoded), content)

@@ -1,111 +1,121 @@
-"""A folder tree as a table of files: ``path``, ``modified_at`` and ``content``."""
+"""Dropped files as rows of chunks, from a folder tree or from a table of files.
+
+A file of any size and name keeps its real path, and its chunks add up to its exact bytes. A chunk
+ends where a record ends and carries its file's CSV header, digest and validity, so any task can
+parse it alone. No content is shuffled.
+"""
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
+import hashlib
+import io
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokehouse.functions.dates import EPOCH
-from spokehouse.functions.paths import extension, file_name
+from spokehouse.sources import chunks
+from spokehouse.sources.chunks import cut, summarise
 from spokehouse.sources.folders import Folder
-
-# Spark holds a file in one row, and a row has to stay below 2 GiB.
-MAX_FILE_BYTES = 2_000_000_000
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-
-_LINES_PER_PIECE = 20_000
-_SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
-_GLOB_SIGN = r"[\\*?\[\]{}]"
-
-
-def read_drop_folder(
-    spark: SparkSession,
-    folder: str,
-    by_lines: Column | None = None,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+from spokehouse.sources.stores import open_store, spread_files
+
+CHUNK_BYTES = 1024 * 1024
+
+_BYTES_PER_BATCH = 8 * 1024 * 1024
+_CHUNK = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "size_bytes": pa.int64(),
+        "content_sha256": pa.string(),
+        "is_utf8": pa.bool_(),
+        "chunked": pa.bool_(),
+        "offset": pa.int64(),
+        "header": pa.binary(),
+        "content": pa.binary(),
+    }
+)
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(chunks)
+
+
+def read_chunks(
+    folder: str, listing: DataFrame, record_format: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Every file at any depth, with its path relative to ``folder`` and its time in UTC.
-
-    ``by_lines`` tells from ``path`` which files hold one record per line. A large one of those is
-    read by many tasks and comes as pieces ``<path>/<number>/<name>``, each CSV piece with the
-    header.
+    """The chunks of the listed files. One that can't be read gives a single row without content.
 
-    Any other file that is too large for a row, or can't be read, has null content and so shows up
-    among the rejects. Names that start with ``.`` or ``_`` mark uploads in progress, as
-    everywhere in Spark, and are left for a later run.
+    A file of several chunks is read twice, first for what each of them says about the whole. If it
+    changes in between, the task fails and is tried again.
     """
-    root = Folder(spark, folder)
-    files = spark.read.load(
-        folder,
-        "binaryFile",
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-    ).select(relative_path(root), modified_at(), "length", "content")
-    to_split = F.lit(False) if by_lines is None else by_lines & (files.length > split_above_bytes)
-
-    # Listing opens no file, so it also names the files that reading has to skip.
-    whole = files.where(~to_split)
-    contents = whole.where(files.length <= MAX_FILE_BYTES).select("path", "content")
-    rows = whole.select("path", "modified_at").join(contents, "path", "left")
-    if large := [row.path for row in files.where(to_split).select("path").collect()]:
-        rows = rows.unionByName(_pieces(spark, root, large))
-    return rows.unionByName(_empty_files(files, root))
-
-
-def relative_path(root: Folder) -> Column:
-    """The ``path`` that Spark's binary file source reports, without the folder it lies in."""
-    absolute = F.regexp_replace("path", _SCHEME_AND_HOST, "")
-    return F.substr(absolute, F.lit(len(root.absolute()) + 2)).alias("path")
-
-
-def modified_at() -> Column:
-    """That source's ``modificationTime`` on a clock in UTC, whatever the session's zone."""
-    since_1970 = F.unix_millis("modificationTime") * F.expr("INTERVAL '0.001' SECOND")
-    return (F.expr(EPOCH) + since_1970).alias("modified_at")
-
-
-def _empty_files(files: DataFrame, root: Folder) -> DataFrame:
-    """Spark gives an empty file no row, so those are taken from the listing it already holds."""
-    spark = files.sparkSession
-    found = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
-    rowless = found.select(relative_path(root)).join(files, "path", "left_anti").toLocalIterator()
-    times = [(row.path, root.modified_millis(row.path)) for row in rowless]
-    return (
-        spark.createDataFrame(times, "path string, millis bigint")
-        .withColumn("modificationTime", F.timestamp_millis("millis"))
-        .select("path", modified_at(), F.lit(b"").alias("content"))
-    )
-
-
-def _pieces(spark: SparkSession, root: Folder, paths: list[str]) -> DataFrame:
-    """Read large files split by split, and bundle their lines into small files of their own."""
-    literal = [f"{root.path}/" + re.sub(_GLOB_SIGN, r"\\\g<0>", path) for path in paths]
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    lines = spark.read.text(literal).where(F.col("value") != "").select(
-        F.url_decode(uri).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modificationTime"),
-        F.struct(F.monotonically_increasing_id().alias("number"), "value").alias("line"),
-    )
-    piece = F.expr(f"line.number DIV {_LINES_PER_PIECE}").alias("piece")
-    bundles = lines.groupBy("path", "modificationTime", piece).agg(
-        F.sort_array(F.collect_list("line"))["value"].alias("lines")
-    )
-    first_lines = spark.createDataFrame(
-        [(path, root.first_line(path)) for path in paths], "path string, first_line string"
-    )
-    name = file_name(F.col("path"))
-    header = F.when(extension(name) == "csv", F.col("first_line"))
-    missing_header = F.when(F.col("lines")[0] != header, header)
-    return (
-        bundles.withColumn("path", relative_path(root))
-        .join(first_lines, "path")
-        .select(
-            F.concat_ws("/", "path", "piece", name).alias("path"),
-            modified_at(),
-            F.concat_ws("\n", missing_header, "lines").cast("binary").alias("content"),
-        )
+    uri = Folder(listing.sparkSession, folder).uri()
+
+    def rows_of(open_file: Callable[[], BinaryIO], record_format: str | None) -> Iterator[dict]:
+        try:
+            with open_file() as stream:
+                summary, last = summarise(cut(stream, record_format, chunk_bytes))
+        except OSError:
+            yield {"offset": 0, "chunked": False}
+            return
+        if not summary.chunked:
+            yield summary._asdict() | last._asdict()
+            return
+        digest = hashlib.sha256()
+        with open_file() as stream:
+            for chunk in cut(stream, record_format, chunk_bytes):
+                digest.update(chunk.content)
+                yield summary._asdict() | chunk._asdict()
+        if digest.hexdigest() != summary.content_sha256:
+            raise OSError("A file changed while it was read.")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = open_store(uri)
+        held, held_bytes = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            open_file = partial(store.open_input_stream, f"{top}/{file['path']}", compression=None)
+            for row in rows_of(open_file, file["record_format"]):
+                held.append(file | row)
+                held_bytes += 1024 + len(row.get("content", b""))
+                if held_bytes >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(held, _CHUNK)
+                    held, held_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, _CHUNK)
+
+    files = spread_files(listing).select("path", "modified_at", record_format.alias("record_format"))
+    return files.mapInArrow(read, from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True))
+
+
+def cut_into_chunks(
+    files: DataFrame, record_format: Column, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The same chunks from a table of files. Only content that needs cutting goes to Python."""
+    place = pa.struct({"offset": pa.int64(), "header": pa.binary(), "length": pa.int32()})
+
+    @F.arrow_udf("array<struct<offset bigint, header binary, length int>>")
+    def find_cuts(contents: pa.Array, formats: pa.Array) -> pa.Array:
+        def places(content: bytes, record_format: str | None) -> list[tuple]:
+            found = cut(io.BytesIO(content), record_format, chunk_bytes)
+            return [(chunk.offset, chunk.header, len(chunk.content)) for chunk in found]
+
+        pairs = zip(contents.to_pylist(), formats.to_pylist())
+        return pa.array([content and places(content, kind) for content, kind in pairs], pa.list_(place))
+
+    content, size = F.col("content"), F.octet_length("content")
+    described = files.select(
+        "path",
+        "modified_at",
+        size.cast("bigint").alias("size_bytes"),
+        F.sha2(content, 256).alias("content_sha256"),
+        F.is_valid_utf8(content.cast("string")).alias("is_utf8"),
+        content,
+        find_cuts(F.when(size > chunk_bytes, content), record_format).alias("cuts"),
     )
+    piece = F.substring(content, F.col("offset").cast("int") + 1, F.col("length"))
+    own = {"offset": F.zeroifnull("offset"), "content": F.coalesce(piece, content)}
+    chunked = F.coalesce(F.array_size("cuts") > 1, F.lit(False)).alias("chunked")
+    return described.select("*", chunked, F.inline_outer("cuts")).withColumns(own).select(_CHUNK.names)

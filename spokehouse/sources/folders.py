@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import closing
-
 from pyspark.sql import SparkSession
 
 
@@ -12,15 +10,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._jvm = spark._jvm
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self) -> str:
-        """The path from the top of its file system, without scheme, host or final slash."""
-        return self._files.makeQualified(self._path).toUri().getPath().rstrip("/")
-
     def uri(self) -> str:
         """The folder's full address, with scheme and host."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -40,16 +33,11 @@ class Folder:
         """The number of bytes at or below this relative path."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
-    def modified_millis(self, name: str) -> int:
-        """When the file at this relative path was last changed, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._child(name)).getModificationTime()
-
-    def first_line(self, name: str) -> str:
-        """The first non-empty line of a UTF-8 file, without any byte-order mark."""
-        decoded = self._jvm.java.io.InputStreamReader(self._files.open(self._child(name)), "UTF-8")
-        with closing(self._jvm.java.io.BufferedReader(decoded)) as reader:
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next(filter(None, lines), "")
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another relative path, which must be free."""
+        self._files.mkdirs(self._child(new_name).getParent())
+        if self.holds(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
     def _child(self, name: str):
         return self._make_path(self._path, f"./{name}") if name else self._path

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from spokehouse.session import stored
 from spokehouse.sources.folders import Folder
 
-_FOLDERS_PER_TASK = 1000
+_ENTRIES_PER_TASK = 1000
+_BYTES_PER_TASK = 128 * 1024 * 1024
 _ENTRY = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
 # Executors then need no copy of this package.
@@ -66,4 +67,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         folders = levels[-1].where("is_folder").select("path")
         if not (count := folders.count()):
             return reduce(DataFrame.union, levels).where("not is_folder").drop("is_folder")
-        folders = folders.repartition(max(min(count, cores), count // _FOLDERS_PER_TASK))
+        folders = folders.repartition(max(min(count, cores), count // _ENTRIES_PER_TASK))
+
+
+def spread_files(listing: DataFrame) -> DataFrame:
+    """Deal a listing out over as many tasks as it takes to read its files."""
+    count, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, size // _BYTES_PER_TASK, count // _ENTRIES_PER_TASK)
+    return listing.repartition(max(min(count, tasks), 1))

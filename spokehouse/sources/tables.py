@@ -14,9 +14,10 @@ at a time.
 
 from __future__ import annotations
 
+import math
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -26,9 +27,12 @@ from pyspark.sql.types import StructField, StructType
 
 from spokehouse.sources.folders import Folder
 
+MAX_SMALL_LOADS = 16
+
+_SMALL_LOAD_BYTES = 1024**3
 _BATCH = r"[A-Za-z0-9_.-]+"
 _LOAD_COLUMN = "table_load"
-_LOAD_NAME = rf"(\d+)-(replace|rewrite|append|patch)-[0-9a-f]{{8}}(?:-({_BATCH}))?"
+_LOAD_NAME = rf"(\d+)-(replace|rewrite|append|patch|since\d+)-[0-9a-f]{{8}}(?:-({_BATCH}))?"
 _LOAD = re.compile(f"{_LOAD_COLUMN}={_LOAD_NAME}")
 
 # With these, commas, quotes, line breaks and outer spaces come back as they were written.
@@ -54,6 +58,11 @@ class Load(NamedTuple):
     mode: str
     batch: str | None
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest load whose rows this one has gathered, or else its own."""
+        return int(self.mode.removeprefix("since")) if "since" in self.mode else self.number
+
 
 class Table:
     """A table in a folder.
@@ -79,6 +88,7 @@ class Table:
         # A finished load never changes, so what is known about it needs no second look.
         self._finished: set[str] = set()
         self._contents: dict[str, set[str]] = {}
+        self._sizes: dict[str, int] = {}
         self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -100,9 +110,9 @@ class Table:
         """The named batches that are completely stored, oldest first."""
         return [load.batch for load in self.loads() if load.batch]
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes don't change them."""
-        return self._scan(self.loads()).drop(_LOAD_COLUMN)
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows stored now, or those of some top-level ``parts``. They never change."""
+        return self._scan(self.loads(), parts).drop(_LOAD_COLUMN)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows of one write."""
@@ -112,10 +122,10 @@ class Table:
         """The rows that ``batch`` wrote."""
         return self._scan([load for load in self.loads() if load.batch == batch]).drop(_LOAD_COLUMN)
 
-    def read_before(self, batch: str) -> DataFrame:
+    def read_before(self, batch: str, parts: Iterable[int] | None = None) -> DataFrame:
         """The table as ``batch`` found it, whether or not that batch has been stored since."""
         earlier = takewhile(lambda load: load.batch != batch, self.loads())
-        return self._scan(list(earlier)).drop(_LOAD_COLUMN)
+        return self._scan(list(earlier), parts).drop(_LOAD_COLUMN)
 
     def read_with_batch(self) -> DataFrame:
         """The rows stored now, each with the name of the ``batch`` that wrote it."""
@@ -133,6 +143,26 @@ class Table:
         """Add ``rows``, unless a ``batch`` of this name is already stored."""
         self._write(rows, "append", batch)
 
+    def append_small(self, rows: DataFrame, batch: str) -> None:
+        """Like :meth:`append`, for a stream's many batches: earlier small loads are gathered.
+
+        Loads of like size are gathered together, so a row is rewritten only a few times, and never
+        again once its load is large. After that, only the newest batch can be read on its own.
+        """
+        loads = self.loads()
+        if len(loads) >= MAX_SMALL_LOADS and all(load.batch != batch for load in loads):
+            live = set(self._live_folders(loads))
+            newest = (load for load in reversed(loads) if load.name in live)
+            small = list(takewhile(lambda load: self._size(load) < _SMALL_LOAD_BYTES, newest))
+            if len(small) >= MAX_SMALL_LOADS:
+                sizes, count = [*map(self._size, small)], MAX_SMALL_LOADS // 2
+                while count < len(small) and sizes[count] <= sum(sizes[:count]):
+                    count += 1
+                gathered = self._scan(small[:count][::-1]).drop(_LOAD_COLUMN)
+                since = f"since{small[count - 1].first}"
+                self._write(gathered.hint("rebalance", *self.partition_by), since, None)
+        self.append(rows, batch)
+
     def patch(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace the top-level partitions that ``rows`` fall into, once per ``batch``.
 
@@ -167,8 +197,9 @@ class Table:
         named = filter(None, map(_LOAD.fullmatch, self._folder.names()))
         return sorted(Load(int(found[1]), found[0], found[2], found[3]) for found in named)
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in self._live_folders(loads)]
+    def _scan(self, loads: Sequence[Load], parts: Iterable[int] | None = None) -> DataFrame:
+        wanted = None if parts is None else {f"{self.partition_by[0]}={part}" for part in parts}
+        folders = [f"{self.path}/{name}" for name in self._live_folders(loads, wanted)]
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"No table at {self.path}")
@@ -197,13 +228,18 @@ class Table:
         writer.save(f"{self.path}/{name}", self._format, partitionBy=list(self.partition_by))
         self._written[name] = rows.schema
 
-    def _live_folders(self, loads: Sequence[Load]) -> list[str]:
-        """The folders of ``loads`` that no later load has overwritten."""
+    def _live_folders(self, loads: Sequence[Load], wanted: set[str] | None = None) -> list[str]:
+        """The folders of ``loads``, or of their ``wanted`` parts, that no later load replaces."""
         folders: list[str] = []
         patched: set[str] = set()
+        gathered_from = math.inf
         for load in reversed(loads):
-            if patched:
-                folders += [f"{load.name}/{part}" for part in self._parts(load) - patched]
+            if load.number >= gathered_from:
+                continue
+            gathered_from = load.first
+            if patched or wanted is not None:
+                parts = self._parts(load) if wanted is None else self._parts(load) & wanted
+                folders += [f"{load.name}/{part}" for part in parts - patched]
             else:
                 folders.append(load.name)
             if load.mode == "rewrite":
@@ -219,6 +255,11 @@ class Table:
             self._contents[load.name] = {name for name in names if name[0] not in "._"}
         return self._contents[load.name]
 
+    def _size(self, load: Load) -> int:
+        if load.name not in self._sizes:
+            self._sizes[load.name] = self._folder.size(load.name)
+        return self._sizes[load.name]
+
 
 def _typed(value: str, field: StructField) -> str:
     return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"

@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.schemas import SOURCE_TABLES
-from spokehouse.sources.drop_folder import modified_at, relative_path
-from spokehouse.sources.folders import Folder
 from spokehouse.warehouse import Warehouse
 
 # By default Spark skips files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -28,11 +24,9 @@ def read_inbox(
     return reader.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True).parquet(str(folder))
 
 
-def watch_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files that keep arriving below ``folder``, as a stream of dropped files."""
-    reader = spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
-    files = reader.load(str(folder), "binaryFile", _BINARY_FILES)
-    return files.select(relative_path(Folder(spark, str(folder))), modified_at(), "content")
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per trigger, for a job that looks for its own input."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def start_stream(

@@ -1,20 +1,25 @@
-"""Streams of dropped files."""
+"""Streams of dropped files, from a watched folder or from a stream of rows of files."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators import reports
+from spokehouse.operators.joins import lookup_side
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules, route_files
 from spokehouse.plans.loading import upsert
-from spokehouse.plans.raw_zone import land_more_files
-from spokehouse.session import materialize, run_together
+from spokehouse.plans.raw_zone import Drop, land_more_files, list_drop, routed_chunks
+from spokehouse.session import materialize, run_together, stored
 from spokehouse.sources.documents import unreadable
 from spokehouse.sources.tables import Table
-from spokehouse.streaming.batches import start_stream
+from spokehouse.streaming.batches import start_stream, ticks
 from spokehouse.warehouse import Warehouse
 
+_LISTING = "path string, modified_at timestamp_ntz, size_bytes bigint"
+
 _REPORT_FIGURES = """
     company_name string, revenue bigint, net_profit bigint, reported_at timestamp_ntz,
     record_count bigint, restated boolean, lowest_revenue bigint, highest_revenue bigint,
@@ -23,16 +28,22 @@ _REPORT_FIGURES = """
 
 def stream_files(
     warehouse: Warehouse,
-    files: DataFrame,
+    drop: Drop,
     rules: FileRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add arriving files to the raw zone and its manifest."""
+    """Add to the raw zone each arriving file whose path its manifest doesn't hold yet.
+
+    A path is landed once, so a file should be complete when it appears in a watched folder.
+    """
 
-    def apply_batch(batch_files: DataFrame, batch: str) -> None:
-        land_more_files(warehouse, batch_files, batch, rules)
+    def apply_batch(arrivals: DataFrame, batch: str) -> None:
+        manifest = warehouse.manifest()
+        new = _unseen(arrivals, manifest.read_before(batch)) if manifest.exists() else arrivals
+        if batch in warehouse.raw_files().batches() or not new.isEmpty():
+            land_more_files(warehouse, routed_chunks(drop, new, rules), batch)
 
-    return start_stream(warehouse, "files", files, apply_batch, interval)
+    return _watch(warehouse, "files", drop, apply_batch, interval)
 
 
 def report_figures(warehouse: Warehouse) -> DataFrame:
@@ -47,20 +58,57 @@ def _figures_table(warehouse: Warehouse) -> Table:
 
 def stream_reports(
     warehouse: Warehouse,
-    files: DataFrame,
+    drop: Drop,
     rules: FileRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep :func:`report_figures` up to date. An older file never replaces a newer figure."""
 
-    def apply_batch(scanned: DataFrame, batch: str) -> None:
-        scanned = materialize(scanned)
+    def merge_reports(routed: DataFrame, batch: str) -> None:
+        scanned = materialize(reports.scan_report_files(routed, rules))
         changes = reports.newest_figures(reports.complete_records(scanned))
         run_together(
             warehouse.spark,
             lambda: upsert(_figures_table(warehouse), changes, reports.merge_figures, batch),
-            lambda: warehouse.rejects("streamed_reports").append(unreadable(scanned), batch),
+            lambda: warehouse.rejects("streamed_reports").append_small(unreadable(scanned), batch),
         )
 
-    scan = reports.scan_report_files(route_files(files, rules), rules)
-    return start_stream(warehouse, "reports", scan, apply_batch, interval)
+    def apply_batch(arrivals: DataFrame, batch: str) -> None:
+        if isinstance(drop, DataFrame):
+            merge_reports(route_files(arrivals, rules), batch)
+            return
+        # A batch's files are noted first, so that a replay takes the same ones.
+        taken = warehouse.running("taken_reports", _LISTING)
+        listed = route_files(arrivals, rules)
+        listed = listed.where(listed.layout.isin(*reports.PARSED_LAYOUTS))
+        if not (new := _unseen(listed, taken.read())).isEmpty():
+            taken.append_small(new, batch)
+        if batch in taken.batches():
+            merge_reports(materialize(routed_chunks(drop, taken.read_batch(batch), rules)), batch)
+
+    return _watch(warehouse, "reports", drop, apply_batch, interval)
+
+
+def _watch(
+    warehouse: Warehouse,
+    name: str,
+    drop: Drop,
+    apply_batch: Callable[[DataFrame, str], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Hand each batch of a stream of files, or each trigger's listing of a folder, to a job."""
+    if isinstance(drop, DataFrame):
+        return start_stream(warehouse, name, drop, apply_batch, interval)
+
+    def list_folder(_: DataFrame, batch: str) -> None:
+        apply_batch(list_drop(warehouse.spark, drop), batch)
+
+    return start_stream(warehouse, f"{name}_folder", ticks(warehouse.spark), list_folder, interval)
+
+
+def _unseen(arrivals: DataFrame, seen: DataFrame) -> DataFrame:
+    """The arrivals with new paths. Rows that carry content are matched by their paths alone."""
+    if "content" not in arrivals.columns:
+        return stored(arrivals.join(seen, "path", "left_anti"), "arrivals")
+    again = seen.select("path").join(lookup_side(arrivals.select("path")), "path", "left_semi")
+    return arrivals.join(lookup_side(again), "path", "left_anti")

@@ -52,8 +52,8 @@ class Warehouse:
         return self.table(name).read()
 
     def raw_files(self) -> Table:
-        """The landed bytes. Each domain reads only its own partitions."""
-        return self._open("raw/files", RAW_FILES, ("file_type", "domain"))
+        """The landed bytes, in chunks. Each domain reads only its own partitions."""
+        return self._open("raw/files", RAW_FILES, ("file_type", "domain", "chunked"))
 
     def manifest(self) -> Table:
         """What became of each dropped file on landing."""

@@ -85,6 +85,19 @@ def test_compacting_keeps_rows_and_batches(table, frame):
     assert table.superseded() == [f"{table.path}/{load.name}/part=1" for load in table.loads()[:2]]
 
 
+def test_the_small_loads_of_a_stream_stay_few(table, frame, monkeypatch):
+    monkeypatch.setattr("spokehouse.sources.tables.MAX_SMALL_LOADS", 4)
+    rows = [(str(number), number % 2) for number in range(14)]
+    for row in [*rows, rows[3], rows[-1]]:
+        table.append_small(frame(row), batch=row[0])
+        assert len({Path(file).parent.parent for file in table.read().inputFiles()}) <= 4
+    assert_rows(table.read(), rows)
+    assert_rows(table.read(parts=[1]), rows[1::2])
+    assert_rows(table.read_before("13"), rows[:-1])
+    assert_rows(table.read_batch("13"), rows[-1:])
+    assert not any(unused in file for unused in table.superseded() for file in table.read().inputFiles())
+
+
 def test_clearing_keeps_the_schema_forgets_batches_and_deletes_nothing(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path / "inferred"))
     table.append(frame(("a", 1)), "june")
