@@ -70,7 +70,7 @@ def merge_readings(warehouse: Warehouse, readings: DataFrame, delivery: str) ->
     run_together(
         warehouse.spark,
         lambda: upsert(table, changes, _merge_zone_days, delivery),
-        lambda: rejects.append(rejected_readings(readings), delivery),
+        lambda: rejects.append_small(rejected_readings(readings), delivery),
     )
 
 

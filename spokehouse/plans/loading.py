@@ -76,7 +76,7 @@ def extend_calendar(warehouse: Warehouse, rows: DataFrame, day: str) -> None:
 
 def replace_facts(warehouse: Warehouse, fact: str, rows: DataFrame) -> None:
     """Make ``rows`` the whole fact table, each under an id of its own."""
-    warehouse.table(fact).replace(_ready_to_store(rows, fact, above=0))
+    warehouse.table(fact).replace(_with_ids(rows, fact, above=0))
 
 
 def append_facts(warehouse: Warehouse, fact: str, rows: DataFrame, batch: str) -> None:
@@ -85,16 +85,23 @@ def append_facts(warehouse: Warehouse, fact: str, rows: DataFrame, batch: str) -
     # Ids rise from load to load, so the newest load that has rows holds the highest one.
     newest_first = (table.read_load(load) for load in reversed(table.loads()))
     peaks = (facts.agg(F.max(STAR_TABLES[fact].key)).first()[0] for facts in newest_first)
-    table.append(_ready_to_store(rows, fact, above=next(filter(None, peaks), 0)), batch)
+    table.append(_with_ids(rows, fact, above=next(filter(None, peaks), 0)), batch)
 
 
-def _ready_to_store(rows: DataFrame, fact: str, above: int) -> DataFrame:
+def replace_days(warehouse: Warehouse, fact: str, rows: DataFrame) -> None:
+    """Make ``rows`` the facts of their days. Those of other days stay, with their ids."""
+    table = warehouse.table(fact)
+    stored = table.read()
+    if highest := table.exists() and stored.agg(F.max(STAR_TABLES[fact].key)).first()[0]:
+        others = stored.join(rows, "datekey", "left_anti")
+        table.replace(others.unionByName(_with_ids(rows, fact, highest).select(others.columns)))
+    else:
+        replace_facts(warehouse, fact, rows)
+
+
+def _with_ids(rows: DataFrame, fact: str, above: int) -> DataFrame:
     """Each task counts ids in a range of its own, so they stay unique when a task is run again."""
-    declared = STAR_TABLES[fact]
-    if declared.partition_by:
-        # Otherwise every task writes a small file for every year. Large years are split.
-        rows = rows.hint("rebalance", *declared.partition_by)
-    return rows.withColumn(declared.key, F.monotonically_increasing_id() + (above + 1))
+    return rows.withColumn(STAR_TABLES[fact].key, F.monotonically_increasing_id() + (above + 1))
 
 
 def upsert(
@@ -107,10 +114,11 @@ def upsert(
     """
     if batch in table.batches():
         return
-    stored = table.read()
+    touched = None
     if table.partition_by and table.exists():
         changes = materialize(changes)
-        column = table.partition_by[0]
-        touched = [row[0] for row in changes.select(column).distinct().collect()]
-        stored = stored.where(F.col(column).isin(touched))
-    table.patch(merge(stored.select(changes.columns).unionByName(changes)), batch)
+        touched = [row[0] for row in changes.select(table.partition_by[0]).distinct().collect()]
+    stored = table.read(touched)
+    merged = merge(stored.select(changes.columns).unionByName(changes))
+    # Otherwise every task writes a small file for every partition.
+    table.patch(merged.hint("rebalance", *table.partition_by) if touched else merged, batch)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.functions.dates import month_key
+from spokehouse.functions.dates import date_key
 from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.posts import analyse_posts, non_blank
 from spokehouse.operators.word_counts import add_tallies, daily_sentiment, tally_posts
@@ -18,16 +18,16 @@ from spokehouse.warehouse import Warehouse
 
 _WORD_TALLIES = """
     date_processed date, category_name string, word string, posts bigint, scores bigint,
-    score_sum double, month int"""
+    score_sum double, datekey int"""
 
 _SENTIMENT_DAYS = """
     date_processed date, category_name string, tweet_count bigint, avg_sentiment_score double,
-    top_words_json string, month int"""
+    top_words_json string, datekey int"""
 
 
 def sentiment_days(warehouse: Warehouse) -> Table:
     """Per day and category: the number of posts, their mean score and the leading words."""
-    return warehouse.running("sentiment_days", _SENTIMENT_DAYS, partition_by=["month"])
+    return warehouse.running("sentiment_days", _SENTIMENT_DAYS, partition_by=["datekey"])
 
 
 def stream_sentiment(
@@ -36,15 +36,15 @@ def stream_sentiment(
     """Score arriving posts and keep :func:`sentiment_days` up to date.
 
     The counts of all words are stored too, so a word that reaches the top of its day late still
-    gets its full count.
+    gets its full count. A batch reads and rewrites only the days that its posts fall on.
     """
-    tallies = warehouse.running("word_tallies", _WORD_TALLIES, partition_by=["month"])
+    tallies = warehouse.running("word_tallies", _WORD_TALLIES, partition_by=["datekey"])
 
     def merge_days(batch_posts: DataFrame, batch: str) -> None:
         changes = tally_posts(analyse_posts(batch_posts, lexicon, F.col("collected_at")))
-        upsert(tallies, _with_month(changes), lambda rows: _with_month(add_tallies(rows)), batch)
-        changed_months = daily_sentiment(tallies.read_batch(batch))
-        sentiment_days(warehouse).patch(_with_month(changed_months), batch)
+        upsert(tallies, _with_datekey(changes), _merge_tallies, batch)
+        changed_days = daily_sentiment(tallies.read_batch(batch))
+        sentiment_days(warehouse).patch(_with_datekey(changed_days), batch)
 
     def apply_batch(batch_posts: DataFrame, batch: str) -> None:
         undated = non_blank(batch_posts).where(F.col("collected_at").isNull())
@@ -52,11 +52,15 @@ def stream_sentiment(
         run_together(
             warehouse.spark,
             lambda: merge_days(batch_posts, batch),
-            lambda: warehouse.rejects("streamed_posts").append(rejects, batch),
+            lambda: warehouse.rejects("streamed_posts").append_small(rejects, batch),
         )
 
     return start_stream(warehouse, "sentiment", posts, apply_batch, interval)
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month", month_key(F.col("date_processed")))
+def _merge_tallies(rows: DataFrame) -> DataFrame:
+    return _with_datekey(add_tallies(rows))
+
+
+def _with_datekey(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("datekey", date_key(F.col("date_processed")))

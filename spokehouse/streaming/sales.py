@@ -13,11 +13,16 @@ from spokehouse.sources.tables import Table
 from spokehouse.streaming.batches import start_stream
 from spokehouse.warehouse import Warehouse
 
+ORDERS_PER_RANGE = 1 << 18
+ORDER_PARTS = 1024
+
 _LINES = """
     salesorderid bigint, salesorderdetailid bigint, productid bigint, orderqty smallint,
-    unitprice decimal(19,4), unitpricediscount decimal(19,4)"""
+    unitprice decimal(19,4), unitpricediscount decimal(19,4), is_line boolean, part int"""
 
-_HEADERS = "salesorderid bigint, orderdate timestamp_ntz, customerid bigint, salespersonid bigint"
+_HEADERS = """
+    salesorderid bigint, orderdate timestamp_ntz, customerid bigint, salespersonid bigint,
+    part int"""
 
 _LINE_FACTS = """
     salesorderid bigint, salesorderdetailid bigint, productid bigint, customerid bigint,
@@ -30,9 +35,13 @@ def line_facts(warehouse: Warehouse) -> Table:
     return warehouse.running("line_facts", _LINE_FACTS)
 
 
-def waiting_lines(warehouse: Warehouse) -> Table:
+def waiting_lines(warehouse: Warehouse) -> DataFrame:
     """The lines whose header has not come yet."""
-    return warehouse.running("waiting_lines", _LINES)
+    return _waiting(warehouse).read().where("is_line").drop("is_line", "part")
+
+
+def _waiting(warehouse: Warehouse) -> Table:
+    return warehouse.running("waiting_lines", _LINES, partition_by=["part"])
 
 
 def stream_sales(
@@ -45,33 +54,44 @@ def stream_sales(
     """Append a line's facts to :func:`line_facts` as soon as it and its header are both there.
 
     ``read`` gives the customers and the product vendors. A join of the two streams would hold
-    every line in executor state for ever; here a line is kept only while it waits.
+    every line in executor state for ever; here a line is kept only while it waits. Headers and
+    waiting lines are stored in parts by range of order id, and a batch opens only its own parts.
     """
-    waiting, seen = waiting_lines(warehouse), warehouse.running("order_headers", _HEADERS)
+    waiting = _waiting(warehouse)
+    seen = warehouse.running("order_headers", _HEADERS, partition_by=["part"])
 
     def apply_batch(arrivals: DataFrame, batch: str) -> None:
         new_lines, new_headers = (
             arrivals.dropna(subset=kind).select(f"{kind}.*") for kind in ("line", "header")
         )
+        touched = materialize(arrivals.selectExpr("nvl(line.part, header.part) AS part").distinct())
+        parts = [row.part for row in touched.collect()]
         # Waiting lines match no earlier header, so only the new lines' orders are looked up.
-        earlier = _headers_of(new_lines, seen.read_before(batch))
+        earlier = _headers_of(new_lines, seen.read_before(batch, parts))
         known = materialize(earlier.unionByName(new_headers))
-        unmatched = waiting.read_before(batch).unionByName(new_lines)
+        unmatched = waiting.read_before(batch, parts).where("is_line").unionByName(new_lines)
         tables = substitute(read, raw_salesorderdetail=unmatched, raw_salesorderheader=known)
         undated = known.where(F.col("orderdate").isNull())
-        rejects = unmatched.join(undated, "salesorderid", "left_semi").withColumn(
-            "reason", F.lit("no_order_date")
-        )
+        rejects = unmatched.join(undated, "salesorderid", "left_semi").drop("is_line", "part")
+        rejects = rejects.withColumn("reason", F.lit("no_order_date"))
+        # One row that is no line makes sure that a part is replaced even when none of it waits on.
+        left = unmatched.join(known, "salesorderid", "left_anti")
+        left = left.unionByName(touched, allowMissingColumns=True)
         run_together(
             warehouse.spark,
-            lambda: line_facts(warehouse).append(sales_facts(tables), batch),
-            lambda: waiting.patch(unmatched.join(known, "salesorderid", "left_anti"), batch),
-            lambda: seen.append(new_headers, batch),
-            lambda: warehouse.rejects("streamed_lines").append(rejects, batch),
+            lambda: line_facts(warehouse).append_small(sales_facts(tables), batch),
+            lambda: waiting.patch(left.hint("rebalance", "part"), batch),
+            lambda: seen.append_small(new_headers.hint("rebalance", "part"), batch),
+            lambda: warehouse.rejects("streamed_lines").append_small(rejects, batch),
         )
 
-    both = lines.select(F.struct(*waiting.schema.names).alias("line")).unionByName(
-        headers.select(F.struct(*seen.schema.names).alias("header")), allowMissingColumns=True
+    def arriving(rows: DataFrame, kind: str, table: Table) -> DataFrame:
+        part = F.expr(f"int(pmod(nvl(salesorderid, 0) div {ORDERS_PER_RANGE}, {ORDER_PARTS}))")
+        marked = rows.withColumns({"is_line": F.lit(True), "part": part})
+        return marked.select(F.struct(*table.schema.names).alias(kind))
+
+    both = arriving(lines, "line", waiting).unionByName(
+        arriving(headers, "header", seen), allowMissingColumns=True
     )
     return start_stream(warehouse, "sales", both, apply_batch, interval)
 

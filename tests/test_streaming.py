@@ -4,6 +4,7 @@ import os
 import random
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -12,14 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spokehouse import Warehouse
-from spokehouse.functions.dates import date_key
 from spokehouse.operators.integrity import duplicate_keys
 from spokehouse.plans.deliveries import DAILY_MEANS, zone_days
 from spokehouse.queries import inputs, sales_sql, sensors_sql, social_sql
 from spokehouse.sources.tables import Table
 from spokehouse.streaming import files, posts, readings, sales
-from spokehouse.streaming.batches import read_inbox, watch_drop_folder
-from tests.helpers import assert_matches_sql, assert_rows, source_rows
+from spokehouse.streaming.batches import read_inbox
+from tests.helpers import assert_matches_sql, assert_rows, source_rows, write_tables
 
 DELIVERIES = 3
 
@@ -70,8 +70,7 @@ def test_a_watched_folder_lands_namesakes_however_old(spark, warehouse, tmp_path
         path.parent.mkdir(parents=True)
         path.write_text(folder)
         os.utime(path, (seconds, seconds))
-        arrivals = watch_drop_folder(spark, tmp_path / "drop")
-        files.stream_files(warehouse, arrivals).awaitTermination()
+        files.stream_files(warehouse, tmp_path / "drop").awaitTermination()
     expected = [
         ("new/sensor.csv", datetime(2023, 11, 14, 22, 13, 20), b"new"),
         ("old one/sensor.csv", datetime(1970, 1, 2), b"old one"),
@@ -113,7 +112,7 @@ def test_word_lists_count_the_posts_of_all_batches(spark, run, warehouse, duck,
     start = partial(posts.stream_sentiment, lexicon=inputs.lexicon(spark, data_dir))
     run(start, ["social_posts"], crash_at="sentiment_days")
     days = posts.sentiment_days(warehouse).read()
-    days = days.select(date_key(F.col("date_processed")).alias("datekey"), *days.columns[1:5])
+    days = days.select("datekey", *days.columns[1:5])
     expected = f"SELECT * EXCLUDE (sentiment_id) FROM ({social_sql.SENTIMENT_FACTS})"
     assert_matches_sql(days, duck, expected)
     undated = f"""
@@ -129,7 +128,7 @@ def test_lines_wait_for_their_headers(spark, run, warehouse, duck, data_dir):
     headless = """
         SELECT salesorderid, salesorderdetailid
         FROM raw_salesorderdetail ANTI JOIN raw_salesorderheader USING (salesorderid)"""
-    waiting = sales.waiting_lines(warehouse).read().select("salesorderid", "salesorderdetailid")
+    waiting = sales.waiting_lines(warehouse).select("salesorderid", "salesorderdetailid")
     assert_matches_sql(waiting, duck, headless)
     undated = """
         SELECT salesorderid, salesorderdetailid
@@ -137,3 +136,63 @@ def test_lines_wait_for_their_headers(spark, run, warehouse, duck, data_dir):
         WHERE orderdate IS NULL"""
     rejected = warehouse.rejects("streamed_lines").read().select(waiting.columns)
     assert_matches_sql(rejected, duck, undated)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Stream some more rows, and give the partitions that their batch opened in each table."""
+
+    def deliver_rows(start, **rows_by_table):
+        folder = write_tables(tmp_path / "delivery", rows_by_table)
+        for name in rows_by_table:
+            (inbox := tmp_path / name).mkdir(exist_ok=True)
+            table = pq.read_table(f"{folder}/{name}.parquet")
+            pq.write_table(table, inbox / f"{len(os.listdir(inbox))}.parquet")
+        opened, scan = set(), Table._scan
+
+        def noting_scan(table, *arguments):
+            rows = scan(table, *arguments)
+            opened.update((Path(table.path).name, Path(f).parent.name) for f in rows.inputFiles())
+            return rows
+
+        with mock.patch.object(Table, "_scan", noting_scan):
+            start(*(read_inbox(spark, tmp_path / n, n) for n in rows_by_table)).awaitTermination()
+        return opened
+
+    return deliver_rows
+
+
+def last_written(warehouse, name):
+    return [part.name for part in max(Path(warehouse.root, "running", name).iterdir()).glob("*=*")]
+
+
+def test_a_late_post_touches_only_its_own_day(spark, warehouse, deliver, data_dir):
+    def post(day):
+        return {"post_id": day, "tweet_text": "good bell", "collected_at": datetime(2023, 1, day)}
+
+    start = partial(posts.stream_sentiment, warehouse, lexicon=inputs.lexicon(spark, data_dir))
+    for days in (range(1, 9), range(9, 17)):
+        deliver(start, social_posts=list(map(post, days)))
+    assert deliver(start, social_posts=[post(3)]) == {("word_tallies", "datekey=20230103")}
+    assert last_written(warehouse, "sentiment_days") == ["datekey=20230103"]
+    counts = posts.sentiment_days(warehouse).read().select(F.day("date_processed"), "tweet_count")
+    assert_rows(counts, [(day, 1 + (day == 3)) for day in range(1, 17)])
+
+
+def test_a_late_line_or_header_touches_only_its_own_range(spark, warehouse, deliver, data_dir):
+    def arrive(lines=(), headers=()):
+        return deliver(
+            partial(sales.stream_sales, warehouse, read=inputs.order_tables(spark, data_dir)),
+            raw_salesorderdetail=[{"salesorderid": n * sales.ORDERS_PER_RANGE} for n in lines],
+            raw_salesorderheader=[
+                {"salesorderid": n * sales.ORDERS_PER_RANGE, "orderdate": datetime(2020, 1, 1)}
+                for n in headers
+            ],
+        )
+
+    arrive(lines=range(5, 10), headers=range(5))
+    assert arrive(lines=[2]) == {("order_headers", "part=2"), ("waiting_lines", "part=2")}
+    assert arrive(headers=[7]) == {("waiting_lines", "part=7")}
+    assert last_written(warehouse, "waiting_lines") == ["part=7"]
+    assert sales.waiting_lines(warehouse).count() == 4
+    assert sales.line_facts(warehouse).read().count() == 2
