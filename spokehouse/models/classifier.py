@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,10 @@ from spokehouse.operators.posts import non_blank
 from spokehouse.schemas import SENTIMENT_CATEGORIES
 from spokehouse.session import materialize
 
-VOCABULARY_SIZE = 1 << 18
+# Tokens are hashed into slots, so the model is bounded and no token is cut.
+TOKEN_SLOTS = 1 << 18
+# Most slots may be empty, and at full strength their smoothing would drown a small sample.
+_SMOOTHING = 0.03
 
 # A word with the negator before it, so that "not bad" isn't "bad"; or a sign such as an emoji.
 _TOKEN = rf"(?:\b(?:{'|'.join(NEGATORS)}) )?\p{{L}}+|\S"
@@ -47,10 +50,8 @@ def train_classifier(split: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement=neutral)])
     stages = [
         RegexTokenizer(inputCol="tweet_text", outputCol="tokens", pattern=_TOKEN, gaps=False),
-        CountVectorizer(
-            inputCol="tokens", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE
-        ),
-        NaiveBayes(probabilityCol="", rawPredictionCol=""),
+        HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=TOKEN_SLOTS),
+        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
     index = F.array_position(F.lit(labels), F.col("known_label")) - 1

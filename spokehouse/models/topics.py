@@ -2,66 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.words import words
 from spokehouse.operators.posts import non_blank
-from spokehouse.session import materialize
+from spokehouse.session import stored
 
-VOCABULARY_SIZE = 20_000
+WORD_SLOTS = 1 << 17
 LEADING_WORDS = 8
 
-_MIN_POSTS_PER_STEP = 500
+_FOLD_IN_STEPS = 10
+_SMOOTHING = 1e-4
 
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def main_topics(posts: DataFrame, topics: int = 8, steps: int = 20, seed: int = 1) -> DataFrame:
+
+def main_topics(posts: DataFrame, topics: int = 8, steps: int = 15, seed: int = 1) -> DataFrame:
     """Each non-blank post's main theme, that theme's share in the post, and its leading words.
 
-    Themes are learned by online latent Dirichlet allocation, whose ``steps`` mini-batches add up
-    to at least the number of posts. A post that has only stop words, and words that no other post
-    uses, has no theme.
+    A post that has only stop words has no theme.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    telling = F.array_except(words(F.col("tweet_text")), stop_words)
-    texts = materialize(non_blank(posts).select("post_id", telling.alias("words")))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2
-    ).fit(texts)
-
-    leading, mixes = [], texts.withColumn("mix", F.array(F.lit(0.0)))
-    if vocabulary := counter.vocabulary:
-        vectors = counter.transform(texts)
-        model = LDA(
-            k=topics,
-            maxIter=steps,
-            seed=seed,
-            subsamplingRate=min(1.0, max(1 / steps, _MIN_POSTS_PER_STEP / texts.count())),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-        ).fit(vectors)
-        leading = _leading_words(model, vocabulary)
-        mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    texts = telling_words(posts)
+    counts = fit_topics(texts, topics, steps, seed)
+    likelihoods = _likelihoods(counts)
+
+    @F.arrow_udf("array<double>")
+    def mix_of(slots: pa.Array) -> pa.Array:
+        mixes, _ = _fold_in(slots, likelihoods)
+        return pa.ListArray.from_arrays(np.arange(len(slots) + 1) * topics, mixes.ravel())
 
     share = F.nullif(F.array_max("mix"), F.lit(0.0))
     topic_no = F.array_position("mix", share).cast("int")
-    return mixes.select(
+    return texts.withColumn("mix", mix_of.asNondeterministic()("slots")).select(
         "post_id",
         topic_no.alias("topic_no"),
         share.alias("topic_share"),
-        F.get(F.lit(leading).cast("array<string>"), topic_no - 1).alias("topic_words"),
+        F.get(F.lit(_leading_words(counts, texts)), topic_no - 1).alias("topic_words"),
     )
 
 
-def _leading_words(model: LDAModel, vocabulary: Sequence[str]) -> list[str]:
-    """Rank a theme's words by weight times exclusiveness, so that those of all themes drop back."""
-    weights = model.topicsMatrix().toArray()
-    relevance = weights * weights / weights.sum(axis=1, keepdims=True)
-    ranked = np.argsort(-relevance, axis=0)[:LEADING_WORDS]
-    return [" ".join(vocabulary[word] for word in theme) for theme in ranked.T]
+def telling_words(posts: DataFrame) -> DataFrame:
+    """Each post's ``words`` without stop words, and the ``slots`` that they are hashed into."""
+    worded = non_blank(posts).select("post_id", words(F.col("tweet_text")).alias("all_words"))
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    slots = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
+    return stored(remover.transform(worded).select("post_id", "words", slots.alias("slots")), "words")
+
+
+def fit_topics(texts: DataFrame, topics: int, steps: int, seed: int) -> np.ndarray:
+    """How often each slot is expected under each theme, by probabilistic latent semantic analysis.
+
+    Each step of expectation maximisation takes in every word of every post, repeats included.
+    Hashing bounds the model, so no word has to be cut.
+    """
+    counts = np.random.default_rng(seed).gamma(2, size=(WORD_SLOTS, topics))
+    for _ in range(steps):
+        counts = _expected_counts(texts, _likelihoods(counts))
+    return counts
+
+
+def _likelihoods(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _SMOOTHING
+    return (smoothed / smoothed.sum(axis=0)).astype(np.float32)
+
+
+def _fold_in(slots: pa.Array, likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each post's mix of themes, and each word's, under fixed themes."""
+    sizes = slots.value_lengths().to_numpy()
+    starts, of_words = (np.cumsum(sizes) - sizes)[sizes > 0], likelihoods[slots.flatten()]
+    mixes = np.zeros((len(sizes), likelihoods.shape[1])) + (sizes > 0)[:, None]
+    for _ in range(_FOLD_IN_STEPS):
+        shares = of_words * np.repeat(mixes, sizes, axis=0)
+        shares /= shares.sum(axis=1, keepdims=True)
+        mixes[sizes > 0] = np.add.reduceat(shares, starts) / sizes[sizes > 0, None]
+    return mixes, shares
+
+
+def _expected_counts(texts: DataFrame, likelihoods: np.ndarray) -> np.ndarray:
+    themes = [f"theme_{number}" for number in range(likelihoods.shape[1])]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, shares = _fold_in(batch["slots"], likelihoods)
+            slots, places = np.unique(batch["slots"].flatten(), return_inverse=True)
+            sums = (np.bincount(places, share).astype(float) for share in shares.T)
+            yield pa.record_batch([slots, *sums], ["slot", *themes])
+
+    columns = ", ".join(["slot int", *(f"{theme} double" for theme in themes)])
+    summed = texts.select("slots").mapInArrow(expect, columns).groupBy("slot").sum(*themes)
+    slots, *sums = (column.to_numpy() for column in summed.toArrow())
+    counts = np.zeros(likelihoods.shape)
+    counts[slots] = np.stack(sums, axis=1)
+    return counts
+
+
+def _leading_words(counts: np.ndarray, texts: DataFrame) -> list[str]:
+    """Rank a theme's slots by weight times exclusiveness, and name each by its commonest word."""
+    relevance = counts * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    ranked = np.argsort(-relevance, axis=0)[:LEADING_WORDS].T.tolist()
+    names = dict(
+        texts.selectExpr("inline(arrays_zip(slots, words)) AS (slot, word)")
+        .where(F.col("slot").isin(sum(ranked, [])))
+        .groupBy("slot")
+        .agg(F.mode("word", deterministic=True))
+        .collect()
+    )
+    return [" ".join(names[slot] for slot in theme if slot in names) for theme in ranked]

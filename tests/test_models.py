@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.models import classifier, evaluation, forecasts
 from spokehouse.models.climate_classes import climate_classes
+from spokehouse.models.topics import fit_topics, telling_words
 from spokehouse.operators.sales import substitute
 from spokehouse.queries import inputs, models, sales_sql, sensors_sql
 from tests.helpers import assert_matches_sql, assert_rows, duck_over, rows_of, write_tables
@@ -163,3 +164,24 @@ def test_topics_keep_planted_themes_apart(spark, tmp_path):
     for post_id, _, share, leading in themed:
         assert leading.split()[0] in themes[post_id % 3]
         assert 0 < share <= 1
+
+
+def posts_of_unique_words(spark, count, words_each):
+    """Made-up posts in which no word occurs twice."""
+    word = "concat('qq', translate(string(id * 100 + place), '0123456789', 'abcdefghij'))"
+    text = f"array_join(transform(sequence(1, {words_each}), place -> {word}), ' ')"
+    return spark.range(count, numPartitions=2).selectExpr("id post_id", f"{text} tweet_text")
+
+
+def test_each_step_fits_topics_on_every_word_of_every_post(spark):
+    posts = posts_of_unique_words(spark, 11_000, 2)
+    texts = telling_words(posts.withColumn("tweet_text", F.expr("tweet_text || ' bell bell'")))
+    assert fit_topics(texts, topics=3, steps=1, seed=0).sum() == pytest.approx(4 * 11_000)
+
+
+def test_the_classifier_counts_every_token_however_many_there_are(spark):
+    posts = posts_of_unique_words(spark, 3000, 99)
+    train = posts.withColumns({"split": F.lit("train"), "known_label": F.lit("Neutral")})
+    features = classifier.train_classifier(train).transform(posts)
+    used = features.agg(F.sum(F.size(F.unwrap_udt("features")["indices"]))).first()[0]
+    assert used > 0.999 * 3000 * 99 > classifier.TOKEN_SLOTS
