@@ -12,11 +12,13 @@ import math
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# `excess` sums, as doubles, the values that are too large to be summed as decimals.
-TOTAL_TYPE = "struct<n: bigint, exact: decimal(38,18), excess: double>"
+# `whole` sums the integer parts of large values, which would overflow `exact`. `excess` sums, as
+# doubles, the values that no decimal could sum.
+TOTAL_TYPE = "struct<n: bigint, exact: decimal(38,18), whole: decimal(38,0), excess: double>"
 
 _DECIMAL = "decimal(37,18)"
-_DECIMAL_LIMIT = 1e9
+_DECIMAL_LIMIT = 1e7
+_WHOLE_LIMIT = 1e26
 _HUNDREDTHS_LIMIT = 1e4
 
 
@@ -35,37 +37,57 @@ def total(value: Column, over: WindowSpec | None = None) -> Column:
     hundredths = F.rint(value * 100)
     ordinary = (size < _HUNDREDTHS_LIMIT) & (hundredths / 100 == value)
     fast = _sum(F.when(ordinary, hundredths.cast("bigint")), over) * F.expr("0.01")
-    slow = _sum(F.when(~ordinary & (size < _DECIMAL_LIMIT), value.cast(_DECIMAL)), over)
+    # From the first limit on, the shortest form of a double has at most ten decimals.
+    large = F.when((size >= _DECIMAL_LIMIT) & (size < _WHOLE_LIMIT), value).cast("decimal(37,10)")
+    decimals = F.when(~ordinary & (size < _DECIMAL_LIMIT), value.cast(_DECIMAL))
+    slow = _sum(decimals.otherwise((large - F.floor(large)).cast(_DECIMAL)), over)
     return F.struct(
         F.zeroifnull(_sum(F.when(size < math.inf, 1), over)).alias("n"),
         (F.zeroifnull(fast).cast(_DECIMAL) + F.zeroifnull(slow).cast(_DECIMAL)).alias("exact"),
-        _sum(F.when(size >= _DECIMAL_LIMIT, finite(value)), over).alias("excess"),
+        _sum(F.floor(large), over).alias("whole"),
+        _sum(F.when(size >= _WHOLE_LIMIT, finite(value)), over).alias("excess"),
     )
 
 
 def add_totals(totals: Column) -> Column:
     """Aggregate totals into one."""
-    return F.struct(*(F.sum(totals[part]).alias(part) for part in ("n", "exact", "excess")))
+    parts = ("n", "exact", "whole", "excess")
+    return F.struct(*(F.sum(totals[part]).alias(part) for part in parts))
 
 
 def _sum(value: Column, over: WindowSpec | None) -> Column:
     return F.sum(value) if over is None else F.sum(value).over(over)
 
 
+def _split_mean(summed: Column) -> tuple[Column, Column]:
+    """The mean of a total with large values, as a whole number and a small rest."""
+    remainder = summed["whole"] % summed["n"]
+    quotient = ((summed["whole"] - remainder) / summed["n"]).cast("decimal(27,0)")
+    return quotient, (summed["exact"].cast(_DECIMAL) + remainder.cast(_DECIMAL)) / summed["n"]
+
+
 def mean(summed: Column) -> Column:
     """The mean of a total as the nearest double; null without values."""
-    exact = F.try_divide(summed["exact"], summed["n"]).cast("double")
+    quotient, rest = _split_mean(summed)
+    ordinary = F.try_divide(summed["exact"], summed["n"]).cast("double")
+    exact = F.when(summed["whole"].isNull(), ordinary).otherwise((quotient + rest).cast("double"))
     return exact + F.zeroifnull(F.try_divide(summed["excess"], summed["n"]))
 
 
 def rounded_mean(summed: Column, places: int = 2) -> Column:
     """The mean of a total, rounded half to even; null without values."""
-    exact = F.bround(F.try_divide(summed["exact"], summed["n"]), places).cast("double")
-    return F.when(summed["excess"].isNull(), exact).otherwise(F.bround(mean(summed), places))
+    quotient, rest = _split_mean(summed)
+    ordinary = F.bround(F.try_divide(summed["exact"], summed["n"]), places).cast("double")
+    large = (quotient + F.bround(rest, places)).cast("double")
+    exact = F.when(summed["whole"].isNull(), ordinary).otherwise(large)
+    return exact + F.zeroifnull(F.try_divide(summed["excess"], summed["n"]))
 
 
 def above_mean(value: Column, summed: Column) -> Column:
     """How far ``value`` lies above the mean of a total, with the difference taken in decimals."""
-    exact_mean = F.try_divide(summed["exact"], summed["n"]).cast(_DECIMAL)
+    quotient, rest = _split_mean(summed)
+    ordinary = F.try_divide(summed["exact"], summed["n"]).cast(_DECIMAL)
+    large = (quotient + rest).try_cast(_DECIMAL)
+    exact_mean = F.when(summed["whole"].isNull(), ordinary).otherwise(large)
     exact = F.when(summed["excess"].isNull(), value.try_cast(_DECIMAL) - exact_mean)
     return F.coalesce(exact.cast("double"), value - mean(summed))

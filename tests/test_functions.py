@@ -194,6 +194,9 @@ def test_means_are_exact_however_the_values_are_split(spark):
         [20.12, 20.13, 20.125000000001],
         [123456.785, math.nan, math.inf, None],
         [3.4e38, 1.0],
+        [1000000064.48, 1000000027.91],
+        [1e20, -1e20, 0.01, 0.05],
+        *([round(chance.uniform(-1e12, 1e12), 2) for _ in range(2)] for _ in range(500)),
         [math.nan, None],
         *(
             [round(chance.uniform(-30, 30), chance.randrange(5)) for _ in range(1 + number % 4)]
