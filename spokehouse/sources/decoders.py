@@ -44,23 +44,28 @@ _PDF_TOKEN = re.compile(
     rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)"
     rb"|<(?P<hex>[0-9A-Fa-f\s]*)>"
     rb"|(?P<sideways>(?<![\d.])-?0(?:\.0*)?\s+T[dD])"
+    rb"|(?P<number>-?(?:\d+\.?\d*|\.\d+))"
     rb"|/[^\s/\[(<]*"
     rb"|(?P<operator>[A-Za-z'\"*]+)",
     re.DOTALL,
 )
 _PDF_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 _PDF_UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Differences)\b")
+_PDF_STREAM = re.compile(rb"(?s)\bstream\r?\n.*?endstream")
+# A step to the right of this many thousandths of the font size may stand for a space.
+_PDF_WORD_GAP = 100
 
 
 def plain_pdf_text(content: bytes) -> str:
     """The pages of a plain, one-column PDF in Windows encoding, joined in order.
 
-    Files with encryption, object streams or fonts with their own encoding are refused rather
-    than garbled. For those, configure a decoder from a PDF library.
+    Files with encryption, object streams, fonts with their own encoding, embedded objects, or
+    words that are placed one by one are refused rather than garbled. For those, configure a decoder
+    from a PDF library.
     """
     if not content.startswith(b"%PDF-") or b"%%EOF" not in content[-1024:]:
         raise ValueError("not a complete PDF")
-    if feature := _PDF_UNSUPPORTED.search(content):
+    if feature := _PDF_UNSUPPORTED.search(_PDF_STREAM.sub(b"", content)):
         raise ValueError(f"not a plain PDF: it uses {feature[1].decode()}")
     objects = {int(number): body for number, body in _PDF_OBJECT.findall(content)}
 
@@ -85,19 +90,28 @@ def _stream(body: bytes) -> bytes:
 
 
 def _shown_text(page: bytes) -> str:
-    shown, operands = bytearray(), b""
+    shown, operands, numbers, height = bytearray(), b"", [], None
     for token in _PDF_TOKEN.finditer(page):
         if token.lastgroup == "literal":
             operands += re.sub(rb"(?s)\\([0-7]{1,3})|\\\r?(.)", _unescape, token["literal"])
         elif token.lastgroup == "hex":
             operands += bytes.fromhex(token["hex"].decode())
+        elif token.lastgroup == "number":
+            numbers.append(float(token["number"]))
         elif operator := token["operator"]:
+            gapped = operator == b"TJ" and min(numbers, default=0) <= -_PDF_WORD_GAP
+            # An absolute position starts a new line only if the last one's height is known.
+            same_line = operator == b"Tm" and shown and height in (None, numbers[-1])
+            if gapped or same_line or operator == b"Do":
+                raise ValueError(f"not a plain PDF: it places text with {operator.decode()}")
+            if operator in (b"Tm", b"Td", b"TD", b"T*", b"'", b'"'):
+                height = numbers[-1] if operator == b"Tm" else None
             leaves_line = operator in (b"Td", b"TD", b"Tm", b"ET") and shown[-1:] not in b"\n"
             if leaves_line or operator in (b"T*", b"'", b'"'):
                 shown += b"\n"
             if operator in (b"Tj", b"TJ", b"'", b'"'):
                 shown += operands
-            operands = b""
+            operands, numbers = b"", []
     return shown.decode("cp1252", "replace")
 
 

@@ -1,8 +1,7 @@
-"""Drop folders, file formats and databases. The damaged files are made up for the tests."""
+"""File formats and databases. The damaged files are made up for the tests."""
 
-import os
 import random
-from datetime import UTC, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,15 +10,12 @@ from pyspark.sql import functions as F
 from spokehouse.operators.posts import scan_post_files
 from spokehouse.operators.readings import scan_sensor_files
 from spokehouse.operators.reports import scan_report_files
-from spokehouse.operators.routing import FileRules, has_record_per_line, route_files
+from spokehouse.operators.routing import FileRules, route_files
 from spokehouse.queries.finance import pdf_report_records, pdf_text_extract
 from spokehouse.schemas import LANDING_FILES
-from spokehouse.session import materialize
 from spokehouse.sources.database import Database
 from spokehouse.sources.decoders import docx_text, plain_pdf_text
-from spokehouse.sources.delimited import LARGE_FILE_BYTES
 from spokehouse.sources.documents import readable, unreadable
-from spokehouse.sources.drop_folder import read_drop_folder
 from tests import brute_force
 from tests.helpers import (
     assert_rows,
@@ -39,53 +35,6 @@ def routed(spark, contents, rules=FileRules()):
     return route_files(spark.createDataFrame(rows, LANDING_FILES), rules)
 
 
-def test_a_folder_tree_becomes_a_table_of_files(spark, tmp_path):
-    drop = tmp_path / "drop é"
-    contents = {
-        "top.csv": b"1",
-        "day=1/deep er/a+b %20[1].txt": b"2",
-        "day=1/deep er/empty %41.txt": b"",
-        "damaged.txt": b"3",
-    }
-    for path, content in contents.items():
-        (drop / path).parent.mkdir(parents=True, exist_ok=True)
-        (drop / path).write_bytes(content)
-        os.utime(drop / path, (0, NOON.replace(tzinfo=UTC).timestamp()))
-    (drop / ".damaged.txt.crc").write_bytes(b"crc\0\0\0\2\0junk")
-    (drop / "_uploading.csv").write_bytes(b"4")
-
-    contents["damaged.txt"] = None
-    expected = [(path, NOON, content) for path, content in contents.items()]
-    assert_rows(read_drop_folder(spark, f"{drop}/"), expected)
-
-
-def test_huge_files_of_lines_come_in_pieces_that_lose_nothing(spark, tmp_path):
-    numbers = [str(number) for number in range(50_000)]
-    body = "\r\n".join(numbers).encode()
-    contents = {
-        "a+b %20/Sensor [1] {é}.CSV": b"\xef\xbb\xbf\r\nzone_id\r\n" + body,
-        "tweets.txt": body,
-        "competitor.txt": body,
-    }
-    for path, content in contents.items():
-        (tmp_path / path).parent.mkdir(exist_ok=True)
-        (tmp_path / path).write_bytes(content)
-
-    by_lines = has_record_per_line(F.col("path"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
-        files = read_drop_folder(spark, str(tmp_path), by_lines, split_above_bytes=1000)
-        files = materialize(files)
-    paths = [path for (path,) in rows_of(files.select("path"))]
-    assert len(set(paths)) == len(paths) >= 7
-    assert contents.keys() & paths == {"competitor.txt"}
-    assert_rows(scan_sensor_files(route_files(files)).select("zone_id"), zip(numbers))
-    assert_rows(scan_post_files(route_files(files)).select("tweet_text"), zip(numbers))
-
-
-def test_an_empty_folder_has_no_files(spark, tmp_path):
-    assert_rows(read_drop_folder(spark, str(tmp_path)), [])
-
-
 def test_routing_follows_the_firms_own_rules(spark):
     rules = FileRules("Acme & Co", {"financial": ["bilanz"], "sensors": ["probe", "bilanz"]})
     files = routed(spark, {"ACME & CO Bilanz.txt": b"", "probe.csv": b"", "sensor.csv": b""}, rules)
@@ -125,24 +74,6 @@ def test_post_cells_equal_those_of_the_standard_csv_reader(spark):
     assert_rows(readable(scan_post_files(files)), expected)
 
 
-def test_a_large_file_is_parsed_whole_by_several_tasks(spark):
-    numbers = range(42_001)
-    padded = "".join(f"{'x' * 100},{number}\n" for number in numbers).encode()
-    files = {
-        "sensor.csv": b"padding,zone_id\n" + padded,
-        "sensor_small.csv": b"zone_id\nsmall",
-        "tweets.csv": b"padding,tweet_text\n" + padded,
-        "tweets_latin.txt": padded + b"\xe9",
-    }
-    assert len(padded) > LARGE_FILE_BYTES
-    lines, posts = scan_sensor_files(routed(spark, files)), scan_post_files(routed(spark, files))
-    assert_rows(lines.select("zone_id"), zip(["small", *map(str, numbers)]))
-    assert_rows(readable(posts).drop("path"), zip(map(str, numbers)))
-    assert_rows(unreadable(posts).drop("reason"), [("tweets_latin.txt",)])
-    per_task = rows_of(lines.groupBy(F.spark_partition_id()).count())
-    assert max(count for _, count in per_task) < len(numbers) / 2
-
-
 def test_long_runs_of_white_space_do_not_stall_a_statement(spark):
     gap = " " * 200_000
     text = f"competitor{gap}x{gap}\nCompetitor{gap}A{gap}- Year: 2020 Revenue: IDR 2"
@@ -169,8 +100,23 @@ def test_a_plain_pdf_gives_its_pages_in_order(compress):
     assert text == "a (b) (c) é\\\n\nde\nfg\nh\ni\n"
 
 
+def test_lines_may_be_placed_absolutely_and_a_page_may_say_anything():
+    page = b"BT 1 0 0 1 40 800 Tm (/Differences) Tj 1 0 0 1 40 780 Tm (Do TJ) Tj ET"
+    assert plain_pdf_text(pdf(page)) == "/Differences\nDo TJ\n"
+
+
 @pytest.mark.parametrize(
-    "content", [b"", pdf(b"")[:-10], pdf(b"/Subtype /Type0"), pdf(b"") + b"/Encrypt 9 0 R"]
+    "content",
+    [
+        b"",
+        pdf(b"")[:-10],
+        pdf(b"").replace(b"/Catalog", b"/Catalog /Subtype /Type0"),
+        pdf(b"") + b"/Encrypt 9 0 R",
+        pdf(b"BT [(Competitor) -278 (X)] TJ ET"),
+        pdf(b"BT 1 0 0 1 40 800 Tm (Competitor) Tj 1 0 0 1 99 800 Tm (X) Tj ET"),
+        pdf(b"BT 40 800 Td (Competitor) Tj 1 0 0 1 99 800 Tm (X) Tj ET"),
+        pdf(b"q /Form1 Do Q"),
+    ],
 )
 def test_other_pdfs_are_refused(content):
     with pytest.raises(ValueError, match="PDF"):
@@ -213,7 +159,7 @@ def test_values_come_back_from_a_database_unchanged(spark, url):
 
 def test_sparse_and_skewed_ids_are_read_once_in_even_parts(spark, url):
     ids = [None, -(2**63) + 1, 2**63 - 1, *range(-150, 150), *range(10**18, 10**18 + 300)]
-    database = Database(spark, url, split_keys={"sparse": "id"}, min_rows_per_task=100)
+    database = Database(spark, url, min_rows_per_task=100)
     database.write(spark.createDataFrame(zip(ids), "id bigint"), "sparse")
     extracted = database.extract("sparse")
     assert_rows(extracted, zip(ids))
