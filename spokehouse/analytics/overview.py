@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.amounts import MONEY
-from spokehouse.operators.integrity import (
-    duplicate_keys,
-    known_keys,
-    orphan_keys,
-    stacked_keys,
-    union_all,
-)
+from spokehouse.operators.integrity import duplicate_keys, orphan_keys, union_all
 from spokehouse.schemas import (
     FINANCIAL,
     FOREIGN_KEYS,
+    POST_SUMMARY,
+    REPORT_SUMMARY,
     SALES_FOREIGN_KEYS,
+    SALES_KEY_USAGE,
+    SENSOR_SUMMARY,
     SENTIMENT,
     STAR_TABLES,
     TEMPERATURE,
@@ -24,56 +24,54 @@ from spokehouse.schemas import (
 )
 from spokehouse.warehouse import Warehouse
 
-# The measure by which each fact is checked against its source.
+# The measure by which each fact and summary is checked against its source.
 CONTROL_MEASURES = {
     "fact_sales": "totalpenjualan",
     "fact_warehouse_temperature": "avg_temperature_c",
     "fact_social_media_sentiment": "tweet_count",
     "fact_financial": "revenue",
+    SENSOR_SUMMARY: "avg_temperature_c",
+    POST_SUMMARY: "length(tweet_text)",
+    REPORT_SUMMARY: "extracted_revenue",
 }
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each table of the star and, for facts, the sum of their measure."""
+    return totals_of({name: warehouse.read(name) for name in STAR_TABLES})
+
+
+def totals_of(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The same for any tables by name, such as published ones."""
 
     def measures(name: str) -> DataFrame:
         measure = f"CAST({CONTROL_MEASURES.get(name, 'NULL')} AS {MONEY}) AS measure"
-        return warehouse.read(name).selectExpr(f"'{name}' AS table_name", "1 AS row", measure)
+        return tables[name].selectExpr(f"'{name}' AS table_name", "1 AS row", measure)
 
     # A table without rows is listed too.
-    names = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit([*STAR_TABLES])))
-    rows = union_all([names.toDF("table_name"), *map(measures, STAR_TABLES)])
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit([*tables])))
+    rows = union_all([names.toDF("table_name"), *map(measures, tables)])
     return rows.groupBy("table_name").agg(
         F.count("row").alias("row_count"), F.sum("measure").alias("control_total")
     )
 
 
 def sales_reconciliation(warehouse: Warehouse) -> DataFrame:
-    """Per month: the stored sales facts, their sum, and how many find each of their dimensions."""
-    keys = [key for key in SALES_FOREIGN_KEYS if key.dimension != "dim_date"]
-    month = ["year", "month"]
-    facts = warehouse.read("fact_sales").withColumns(
-        {"year": F.col("order_year"), "month": (F.col("datekey") / 100).cast("int") % 100}
-    )
-    totals = facts.groupBy(*month).agg(
-        F.count("*").alias("fact_rows"), F.sum("totalpenjualan").alias("total_sales")
-    )
-    # Counting key values first replaces five joins of the whole fact by one of its distinct keys.
-    found = (
-        stacked_keys(facts, [key.column for key in keys], keep=month)
-        .groupBy(*month, "key_column", "key_value")
-        .count()
-        .join(known_keys(warehouse.read, keys), ["key_column", "key_value"], "left_semi")
-        .groupBy(*month)
-        .agg(
-            *(
-                F.sum(F.when(F.col("key_column") == key.column, F.col("count"))).alias(key.column)
-                for key in keys
-            )
-        )
+    """Per month: the facts of the last refresh, their sum, and how many find each dimension."""
+
+    def facts_with(column: str, condition: Column) -> Column:
+        wanted = (F.col("key_column") == column) & condition
+        return F.zeroifnull(F.sum(F.when(wanted, F.col("fact_rows"))))
+
+    matched = (
+        facts_with(key.column, F.col("known")).alias(key.dimension.replace("dim_", "with_"))
+        for key in SALES_FOREIGN_KEYS
+        if key.dimension != "dim_date"
     )
-    matched = (F.zeroifnull(k.column).alias(k.dimension.replace("dim_", "with_")) for k in keys)
-    return totals.join(found, month, "left").select(*totals.columns, *matched)
+    months = warehouse.staging(SALES_KEY_USAGE).read().groupBy("year", "month")
+    every_fact = facts_with("datekey", F.lit(True)).alias("fact_rows")
+    return months.agg(every_fact, F.sum("total_sales").alias("total_sales"), *matched)
 
 
 def lake_fact_listing(warehouse: Warehouse) -> DataFrame:

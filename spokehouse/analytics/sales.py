@@ -146,3 +146,30 @@ def estimate_buyers(read: ReadTable) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
         )
     )
+
+
+def department_sales(read: ReadTable) -> DataFrame:
+    """Yearly sales per department, each order credited to where its salesperson was on that day.
+
+    Of overlapping assignments the latest to start wins, then the lowest department id. Orders are
+    summed per person and day first, so a busy salesperson meets each assignment once a day at most.
+    """
+    sums = F.sum("order_count").alias("order_count"), F.sum("total_sales").alias("total_sales")
+    days = (
+        sales.order_totals(read)
+        .where(F.col("salespersonid").isNotNull())
+        .withColumn("order_count", F.lit(1))
+        .groupBy("salespersonid", F.to_date("orderdate").alias("day"))
+        .agg(*sums)
+    )
+    covers = "businessentityid = salespersonid AND day BETWEEN startdate AND nvl(enddate, day)"
+    choice = Window.partitionBy("salespersonid", "day").orderBy(F.desc("startdate"), "departmentid")
+    years = (
+        days.join(read("raw_employeedepartmenthistory"), F.expr(covers), "left")
+        .withColumn("choice", F.row_number().over(choice))
+        .where("choice = 1")
+        .groupBy(F.year("day").alias("year"), "departmentid")
+        .agg(F.count_distinct("salespersonid").alias("salesperson_count"), *sums)
+    )
+    named = years.join(sales.departments(read), "departmentid", "left")
+    return named.select("year", "departmentid", "department", *years.columns[2:])

@@ -15,16 +15,20 @@ from spokehouse import serving
 from spokehouse.analytics import overview
 from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.routing import HOME_COMPANY, FileRules
-from spokehouse.plans.phases import PhaseFailed
-from spokehouse.plans.refresh import rebuild_warehouse, refresh_lake
+from spokehouse.plans.lake_facts import load_staged_summaries
+from spokehouse.plans.phases import PhaseFailed, run_phases
+from spokehouse.plans.publishing import publish_warehouse
+from spokehouse.plans.raw_zone import land_files
+from spokehouse.plans.refresh import analyse_landed_files, rebuild_warehouse, refresh_lake
 from spokehouse.plans.sales_star import refresh_sales_star
 from spokehouse.plans.setup import create_warehouse, reset_warehouse
+from spokehouse.plans.staging import snapshot_source
 from spokehouse.session import build_session
 from spokehouse.sources.database import Database
 from spokehouse.sources.decoders import plain_pdf_text
-from spokehouse.sources.order_system import OrderSystem, Source
+from spokehouse.sources.order_system import TABLE_NAMES, OrderSystem, Source
 from spokehouse.sources.parquet import ParquetSource
-from spokehouse.streaming.batches import read_inbox, watch_drop_folder
+from spokehouse.streaming.batches import read_inbox
 from spokehouse.streaming.files import stream_files, stream_reports
 from spokehouse.streaming.posts import stream_sentiment
 from spokehouse.streaming.readings import stream_current_climate, stream_daily_means
@@ -34,6 +38,7 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_DATABASE_HELP = "a JSON file that describes the database"
 _DAY = datetime.date.fromisoformat
 _HOME = {"--home-company": {"default": HOME_COMPANY}}
 
@@ -74,11 +79,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("spokehouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(Warehouse(spark, args.warehouse), args)
+        return args.run(Warehouse(spark, args.warehouse), args) or 0
     except PhaseFailed as failure:
         log.error("%s", failure)
         return 1
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,11 +97,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command("setup", _setup)
     command("reset", _reset)
-    command("refresh-sales", _refresh_sales, _order_options())
-    command("refresh-files", _refresh_files, _file_options())
-    command("rebuild", _rebuild, _order_options(), _file_options())
+    command("snapshot", _snapshot, _order_options())
+    command("refresh-sales", _refresh_sales, _sales_options())
+    command("land", _land, _drop_options(), _reading_options())
+    command("analyse", _analyse, _analysis_options())
+    command("load", _load)
+    command("refresh-files", _refresh_files, _drop_options(), _analysis_options())
+    command("rebuild", _rebuild, _sales_options(), _drop_options(), _analysis_options())
     command("superseded", _superseded)
 
+    target = command("publish", _publish).add_mutually_exclusive_group(required=True)
+    target.add_argument("--folder", help="a folder for one plain Parquet table per name")
+    target.add_argument("--database", type=Path, help=_DATABASE_HELP)
+
     stream = command("stream", _stream, _reading_options())
     stream.add_argument("what", choices=_STREAMS)
     stream.add_argument("folder", help="the drop folder, or an inbox of Parquet files")
@@ -117,7 +129,13 @@ def _order_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="a folder with the order tables as <name>.parquet")
-    source.add_argument("--database", type=Path, help="a JSON file that describes the database")
+    source.add_argument("--export", help="a folder with the order system's own tables as Parquet")
+    source.add_argument("--database", type=Path, help=_DATABASE_HELP)
+    return options
+
+
+def _sales_options() -> argparse.ArgumentParser:
+    options = _order_options()
     options.add_argument("--one-vendor", action="store_true", help="store each order line once")
     return options
 
@@ -130,9 +148,14 @@ def _reading_options() -> argparse.ArgumentParser:
     return options
 
 
-def _file_options() -> argparse.ArgumentParser:
-    options = _reading_options()
+def _drop_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--drop", required=True, help="the folder that files are dropped into")
+    return options
+
+
+def _analysis_options() -> argparse.ArgumentParser:
+    options = _reading_options()
     options.add_argument("--run-date", type=_DAY, default=datetime.date.today())
     return options
 
@@ -140,6 +163,8 @@ def _file_options() -> argparse.ArgumentParser:
 def _source(spark: SparkSession, args: Arguments) -> Source:
     if args.tables:
         return ParquetSource(spark, args.tables)
+    if args.export:
+        return OrderSystem(ParquetSource(spark, args.export), {name: name for name in TABLE_NAMES})
     settings = json.loads(args.database.read_text())
     names = settings.pop("table_names", None)
     return OrderSystem(Database(spark, **settings), names)
@@ -163,11 +188,43 @@ def _reset(warehouse: Warehouse, _: Arguments) -> None:
     reset_warehouse(warehouse)
 
 
+def _snapshot(warehouse: Warehouse, args: Arguments) -> int:
+    """Copy the order database into both staging layers."""
+    copies = snapshot_source(warehouse, _source(warehouse.spark, args))
+    return int(any(copy.failure for copy in copies))
+
+
 def _refresh_sales(warehouse: Warehouse, args: Arguments) -> None:
     """Load the sales star from the order database."""
     refresh_sales_star(warehouse, _source(warehouse.spark, args), args.one_vendor)
 
 
+def _run_phase(warehouse: Warehouse, name: str, work: Callable, *inputs: object) -> None:
+    run_phases(warehouse.spark, {name: lambda: work(warehouse, *inputs)})
+
+
+def _land(warehouse: Warehouse, args: Arguments) -> None:
+    """Copy the drop folder into the raw zone."""
+    _run_phase(warehouse, "land", land_files, args.drop, _rules(args))
+
+
+def _analyse(warehouse: Warehouse, args: Arguments) -> None:
+    """Stage the three summaries of the landed files."""
+    lexicon = _lexicon(warehouse.spark, args)
+    _run_phase(warehouse, "analyse", analyse_landed_files, lexicon, args.run_date, _rules(args))
+
+
+def _load(warehouse: Warehouse, _: Arguments) -> None:
+    """Load the staged summaries into their facts."""
+    _run_phase(warehouse, "load", load_staged_summaries)
+
+
+def _publish(warehouse: Warehouse, args: Arguments) -> None:
+    """Replace the star and the summaries in a SQL database or a folder, for other tools."""
+    target = args.folder or Database(warehouse.spark, **json.loads(args.database.read_text()))
+    publish_warehouse(warehouse, target)
+
+
 def _refresh_files(warehouse: Warehouse, args: Arguments) -> None:
     """Load the temperature, sentiment and financial facts from the drop folder."""
     refresh_lake(warehouse, args.drop, _lexicon(warehouse.spark, args), args.run_date, _rules(args))
@@ -185,7 +242,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Take in what has arrived since the stream last ran."""
     spark, start = warehouse.spark, _STREAMS[args.what]
     if start in (stream_files, stream_reports):
-        inputs = [watch_drop_folder(spark, args.folder), _rules(args)]
+        inputs = [args.folder, _rules(args)]
     elif start is stream_sentiment:
         inputs = [read_inbox(spark, args.folder, "social_posts"), _lexicon(spark, args)]
     else:

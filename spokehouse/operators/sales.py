@@ -17,6 +17,8 @@ ReadTable = Callable[[str], DataFrame]
 
 EMPLOYEE_TYPES = ("EM", "SP")
 
+_ORDER = ("salesorderid", "orderdate", "customerid", "salespersonid")
+
 
 def products(read: ReadTable) -> DataFrame:
     """The catalogue."""
@@ -45,6 +47,11 @@ def vendors(read: ReadTable) -> DataFrame:
     return _units(read, "vendor").toDF("vendorid", "vendorname")
 
 
+def departments(read: ReadTable) -> DataFrame:
+    """The departments."""
+    return _units(read, "department").toDF("departmentid", "department")
+
+
 def _units(read: ReadTable, unit_type: str) -> DataFrame:
     return read("raw_orgunit").where(F.col("unittype") == unit_type).select("unitid", "name")
 
@@ -58,7 +65,7 @@ def employees(read: ReadTable) -> DataFrame:
     """The employees with a current department; of several, the first by name."""
     current = (
         open_assignments(read)
-        .join(_units(read, "department").toDF("departmentid", "department"), "departmentid")
+        .join(departments(read), "departmentid")
         .groupBy("businessentityid")
         .agg(F.min("department").alias("department"))
     )
@@ -88,7 +95,7 @@ def line_amount() -> Column:
 def dated_orders(read: ReadTable) -> DataFrame:
     """The order headers that have a date. Only their lines count as sales."""
     headers = read("raw_salesorderheader").where(F.col("orderdate").isNotNull())
-    return headers.select("salesorderid", "orderdate", "customerid", "salespersonid")
+    return headers.select(*_ORDER)
 
 
 def dated_lines(read: ReadTable) -> DataFrame:
@@ -118,25 +125,52 @@ def with_store(orders: DataFrame, read: ReadTable) -> DataFrame:
     return orders.join(read("raw_customer").select("customerid", "storeid"), "customerid", "left")
 
 
-def sales_facts(read: ReadTable, one_vendor: bool = False, some_orders: bool = False) -> DataFrame:
-    """One fact per dated order line and vendor of its product.
+def sales_facts(read: ReadTable, one_vendor: bool = False) -> DataFrame:
+    """One fact per dated order line and vendor of its product."""
+    return facts_of(placed_lines(read), read, one_vendor)
 
-    Each of those facts carries the line's full amounts, so a sum over facts counts a line once
-    per vendor. With ``one_vendor`` a line comes only once, under its lowest vendor id.
+
+def placed_lines(read: ReadTable, some_orders: bool = False) -> DataFrame:
+    """Every order line with its order's date, customer, store and salesperson, if there are any.
+
+    A line without a dated order also comes whole in ``rejected``, with a ``reason``.
 
     ``some_orders`` says that the headers are only a batch. They are then measured, and if they are
     few the lines aren't shuffled.
     """
+    lines, headers = read("raw_salesorderdetail"), read("raw_salesorderheader")
+    orders = with_store(headers.select(*_ORDER, F.lit(True).alias("has_header")), read)
+    # Spark can't estimate the joined orders, and would rather broadcast well-compressed lines.
+    orders = lookup_side(orders) if some_orders else orders.hint("merge")
+    reason = F.when(F.col("has_header"), "no_order_date").otherwise("no_header").alias("reason")
+    return lines.join(orders, "salesorderid", "left").select(
+        "salesorderid",
+        "salesorderdetailid",
+        "productid",
+        "customerid",
+        "storeid",
+        F.col("salespersonid").alias("employeeid"),
+        date_key(F.col("orderdate")).alias("datekey"),
+        "orderqty",
+        "unitprice",
+        "unitpricediscount",
+        F.year("orderdate").alias("order_year"),
+        F.when(F.isnull("orderdate"), F.struct(*lines.columns, reason)).alias("rejected"),
+    )
+
+
+def facts_of(placed: DataFrame, read: ReadTable, one_vendor: bool = False) -> DataFrame:
+    """One fact for each dated one of the :func:`placed_lines` and each vendor of its product.
+
+    Each of those facts carries the line's full amounts, so a sum over facts counts a line once
+    per vendor. With ``one_vendor`` a line comes only once, under its lowest vendor id.
+    """
     vendor = F.col("businessentityid").alias("vendorid")
     supply = read("raw_productvendor").select("productid", vendor)
     if one_vendor:
         supply = supply.groupBy("productid").agg(F.min("vendorid").alias("vendorid"))
-    orders = with_store(dated_orders(read), read)
-    # Spark can't estimate the joined orders, and would rather broadcast well-compressed lines.
-    orders = lookup_side(orders) if some_orders else orders.hint("merge")
     return (
-        read("raw_salesorderdetail")
-        .join(orders, "salesorderid")
+        placed.where(F.col("order_year").isNotNull())
         .join(supply, "productid", "left")
         .select(
             "salesorderid",
@@ -145,35 +179,17 @@ def sales_facts(read: ReadTable, one_vendor: bool = False, some_orders: bool = F
             "customerid",
             "storeid",
             "vendorid",
-            F.col("salespersonid").alias("employeeid"),
-            date_key(F.col("orderdate")).alias("datekey"),
+            "employeeid",
+            "datekey",
             F.col("orderqty").cast("int").alias("qtyproduct"),
             "unitprice",
             F.col("unitpricediscount").alias("unitpricedisc"),
             line_amount().alias("totalpenjualan"),
-            F.year("orderdate").alias("order_year"),
+            "order_year",
         )
     )
 
 
-def rejected_lines(read: ReadTable) -> DataFrame:
-    """The lines that give no fact, unchanged, with a ``reason``.
-
-    The affected orders are found from ids alone, which spares the lines a second shuffle.
-    """
-    lines, headers = read("raw_salesorderdetail"), read("raw_salesorderheader")
-    has_header = F.col("dated").isNotNull().alias("has_header")
-    affected = (
-        lines.select("salesorderid")
-        .distinct()
-        .join(headers.withColumn("dated", F.col("orderdate").isNotNull()), "salesorderid", "left")
-        .where(~F.col("dated").eqNullSafe(True))
-        .select("salesorderid", has_header)
-    )
-    reason = F.when(F.col("has_header"), "no_order_date").otherwise("no_header").alias("reason")
-    return lines.join(lookup_side(affected), "salesorderid").select(*lines.columns, reason)
-
-
 def substitute(read: ReadTable, **tables: DataFrame) -> ReadTable:
     """``read``, except that it gives these rows for the named tables."""
     return lambda name: tables[name] if name in tables else read(name)

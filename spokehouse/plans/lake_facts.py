@@ -1,7 +1,8 @@
 """Loading the temperature, sentiment and financial facts.
 
-Each load adds unseen members and dates first and then replaces its fact table, so stored ids
-never change and a second run doubles nothing.
+Each load adds unseen members and dates first and then replaces its facts, so stored ids never
+change and a second run doubles nothing. Sentiment is replaced day by day, so that runs on
+successive dates build a series.
 """
 
 from __future__ import annotations
@@ -23,7 +24,13 @@ from spokehouse.operators.word_counts import (
     merge_word_lists,
     tally_posts,
 )
-from spokehouse.plans.loading import add_members, extend_calendar, replace_facts, seed_categories
+from spokehouse.plans.loading import (
+    add_members,
+    extend_calendar,
+    replace_days,
+    replace_facts,
+    seed_categories,
+)
 from spokehouse.schemas import (
     FINANCIAL,
     POST_SUMMARY,
@@ -34,7 +41,7 @@ from spokehouse.schemas import (
     TEMPERATURE,
     LakeFact,
 )
-from spokehouse.session import materialize, run_together
+from spokehouse.session import materialize, run_together, stored
 from spokehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,7 +96,8 @@ def _store(warehouse: Warehouse, fact: LakeFact, rows: DataFrame) -> None:
         lambda: extend_calendar(warehouse, usable, fact.day),
     )
     keyed = usable.join(warehouse.read(fact.dimension).select(key, member), member)
-    replace_facts(warehouse, fact.table, keyed.withColumn("datekey", date_key(F.col(fact.day))))
+    replace = replace_days if fact == SENTIMENT else replace_facts
+    replace(warehouse, fact.table, keyed.withColumn("datekey", date_key(F.col(fact.day))))
 
 
 def _set_aside(warehouse: Warehouse, fact: LakeFact, rows: DataFrame) -> None:
@@ -107,6 +115,8 @@ def load_staged_summaries(warehouse: Warehouse) -> None:
         load_temperature_facts(warehouse, staged.withColumnsRenamed(names))
 
     def load_post_summary(staged: DataFrame) -> None:
+        # Three steps read the posts, and CSV with line breaks in its cells is slow to parse.
+        staged = stored(staged, "staged-posts")
         analysed = staged.withColumns(
             {
                 "sentiment_category": normalize_label(F.col("sentiment_category")),

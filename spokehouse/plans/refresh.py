@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from spokehouse.operators.lexicon import Lexicon
 from spokehouse.operators.routing import DEFAULT_RULES, FileRules
@@ -16,6 +17,16 @@ from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 
 
+def analyse_landed_files(
+    warehouse: Warehouse,
+    lexicon: Lexicon,
+    run_date: datetime.date,
+    rules: FileRules = DEFAULT_RULES,
+) -> None:
+    """Replace the three staged summaries by those of the files in the raw zone."""
+    summarise_files(warehouse, warehouse.raw_files().read(), lexicon, run_date, rules)
+
+
 def refresh_lake(
     warehouse: Warehouse,
     drop: Drop,
@@ -25,7 +36,8 @@ def refresh_lake(
 ) -> None:
     """Take dropped files through the raw zone and the summaries into their three facts.
 
-    Each phase reads only what the one before it stored. The sales tables are left alone.
+    Each phase reads only what the one before it stored, so a stopped run can go on from there. The
+    sales tables, and the sentiment of other run dates, are left alone.
     """
     run_phases(warehouse.spark, _lake_phases(warehouse, drop, lexicon, run_date, rules))
 
@@ -54,9 +66,7 @@ def rebuild_warehouse(
 def _lake_phases(
     warehouse: Warehouse, drop: Drop, lexicon: Lexicon, run_date: datetime.date, rules: FileRules
 ) -> Phases:
-    def summarise() -> None:
-        summarise_files(warehouse, warehouse.raw_files().read(), lexicon, run_date, rules)
-
+    summarise = partial(analyse_landed_files, warehouse, lexicon, run_date, rules)
     return {
         "land the dropped files": lambda: land_files(warehouse, drop, rules),
         "summarise the landed files": summarise,

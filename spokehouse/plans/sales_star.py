@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.integrity import orphan_keys
-from spokehouse.operators.sales import SALES_DIMENSIONS, ReadTable, rejected_lines, sales_facts
+from spokehouse.operators.integrity import known_keys, stacked_keys
+from spokehouse.operators.sales import SALES_DIMENSIONS, ReadTable, facts_of, placed_lines
 from spokehouse.plans.loading import append_facts, extend_calendar, insert_if_absent, replace_facts
 from spokehouse.plans.phases import Phases, run_phases
-from spokehouse.plans.staging import stage_tables
-from spokehouse.schemas import ORDER_TABLES, SALES_FOREIGN_KEYS, STAR_TABLES
-from spokehouse.session import run_together
+from spokehouse.plans.staging import stage_order_tables, staged_order_tables
+from spokehouse.schemas import SALES_FOREIGN_KEYS, SALES_KEY_USAGE, STAR_TABLES
+from spokehouse.session import run_together, stored
 from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 
@@ -33,40 +32,73 @@ def load_dimensions(warehouse: Warehouse, read: ReadTable, *names: str) -> None:
 
 
 def load_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = False) -> None:
-    """Replace ``fact_sales``, and keep the lines without a dated header as rejects."""
+    """Replace ``fact_sales``, and keep the lines without a dated header as rejects.
+
+    Lines are read and joined once. The rejects lie apart in the result, as a year of their own.
+    """
+    placed = stored(_by_year(placed_lines(read)), "placed-lines")
+    rejects = placed.where(F.col("order_year").isNull()).select("rejected.*")
     run_together(
         warehouse.spark,
-        lambda: replace_facts(warehouse, "fact_sales", sales_facts(read, one_vendor)),
-        lambda: warehouse.rejects("order_lines").replace(rejected_lines(read)),
+        lambda: replace_facts(warehouse, "fact_sales", facts_of(placed, read, one_vendor)),
+        lambda: warehouse.rejects("order_lines").replace(rejects),
     )
 
 
+def replace_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = False) -> None:
+    """Replace ``fact_sales`` without keeping rejects."""
+    replace_facts(warehouse, "fact_sales", facts_of(_by_year(placed_lines(read)), read, one_vendor))
+
+
+def _by_year(placed: DataFrame) -> DataFrame:
+    """Spare each task a small file for every year, before lines are repeated per vendor."""
+    return placed.hint("rebalance", "order_year")
+
+
 def append_sales_facts(
     warehouse: Warehouse, read: ReadTable, batch: str, one_vendor: bool = False
 ) -> None:
     """Add the facts of a batch of new orders. A batch that is offered again is left out."""
     if batch not in warehouse.table("fact_sales").batches():
-        facts = sales_facts(read, one_vendor, some_orders=True)
+        facts = facts_of(_by_year(placed_lines(read, some_orders=True)), read, one_vendor)
         append_facts(warehouse, "fact_sales", facts, batch)
 
 
-def sales_phases(warehouse: Warehouse, source: Source, one_vendor: bool = False) -> Phases:
-    """The steps of :func:`refresh_sales_star`."""
+def check_sales_keys(warehouse: Warehouse) -> None:
+    """Count the stored facts per month and key value, in one scan, and list the unknown values.
 
-    @cache
-    def staged(name: str) -> DataFrame:
-        return warehouse.staging(name).read()
+    The counts are staged as ``SALES_KEY_USAGE``, which also serves to reconcile the load.
+    """
+    key, month = ["key_column", "key_value"], ["year", "month"]
+    facts = warehouse.read("fact_sales").withColumns(
+        {"year": F.col("order_year"), "month": F.expr("int(datekey div 100 % 100)")}
+    )
+    columns = [foreign.column for foreign in SALES_FOREIGN_KEYS]
+    sales = F.sum(F.when(F.col("key_column") == "datekey", F.col("totalpenjualan")))
+    known = known_keys(warehouse.read, SALES_FOREIGN_KEYS).withColumn("known", F.lit(True))
+    usage = warehouse.staging(SALES_KEY_USAGE)
+    usage.replace(
+        stacked_keys(facts, columns, keep=[*month, "totalpenjualan"])
+        .dropna(subset="key_value")
+        .groupBy(*key, *month)
+        .agg(F.count("*").alias("fact_rows"), sales.alias("total_sales"))
+        .join(known, key, "left")
+    )
+    unknown = usage.read().where(F.col("known").isNull())
+    orphans = unknown.groupBy(F.lit("fact_sales").alias("fact_table"), *key).agg(
+        F.sum("fact_rows").alias("fact_rows"), F.lit("unknown_key").alias("reason")
+    )
+    warehouse.rejects("sales_keys").replace(orphans)
 
-    def report_unknown_keys() -> None:
-        orphans = orphan_keys(warehouse.read, SALES_FOREIGN_KEYS)
-        warehouse.rejects("sales_keys").replace(orphans.withColumn("reason", F.lit("unknown_key")))
 
-    targets = {name: [name] for name in ORDER_TABLES}
+def sales_phases(warehouse: Warehouse, source: Source, one_vendor: bool = False) -> Phases:
+    """The steps of :func:`refresh_sales_star`."""
+    staged = staged_order_tables(warehouse, source)
     return {
-        "stage the order database": lambda: stage_tables(warehouse, source, targets),
+        "stage the order database": lambda: stage_order_tables(warehouse, source),
         "load the sales dimensions": lambda: load_dimensions(warehouse, staged),
         "load the sales facts": lambda: load_sales_facts(warehouse, staged, one_vendor),
-        "check the sales keys": report_unknown_keys,
+        "check the sales keys": lambda: check_sales_keys(warehouse),
     }
 
 

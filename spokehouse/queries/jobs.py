@@ -15,13 +15,14 @@ from spokehouse.operators.integrity import duplicate_report, union_all
 from spokehouse.operators.readings import daily_climate
 from spokehouse.plans import sales_star, staging
 from spokehouse.plans.lake_facts import load_staged_summaries
-from spokehouse.plans.loading import replace_facts
-from spokehouse.plans.refresh import rebuild_warehouse, refresh_lake
+from spokehouse.plans.publishing import publish_warehouse
+from spokehouse.plans.raw_zone import land_files
+from spokehouse.plans.refresh import analyse_landed_files, rebuild_warehouse, refresh_lake
 from spokehouse.plans.setup import create_warehouse, reset_warehouse
 from spokehouse.plans.summaries import summarise_files
 from spokehouse.queries import inputs
-from spokehouse.schemas import ORDER_TABLES
-from spokehouse.session import run_together
+from spokehouse.schemas import ORDER_TABLES, STAGED_CSV, STAR_TABLES
+from spokehouse.session import run_together, scratch_path
 from spokehouse.sources.parquet import ParquetSource
 from spokehouse.warehouse import Warehouse
 
@@ -56,6 +57,38 @@ def lake_refresh(
     return serving.chart_data(warehouse)
 
 
+def lake_history_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the growing drop folder on three dates into one warehouse, and list its facts.
+
+    The second run is taken phase by phase, and the last load is repeated, as after a restart.
+    """
+    root, lexicon = Warehouse.scratch(spark).root, inputs.lexicon(spark, data_dir)
+    files = inputs.files(spark, data_dir)
+    first, second, last = (datetime.date(2023, month, 1) for month in (2, 3, 5))
+
+    def dropped_before(day: datetime.date) -> DataFrame:
+        return files.where(F.to_date("modified_at") < day)
+
+    refresh_lake(Warehouse(spark, root), dropped_before(first), lexicon, first)
+    land_files(Warehouse(spark, root), dropped_before(second))
+    analyse_landed_files(Warehouse(spark, root), lexicon, second)
+    load_staged_summaries(Warehouse(spark, root))
+    refresh_lake(Warehouse(spark, root), files, lexicon, last)
+    load_staged_summaries(Warehouse(spark, root))
+    return overview.lake_fact_listing(Warehouse(spark, root))
+
+
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, run_date: datetime.date = inputs.RUN_DATE
+) -> DataFrame:
+    """Rebuild the warehouse, publish it to a folder twice, and total what any reader finds there."""
+    warehouse, folder = _rebuilt(spark, data_dir, run_date), scratch_path(spark, "published")
+    for _ in range(2):
+        publish_warehouse(warehouse, folder)
+    names = (*STAR_TABLES, *STAGED_CSV)
+    return overview.totals_of({name: spark.read.parquet(f"{folder}/{name}") for name in names})
+
+
 def staged_summaries_load(
     spark: SparkSession, data_dir: str, run_date: datetime.date = inputs.RUN_DATE
 ) -> DataFrame:
@@ -89,7 +122,7 @@ def warehouse_setup_and_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: sales_star.load_dimensions(warehouse, read, "dim_product"),
-        lambda: replace_facts(warehouse, "fact_sales", sales.sales_facts(read)),
+        lambda: sales_star.replace_sales_facts(warehouse, read),
     )
     create_warehouse(warehouse)
     counts["rows_after_load"] = overview.control_totals(warehouse)

@@ -14,7 +14,7 @@ from spokehouse.operators import sales
 from spokehouse.operators.calendar import calendar
 from spokehouse.operators.integrity import orphan_keys, union_all
 from spokehouse.plans import sales_star
-from spokehouse.plans.loading import replace_facts
+from spokehouse.plans.refresh import refresh_lake
 from spokehouse.queries import inputs
 from spokehouse.schemas import SALES_FOREIGN_KEYS, ForeignKey
 from spokehouse.session import run_together
@@ -101,7 +101,7 @@ def _star_with(
     run_together(
         spark,
         lambda: sales_star.load_dimensions(warehouse, read, "dim_date", *dimensions),
-        lambda: replace_facts(warehouse, "fact_sales", sales.sales_facts(read, one_vendor)),
+        lambda: sales_star.replace_sales_facts(warehouse, read, one_vendor),
     )
     return warehouse
 
@@ -139,11 +139,18 @@ def vendor_sales_since(spark: SparkSession, data_dir: str, first_year: int = 202
 def orphan_key_audit(
     spark: SparkSession, data_dir: str, keys: tuple[ForeignKey, ...] = SALES_FOREIGN_KEYS
 ) -> DataFrame:
-    """The key values of sales facts that their dimension, or the default calendar, lacks."""
-    read = inputs.order_tables(spark, data_dir)
+    """The key values of facts that their dimension, or the default calendar, lacks.
+
+    The dropped files are loaded only if ``keys`` names one of their facts.
+    """
+    read, lake = inputs.order_tables(spark, data_dir), Warehouse.scratch(spark)
     star = {name: members(read) for name, members in sales.SALES_DIMENSIONS.items()}
     star |= {"dim_date": calendar(spark), "fact_sales": sales.sales_facts(read)}
-    return orphan_keys(star.__getitem__, keys).drop("fact_table")
+    if any(key.fact not in star for key in keys):
+        files, lexicon = inputs.files(spark, data_dir), inputs.lexicon(spark, data_dir)
+        refresh_lake(lake, files, lexicon, inputs.RUN_DATE)
+    orphans = orphan_keys(sales.substitute(lake.read, **star), keys)
+    return orphans.groupBy("key_column", "key_value").agg(F.sum("fact_rows").alias("fact_rows"))
 
 
 def vendor_fanout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +168,11 @@ def salesperson_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_salespeople(inputs.order_tables(spark, data_dir))
 
 
+def department_sales_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales of the department that each order's salesperson belonged to on its date."""
+    return reports.department_sales(inputs.order_tables(spark, data_dir))
+
+
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend and favourite product of every customer."""
     return reports.value_customers(inputs.order_tables(spark, data_dir))

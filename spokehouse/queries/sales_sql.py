@@ -216,3 +216,20 @@ FROM (SELECT productid, unnest(range(1, 13)) AS month FROM raw_product) p
 LEFT JOIN ({DATED_LINES}) l ON l.productid = p.productid AND month(orderdate) = p.month
 GROUP BY 1, 2
 """
+
+DEPARTMENT_SALES = """
+SELECT year, departmentid, name AS department, count(DISTINCT salespersonid) AS salesperson_count,
+       count(DISTINCT salesorderid) AS order_count, sum(amount)::DECIMAL(38,4) AS total_sales
+FROM (
+    SELECT year(orderdate)::INT AS year, salespersonid, salesorderid,
+           orderqty * (unitprice::DECIMAL(30,4) - unitpricediscount) AS amount, (
+               SELECT departmentid FROM raw_employeedepartmenthistory
+               WHERE businessentityid = salespersonid AND startdate <= orderdate::DATE
+                 AND (enddate IS NULL OR orderdate::DATE <= enddate)
+               ORDER BY startdate DESC, departmentid LIMIT 1
+           ) AS departmentid
+    FROM raw_salesorderdetail JOIN raw_salesorderheader USING (salesorderid)
+    WHERE orderdate IS NOT NULL AND salespersonid IS NOT NULL
+) LEFT JOIN raw_orgunit ON unitid = departmentid AND unittype = 'department'
+GROUP BY year, departmentid, name
+"""

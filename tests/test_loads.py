@@ -16,7 +16,7 @@ from spokehouse.plans.phases import PhaseFailed
 from spokehouse.plans.raw_zone import land_files
 from spokehouse.plans.refresh import rebuild_warehouse, refresh_lake
 from spokehouse.plans.setup import reset_warehouse
-from spokehouse.queries import inputs, sales_sql, sensors_sql
+from spokehouse.queries import inputs, jobs, sales_sql, sensors_sql
 from spokehouse.schemas import POST_SUMMARY, STAGED_CSV, STAR_TABLES
 from spokehouse.sources.parquet import ParquetSource
 from tests.helpers import assert_matches_sql, assert_rows, rows_of
@@ -143,6 +143,24 @@ def test_staged_posts_are_cleaned_and_missing_summaries_skipped(spark, warehouse
     assert caplog.text.count("Nothing is staged") == 2
 
 
+def test_staged_word_lists_are_merged_and_malformed_ones_kept(spark, warehouse):
+    # The last list is damaged on purpose.
+    lists = ["[('bell', 2), ('tent', 1)]", "[('bell', 3)]", "[]", None, "[('bell', 9"]
+    staged = spark.createDataFrame(zip(lists), "top_words_json string")
+    counts = lake_facts.count_staged_words(warehouse, staged)
+    assert_rows(counts.select(counts.columns[:2]), [("bell", 5), ("tent", 1)])
+    assert_rows(warehouse.rejects("word_lists").read().select("top_words_json"), zip(lists[-1:]))
+
+
+def test_runs_on_three_dates_build_a_sentiment_series(spark, data_dir):
+    history = jobs.lake_history_across_runs(spark, data_dir).collect()
+    last_run = jobs.staged_summaries_load(spark, data_dir, date(2023, 5, 1))
+    earlier = [row for row in history if "sentiment" in row.fact_table and row.datekey < 20230501]
+    assert_rows(last_run, [row for row in history if row not in earlier])
+    posts = [sum(r.measure_1 for r in earlier if r.datekey == day) for day in (20230201, 20230301)]
+    assert 0 < posts[0] < posts[1] and len(earlier) == 6
+
+
 class TestRebuiltWarehouse:
     """One warehouse, taken in turn through a failed run, a rebuild, second runs and a reset."""
 

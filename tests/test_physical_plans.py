@@ -3,12 +3,16 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from spokehouse.analytics.overview import sales_reconciliation
 from spokehouse.operators import graph
 from spokehouse.operators.sales import sales_facts, substitute
+from spokehouse.plans.sales_star import refresh_sales_star
 from spokehouse.queries import files, finance, inputs, sales, sensors, social
 from spokehouse.session import SCRATCH_SETTING, materialize, scratch_path
+from spokehouse.sources.parquet import ParquetSource
 from tests.helpers import AS_IF_LARGE, final_plan, session_settings
 
 
@@ -54,6 +58,21 @@ def test_reports_force_no_broadcast_of_a_growing_table(spark, data_dir):
             assert "SinglePartition" not in plan
 
 
+def test_a_sales_refresh_scans_its_lines_once_and_its_facts_once(spark, warehouse, data_dir):
+    plans, write = [], DataFrameWriter.__init__
+
+    def noting_write(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(writer, rows)
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with mock.patch.object(DataFrameWriter, "__init__", noting_write):
+            refresh_sales_star(warehouse, ParquetSource(spark, data_dir))
+        plans.append(final_plan(sales_reconciliation(warehouse)))
+    for table in ("staging/raw_salesorderdetail", "star/fact_sales"):
+        assert "".join(plans).count(table) == 1
+
+
 def test_a_giant_order_and_a_best_seller_are_split_over_tasks(spark, data_dir):
     number = F.col("id")
     lines = spark.range(60_000, numPartitions=8).select(

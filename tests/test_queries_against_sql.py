@@ -1,5 +1,8 @@
 """Each query that SQL can state gives the rows that DuckDB computes."""
 
+from collections import Counter
+from datetime import date
+
 import pytest
 
 from spokehouse.queries import (
@@ -14,7 +17,8 @@ from spokehouse.queries import (
     social,
     social_sql,
 )
-from tests.helpers import assert_matches_sql, rows_of
+from spokehouse.schemas import FOREIGN_KEYS
+from tests.helpers import assert_matches_sql, assert_rows, rows_of
 
 STATED = {
     jobs.staging_snapshot: jobs_sql.STAGED_COPIES,
@@ -41,6 +45,7 @@ STATED = {
     sales.vendor_fanout_reconciliation: sales_sql.VENDOR_FANOUT,
     sales.store_sales_rollup: sales_sql.STORE_ROLLUP,
     sales.salesperson_ranking: sales_sql.SALESPERSON_RANKS,
+    sales.department_sales_as_of_order: sales_sql.DEPARTMENT_SALES,
     sales.customer_value: sales_sql.CUSTOMER_VALUE,
     sales.products_bought_together: sales_sql.PRODUCT_PAIRS,
     sensors.fact_temperature_load: sensors_sql.TEMPERATURE_FACTS,
@@ -78,3 +83,13 @@ def test_sales_facts_match_their_sql_and_have_ids_of_their_own(spark, data_dir,
     ids = [factid for (factid,) in rows_of(facts.select("factid"))]
     assert min(ids) > 0
     assert len(set(ids)) == len(ids)
+
+
+def test_all_twelve_foreign_keys_can_be_audited(spark, data_dir, duck, lake):
+    orphans = Counter({row[:2]: row[2] for row in duck.sql(sales_sql.ORPHAN_KEYS).fetchall()})
+    days = [day for day, *_ in lake.climate()] + [date(row[1], 1, 1) for row in lake.figures()]
+    outside = [("datekey", int(f"{day:%Y%m%d}")) for day in days if not 2010 <= day.year <= 2025]
+    assert outside
+    orphans.update(outside)
+    found = sales.orphan_key_audit(spark, data_dir, FOREIGN_KEYS)
+    assert_rows(found, [(*key, count) for key, count in orphans.items()])
