@@ -19,9 +19,8 @@ from spokehouse.llm.warc_format import RECORD, capture_records, parse_records
 from spokehouse.operators.joins import lookup_side
 from spokehouse.session import stored
 from spokehouse.sources.folders import Folder
-from spokehouse.sources.stores import list_files, open_store
+from spokehouse.sources.stores import list_files, open_store, spread_files
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 _CONTENT_TYPES = ("response", "revisit", "resource")
 
@@ -84,8 +83,6 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     record, or the damaged rest of a file, gives a row with an ``error``.
     """
     archives = list_files(spark, folder).where(F.col("path").rlike(r"\.warc(\.gz)?$"))
-    count, size = archives.agg(F.count("*"), F.sum("size_bytes")).first()
-    tasks = min(count, max(spark.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK))
     uri = Folder(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +99,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                         held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, RECORD)
 
-    return archives.repartition(max(tasks, 1)).mapInArrow(read, from_arrow_schema(RECORD))
+    return spread_files(archives).mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
