@@ -13,36 +13,43 @@ BLANKS_PER_EDGE = 2
 
 # Elements of HTML by their part in a page's layout.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_CONTAINERS = set("article aside center div footer form header main nav section td".split())
-_BLOCKS = _CONTAINERS | set(
-    "address blockquote body br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3"
-    " h4 h5 h6 hr li menu ol p pre summary table th title tr ul".split()
+_UNSEEN = set(
+    "button iframe noscript object script select style svg template textarea title".split()
 )
-_FURNITURE = set(
-    "aside button dialog footer form header iframe label menu nav noscript object script select"
-    " style svg template textarea title".split()
+_FURNITURE = set("aside dialog footer form header label menu nav".split())
+_CONTAINERS = set("article aside center div footer form header main nav section td".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | set(
+    "address blockquote body br caption dd details dialog dl dt fieldset figcaption figure hr li"
+    " menu ol p pre summary table th tr ul".split()
 )
 # Words in the class, id or role of elements that are not content.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?"
-    r"|complementary|consent|contentinfo|cookies?|dialog|footer|header|masthead|menu|modal|nav"
-    r"|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sidebar"
-    r"|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
+    r"|complementary|consent|contentinfo|cookies?|copyright|dialog|footer|header|masthead|menu"
+    r"|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share"
+    r"|sidebar|social|sponsor[a-z]*|subscribe|topbar|widget)(?![a-z])"
 )
+_COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*+(?:reader |leave a )?(?:comments?|replies)[\W\d]*")
 _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.I)
 
 
 class Element:
-    """An open or closed element, linked to the nearest ones of each kind around it."""
+    """An element, linked to the nearest block, container and article around it."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
         self.tag, self.parent, self.names = tag, parent, attributes.get("class") or ""
-        self.is_furniture = tag in _FURNITURE or bool(attributes) and _is_marked(tag, attributes)
-        self.furniture = self if self.is_furniture else parent and parent.furniture
+        self.block = self if tag in _BLOCKS or not parent else parent.block
         self.container = self if tag in _CONTAINERS or not parent else parent.container
         self.depth = parent.depth + (tag in _CONTAINERS) if parent else 0
         self.article = self if tag == "article" else parent and parent.article
         self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
+        self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
+        self.furniture = tag in _FURNITURE or (tag not in ("html", "body") and _named(attributes))
+        hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+        inline_furniture = self.furniture and tag not in _BLOCKS
+        self.unseen = tag in _UNSEEN or inline_furniture or bool(hidden or parent and parent.unseen)
+        self.weight, self.has_headline = 0, tag in ("h1", "main")
 
     def lies_in(self, container: Element) -> bool:
         return _meet(self.container, container) is container
@@ -53,33 +60,35 @@ class Line(NamedTuple):
 
     text: str
     weight: int
-    blanks_before: int
-    container: Element
+    block: Element
+    blanks_before: int = 0
 
 
 def strip_markup(html: str) -> list[Line]:
     """The lines of a page that may be content. Where it marks its main part, only those within."""
     stripper = _Stripper()
+    # The parser raises on a marked section that it doesn't know, but skips any other declaration.
     stripper.feed(html.replace("<![", "<!-["))
-    # The parser would hand a tag that the end of the page cuts off back as text.
+    # It would also hand a tag that the end of the page cuts off back as text.
     if not re.match("<[!/a-zA-Z]", stripper.rawdata):
         stripper.close()
     stripper.end_block()
-    blocks = [block for block in stripper.blocks if block[0].in_main]
-    if 10 * sum(block[2] for block in blocks) < sum(block[2] for block in stripper.blocks):
-        blocks = blocks if any(block[0].tag == "h1" for block in blocks) else stripper.blocks
-    lines: list[Line] = []
-    for element, text, weight in blocks:
-        here, before = element.container, (lines[-1] if lines else element).container
-        edges = here.depth + before.depth - 2 * _meet(here, before).depth
-        lines.append(Line(text, weight, BLANKS_PER_EDGE * edges, here))
-    return _close_up(lines)
+    _settle_furniture(stripper.elements)
+    lines = [line for line in stripper.lines if not line.block.furniture]
+    main = [line for line in lines if line.block.in_main]
+    if 3 * total_weight(main) > total_weight(lines) or any(n.block.tag == "h1" for n in main):
+        lines = main
+    return _with_blanks(lines)
+
+
+def total_weight(lines: Sequence[Line]) -> int:
+    return sum(line.weight for line in lines)
 
 
 def common_container(lines: Sequence[Line]) -> Element:
     """The innermost container that holds all these consecutive lines."""
-    meetings = (_meet(one.container, other.container) for one, other in pairwise(lines))
-    return min(meetings, key=lambda container: container.depth, default=lines[0].container)
+    boxes = [line.block.container for line in lines]
+    return min(map(_meet, boxes, boxes[1:]), key=lambda box: box.depth, default=boxes[0])
 
 
 def _meet(one: Element, other: Element) -> Element:
@@ -89,82 +98,90 @@ def _meet(one: Element, other: Element) -> Element:
     return one
 
 
-def _close_up(lines: list[Line]) -> list[Line]:
-    """Take the blanks from between like containers of one line each, which serve as paragraphs."""
-    sizes = Counter(line.container for line in lines)
+def _named(attributes: dict[str, str | None]) -> bool:
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    return bool(names and _FURNITURE_NAME.search(re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+
 
-    def look(line: Line) -> tuple:
-        box = line.container
-        return box.parent, box.tag, box.names, sizes[box] == 1 or box
+def _settle_furniture(elements: list[Element]) -> None:
+    """Mark all that lies in furniture, but for two cases in which a tag or a name misleads.
 
-    rest = zip(lines, lines[1:])
-    return lines[:1] + [b._replace(blanks_before=0) if look(a) == look(b) else b for a, b in rest]
+    What holds the headline and most of the page's text is a wrapper, and an article's own header
+    keeps its headline.
+    """
+    page, *others = elements
+    for element in reversed(others):
+        element.parent.weight += element.weight
+        element.parent.has_headline |= element.has_headline
+    for element in others:
+        if element.tag == "h1" and element.article:
+            element.furniture = element.article.furniture
+        else:
+            wraps = element.has_headline and element.tag != "header"
+            element.furniture &= not (wraps and 2 * element.weight > page.weight)
+            element.furniture |= element.parent.furniture
 
 
-def _is_marked(tag: str, attributes: dict[str, str | None]) -> bool:
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
-        return True
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    return tag not in ("html", "body", "main") and bool(_FURNITURE_NAME.search(words))
+def _with_blanks(lines: list[Line]) -> list[Line]:
+    """Put blanks at container edges, but not between like boxes that serve as paragraphs."""
+    sizes = Counter(line.block.container for line in lines)
+
+    def blanks(one: Element, other: Element) -> int:
+        alike = (one.parent, one.tag, one.names) == (other.parent, other.tag, other.names)
+        if alike and sizes[one] == sizes[other] == 1:
+            return 0
+        return BLANKS_PER_EDGE * (one.depth + other.depth - 2 * _meet(one, other).depth)
+
+    return lines[:1] + [
+        line._replace(blanks_before=blanks(before.block.container, line.block.container))
+        for before, line in pairwise(lines)
+    ]
 
 
 class _Stripper(HTMLParser):
-    """Gathers ``blocks``: the element, text and weight of each, without furniture and link lists."""
+    """Gathers a page's ``elements`` and its ``lines`` of visible text, without link lists."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[Element, str, int]] = []
-        self._element = self._block = Element("", {}, None)
+        self._current = Element("", {}, None)
+        self.elements = [self._current]
+        self.lines: list[Line] = []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._comments_follow: Element | None = None
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
         if tag in _VOID:
             return
-        if tag in _BLOCKS and (self._block.tag == "p" or self._block.tag == tag == "li"):
-            self.handle_endtag(self._block.tag)
-        self._element = Element(tag, dict(attributes), self._element)
+        if tag in _BLOCKS and ((block := self._current.block.tag) == "p" or block == tag == "li"):
+            self.handle_endtag(block)
+        parent, self._current = self._current, Element(tag, dict(attributes), self._current)
+        self._current.furniture |= parent is self._comments_follow
+        self.elements.append(self._current)
         self._open[tag] += 1
-        self._in_link |= tag == "a" and "href" in dict(attributes)
-        if tag in _BLOCKS:
-            self._block = self._element
-        if tag in ("main", "h1"):
-            self._clear_wrappers(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or (self._open[tag] and self._current.tag in _BLOCKS):
             self.end_block()
         closed = None
         while self._open[tag] and closed != tag:
-            closed, self._element = self._element.tag, self._element.parent
+            closed, self._current = self._current.tag, self._current.parent
             self._open[closed] -= 1
-            self._in_link &= closed != "a"
-            if closed in _BLOCKS:
-                self._block = self._element
 
     def handle_data(self, data: str) -> None:
-        if not self._element.furniture:
+        if not self._current.unseen:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+            self._link_chars += len(data.strip()) if self._current.in_link else 0
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            weight = max(len(text) - self._link_chars, 1)
-            if 3 * weight > len(text) or re.fullmatch("p|h[1-6]", self._block.tag):
-                self.blocks.append((self._block, text, weight))
+        text, block = " ".join("".join(self._pieces).split()), self._current.block
+        weight = max(len(text) - self._link_chars, 1)
         self._pieces, self._link_chars = [], 0
-
-    def _clear_wrappers(self, tag: str) -> None:
-        """What holds the main part, or an article's headline, is no furniture whatever its name."""
-        element, outer = self._element, self._element.furniture
-        if outer and tag == "h1" and outer.article and outer.article is not outer:
-            is_header = outer.tag == "header" or "header" in outer.names
-            element.furniture = outer.parent.furniture if is_header else outer
-        elif outer and (element.in_main or outer.tag == "form"):
-            while element and element.furniture:
-                element.furniture, element = None, element.parent
+        if block.tag in _HEADINGS and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            self._comments_follow = block.parent
+        elif text and (3 * weight > len(text) or block.tag == "p" or block.tag in _HEADINGS):
+            block.weight += weight
+            self.lines.append(Line(text, weight, block))

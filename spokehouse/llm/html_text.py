@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.frames import whole_text
-from spokehouse.llm.html_lines import Element, Line, common_container, strip_markup
+from spokehouse.llm.html_lines import Element, Line, common_container, strip_markup, total_weight
+
+_HEADLINE_FACTOR = 5
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,15 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The heaviest run from a surge to a dive, and the runs in which the same article resumes."""
+    """The main run from a surge to a dive, and the runs in which the same article resumes.
+
+    The main run is the heaviest, but one in which text follows a headline counts several times.
+    """
     lines = strip_markup(html)
     if not lines:
         return ""
     runs = _runs(lines, blocks)
-    main = max((run for run, surges in runs if surges), key=_weight)
+    main = max((run for run, surges in runs if surges), key=_prominence)
     body = common_container(main)
     kept = (run for run, surges in runs if run is main or _resumes(body, run, surges))
     return " ".join(line.text for run in kept for line in run)
@@ -65,8 +70,9 @@ def _runs(lines: list[Line], blocks: LineBlocks) -> list[tuple[list[Line], bool]
     return [(lines[first:end], surge) for first, end, surge in ends]
 
 
-def _weight(run: list[Line]) -> int:
-    return sum(line.weight for line in run)
+def _prominence(run: list[Line]) -> int:
+    headed = any(line.block.tag == "h1" for line in run[:-2])
+    return total_weight(run) * (_HEADLINE_FACTOR if headed else 1)
 
 
 def _resumes(body: Element, run: list[Line], surges: bool) -> bool:

@@ -36,6 +36,10 @@ LAYOUTS = {
         <ul>{LINKS}</ul><p hidden>{OTHER}</p><section><p>Short.<button>Like</button><p>{TWO}
         </section><footer>{OTHER}</footer></article><article><p>{OTHER}</p></article>""",
     "a form around everything": f'<form><div class="menu">{OTHER}</div><div>{BODY}</div></form>',
+    "a misleading wrapper": f"""
+        <div class="layout sidebar-left"><div>{BODY}</div><div class="sidebar">{OTHER}</div></div>""",
+    "comments under a heading": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p><p>{THREE}</p></div>",
+    "a comment longer than the article": f"<div>{BODY}</div><div><p>{prose(5, 300)}</p></div>",
     "boxes as paragraphs": f"<div>{BODY.replace('p>', 'div>')}</div><div><p>{OTHER}</p></div>",
 }
 
