@@ -3,6 +3,7 @@
 Random indexing (Sahlgren, 2005) gives each word a sparse random index vector, and describes a word
 by the sum of the index vectors of its neighbours. Those sums take in the whole corpus, labelled or
 not. Words are hashed into a fixed number of slots, so none is left out and the table is bounded.
+A rare word has few neighbours to go by, so its vector has a second half, that of its ending.
 """
 
 from __future__ import annotations
@@ -16,28 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.frames import whole_text
-from spokehouse.llm.hashing import (
-    Ragged,
-    cuts,
-    in_slices,
-    mix,
-    plain_words,
-    slot_of,
-    starts_run,
-)
+from spokehouse.llm.hashing import Ragged, cuts, in_slices, mix, plain_words, slot_of, starts_run
 from spokehouse.llm.network import Network, fit_network
 
 WORD_SLOTS = 1 << 15
-DIMENSIONS = 48
+ENDING_SLOTS = 1 << 13
+DIMENSIONS = 32
 MAX_TRAINING_ROWS = 40_000
 
+_ENDING_BYTES = 2
 _NON_ZEROS = 2
 _PAGES = 256
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One vector per word slot, and the network that reads what is pooled from them."""
+    """One vector per slot of words or endings, and the network that reads what is pooled from them."""
 
     vectors: np.ndarray
     network: Network
@@ -87,24 +82,24 @@ def fit_quality_model(
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The context vector of each word slot, of unit length, or zero if no word has a neighbour.
+    """The context vector of each slot, of unit length, or zero if no word of it has a neighbour.
 
     Each task adds up one table of integers, and the tables are summed page by page in a shuffle, so
     the result is the same for any partitioning.
     """
 
     def add_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(WORD_SLOTS * DIMENSIONS, np.int32)
+        sums = np.zeros((WORD_SLOTS + ENDING_SLOTS) * DIMENSIONS, np.int32)
         for batch in in_slices(batches):
-            words = plain_words(batch["text"]).hashes()
+            words, halves = _words_and_slots(batch["text"])
             later = np.flatnonzero(~starts_run(words.owners()))
-            rows = slot_of(words.values, WORD_SLOTS) * DIMENSIONS
             for side, (word, neighbour) in enumerate([(later, later - 1), (later - 1, later)]):
-                row, context = rows[word], words.values[neighbour]
+                rows, context = [half[word] * DIMENSIONS for half in halves], words.values[neighbour]
                 for entry in range(_NON_ZEROS):
                     index = mix(context, side * _NON_ZEROS + entry)
-                    signs = (index.astype(np.int32) & 2) - 1
-                    np.add.at(sums, row + slot_of(index, DIMENSIONS), signs)
+                    places, signs = slot_of(index, DIMENSIONS), (index.astype(np.int32) & 2) - 1
+                    for row in rows:
+                        np.add.at(sums, row + places, signs)
         pages = pa.ListArray.from_arrays(np.arange(_PAGES + 1) * (len(sums) // _PAGES), sums)
         yield pa.record_batch({"page": np.arange(_PAGES), "sums": pages})
 
@@ -122,26 +117,36 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         .applyInArrow(add_pages, "page bigint, sums array<bigint>")
         .toArrow()
     )
-    vectors = np.zeros((WORD_SLOTS, DIMENSIONS), np.float32)
+    vectors = np.zeros((WORD_SLOTS + ENDING_SLOTS, DIMENSIONS), np.float32)
     for page, sums in zip(pages["page"].to_pylist(), pages["sums"]):
         vectors.reshape(_PAGES, -1)[page] = sums.values
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and spread of its word vectors, and how many and how varied they are."""
-    words = plain_words(texts).hashes()
-    entries = words.owners() * len(vectors) + slot_of(words.values, len(vectors))
+    """One row of features per text, from both halves of the vectors of all its words."""
+    words, halves = _words_and_slots(texts)
+    pooled = (_pool_half(Ragged(half, words.bounds), vectors) for half in halves)
+    return np.hstack([*pooled, np.log1p(words.sizes())[:, None]], dtype=np.float32)
+
+
+def _words_and_slots(texts: pa.Array) -> tuple[Ragged, tuple[np.ndarray, np.ndarray]]:
+    """The hash of each word, and the rows of the table for it and for its ending."""
+    found = plain_words(texts)
+    words = found.hashes()
+    endings = found._replace(starts=np.maximum(found.starts, found.ends - _ENDING_BYTES)).hashes()
+    ending_slots = WORD_SLOTS + slot_of(endings.values, ENDING_SLOTS)
+    return words, (slot_of(words.values, WORD_SLOTS), ending_slots)
+
+
+def _pool_half(slots: Ragged, vectors: np.ndarray) -> np.ndarray:
+    """The mean vector and its length, and how often a vector is new or unlike the one before."""
+    texts, owners = len(slots.sizes()), slots.owners()
+    entries = owners * len(vectors) + slots.values
+    changes = np.bincount(owners[starts_run(entries)], minlength=texts)
     entries, counts = np.unique(entries, return_counts=True)
-    owners, slots = np.divmod(entries, len(vectors))
-    sums, squares = np.zeros((2, len(texts), vectors.shape[1]), np.float32)
-    bounds, weights = np.searchsorted(owners, np.arange(len(texts) + 1)), counts.astype(np.float32)
-    used, weighed = Ragged(slots, bounds), Ragged(weights, bounds)
-    for text in range(len(texts)):
-        found, weight = vectors.take(used.run(text), axis=0), weighed.run(text)
-        sums[text], squares[text] = weight @ found, weight @ np.square(found)
-    total, distinct = np.maximum(words.sizes(), 1)[:, None], used.sizes()[:, None]
-    means = sums / total
-    spreads = np.sqrt(np.maximum(squares / total - np.square(means), 0))
-    sizes = np.log(total), np.log1p(distinct), distinct / total
-    return np.hstack([means, spreads, *sizes], dtype=np.float32)
+    bounds = np.searchsorted(entries, np.arange(texts + 1) * len(vectors))
+    used, weights = Ragged(entries % len(vectors), bounds), Ragged(counts.astype("f"), bounds)
+    sums = np.array([weights.run(n) @ vectors.take(used.run(n), axis=0) for n in range(texts)])
+    totals = np.column_stack([sums, np.linalg.norm(sums, axis=1), used.sizes(), changes])
+    return totals / np.maximum(slots.sizes(), 1)[:, None]
