@@ -182,7 +182,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
 
     def judge(length: Column, marked: Column) -> Column:
         short = length <= rules.max_notice_chars
-        label = short & line.rlike(rf"^\W*+{any_of(rules.navigation_labels)}\W*+$")
+        label = short & line.rlike(rf"(?U)^\W*+{any_of(rules.navigation_labels)}\W*+$")
         most_separators = F.greatest(F.lit(1.0), length * rules.max_separators_per_char)
         menu = marked & (_count(line, _SEPARATOR) > most_separators)
         notice = short & line.rlike(any_of(rules.boilerplate_phrases))
