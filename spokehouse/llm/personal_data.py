@@ -121,13 +121,13 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
 
 def disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure) -> DataFrame:
-    """The hash of each ``term`` or class of terms above the limit, and the ``share`` it discloses."""
+    """The hash of each ``term`` or class above the limit, and the ``share`` that it discloses."""
     contexts = mentions.select(*ROW_KEY, "entity", F.xxhash64("context"), F.explode("context"))
     pairs = (
         contexts.toDF(*ROW_KEY, "entity", "context", "term")
         .groupBy("entity", "term")
-        .agg(F.count_distinct(*ROW_KEY).alias("both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= limits.min_contexts)
+        .agg(F.count_distinct(*ROW_KEY).alias("both"), F.count_distinct("context").alias("support"))
+        .where(F.col("support") >= limits.min_contexts)
     )
     pairs = stored(pairs, "co-occurrences")
     entities = mentions.groupBy("entity").agg(F.count_distinct(*ROW_KEY).alias("with_entity"))
@@ -187,7 +187,7 @@ def _mentions(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _sieve(terms: DataFrame) -> np.ndarray:
-    """A bit table of bounded size that passes all these terms and few others; a join does the rest."""
+    """A bounded bit table that passes all these terms and few others; a join does the rest."""
     bits = min(1 << (1024 * terms.count() + 64).bit_length(), _MAX_SIEVE_BITS)
     slots = terms.select(F.col("term").bitwiseAND(bits - 1).cast("int").alias("slot"))
     filled = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))"))
@@ -216,7 +216,7 @@ def _document_counts(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
 
 
 def _occurrences(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
-    """Each word that passes the sieve, with its class and, if it has more, its first ``letters``."""
+    """Each word that passes the sieve, with its class and, if it is longer, its ``letters``."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -32,7 +32,7 @@ _PAGES = 256
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One vector per slot of words or endings, and the network that reads what is pooled from them."""
+    """One vector per slot of words or endings, and the network that reads their pooled form."""
 
     vectors: np.ndarray
     network: Network
@@ -94,7 +94,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             words, halves = _words_and_slots(batch["text"])
             later = np.flatnonzero(~starts_run(words.owners()))
             for side, (word, neighbour) in enumerate([(later, later - 1), (later - 1, later)]):
-                rows, context = [half[word] * DIMENSIONS for half in halves], words.values[neighbour]
+                rows = [half[word] * DIMENSIONS for half in halves]
+                context = words.values[neighbour]
                 for entry in range(_NON_ZEROS):
                     index = mix(context, side * _NON_ZEROS + entry)
                     places, signs = slot_of(index, DIMENSIONS), (index.astype(np.int32) & 2) - 1

@@ -2,8 +2,8 @@
 
 NEAR_DUPLICATE_COMPONENTS = r"""
     WITH RECURSIVE worded AS (
-        SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        SELECT doc_id, regexp_extract_all(translate(
+            coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents
     ), shingled AS (

@@ -52,7 +52,7 @@ MORE_DETECTORS = (
     ),
     Detector("web_token", r"\.eyJ", r"(?a)(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", "Bearer ", r"(?a)(?<=Bearer )[\w.~+/-]{20,}=*"),
-    Detector("url_login", "://[^/@ ]*:[^/@ ]*@", r"(?<=://)[^\s/:@]++:(?P<value>[^\s/@]{4,}+)(?=@)"),
+    Detector("url_login", "://[^/@ ]*@", r"(?<=://)[^\s/:@]++:(?P<value>[^\s/@]{4,}+)(?=@)"),
     Detector(
         "private_key",
         "PRIVATE KEY-----",
@@ -90,7 +90,7 @@ class Ownership:
 
 
 def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """Add each row's ``spans``, with a ``verdict`` and the ``owners`` and ``repositories`` it rests on.
+    """Add each row's ``spans``, each with its ``owners``, ``repositories`` and ``verdict``.
 
     All null owners count as one, and so do an owner's null repositories. Repeated rows get the same
     spans and raise no count.

@@ -73,8 +73,8 @@ def capture_records(
     if first_url is None or (first_id, first_url) == (page_id, url):
         response += payload
     else:
-        kind = "revisit"
-        more |= {"Profile": _SAME_PAYLOAD, "Refers-To": record_id("response", (first_id, first_url))}
+        kind, original_id = "revisit", record_id("response", (first_id, first_url))
+        more |= {"Profile": _SAME_PAYLOAD, "Refers-To": original_id}
     yield record(kind, response_id, "http; msgtype=response", response, more)
 
     fields = b"" if page_id is None else b"page-id: %d\r\n" % page_id

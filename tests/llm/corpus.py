@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "a\x00 b\x00\x00",
-    "no break here É é 😀",
+    "no\u00a0break\u2028here É é 😀",
     "x" * 300_000,
     "7" * 300_000,
     "again " * 50_000,
@@ -32,7 +32,8 @@ def documents(spark, texts, partitions=3):
 def prose(seed, length=100):
     """Sentences of invented words, which share no shingle with those of another seed."""
     chance = random.Random(seed)
-    words = ("".join(chance.choices("ghilmnoprstu", k=chance.randint(3, 11))) for _ in range(length))
+    sizes = (chance.randint(3, 11) for _ in range(length))
+    words = ("".join(chance.choices("ghilmnoprstu", k=size)) for size in sizes)
     return " ".join(word + "." * (place % 9 == 8) for place, word in enumerate(words)) + "."
 
 
@@ -78,7 +79,8 @@ def base_measures(text):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     counts = Counter(eights := windows(words, 8))
-    repeated = {at + step for at, eight in enumerate(eights) if counts[eight] > 1 for step in range(8)}
+    firsts = [at for at, eight in enumerate(eights) if counts[eight] > 1]
+    repeated = {at + step for at in firsts for step in range(8)}
     return (
         len(words),
         sum(map(len, words)),

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from spokehouse.llm.decontamination import drop_contaminated, find_leaks
+from spokehouse.llm.tables import read_table
 from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingle_set
 
@@ -24,7 +25,7 @@ def test_leaks_equal_those_of_exact_containment(spark, max_index_bytes):
     for seed in range(300):
         words = edited(chance.choice(items), seed % 4, seed).split()
         leak = " ".join(words[: max(1, round(len(words) * chance.uniform(0.3, 1.3)))])
-        around = (prose((seed, side).__repr__(), chance.choice([1, 30, 3000])) for side in "ab")
+        around = (prose(f"{side}{seed}", chance.choice([1, 30, 3000])) for side in "ab")
         texts.append(f" {leak} ".join(around))
     wanted = list(map(shingles, items))
     expected = [
@@ -34,7 +35,8 @@ def test_leaks_equal_those_of_exact_containment(spark, max_index_bytes):
         if 2 * len(item & held) >= len(item)
     ]
     assert 100 < len(expected) < 280
-    benchmark = spark.createDataFrame([*enumerate(items), (3, items[3]), (77, None), (78, "")], ITEM)
+    odd_items = [(3, items[3]), (77, None), (78, "")]
+    benchmark = spark.createDataFrame([*enumerate(items), *odd_items], ITEM)
     found = find_leaks(documents(spark, texts), benchmark, max_index_bytes=max_index_bytes)
     assert_rows(found.selectExpr("doc_id", "inline(leaks)"), expected)
 
@@ -55,6 +57,6 @@ def test_case_punctuation_and_distance_hide_no_item(spark):
 
 
 def test_documents_are_searched_once_where_they_lie(spark, small_dir):
-    docs, items = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    docs, items = (read_table(spark, small_dir, name) for name in ("documents", "benchmark"))
     plan = final_plan(drop_contaminated(docs, items))
     assert plan.count("EvalPython") == 1 and "Exchange" not in plan

@@ -37,7 +37,8 @@ LAYOUTS = {
         </section><footer>{OTHER}</footer></article><article><p>{OTHER}</p></article>""",
     "a form around everything": f'<form><div class="menu">{OTHER}</div><div>{BODY}</div></form>',
     "a misleading wrapper": f"""
-        <div class="layout sidebar-left"><div>{BODY}</div><div class="sidebar">{OTHER}</div></div>""",
+        <div class="layout sidebar-left"><div>{BODY}</div>
+        <div class="sidebar">{OTHER}</div></div>""",
     "comments under a heading": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p><p>{THREE}</p></div>",
     "a comment longer than the article": f"<div>{BODY}</div><div><p>{prose(5, 300)}</p></div>",
     "boxes as paragraphs": f"<div>{BODY.replace('p>', 'div>')}</div><div><p>{OTHER}</p></div>",
@@ -56,7 +57,7 @@ def test_only_the_article_is_kept(layout):
         (f"<nav>{OTHER}</nav><ul>{LINKS}</ul><footer>{OTHER}", ""),
         ("just  text", "just text"),
         ("<p> R&amp;D &lt;b&gt;\n\t&#233;&#x1F600; &amp;amp; 1 < 2", "R&D <b> é😀 &amp; 1 < 2"),
-        ('<P>un<b>split</b>, <a href="x">a link</a><br>next<p><i>open', "unsplit, a link next open"),
+        ('<P>un<b>split</b>, <a href="x">link</a><br>next<p><i>open', "unsplit, link next open"),
         (f'<div class="x">{ONE}</div><article><h1>Tiny</h1></article>', "Tiny"),
         ('<p title="a > b">kept<![if x]></p><p>cut <a href="', "kept cut"),
     ],

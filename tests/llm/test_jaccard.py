@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 
 
 def families():
-    """Near copies on both sides of the threshold and of the size bands, a chain, and boilerplate."""
+    """Near copies around the threshold and the edges of size bands, a chain, and boilerplate."""
     texts = list(ODD_TEXTS)
     for length in (5, 6, 7, 8, 11, 19, 20, 36, 67, 68, 130, 262, 515):
         original = prose(length, length)
@@ -63,13 +63,11 @@ def test_no_link_between_different_texts_is_lost(joined):
     assert_rows(join.link_counts(), [(number, links[number]) for number in range(len(sets))])
 
 
+SCHEMES = [PartEnum(75, 1), PartEnum(40, 1), PartEnum(90, 1, 4, 2), PartEnum(75, 1, 1, 0)]
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(
-    st.sampled_from([PartEnum(75, 1), PartEnum(40, 1), PartEnum(90, 1, 4, 2), PartEnum(75, 1, 1, 0)]),
-    st.integers(1, 3000),
-    st.floats(0, 1),
-    st.integers(0, 10**6),
-)
+@given(st.sampled_from(SCHEMES), st.integers(1, 3000), st.floats(0, 1), st.integers(0, 10**6))
 def test_sets_at_the_threshold_share_the_signatures_they_need(scheme, common, share, seed):
     differing = common * 100 // scheme.percent - common
     words = [f"{seed}w{number}" for number in range(common + differing)]
@@ -83,7 +81,8 @@ def test_sets_at_the_threshold_share_the_signatures_they_need(scheme, common, sh
         if entry.bands[place] == band
     ]
     (first, first_needs), (second, second_needs) = signed
-    assert len(first & second) >= max(first_needs, second_needs) >= min(first_needs, second_needs) > 0
+    assert len(first & second) >= max(first_needs, second_needs)
+    assert min(first_needs, second_needs) > 0
 
 
 def test_a_line_in_every_document_makes_no_candidates(spark):

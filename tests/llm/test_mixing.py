@@ -39,7 +39,7 @@ def tokens_by_source(rows):
 def test_weights_are_tempered_shares_of_the_target_entropy(docs, drawn):
     tokens, weights = tokens_by_source(docs.collect()), {row.source: row.weight for row in drawn}
     powers = {source: count ** drawn[0].exponent for source, count in tokens.items()}
-    assert weights == pytest.approx({s: power / sum(powers.values()) for s, power in powers.items()})
+    assert weights == pytest.approx({s: own / sum(powers.values()) for s, own in powers.items()})
     assert -sum(weight * math.log2(weight) for weight in weights.values()) == pytest.approx(1.5)
     for source, count in tokens_by_source(drawn).items():
         assert abs(count - weights[source] * tokens.total()) <= 21

@@ -17,7 +17,8 @@ def test_measures_equal_those_counted_word_by_word(spark):
     # Exactly 30 in 100 words repeat, then 30 in 99.
     texts += [f"{prose(1, 15)} {prose(2, between)} {prose(1, 15)}" for between in (70, 69)]
     judged = apply_quality_rules(documents(spark, texts))
-    assert_rows(judged.select("doc_id", *BASE), [(n, *base_measures(t)) for n, t in enumerate(texts)])
+    expected = [(number, *base_measures(text)) for number, text in enumerate(texts)]
+    assert_rows(judged.select("doc_id", *BASE), expected)
     assert judged.where("base_failed and kept").isEmpty()
 
 

@@ -25,7 +25,8 @@ from tests.llm import corpus
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """row key own size rank count words lines kept epoch block position leaks contaminated
-    component_id text_key source_key seed arc first rows term kind label sha1 payload a.b`c""".split()
+    component_id text_key source_key seed arc first rows term kind label sha1 payload
+    a.b`c""".split()
 
 
 def test_components_equal_those_of_sql(spark, small_dir):
@@ -44,7 +45,8 @@ def test_components_equal_those_of_sql(spark, small_dir):
     ],
 )
 def test_measures_of_the_sample_documents(spark, medium_dir, query, measure):
-    expected = [(row["doc_id"], *measure(row["text"])) for row in source_rows(medium_dir, "documents")]
+    rows = source_rows(medium_dir, "documents")
+    expected = [(row["doc_id"], *measure(row["text"])) for row in rows]
     found = query(spark, medium_dir)
     assert_rows(found.select(found.columns[: len(expected[0])]), expected)
 
@@ -142,4 +144,4 @@ def test_the_other_operators_leave_clashing_columns_alone(spark, tmp_path):
 def test_nothing_else_in_the_library_imports_the_corpus_operators():
     package = Path(queries.__file__).parent
     others = set(package.parent.rglob("*.py")) - set(package.rglob("*.py"))
-    assert [path for path in others if re.search(r"import.*\bllm\b|\.llm\b", path.read_text())] == []
+    assert [path for path in others if re.search(r"\bllm\b", path.read_text())] == []

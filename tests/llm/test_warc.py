@@ -99,7 +99,7 @@ def test_records_join_whichever_way_they_point_and_wherever_they_lie(spark, tmp_
 
 
 GOOD = record("resource", "good", block=b"content")
-WRONG_DIGEST = GOOD.replace(b"Content-L", b"WARC-Payload-Digest: sha1:%b\r\nContent-L" % (b"A" * 32))
+WRONG_DIGEST = GOOD.replace(b"Content", b"WARC-Payload-Digest: sha1:%b\r\nContent" % (b"A" * 32))
 
 
 @pytest.mark.parametrize(
