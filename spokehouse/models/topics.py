@@ -55,7 +55,8 @@ def telling_words(posts: DataFrame) -> DataFrame:
     worded = non_blank(posts).select("post_id", words(F.col("tweet_text")).alias("all_words"))
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
     slots = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
-    return stored(remover.transform(worded).select("post_id", "words", slots.alias("slots")), "words")
+    texts = remover.transform(worded).select("post_id", "words", slots.alias("slots"))
+    return stored(texts, "words")
 
 
 def fit_topics(texts: DataFrame, topics: int, steps: int, seed: int) -> np.ndarray:

@@ -81,7 +81,7 @@ def lake_history_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_publish(
     spark: SparkSession, data_dir: str, run_date: datetime.date = inputs.RUN_DATE
 ) -> DataFrame:
-    """Rebuild the warehouse, publish it to a folder twice, and total what any reader finds there."""
+    """Rebuild the warehouse, publish it to a folder twice, and total what a reader finds there."""
     warehouse, folder = _rebuilt(spark, data_dir, run_date), scratch_path(spark, "published")
     for _ in range(2):
         publish_warehouse(warehouse, folder)

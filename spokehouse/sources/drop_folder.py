@@ -86,7 +86,7 @@ def read_chunks(
                     held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, _CHUNK)
 
-    files = spread_files(listing).select("path", "modified_at", record_format.alias("record_format"))
+    files = spread_files(listing).drop("size_bytes").withColumn("record_format", record_format)
     return files.mapInArrow(read, from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True))
 
 
@@ -103,7 +103,7 @@ def cut_into_chunks(
             return [(chunk.offset, chunk.header, len(chunk.content)) for chunk in found]
 
         pairs = zip(contents.to_pylist(), formats.to_pylist())
-        return pa.array([content and places(content, kind) for content, kind in pairs], pa.list_(place))
+        return pa.array([data and places(data, kind) for data, kind in pairs], pa.list_(place))
 
     content, size = F.col("content"), F.octet_length("content")
     described = files.select(
@@ -118,4 +118,5 @@ def cut_into_chunks(
     piece = F.substring(content, F.col("offset").cast("int") + 1, F.col("length"))
     own = {"offset": F.zeroifnull("offset"), "content": F.coalesce(piece, content)}
     chunked = F.coalesce(F.array_size("cuts") > 1, F.lit(False)).alias("chunked")
-    return described.select("*", chunked, F.inline_outer("cuts")).withColumns(own).select(_CHUNK.names)
+    pieces = described.select("*", chunked, F.inline_outer("cuts"))
+    return pieces.withColumns(own).select(_CHUNK.names)

@@ -1,11 +1,10 @@
 """Files of any size and name land byte for byte. The damaged ones are made up for the tests."""
 
-import hashlib
 import io
 import os
 import random
 from datetime import UTC, date, datetime
-from unittest import mock
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,17 +28,18 @@ TINY = FileRules(chunk_bytes=40)
 
 READINGS = b"".join(b"%d,A%d,2023-01-01 1:00:00\r\n\r\n" % (n, n % 3) for n in range(40))
 STATEMENT = "Competitor É - Year: 2020\r\nRevenue: IDR 9,000\r\nNet Income: IDR 1\r\n"
+NEXT_STATEMENT = STATEMENT.replace("2020", "2021")
 CONTENTS = {
     "a+b %20/Sensor [1] {é}.CSV": b"\xef\xbb\xbf\r\ntemperature_c,zone_id,timestamp\r\n" + READINGS,
     "sensor_12:00.csv": b"\n" * 90 + b"humidity_percent,zone_id,timestamp\n" + READINGS,
     "sensor_bad_end.csv": b"temperature_c,zone_id,timestamp\n" + READINGS + b"\xc3",
     "_archive/_sensor.csv": b"timestamp,zone_id,temperature_c\n2023-01-02 1:00:00,B,5",
-    "day=1/tweets.csv": b'"i\nd",tweet_text\n' + b'1,"good\r\n""bell"",\n\n2,not one"\n3,a "b\n' * 9,
-    ".old/.tweets.txt": "great é😀 ﻿bad\r\n\r\n".encode() * 20 + b"long " * 50,
+    "day=1/tweets.csv": b'"i\nd",tweet_text\n' + b'1,"good\r\n""bell"",\n\n2,no"\n3,a "b\n' * 9,
+    ".old/.tweets.txt": "great é😀\u2028\ufeffbad\r\n\r\n".encode() * 20 + b"long " * 50,
     "deep/er/empty tweets.txt": b"",
     "tweets.docx": bytes(range(200)),
     "competitor.txt": STATEMENT.encode() * 3,
-    "competitor.docx": docx(f"<w:p><w:r><w:t>{STATEMENT.replace('2020', '2021')}</w:t></w:r></w:p>"),
+    "competitor.docx": docx(f"<w:p><w:r><w:t>{NEXT_STATEMENT}</w:t></w:r></w:p>"),
 }
 
 
@@ -52,8 +52,8 @@ def drop_files(folder, contents):
 
 
 def landed_bytes(warehouse):
-    files = {}
-    for path, _, content in sorted(warehouse.raw_files().read()["path", "offset", "content"].collect()):
+    files, chunks = {}, warehouse.raw_files().read().select("path", "offset", "content")
+    for path, _, content in sorted(chunks.collect()):
         files[path] = files.get(path, b"") + content
     return files
 
@@ -81,7 +81,7 @@ def test_a_folder_lands_exactly_as_a_table_of_the_same_files_does(landed, wareho
     assert landed_bytes(landed) == CONTENTS
     assert_rows(landed.raw_files().read(), rows_of(warehouse.raw_files().read()))
     assert_rows(landed.manifest().read(), rows_of(warehouse.manifest().read()))
-    digests = [(path, len(data), hashlib.sha256(data).hexdigest()) for path, data in CONTENTS.items()]
+    digests = [(path, len(data), sha256(data).hexdigest()) for path, data in CONTENTS.items()]
     assert_rows(landed.manifest().read()["path", "size_bytes", "content_sha256"], digests)
 
 
@@ -123,7 +123,8 @@ def test_a_large_file_of_posts_is_parsed_by_several_tasks(spark, warehouse, tmp_
     posts = [f"post\n{random.Random(number).random()}" for number in range(20_000)]
     content = "tweet_text\n" + "".join(f'"{post}"\n' for post in posts)
     drop = drop_files(tmp_path / "drop", {"tweets.csv": content.encode()})
-    with mock.patch.dict("spokehouse.sources.tables._FORMAT_OPTIONS", parquet={"parquet.block.size": 1}):
+    # Small files stand in for the row groups that a really large file would fill.
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
         land_files(warehouse, drop, FileRules(chunk_bytes=500))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
         scanned = scan_post_files(warehouse.raw_files().read())
@@ -135,7 +136,7 @@ def test_a_large_file_of_posts_is_parsed_by_several_tasks(spark, warehouse, tmp_
 def test_a_file_that_cannot_be_read_is_reported(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     assert_rows(routed_chunks(tmp_path, list_drop(spark, tmp_path)), [])
-    listed = spark.sql("SELECT 'gone.csv' path, timestamp_ntz'2023-01-05' modified_at, 9 size_bytes")
+    listed = spark.sql("SELECT 'gone.csv' path, localtimestamp() modified_at, 9 size_bytes")
     assert_rows(routed_chunks(tmp_path, listed)["path", "size_bytes"], [("gone.csv", None)])
 
 

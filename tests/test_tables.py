@@ -95,7 +95,8 @@ def test_the_small_loads_of_a_stream_stay_few(table, frame, monkeypatch):
     assert_rows(table.read(parts=[1]), rows[1::2])
     assert_rows(table.read_before("13"), rows[:-1])
     assert_rows(table.read_batch("13"), rows[-1:])
-    assert not any(unused in file for unused in table.superseded() for file in table.read().inputFiles())
+    in_use = " ".join(table.read().inputFiles())
+    assert table.superseded() and not any(unused in in_use for unused in table.superseded())
 
 
 def test_clearing_keeps_the_schema_forgets_batches_and_deletes_nothing(spark, frame, tmp_path):
