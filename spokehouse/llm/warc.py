@@ -116,24 +116,23 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_content = F.col("type").isin(*_CONTENT_TYPES)
     contents, others = records.where(is_content), records.where(~is_content)
 
+    # Each step drops repeats, or records that share an id would multiply in the joins.
     named = others.select(F.explode("concurrent_to").alias("target"), "record_id")
-    anchors = contents.selectExpr(
-        "explode(array_append(concurrent_to, record_id)) AS target", "record_id AS capture_id"
+    named = stored(named.distinct(), "concurrent")
+
+    def with_those_naming(members: DataFrame) -> DataFrame:
+        naming = named.join(members.toDF("target", "capture_id"), "target")
+        return stored(members.union(naming.drop("target")).distinct(), "members")
+
+    own = "explode(array_append(concurrent_to, record_id)) AS record_id"
+    members = with_those_naming(contents.selectExpr(own, "record_id AS capture_id"))
+    attached = others.dropDuplicates(["record_id"]).join(
+        with_those_naming(members), "record_id", "left"
     )
-    near = anchors.union(named.join(anchors, "target").select("record_id", "capture_id"))
-    near = stored(near, "concurrent")
-    members = near.union(named.join(near, "target").select("record_id", "capture_id"))
-    attached = others.join(members.toDF("record_id", "capture_id"), "record_id", "left")
 
     def of_type(*types: str) -> Column:
         return F.when(F.col("type").isin(*types), F.struct(*records.columns))
 
-    def listed(kind: str) -> Column:
-        def first_of_its_id(record: Column, place: Column) -> Column:
-            return F.array_position(F.col(kind)["record_id"], record["record_id"]) == place + 1
-
-        return F.filter(kind, first_of_its_id).alias(kind)
-
     return (
         contents.unionByName(attached, allowMissingColumns=True)
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
@@ -142,7 +141,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             F.collect_list(of_type("request")).alias("requests"),
             F.collect_list(of_type("metadata")).alias("metadata"),
         )
-        .select("capture_id", "response", listed("requests"), listed("metadata"))
     )
 
 

@@ -26,8 +26,7 @@ def record(kind, name, *concurrent, block=b""):
 def test_pages_come_back_byte_for_byte_and_copies_are_stored_once(spark, tmp_path):
     pages = [
         (5, "http://a.example/5", LOOKALIKE),
-        (2, "http://a.example/2 é\r\nX: y", LOOKALIKE),
-        (2, "http://a.example/2 é\r\nX: y", LOOKALIKE),
+        *[(2, "http://a.example/2 é\r\nX: y", LOOKALIKE)] * 2000,
         (None, "http://a.example/", LOOKALIKE),
         (3, None, None),
         (4, None, ""),
