@@ -167,7 +167,7 @@ class JaccardJoin:
         # A partner can only have the shingles whose smallest holder is no larger than it is.
         within_size = Window.partitionBy("doc_id").orderBy("least_size")
         reaches = (
-            held.join(lookup_side(shared.where("crossing").drop("crossing")), "shingle")
+            held.join(stored(shared.where("crossing").drop("crossing"), "crossings"), "shingle")
             .groupBy("doc_id", "size", "least_size")
             .agg(F.count("*").alias("shared"), F.min("shingle").alias("anchor"))
             .withColumn("reach", F.sum("shared").over(within_size))
