@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column that is safe to hand to Python: never null, and always valid UTF-8."""
@@ -36,3 +39,14 @@ def enclose(rows: DataFrame, replaced: Sequence[str], **working: Column) -> Data
 def constant(value: Any, data_type: str) -> Column:
     """A nested value as one constant of the plan, made without any Python worker."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import enclose, whole_text
+from spokehouse.llm.frames import enclose, freeing_shuffle_files, whole_text
 from spokehouse.llm.hashing import Ragged, in_slices, mix
 from spokehouse.llm.partenum import PartEnum, least_signatures, possible_partners, signature_rows
 from spokehouse.operators.graph import connected_components
@@ -58,7 +58,8 @@ class JaccardJoin:
         texts = texts.dropna(subset="doc_id").join(lookup_side(spare), _ROW_KEY, "left_anti")
         texts = texts.select("doc_id", whole_text())
         total = originals.agg(F.sum("n_shingles")).first()[0] or 0
-        suspects = lookup_side(possible_partners(texts, scheme, total))
+        with freeing_shuffle_files(docs.sparkSession):
+            suspects = lookup_side(possible_partners(texts, scheme, total))
         self._sets = stored(_sets(texts.join(suspects, "doc_id", "left_semi"), scheme), "sets")
 
     def components(self) -> DataFrame:
