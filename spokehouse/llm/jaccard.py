@@ -67,7 +67,8 @@ class JaccardJoin:
 
         The component is the least id that links lead to, the row's own included.
         """
-        stars = connected_components(self._star_links())
+        # Written on their own, so that Spark is free to split the join on a much-copied centre.
+        stars = connected_components(stored(self._star_links(), "stars"))
         bridges = self._open_links(stars, spanning=True).drop("similarity")
         roots = connected_components(stars.union(bridges)).toDF("original_id", "root")
         component = F.coalesce("root", "original_id").alias("component_id")
