@@ -9,6 +9,9 @@ from spokehouse.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute the smaller side of a join, a table of numbers and strings, and measure it.
@@ -19,5 +22,6 @@ def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFr
     """
     rows = materialize(rows)
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    size = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    size = rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")

@@ -59,7 +59,7 @@ def test_a_tie_that_spans_slices_shares_its_rank(large, lopsided):
 @pytest.mark.parametrize(("name", "broadcast"), [("short", True), ("long" * 20, False)])
 def test_a_lookup_side_is_broadcast_only_when_it_is_small(large, name, broadcast):
     names = large.createDataFrame([(1, name), (2, None)], "id bigint, name string")
-    joined = large.range(10).join(lookup_side(names, max_bytes=100), "id")
+    joined = large.range(10).join(lookup_side(names, max_bytes=200), "id")
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
     assert_rows(joined, [(1, name), (2, None)])
 
@@ -73,7 +73,7 @@ def test_components_follow_long_chains_and_hubs(large):
         *(chance.sample(nodes[400:], 2) for _ in range(200)),
     ]
     with session_settings(large, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        found = connected_components(large.createDataFrame(links, "a bigint, b bigint"))
+        found = connected_components(large.createDataFrame(links, "a bigint, b bigint"), 20)
     expected = brute_force.components(links).items()
     assert_rows(found, [(node, root) for node, root in expected if node != root])
     # An estimate that compounds from step to step would stall the planning of longer chains.
