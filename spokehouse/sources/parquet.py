@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.schemas import SOURCE_TABLES
@@ -15,13 +17,16 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 class ParquetSource:
     """A folder of source tables, each a Parquet file or a folder of them."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, str] = SOURCE_TABLES
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._schemas = schemas
 
     def read(self, name: str) -> DataFrame:
         """The declared columns of a known source table."""
-        return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._path(name))
+        return self.spark.read.schema(self._schemas[name]).parquet(self._path(name))
 
     def read_spread(self, name: str) -> DataFrame:
         """Like :meth:`read`, for work that costs much more per row than a shuffle does.
@@ -33,7 +38,8 @@ class ParquetSource:
         size = Folder(self.spark, self._path(name)).size()
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 + 2 * size // _ROW_GROUP_BYTES else rows
+        too_few = tasks > 1 + 2 * size // _ROW_GROUP_BYTES and tasks >= 2 * len(rows.inputFiles())
+        return rows.repartition(tasks) if too_few else rows
 
     def extract(self, name: str) -> DataFrame:
         """Any table, with whatever columns and types it has."""
