@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources.parquet import ParquetSource
+
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -13,5 +15,5 @@ CORPUS_TABLES = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of a corpus table."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    """The declared columns of a corpus table. A small single file is dealt out to all cores."""
+    return ParquetSource(spark, folder, CORPUS_TABLES).read_spread(name)

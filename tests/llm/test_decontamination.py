@@ -57,6 +57,6 @@ def test_case_punctuation_and_distance_hide_no_item(spark):
 
 
 def test_documents_are_searched_once_where_they_lie(spark, small_dir):
-    docs, items = (read_table(spark, small_dir, name) for name in ("documents", "benchmark"))
-    plan = final_plan(drop_contaminated(docs, items))
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = final_plan(drop_contaminated(docs, read_table(spark, small_dir, "benchmark")))
     assert plan.count("EvalPython") == 1 and "Exchange" not in plan
