@@ -43,7 +43,7 @@ BASE_DETECTORS = (
     Detector("access", "AKIA", "AKIA[A-Z0-9]{16,}"),
     Detector("hex", "[0-9a-f]{24}", "[0-9a-f]{24,}"),
 )
-# Published token formats, which are reported unless they turn out to be examples.
+# Published token formats, and any long random string. These are reported unless they are harmless.
 MORE_DETECTORS = (
     Detector(
         "service_token",
@@ -58,6 +58,7 @@ MORE_DETECTORS = (
         "PRIVATE KEY-----",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))++-----END [A-Z ]*PRIVATE KEY-----",
     ),
+    Detector("random", "[A-Za-z0-9]{32}", "[A-Za-z0-9]{32,}", lambda match: _is_random(match[0])),
 )
 BASE_KINDS = [detector.kind for detector in BASE_DETECTORS]
 VERDICTS = ("example", "placeholder", "owner_specific", "shared")
@@ -151,6 +152,11 @@ def judge_values(candidates: DataFrame, ownership: Ownership = Ownership()) -> D
     return counts.withColumn("verdict", verdict).drop("looks_live")
 
 
+def _is_random(value: str) -> bool:
+    """Whether capitals and digits alternate as they do in a key, and not in a name."""
+    return len(re.findall("[A-Z][0-9]|[0-9][A-Z]", value)) >= len(value) / 16
+
+
 def _entropy(value: str) -> float:
     """The bits that the value takes at the frequencies of its own characters."""
     return sum(count * math.log2(len(value) / count) for count in Counter(value).values())

@@ -50,6 +50,7 @@ def test_live_values_are_removed_and_examples_stay(spark):
         f"{edge('BEGIN')}\nTm90IGEga2V5\n{edge('END')}!": "[secret]!",
         f"Bearer {'Hk3' * 4}{'w9Ps' * 4} and glpat-{'Nn5Uy' * 5}": "Bearer [secret] and [secret]",
         f"eyJ{'hbG7' * 3}.eyJ{'zdW1' * 3}.{'Sf8K' * 5}": "[secret]",
+        f"{'q7X2mB9z' * 4} of {'LongClassName' * 3}2": f"[secret] of {'LongClassName' * 3}2",
         None: None,
     }
     docs = files(spark, examples + [("a", "app", text) for text in redacted])
