@@ -7,10 +7,12 @@ import io
 import zlib
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from spokehouse.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
 from spokehouse.llm.warc_format import parse_records
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, session_settings
 
 PAGE = "page_id bigint, url string, html string"
 LOOKALIKE = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00"
@@ -66,6 +68,20 @@ def test_each_record_is_a_gzip_member_and_small_payloads_may_repeat(spark, tmp_p
     assert kinds == ["request", "response", "metadata"] * 2
 
 
+def test_a_task_that_dies_while_writing_leaves_no_record_twice(spark, tmp_path):
+    @F.udf("string")
+    def url(page_id):
+        if page_id % 500 == 499 and not TaskContext.get().attemptNumber():
+            raise OSError("the machine went away")
+        return f"http://a.example/{page_id}"
+
+    pages = spark.range(1000, numPartitions=2).toDF("page_id").withColumn("url", url("page_id"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        write_archives(pages.withColumn("html", F.col("page_id")), str(tmp_path))
+    records = read_records(spark, str(tmp_path))
+    assert records.count() == records.select("record_id").distinct().count() == 3000
+
+
 def test_records_join_whichever_way_they_point_and_wherever_they_lie(spark, tmp_path):
     first = [
         record("warcinfo", "info"),
