@@ -1,4 +1,8 @@
-"""From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard."""
+"""From raw documents to training shards: clean, deduplicate, decontaminate, mix and shard.
+
+Every stage works on whole texts, passes further columns through whatever their names, and turns an
+empty table into an empty one. Only the last adds columns.
+"""
 
 from __future__ import annotations
 
