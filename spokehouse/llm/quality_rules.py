@@ -32,7 +32,7 @@ REPEAT_WINDOW = 8
 
 _SYMBOL = "[#*$%&|<>]"
 _SEPARATOR = r"\|| [>›•·] "
-_NOISE = rf"{_SYMBOL}|[!?]{{2}}"
+_NOISE = rf"{_SYMBOL}|([!?])(?=\1)|(?<=([!?]))\2"
 _PART_OF_EITHER = "[#*$%&|<>›•·!?]"
 _STUTTER = r" (\S++)(?: \1(?!\S)){3,}+"
 _SENTENCE_END = r"""[.!?…:;؟।](?![^\s"'”’»)\]])|[。！？]"""
