@@ -18,8 +18,6 @@ from spokehouse.session import materialize
 
 # Tokens are hashed into slots, so the model is bounded and no token is cut.
 TOKEN_SLOTS = 1 << 18
-# Most slots may be empty, and at full strength their smoothing would drown a small sample.
-_SMOOTHING = 0.03
 
 # A word with the negator before it, so that "not bad" isn't "bad"; or a sign such as an emoji.
 _TOKEN = rf"(?:\b(?:{'|'.join(NEGATORS)}) )?\p{{L}}+|\S"
@@ -44,18 +42,22 @@ def train_classifier(split: DataFrame) -> PipelineModel:
     calls every post Neutral.
     """
     train = materialize(split.where(F.col("split") == "train").select("tweet_text", "known_label"))
-    labels = sorted(train.agg(F.collect_set("known_label")).first()[0])
-    if not labels:
+    counts = dict(train.groupBy("known_label").count().collect())
+    if not (labels := sorted(counts)):
         neutral = "SELECT *, 'Neutral' AS predicted_label FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=neutral)])
+    # Smoothing over many empty slots would favour the commonest label with every token. So labels
+    # weigh the same in the fit, and the thresholds give each its true share back.
+    weights = [max(counts.values()) / counts[label] for label in labels]
     stages = [
         RegexTokenizer(inputCol="tweet_text", outputCol="tokens", pattern=_TOKEN, gaps=False),
         HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=TOKEN_SLOTS),
-        NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol=""),
+        NaiveBayes(weightCol="weight", thresholds=weights, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
     index = F.array_position(F.lit(labels), F.col("known_label")) - 1
-    return Pipeline(stages=stages).fit(train.withColumn("label", index))
+    weighed = train.withColumns({"label": index, "weight": F.lit(weights)[index]})
+    return Pipeline(stages=stages).fit(weighed)
 
 
 def label_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:

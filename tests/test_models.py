@@ -185,3 +185,10 @@ def test_the_classifier_counts_every_token_however_many_there_are(spark):
     features = classifier.train_classifier(train).transform(posts)
     used = features.agg(F.sum(F.size(F.unwrap_udt("features")["indices"]))).first()[0]
     assert used > 0.999 * 3000 * 99 > classifier.TOKEN_SLOTS
+
+
+def test_a_single_train_post_gives_its_label_to_all(spark):
+    posts = posts_of_unique_words(spark, 3, 4)
+    train = posts.limit(1).withColumns({"split": F.lit("train"), "known_label": F.lit("Negative")})
+    labelled = classifier.label_posts(classifier.train_classifier(train), posts)
+    assert_rows(labelled.select("predicted_label").distinct(), [("Negative",)])
