@@ -10,11 +10,30 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import lookup_side
+from spokehouse.session import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class SideTables:
+    """Writes a job's narrow tables as a given number of files, and at least one per core.
+
+    A shuffle that is sized for whole texts would leave each of them as a great many tiny files.
+    """
+
+    def __init__(self, spark: SparkSession, files: int) -> None:
+        self.files = max(files, spark.sparkContext.defaultParallelism)
+
+    def stored(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return stored(rows.repartition(self.files), purpose)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        return lookup_side(rows.repartition(self.files))
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column that is safe to hand to Python: never null, and always valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)

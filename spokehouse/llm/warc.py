@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spokehouse.llm.frames import whole_text
+from spokehouse.llm.frames import SideTables, whole_text
 from spokehouse.llm.warc_format import RECORD, capture_records, parse_records
 from spokehouse.operators.joins import lookup_side
 from spokehouse.session import stored
@@ -22,6 +22,7 @@ from spokehouse.sources.folders import Folder
 from spokehouse.sources.stores import list_files, open_store, spread_files
 
 _BYTES_PER_BATCH = 8 * 1024 * 1024
+_RECORDS_PER_FILE = 1_000_000
 _CONTENT_TYPES = ("response", "revisit", "resource")
 
 
@@ -113,16 +114,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     wanted = records.where(F.col("type").isin(*_CONTENT_TYPES, "request", "metadata"))
     position = F.concat_ws("#", "archive", "record_no")
     records = stored(wanted.withColumn("record_id", F.coalesce("record_id", position)), "records")
+    side = SideTables(records.sparkSession, records.count() // _RECORDS_PER_FILE)
     is_content = F.col("type").isin(*_CONTENT_TYPES)
     contents, others = records.where(is_content), records.where(~is_content)
 
     # Each step drops repeats, or records that share an id would multiply in the joins.
     named = others.select(F.explode("concurrent_to").alias("target"), "record_id")
-    named = stored(named.distinct(), "concurrent")
+    named = side.stored(named.distinct(), "concurrent")
 
     def with_those_naming(members: DataFrame) -> DataFrame:
         naming = named.join(members.toDF("target", "capture_id"), "target")
-        return stored(members.union(naming.drop("target")).distinct(), "members")
+        return side.stored(members.union(naming.drop("target")).distinct(), "members")
 
     own = "explode(array_append(concurrent_to, record_id)) AS record_id"
     members = with_those_naming(contents.selectExpr(own, "record_id AS capture_id"))
