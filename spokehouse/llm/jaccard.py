@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import enclose, freeing_shuffle_files, whole_text
+from spokehouse.llm.frames import SideTables, enclose, freeing_shuffle_files, whole_text
 from spokehouse.llm.hashing import Ragged, in_slices, mix
 from spokehouse.llm.partenum import PartEnum, least_signatures, possible_partners, signature_rows
 from spokehouse.operators.graph import connected_components
@@ -29,6 +29,7 @@ from spokehouse.session import stored
 BLOCK_SHINGLES = 100_000
 
 _MEETING_SIGNATURES = 16
+_SHINGLES_PER_FILE = 20_000_000
 _SET_KEY = ["n_shingles", "sum_a", "sum_b"]
 _ROW_KEY = ["doc_id", "text_key"]
 
@@ -47,19 +48,21 @@ class JaccardJoin:
         self.scheme, self.block_shingles = scheme, block_shingles
         texts = docs.select(F.col("doc_id").cast("bigint"), _text_key().alias("text_key"), "text")
         self._rows = stored(_fingerprints(texts, scheme), "fingerprints")
+        total = self._rows.agg(F.sum("n_shingles")).first()[0] or 0
+        side = self._side = SideTables(docs.sparkSession, total // _SHINGLES_PER_FILE)
         usable = self._rows.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         documents = _one_per(usable, ["doc_id"], F.max(F.struct(*_SET_KEY, "text_key")))
-        originals = stored(_one_per(documents, _SET_KEY, F.min(F.struct(*_ROW_KEY))), "originals")
+        originals = _one_per(documents, _SET_KEY, F.min(F.struct(*_ROW_KEY)))
+        originals = side.stored(originals, "originals")
         named = originals.select(*_SET_KEY, F.col("doc_id").alias("original_id"))
         copies = documents.join(named, _SET_KEY).where("doc_id != original_id")
-        self._copies = stored(copies.select("doc_id", "original_id"), "copies")
+        self._copies = side.stored(copies.select("doc_id", "original_id"), "copies")
 
         spare = usable.select(*_ROW_KEY).join(originals, _ROW_KEY, "left_anti")
-        texts = texts.dropna(subset="doc_id").join(lookup_side(spare), _ROW_KEY, "left_anti")
+        texts = texts.dropna(subset="doc_id").join(side.lookup(spare), _ROW_KEY, "left_anti")
         texts = texts.select("doc_id", whole_text())
-        total = originals.agg(F.sum("n_shingles")).first()[0] or 0
         with freeing_shuffle_files(docs.sparkSession):
-            suspects = lookup_side(possible_partners(texts, scheme, total))
+            suspects = side.lookup(possible_partners(texts, scheme, total))
         self._sets = stored(_sets(texts.join(suspects, "doc_id", "left_semi"), scheme), "sets")
 
     def components(self) -> DataFrame:
@@ -68,7 +71,7 @@ class JaccardJoin:
         The component is the least id that links lead to, the row's own included.
         """
         # Written on their own, so that Spark is free to split the join on a much-copied centre.
-        stars = connected_components(stored(self._star_links(), "stars"))
+        stars = connected_components(self._side.stored(self._star_links(), "stars"))
         bridges = self._open_links(stars, spanning=True).drop("similarity")
         roots = connected_components(stars.union(bridges)).toDF("original_id", "root")
         component = F.coalesce("root", "original_id").alias("component_id")
@@ -110,11 +113,12 @@ class JaccardJoin:
         A set is central if its signatures are widely held, as those of a much-copied text are.
         """
         held = stored(least_signatures(self._sets, self.scheme, _MEETING_SIGNATURES), "meetings")
-        crowds = stored(held.groupBy("signature").count().where("count > 1"), "crowds")
+        crowds = self._side.stored(held.groupBy("signature").count().where("count > 1"), "crowds")
         centrality = F.sum(F.log("count")).over(Window.partitionBy("doc_id"))
-        held = stored(held.join(crowds, "signature").withColumn("rank", centrality), "meetings")
+        ranked = held.join(crowds, "signature").withColumn("rank", centrality)
+        held = self._side.stored(ranked, "meetings")
         centre = F.max(F.struct("rank", "doc_id"))["doc_id"].alias("centre")
-        centres = stored(held.groupBy("signature").agg(centre), "centres")
+        centres = self._side.stored(held.groupBy("signature").agg(centre), "centres")
         met = held.join(centres, "signature").where("doc_id != centre")
         pairs = met.select("doc_id", "centre").toDF("a", "b").distinct()
         for end in pairs.columns:
@@ -137,7 +141,7 @@ class JaccardJoin:
         )
         wanted = F.when(stranger, F.col("blocks")).otherwise(F.col("strange_blocks"))
         visits = (
-            postings.join(stored(holders, "holders"), "signature")
+            postings.join(self._side.stored(holders, "holders"), "signature")
             .groupBy("doc_id")
             .agg(F.array_distinct(F.flatten(F.collect_set(wanted))).alias("visits"))
         )
@@ -166,10 +170,11 @@ class JaccardJoin:
         held = sets.select("doc_id", "size", "component", F.explode("shingles").alias("shingle"))
         crossing = (F.min("component") != F.max("component")).alias("crossing")
         shared = held.groupBy("shingle").agg(crossing, F.min("size").alias("least_size"))
+        shared = self._side.stored(shared.where("crossing").drop("crossing"), "crossings")
         # A partner can only have the shingles whose smallest holder is no larger than it is.
         within_size = Window.partitionBy("doc_id").orderBy("least_size")
         reaches = (
-            held.join(stored(shared.where("crossing").drop("crossing"), "crossings"), "shingle")
+            held.join(shared, "shingle")
             .groupBy("doc_id", "size", "least_size")
             .agg(F.count("*").alias("shared"), F.min("shingle").alias("anchor"))
             .withColumn("reach", F.sum("shared").over(within_size))
@@ -181,10 +186,10 @@ class JaccardJoin:
                 F.min("anchor").alias("anchor"),
             )
         )
-        reaches = stored(reaches.where("open"), "reaches")
+        reaches = self._side.stored(reaches.where("open"), "reaches")
         splits = F.ceil(F.sum("size") / self.block_shingles).alias("splits")
         block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "splits")).alias("block")
-        blocks = reaches.join(lookup_side(reaches.groupBy("anchor").agg(splits)), "anchor")
+        blocks = reaches.join(self._side.lookup(reaches.groupBy("anchor").agg(splits)), "anchor")
         blocks = lookup_side(blocks.select("doc_id", "reach", block))
         return stored(sets.join(blocks, "doc_id"), "open-sets")
 
@@ -210,11 +215,12 @@ class JaccardJoin:
         order = F.desc("blank"), F.desc("holders"), "signature"
         place = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(*order))
         rare = (
-            held.join(stored(crowds, "crowds"), "signature")
+            held.join(self._side.stored(crowds, "crowds"), "signature")
             .withColumn("place", place)
             .where(F.expr("place >= needed") & self._enough("reach", "size", "least_size"))
         )
-        return stored(rare.select("signature", "doc_id", "block", "component", "main"), "postings")
+        postings = rare.select("signature", "doc_id", "block", "component", "main")
+        return self._side.stored(postings, "postings")
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
