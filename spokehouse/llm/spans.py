@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.expressions import let
 from spokehouse.llm.frames import enclose, whole_text
 
 ROW_KEY = ["id_key", "text_key"]
@@ -90,24 +89,28 @@ def count_spans(field: str, value: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """Swap each span for its ``replacement``. A span that starts within another only extends it."""
+    """Swap each span for its ``replacement``. A span that starts within another only extends it.
 
-    def state(pieces: Column, done: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), done.alias("done"))
+    Only texts that have spans go to Python. Spark's own ``substring`` walks a text from its start
+    on every call, which takes quadratic time on a long list of addresses.
+    """
 
-    def rewrite(whole: Column) -> Column:
-        def add(so_far: Column, span: Column) -> Column:
-            between = F.substring(whole, so_far["done"] + 1, span["start"] - so_far["done"])
-            piece = F.when(span["start"] >= so_far["done"], F.concat(between, span["replacement"]))
-            pieces = F.array_append(so_far["pieces"], piece)
-            return state(pieces, F.greatest(so_far["done"], span["end"]))
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), found)
+        return pa.array((whole and _replaced(whole, own.as_py()) for whole, own in rows), "string")
 
-        def finish(so_far: Column) -> Column:
-            return F.concat(F.array_join(so_far["pieces"], ""), F.substr(whole, so_far["done"] + 1))
+    valid = F.make_valid_utf8(text)
+    return F.coalesce(rewrite(F.when(F.size(spans) > 0, valid), spans), valid)
 
-        return F.aggregate(spans, state(F.array().cast("array<string>"), F.lit(0)), add, finish)
 
-    return let(F.make_valid_utf8(text), rewrite)
+def _replaced(text: str, spans: Sequence[dict]) -> str:
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces += text[done : span["start"]], span["replacement"]
+        done = max(done, span["end"])
+    return "".join(pieces) + text[done:]
 
 
 def _row_key() -> dict[str, Column]:

@@ -68,3 +68,9 @@ def test_terms_are_generalised_where_their_class_is_harmless_and_else_removed(sp
     assert result[5] == "pay [card] from [ip] or [phone]"
     assert result[6] == "copied rare phrase at [email]"
     assert [result[number] for number in range(11, len(texts))] == texts[11:]
+
+
+def test_a_long_list_of_addresses_is_sanitised_whole(spark):
+    text = "é " + ", ".join(["a@mail.example"] * 30_000)
+    expected = "é " + ", ".join(["[email]"] * 30_000)
+    assert sanitise(documents(spark, [text])).select("text").first().text == expected
