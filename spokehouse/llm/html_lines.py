@@ -35,9 +35,15 @@ _INVISIBLE = re.compile(r"display:\s*none|visibility:\s*hidden", re.I)
 
 
 class Element:
-    """An element, linked to the nearest block, container and article around it."""
+    """An element, linked to the nearest block, container and article around it.
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
+    Elements are numbered as they open, so it and those within it have ``number`` to ``last``.
+    """
+
+    def __init__(
+        self, tag: str, attributes: dict[str, str | None], parent: Element | None, number: int
+    ) -> None:
+        self.number = self.last = number
         self.tag, self.parent, self.names = tag, parent, attributes.get("class") or ""
         self.block = self if tag in _BLOCKS or not parent else parent.block
         self.container = self if tag in _CONTAINERS or not parent else parent.container
@@ -52,7 +58,7 @@ class Element:
         self.weight, self.has_headline = 0, tag in ("h1", "main")
 
     def lies_in(self, container: Element) -> bool:
-        return _meet(self.container, container) is container
+        return container.number <= self.number <= container.last
 
 
 class Line(NamedTuple):
@@ -73,6 +79,7 @@ def strip_markup(html: str) -> list[Line]:
     if not re.match("<[!/a-zA-Z]", stripper.rawdata):
         stripper.close()
     stripper.end_block()
+    _sum_upwards(stripper.elements)
     _settle_furniture(stripper.elements)
     lines = [line for line in stripper.lines if not line.block.furniture]
     main = [line for line in lines if line.block.in_main]
@@ -103,6 +110,14 @@ def _named(attributes: dict[str, str | None]) -> bool:
     return bool(names and _FURNITURE_NAME.search(re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()))
 
 
+def _sum_upwards(elements: list[Element]) -> None:
+    """Let each element's measures take in all that lies within it."""
+    for element in reversed(elements[1:]):
+        element.parent.weight += element.weight
+        element.parent.has_headline |= element.has_headline
+        element.parent.last = max(element.parent.last, element.last)
+
+
 def _settle_furniture(elements: list[Element]) -> None:
     """Mark all that lies in furniture, but for two cases in which a tag or a name misleads.
 
@@ -110,9 +125,6 @@ def _settle_furniture(elements: list[Element]) -> None:
     keeps its headline.
     """
     page, *others = elements
-    for element in reversed(others):
-        element.parent.weight += element.weight
-        element.parent.has_headline |= element.has_headline
     for element in others:
         if element.tag == "h1" and element.article:
             element.furniture = element.article.furniture
@@ -143,7 +155,7 @@ class _Stripper(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self._current = Element("", {}, None)
+        self._current = Element("", {}, None, 0)
         self.elements = [self._current]
         self.lines: list[Line] = []
         self._open: Counter[str] = Counter()
@@ -158,7 +170,8 @@ class _Stripper(HTMLParser):
             return
         if tag in _BLOCKS and ((block := self._current.block.tag) == "p" or block == tag == "li"):
             self.handle_endtag(block)
-        parent, self._current = self._current, Element(tag, dict(attributes), self._current)
+        parent = self._current
+        self._current = Element(tag, dict(attributes), parent, len(self.elements))
         self._current.furniture |= parent is self._comments_follow
         self.elements.append(self._current)
         self._open[tag] += 1

@@ -69,6 +69,7 @@ def test_small_and_broken_pages(html, text):
 def test_long_and_deep_pages_are_kept_whole():
     assert main_text(f"<p>{ONE}" * 20_000) == " ".join([ONE] * 20_000)
     assert main_text("<div><b>word " * 30_000) == " ".join(["word"] * 30_000)
+    assert main_text("<div><div>word " * 30_000) == " ".join(["word"] * 30_000)
 
 
 TAGS = "p div article main header form h1 li a td script br body".split()
