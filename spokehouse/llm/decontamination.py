@@ -6,6 +6,10 @@ into spans no longer than its smallest item, and every span is MinHashed. An ite
 if the document has it, is then the least of its span at least every second time. Items that share a
 minimum with any span are verified by exact containment in the whole document.
 
+Items that open with the same instruction share minima, and a document that quotes it would have to
+be verified against them all. The items of such crowded buckets are looked up exactly instead, by so
+many of their rarest shingles that no leak can do without one.
+
 The index goes to the documents, so they are read once and never shuffled.
 """
 
@@ -14,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,7 @@ from spokehouse.session import stored
 
 MAX_INDEX_BYTES = 64 * 1024 * 1024
 
+_CROWDED_FROM_ITEMS = 16
 _LEAKS = "array<struct<containment double, item_id bigint>>"
 _FOUND = ("contaminated", "leaks")
 
@@ -57,6 +63,26 @@ class Containment:
         return shingles(bare_words(pc.replace_substring(texts, "ß", "ss")).hashes(), self.width)
 
 
+class Postings:
+    """Items by 64-bit keys, behind a table of flags that turns most other keys away at once."""
+
+    def __init__(self, keys: np.ndarray, items: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.items = keys[order], items[order].astype(np.int32)
+        self.occupied = np.zeros(1 << min((256 * len(keys)).bit_length(), 25), bool)
+        self.occupied[self._slots(keys)] = True
+
+    def matches(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each match, the place of its key among ``keys``, and its item."""
+        hits = np.flatnonzero(self.occupied[self._slots(keys)])
+        first = self.keys.searchsorted(keys[hits])
+        equal = self.keys.searchsorted(keys[hits], "right") - first
+        return np.repeat(hits, equal), self.items[np.repeat(first, equal) + ranks(equal)]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & (len(self.occupied) - 1)
+
+
 class ItemIndex:
     """The shingle sets of some items, and their MinHash values by size partition."""
 
@@ -66,20 +92,27 @@ class ItemIndex:
         self.sets = search.shingles(items["text"].combine_chunks()).distinct()
         filled = np.flatnonzero(self.sets.sizes())
         values, starts = self.sets.values, self.sets.bounds[filled]
-        minima = [np.minimum.reduceat(values * odd, starts) for odd in search.multipliers()]
+        multipliers = search.multipliers()
+        minima = np.stack([np.minimum.reduceat(values * odd, starts) for odd in multipliers])
+        crowded = (_frequencies(minima) >= _CROWDED_FROM_ITEMS).any(axis=0)
+        hashed = filled[~crowded]
         self.spans = 1 << np.maximum(np.frexp(self.sets.sizes())[1] - 1, 0)
-        self.partitions = np.unique(self.spans[filled]).tolist()
-        order = np.argsort(np.concatenate(minima))
-        self.minima = np.concatenate(minima)[order]
-        self.items = np.tile(filled, len(minima))[order].astype(np.int32)
-        self.occupied = np.zeros(1 << min((256 * len(order)).bit_length(), 25), bool)
-        self.occupied[self._slots(self.minima)] = True
+        self.partitions = np.unique(self.spans[hashed]).tolist()
+        self.by_minimum = Postings(minima[:, ~crowded].ravel(), np.tile(hashed, len(minima)))
+        self.by_shingle = Postings(*self._rarest_shingles(filled[crowded]))
+
+    def candidates(self, found: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The texts and items, pair by pair, that are worth verifying, given the texts' shingles."""
+        places, items = self.by_shingle.matches(found.values)
+        exact = found.bounds.searchsorted(places, "right") - 1, items
+        pairs, base = [exact, *self._equal_minima(found)], len(self.ids) + 1
+        packed = np.concatenate([rows * base + items for rows, items in pairs])
+        return np.divmod(np.unique(packed), base)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it contains."""
         found = self.search.shingles(texts)
-        candidates = np.unique(np.concatenate([np.zeros(0, np.int64), *self._candidates(found)]))
-        rows, items = np.divmod(candidates, len(self.ids) + 1)
+        rows, items = self.candidates(found)
         bounds, shares = np.searchsorted(rows, np.arange(len(texts) + 1)), np.zeros(len(rows))
         for row in np.unique(rows):
             whole = np.sort(found.run(row))
@@ -92,11 +125,16 @@ class ItemIndex:
         leaks = pa.StructArray.from_arrays(fields, ["containment", "item_id"])
         return pa.ListArray.from_arrays(kept.bounds, leaks)
 
-    def _slots(self, minima: np.ndarray) -> np.ndarray:
-        return minima.view(np.int64) & (len(self.occupied) - 1)
+    def _rarest_shingles(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each of these items, one more shingle than a leak may lack, and whose each is."""
+        owners, sizes = self.sets.owners(), self.sets.sizes()
+        rarest_first = self.sets.values[np.lexsort((_frequencies(self.sets.values), owners))]
+        left = (sizes[owners] - ranks(sizes)) / sizes[owners]
+        chosen = np.isin(owners, items) & (left >= self.search.threshold)
+        return rarest_first[chosen], owners[chosen]
 
-    def _candidates(self, found: Ragged) -> Iterator[np.ndarray]:
-        """Each text and item, packed into one number, that agree in a minimum over some span."""
+    def _equal_minima(self, found: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size partition, the texts and items that agree in a minimum over some span."""
         if not self.partitions:
             return
         sizes, step = found.sizes(), self.partitions[0]
@@ -108,12 +146,9 @@ class ItemIndex:
         minima = np.stack([(spans * odd).min(axis=0) for odd in self.search.multipliers()], axis=1)
         while step <= self.partitions[-1]:
             if step in self.partitions:
-                hits = np.flatnonzero(self.occupied[self._slots(minima.ravel())])
-                first = self.minima.searchsorted(minima.flat[hits])
-                equal = self.minima.searchsorted(minima.flat[hits], "right") - first
-                items = self.items[np.repeat(first, equal) + ranks(equal)]
-                pairs = np.repeat(rows[hits // minima.shape[1]], equal) * (len(self.ids) + 1)
-                yield (pairs + items)[self.spans[items] == step]
+                hits, items = self.by_minimum.matches(minima.ravel())
+                fitting = self.spans[items] == step
+                yield rows[hits[fitting] // minima.shape[1]], items[fitting]
             left = np.flatnonzero(places % 2 == 0)
             right = left + (places[left] + 1 < counts[rows[left]])
             minima = np.minimum(minima[left], minima[right])
@@ -132,18 +167,20 @@ def find_leaks(
     found as a whole document. Null and wordless texts match nothing on either side, repeated items
     count once, and each row of ``docs`` is judged on its own.
 
-    A benchmark whose index would outgrow ``max_index_bytes`` is searched for block by block.
+    A benchmark whose index would outgrow ``max_index_bytes`` is searched for block by block. That
+    reads the texts once per block and joins the leaks back to them, with the same result.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
     items = stored(items, "benchmark")
-    index_bytes = 4 * F.octet_length("text") + 12 * len(search.multipliers())
+    # A shingle takes two bytes of text at least, eight in its set and twelve as a posting.
+    index_bytes = 10 * F.octet_length("text").cast("bigint") + 12 * len(search.multipliers())
     blocks = (items.agg(F.sum(index_bytes)).first()[0] or 0) // max_index_bytes + 1
-    rows = enclose(docs, _FOUND, leaks=F.array().cast(_LEAKS))
-    for block in range(blocks):
-        if block:
-            rows = stored(rows, "searched")
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = rows.withColumn("leaks", F.concat("leaks", _search(chosen, search)))
+    rows = enclose(docs, _FOUND, digest=F.md5(whole_text()))
+    if blocks == 1:
+        rows = rows.withColumn("leaks", _search(items, search))
+    else:
+        rows = rows.join(_search_in_blocks(rows, items, search, blocks), "digest", "left")
+        rows = rows.withColumn("leaks", F.coalesce("leaks", F.array()))
     return rows.select(
         "row.*",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -159,6 +196,26 @@ def drop_contaminated(
     return searched.where("not contaminated").select("row.*")
 
 
+def _frequencies(values: np.ndarray) -> np.ndarray:
+    """For each value, how often it occurs."""
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[places].reshape(values.shape)
+
+
+def _search_in_blocks(
+    rows: DataFrame, items: DataFrame, search: Containment, blocks: int
+) -> DataFrame:
+    """The ``leaks`` of each ``digest`` that has any. Only they are written, never the texts."""
+
+    def leaks_of(block: int) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        searched = rows.withColumn("leaks", _search(chosen, search))
+        return stored(searched.select("digest", F.explode("leaks").alias("leak")), "leaks")
+
+    found = reduce(DataFrame.union, map(leaks_of, range(blocks)))
+    return stored(found.groupBy("digest").agg(F.collect_set("leak").alias("leaks")), "leaks")
+
+
 def _search(items: DataFrame, search: Containment) -> Column:
     index = ItemIndex(items.toArrow(), search)
 

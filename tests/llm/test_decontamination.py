@@ -3,9 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from spokehouse.llm.decontamination import drop_contaminated, find_leaks
+from spokehouse.llm.decontamination import Containment, ItemIndex, drop_contaminated, find_leaks
 from spokehouse.llm.tables import read_table
 from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingle_set
@@ -60,3 +61,26 @@ def test_documents_are_searched_once_where_they_lie(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     plan = final_plan(drop_contaminated(docs, read_table(spark, small_dir, "benchmark")))
     assert plan.count("EvalPython") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("threshold", [0.35, 0.5, 1.0])
+def test_a_shared_instruction_pairs_nothing_and_hides_no_leak(threshold):
+    instruction = prose("instruction", 20)
+    items = [f"{instruction} {prose(f'question{number}', 34)}" for number in range(300)]
+    items.append(prose("another kind", 30))
+    search = Containment(threshold)
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), search)
+
+    quoting = pa.array(f"{prose(number)} {instruction}" for number in range(50))
+    assert len(index.candidates(search.shingles(quoting))[0]) == 0
+
+    texts = [f"{prose(size)} {' '.join(items[size].split()[:size])}" for size in range(56)]
+    texts += [" ".join(items[size].split()[size:]) for size in range(56)] + [items[-1]]
+    wanted = list(map(shingles, items))
+    expected = [
+        [number for number, item in enumerate(wanted) if len(item & held) / len(item) >= threshold]
+        for held in map(shingles, texts)
+    ]
+    found = index.leaks(pa.array(texts)).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == expected
+    assert sum(map(len, expected)) > 2
