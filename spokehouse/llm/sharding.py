@@ -75,13 +75,19 @@ def assign_shards(
     Rows with equal ``key``, null included, form a group. Groups are placed before single rows, so a
     group stays in one shard unless groups alone overfill it. A group larger than a shard is
     scattered by ``doc_id``. Slots are shuffled, so a group's rows don't follow one another. Every
-    row gets a slot of its own, repeated rows too, and the result doesn't depend on partitioning.
+    row gets a slot of its own, repeated rows too. The result doesn't depend on partitioning, unless
+    rows share both key and ``doc_id``: more than ``rows_per_cell`` of those are salted apart.
     """
     rows = enclose(docs, ["shard", "slot"], key=F.xxhash64(key), own=F.xxhash64("doc_id", F.lit(0)))
     keys = stored(rows.drop("row"), "shard-keys")
     points, total = ring.points(), keys.count()
     capacities = ring.capacities(total)
     groups = lookup_side(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    if not (large := groups.where(F.col("size") > rows_per_cell)).isEmpty():
+        repeats = keys.join(large, "key", "left_semi").groupBy("key", "own").count()
+        if not (crowds := lookup_side(repeats.where(F.col("count") > rows_per_cell))).isEmpty():
+            rows = _salted(rows, crowds)
+            keys = rows.drop("row")
 
     def in_cells(keyed: DataFrame) -> DataFrame:
         size = F.coalesce("size", F.lit(1))
@@ -114,6 +120,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _salted(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each row of a crowd a hash of its ``own``, written down so that every pass sees it."""
+    salted = F.when(F.col("count").isNotNull(), F.xxhash64(F.monotonically_increasing_id()))
+    marked = rows.join(crowds, ["key", "own"], "left")
+    return stored(marked.select("row", "key", F.coalesce(salted, "own").alias("own")), "salted")
+
+
 def _arc(position: Column, ring: Ring) -> Column:
     """The number of the first point at or after a position, by binary search."""
     positions = [point[0] for point in ring.points()]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm.sharding import Ring, assign_shards, write_shards
-from tests.helpers import assert_rows, final_plan, rows_of
+from tests.helpers import AS_IF_LARGE, assert_rows, final_plan, rows_of, session_settings
 
 
 def numbered(spark, count):
@@ -71,3 +71,13 @@ def test_repeated_rows_get_slots_of_their_own_and_are_written_in_order(spark, tm
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert list(loads(written.collect()).values()) == [15] * 4
     assert [row.slot for row in written.where("shard = 2").collect()] == list(range(15))
+
+
+@pytest.mark.parametrize("shards", [1, 10])
+def test_no_task_ranks_all_rows_of_a_hot_id(spark, shards):
+    docs = numbered(spark, 6000).selectExpr("if(doc_id % 3 = 0, NULL, doc_id) AS doc_id")
+    with session_settings(spark, AS_IF_LARGE):
+        placed = assign_shards(docs, Ring(shards), rows_per_cell=50)
+        rows = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert list(loads(rows).values()) == [6000 // shards] * shards
+    assert max(Counter(row.task for row in rows if row.doc_id is None).values()) < 1000
