@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokehouse.llm.frames import SideTables, whole_text
+from spokehouse.llm.http_bodies import body_text
 from spokehouse.llm.warc_format import RECORD, capture_records, parse_records
 from spokehouse.operators.joins import lookup_side
 from spokehouse.session import stored
@@ -24,6 +25,7 @@ from spokehouse.sources.stores import list_files, open_store, spread_files
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 _RECORDS_PER_FILE = 1_000_000
 _CONTENT_TYPES = ("response", "revisit", "resource")
+_DECODED = pa.schema({"html": pa.string(), "error": pa.string()})
 
 
 def write_archives(
@@ -154,3 +156,42 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     revisits = captures.where(refers_to.isNotNull())
     resolved = revisits.join(originals, refers_to == F.col("original.capture_id"), "left")
     return resolved.unionByName(captures.where(refers_to.isNull()), allowMissingColumns=True)
+
+
+def captured_pages(captures: DataFrame) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each capture that fetched an HTML page successfully.
+
+    A revisit takes its original's content. A page whose metadata gives no id gets a hash of its
+    capture's. One that is damaged, can't be decoded or lacks its original has null html and an
+    ``error``.
+    """
+
+    @F.arrow_udf(from_arrow_schema(_DECODED))
+    def decode(contents: pa.Array) -> pa.Array:
+        return pa.array((_decoded_page(c.as_py()) for c in contents), pa.struct(_DECODED))
+
+    revisit = F.col("response.type") == "revisit"
+    content = F.when(revisit, F.col("original.response")).otherwise(F.col("response"))
+    fetched = F.col("response.http_line").rlike(r"^\S+ +2")
+    is_html = content["fields"]["content-type"].rlike("(?i)html")
+    given_id = F.get("metadata", 0)["fields"]["page-id"].try_cast("bigint")
+    return (
+        resolve_revisits(captures.where(F.col("response").isNotNull()))
+        .where(F.coalesce(fetched & is_html, F.lit(True)))
+        .withColumn("page_id", F.coalesce(given_id, F.xxhash64("capture_id")))
+        .withColumn("page", decode(content))
+        .select("page_id", "response.url", "page.*")
+    )
+
+
+def _decoded_page(record: dict | None) -> dict:
+    if record is None or record["type"] == "revisit":
+        return {"error": "the revisited payload is in none of the archives"}
+    if record["error"]:
+        return {"error": record["error"]}
+    try:
+        text = body_text(record["payload"], dict(record["fields"]))
+    except ValueError as failure:
+        return {"error": str(failure)}
+    # A few character sets can yield half a surrogate pair, which UTF-8 has no place for.
+    return {"html": text.encode(errors="replace")}

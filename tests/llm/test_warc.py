@@ -10,7 +10,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from spokehouse.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
+from spokehouse.llm.warc import (
+    assemble_captures,
+    captured_pages,
+    read_records,
+    resolve_revisits,
+    write_archives,
+)
 from spokehouse.llm.warc_format import parse_records
 from tests.helpers import assert_rows, session_settings
 
@@ -113,6 +119,33 @@ def test_records_join_whichever_way_they_point_and_wherever_they_lie(spark, tmp_
     assert_rows(captures.selectExpr("capture_id", "response.type", *lists), expected)
 
 
+def test_only_fetched_html_becomes_pages_and_a_lost_page_says_why(spark, tmp_path):
+    def answer(name, head, body=b"", kind="response", more=""):
+        made = record(kind, name, block=f"HTTP/1.1 {head}\r\n\r\n".encode() + body)
+        headers = f"\r\nContent-Type: application/http\r\nWARC-Target-URI: {name}\r\n{more}"
+        return made.replace(b"\r\n", headers.encode(), 1)
+
+    html = "200 OK\r\nContent-Type: text/html; charset=latin1"
+    answers = [
+        answer("page", f"{html}\r\nContent-Encoding: gzip", gzip.compress(b"caf\xe9")),
+        answer("again", html, kind="revisit", more="WARC-Refers-To: <page>\r\n"),
+        answer("stray", html, kind="revisit", more="WARC-Refers-To: <elsewhere>\r\n"),
+        answer("packed", f"{html}\r\nContent-Encoding: br", b"\x0b"),
+        answer("picture", "200 OK\r\nContent-Type: image/png"),
+        answer("gone", "404 Not Found"),
+        record("request", "unanswered"),
+    ]
+    (tmp_path / "1.warc").write_bytes(b"".join(answers))
+    pages = captured_pages(assemble_captures(read_records(spark, str(tmp_path))))
+    expected = [
+        ("page", "café", None),
+        ("again", "café", None),
+        ("stray", None, "the revisited payload is in none of the archives"),
+        ("packed", None, "unsupported content encoding br"),
+    ]
+    assert_rows(pages.dropna(subset="page_id").drop("page_id"), expected)
+
+
 GOOD = record("resource", "good", block=b"content")
 WRONG_DIGEST = GOOD.replace(b"Content", b"WARC-Payload-Digest: sha1:%b\r\nContent" % (b"A" * 32))
 
