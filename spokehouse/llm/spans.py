@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.frames import enclose, whole_text
+from spokehouse.session import stored
 
 ROW_KEY = ["id_key", "text_key"]
 SPAN_FIELDS = {
@@ -64,6 +65,8 @@ def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add to each row the sorted array of its ``spans``, which are given one per row."""
     span = F.struct(*spans.drop(*ROW_KEY).columns)
     grouped = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    # Written on their own, so that Spark is free to split the join on a much-repeated row.
+    grouped = stored(grouped, "spans")
     joined = enclose(docs, ["spans"], **_row_key()).join(grouped, ROW_KEY, "left")
     return joined.select("row.*", F.coalesce("spans", F.array()).alias("spans"))
 
