@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 BLANKS_PER_EDGE = 2
 
+# Less text than this may be a mere byline or slogan.
+_ARTICLE_CHARS = 300
+
 # Elements of HTML by their part in a page's layout.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = set(
@@ -18,14 +21,15 @@ _UNSEEN = set(
 )
 _FURNITURE = set("aside dialog footer form header label menu nav".split())
 _CONTAINERS = set("article aside center div footer form header main nav section td".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | set(
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | HEADINGS | set(
     "address blockquote body br caption dd details dialog dl dt fieldset figcaption figure hr li"
     " menu ol p pre summary table th tr ul".split()
 )
 # Words in the class, id or role of elements that are not content.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?"
     r"|complementary|consent|contentinfo|cookies?|copyright|dialog|footer|header|masthead|menu"
     r"|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share"
     r"|sidebar|social|sponsor[a-z]*|subscribe|topbar|widget)(?![a-z])"
@@ -55,11 +59,15 @@ class Element:
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
         inline_furniture = self.furniture and tag not in _BLOCKS
         self.unseen = tag in _UNSEEN or inline_furniture or bool(hidden or parent and parent.unseen)
-        self.weight, self.has_headline = 0, tag in ("h1", "main")
+        self.weight, self.article_chars, self.has_headline = 0, 0, tag in ("h1", "main")
 
     def lies_in(self, container: Element) -> bool:
         return container.number <= self.number <= container.last
 
+    def is_like(self, other: Element) -> bool:
+        """Whether the two are siblings of the same tag and class."""
+        return (self.parent, self.tag, self.names) == (other.parent, other.tag, other.names)
+
 
 class Line(NamedTuple):
     """A block's text; its ``weight`` is its length without links, and at least 1."""
@@ -119,19 +127,33 @@ def _sum_upwards(elements: list[Element]) -> None:
 
 
 def _settle_furniture(elements: list[Element]) -> None:
-    """Mark all that lies in furniture, but for two cases in which a tag or a name misleads.
+    """Mark all that lies in furniture, but for the cases in which a tag or a name misleads.
 
     What holds the headline and most of the page's text is a wrapper, and an article's own header
-    keeps its headline.
+    keeps its headline. An article within one that is complete without it is a reader's comment.
     """
     page, *others = elements
+    wrapper_weight = min(page.weight / 2, max(_weight_outside_furniture(elements), _ARTICLE_CHARS))
     for element in others:
         if element.tag == "h1" and element.article:
             element.furniture = element.article.furniture
         else:
             wraps = element.has_headline and element.tag != "header"
-            element.furniture &= not (wraps and 2 * element.weight > page.weight)
-            element.furniture |= element.parent.furniture
+            element.furniture &= not (wraps and element.weight > wrapper_weight)
+            element.furniture |= _is_comment(element) or element.parent.furniture
+
+
+def _weight_outside_furniture(elements: list[Element]) -> int:
+    weight, covered = elements[0].weight, 0
+    for element in elements:
+        if element.furniture and element.number > covered:
+            weight, covered = weight - element.weight, element.last
+    return weight
+
+
+def _is_comment(element: Element) -> bool:
+    outer = element.tag == "article" and not element.has_headline and element.parent.article
+    return bool(outer and outer.has_headline and outer.article_chars >= _ARTICLE_CHARS)
 
 
 def _with_blanks(lines: list[Line]) -> list[Line]:
@@ -139,8 +161,7 @@ def _with_blanks(lines: list[Line]) -> list[Line]:
     sizes = Counter(line.block.container for line in lines)
 
     def blanks(one: Element, other: Element) -> int:
-        alike = (one.parent, one.tag, one.names) == (other.parent, other.tag, other.names)
-        if alike and sizes[one] == sizes[other] == 1:
+        if one.is_like(other) and sizes[one] == sizes[other] == 1:
             return 0
         return BLANKS_PER_EDGE * (one.depth + other.depth - 2 * _meet(one, other).depth)
 
@@ -193,8 +214,10 @@ class _Stripper(HTMLParser):
         text, block = " ".join("".join(self._pieces).split()), self._current.block
         weight = max(len(text) - self._link_chars, 1)
         self._pieces, self._link_chars = [], 0
-        if block.tag in _HEADINGS and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+        if block.tag in HEADINGS and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
             self._comments_follow = block.parent
-        elif text and (3 * weight > len(text) or block.tag == "p" or block.tag in _HEADINGS):
+        elif text and (3 * weight > len(text) or block.tag == "p" or block.tag in HEADINGS):
             block.weight += weight
+            if block.article:
+                block.article.article_chars += weight
             self.lines.append(Line(text, weight, block))

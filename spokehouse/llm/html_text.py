@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.frames import whole_text
-from spokehouse.llm.html_lines import Element, Line, common_container, strip_markup, total_weight
+from spokehouse.llm.html_lines import (
+    HEADINGS,
+    Element,
+    Line,
+    common_container,
+    strip_markup,
+    total_weight,
+)
 
 _HEADLINE_FACTOR = 5
 
@@ -55,7 +62,8 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     main = max((run for run, surges in runs if surges), key=_prominence)
     body = common_container(main)
     kept = (run for run, surges in runs if run is main or _resumes(body, run, surges))
-    return " ".join(line.text for run in kept for line in run)
+    article = [line for run in kept for line in run]
+    return " ".join(line.text for line in _headline(lines, article[0]) + article)
 
 
 def _runs(lines: list[Line], blocks: LineBlocks) -> list[tuple[list[Line], bool]]:
@@ -82,4 +90,14 @@ def _resumes(body: Element, run: list[Line], surges: bool) -> bool:
         return home.article is body.article
     if body.parent is None:
         return surges and home is body
+    if body.tag == "section" and any(line.block.container.is_like(body) for line in run):
+        return True
     return home.lies_in(body) or (surges and body.names != "" and home.names == body.names)
+
+
+def _headline(lines: list[Line], first: Line) -> list[Line]:
+    """The headline just above an article that has no heading, if one box holds them both."""
+    above = lines[: lines.index(first)][-1:]
+    if first.block.tag in HEADINGS or not above or above[0].block.tag != "h1":
+        return []
+    return above if common_container([*above, first]).parent else []

@@ -42,6 +42,20 @@ LAYOUTS = {
     "comments under a heading": f"<div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p><p>{THREE}</p></div>",
     "a comment longer than the article": f"<div>{BODY}</div><div><p>{prose(5, 300)}</p></div>",
     "boxes as paragraphs": f"<div>{BODY.replace('p>', 'div>')}</div><div><p>{OTHER}</p></div>",
+    "a headline in a box of its own": f"""
+        <div>{OTHER}</div><div><div><h1>Title</h1></div>
+        <div><p>{ONE}</p><p>Short.</p><p>{TWO}</p></div></div>""",
+    "the site's name as the only headline": f"""
+        <div><div><h1>Site</h1></div><div>{BODY.replace('h1', 'h2')}</div></div>""",
+    "a post that is named after its tags": f"""
+        <article class="post tag-social category-cookies">{BODY}</article>
+        <div id="comments"><p>{prose(5, 300)}</p></div>""",
+    "a wrapper whose comments outweigh the article": f"""
+        <div class="layout sidebar-left"><div>{BODY}</div></div>
+        <div id="comments"><p>{prose(5, 300)}</p></div>""",
+    "comments as articles within the article": f"""
+        <article>{BODY}<section><article><p>{OTHER}</p></article>
+        <article><p>{prose(5, 900)}</p></article></section></article>""",
 }
 
 
@@ -55,6 +69,8 @@ def test_only_the_article_is_kept(layout):
     [
         ("", ""),
         (f"<nav>{OTHER}</nav><ul>{LINKS}</ul><footer>{OTHER}", ""),
+        (f'<div class="masthead"><h1>Site</h1></div><footer>{OTHER}', ""),
+        ("<article><h1>Title</h1><article><p>The body.</p></article></article>", "Title The body."),
         ("just  text", "just text"),
         ("<p> R&amp;D &lt;b&gt;\n\t&#233;&#x1F600; &amp;amp; 1 < 2", "R&D <b> é😀 &amp; 1 < 2"),
         ('<P>un<b>split</b>, <a href="x">link</a><br>next<p><i>open', "unsplit, link next open"),
@@ -66,6 +82,14 @@ def test_small_and_broken_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("box", ["main", "div", "body"])
+def test_every_section_is_kept_however_long_one_of_them_is(box):
+    parts = [THREE, "Short.", prose(5, 900), TWO]
+    sections = "".join(f"<section><h2>Part</h2><p>{part}</p></section>" for part in parts)
+    page = f"<{box}><h1>Title</h1>{sections}</{box}><div><div>{OTHER}</div></div>"
+    assert main_text(page) == " Part ".join(["Title", *parts])
+
+
 def test_long_and_deep_pages_are_kept_whole():
     assert main_text(f"<p>{ONE}" * 20_000) == " ".join([ONE] * 20_000)
     assert main_text("<div><b>word " * 30_000) == " ".join(["word"] * 30_000)
