@@ -102,7 +102,7 @@ class ItemIndex:
         self.by_shingle = Postings(*self._rarest_shingles(filled[crowded]))
 
     def candidates(self, found: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The texts and items, pair by pair, that are worth verifying, given the texts' shingles."""
+        """The pairs of text and item that are worth verifying, given the texts' shingles."""
         places, items = self.by_shingle.matches(found.values)
         exact = found.bounds.searchsorted(places, "right") - 1, items
         pairs, base = [exact, *self._equal_minima(found)], len(self.ids) + 1
