@@ -9,14 +9,16 @@ to its first letters if the class of all terms that begin so is harmless, and el
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -82,19 +84,19 @@ class Disclosure:
     """A term may disclose less than the share ``max_share`` of any entity's information.
 
     It co-occurs with an entity if it is among the ``window`` words on either side. Any rare word
-    stands next to something, so it counts only once it has done so in ``min_contexts`` different
-    contexts; copies of a passage are one.
+    stands next to something, so a pair counts if unrelated ones would share as many documents with
+    a probability of ``max_chance`` at most (Fisher's exact test).
     """
 
     max_share: float = 0.9
     window: int = 5
-    min_contexts: int = 3
+    max_chance: float = 0.001
 
 
 def find_personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """Add each row's ``spans``: the entities, and each disclosing ``term``, with a ``replacement``.
 
-    Repeated rows get the same spans. They count as documents, but give no further context.
+    Repeated rows get the same spans. Every row counts as a document, copies included.
     """
     texts = keyed_texts(docs)
     mentions = stored(_mentions(texts, limits.window), "mentions")
@@ -122,26 +124,62 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
 def disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure) -> DataFrame:
     """The hash of each ``term`` or class above the limit, and the ``share`` that it discloses."""
-    contexts = mentions.select(*ROW_KEY, "entity", F.xxhash64("context"), F.explode("context"))
+    total = texts.count()
+    rows = mentions.groupBy(*ROW_KEY, "entity", "start").agg(F.count("*").alias("copies"))
+    rows = rows.drop("start").distinct()
     pairs = (
-        contexts.toDF(*ROW_KEY, "entity", "context", "term")
+        mentions.select(*ROW_KEY, "entity", F.explode("context").alias("term"))
+        .distinct()
+        .join(rows, [*ROW_KEY, "entity"])
         .groupBy("entity", "term")
-        .agg(F.count_distinct(*ROW_KEY).alias("both"), F.count_distinct("context").alias("support"))
-        .where(F.col("support") >= limits.min_contexts)
+        .agg(F.sum("copies").alias("both"))
     )
     pairs = stored(pairs, "co-occurrences")
-    entities = mentions.groupBy("entity").agg(F.count_distinct(*ROW_KEY).alias("with_entity"))
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("both") / F.col("with_term"))
+    entities = rows.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     return (
         pairs.join(lookup_side(_document_counts(texts, _sieve(pairs))), "term")
         .join(lookup_side(entities), "entity")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual, information)).alias("share"))
+        .withColumn("share", _share(F.col("both"), total))
         .where(F.col("share") >= limits.max_share)
+        .where(_chance(total) <= limits.max_chance)
+        .groupBy("term")
+        .agg(F.max("share").alias("share"))
     )
 
 
+def _share(both: Column, total: int) -> Column:
+    """How much of an entity's information a term discloses that is in ``both`` of its documents."""
+    information = F.log(total / F.col("with_entity"))
+    return F.try_divide(information + F.log(both / F.col("with_term")), information)
+
+
+def _chance(total: int) -> Column:
+    """The probability that an unrelated term and entity share ``both`` documents or more."""
+
+    @F.arrow_udf("double")
+    def chance(both: pa.Array, with_term: pa.Array, with_entity: pa.Array) -> pa.Array:
+        counts = (column.to_pylist() for column in (both, with_term, with_entity))
+        return pa.array(map(cache(partial(_upper_tail, total)), *counts), pa.float64())
+
+    return chance("both", "with_term", "with_entity")
+
+
+def _upper_tail(total: int, both: int, with_term: int, with_entity: int) -> float:
+    """The hypergeometric tail from ``both``, which lies above the mean, so its summands fall."""
+
+    def log_ways(among: int, chosen: int) -> float:
+        return math.lgamma(among + 1) - math.lgamma(chosen + 1) - math.lgamma(among - chosen + 1)
+
+    tail = 0.0
+    for shared in range(both, min(with_term, with_entity) + 1):
+        ways = log_ways(with_entity, shared) + log_ways(total - with_entity, with_term - shared)
+        summand = math.exp(ways - log_ways(total, with_term))
+        if tail + summand == tail:
+            break
+        tail += summand
+    return tail
+
+
 def _classes(words: Words) -> Words:
     """Each word cut to its first letters."""
     ends = words.starts

@@ -5,12 +5,23 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from spokehouse.llm.personal_data import BASE_KINDS, Disclosure, find_personal_data, sanitise
 from spokehouse.llm.spans import span_summary
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, PERSONAL_RULES, documents, span_digest
 
 
+def chance_of(one, other, total):
+    """Fisher's exact test on two sets of documents, in whole numbers."""
+    ways = (
+        math.comb(len(one), shared) * math.comb(total - len(one), len(other) - shared)
+        for shared in range(len(one & other), len(other) + 1)
+    )
+    return sum(ways) / math.comb(total, len(other))
+
+
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(10)
     pieces = [*"..-- +@(_a", "é😀", "1.2", "0255.", "256", "4111 1111 1111 1111", "0000", "@b.c"]
@@ -31,17 +42,16 @@ def test_disclosing_terms_equal_those_of_a_plain_count(spark):
         words[4] = f"p{person}@mail.example" if chance.random() < person / 12 else words[4]
         texts.append(" ".join(words))
 
-    holders, together, contexts = defaultdict(set), defaultdict(set), defaultdict(set)
+    holders, together = defaultdict(set), defaultdict(set)
     for number, words in enumerate(map(str.split, texts)):
         for word in words:
             holders[word].add(number)
-        for term in (near := frozenset(words[1:4] + words[5:8])) if "@" in words[4] else ():
+        for term in words[1:4] + words[5:8] if "@" in words[4] else ():
             together[words[4], term].add(number)
-            contexts[words[4], term].add(near)
     risky = {
         term
         for (entity, term), both in together.items()
-        if len(contexts[entity, term]) >= 3
+        if chance_of(holders[entity], holders[term], 400) <= 0.001
         and math.log(len(both) * 400 / len(holders[entity]) / len(holders[term]))
         >= 0.7 * math.log(400 / len(holders[entity]))
     }
@@ -66,10 +76,28 @@ def test_terms_are_generalised_where_their_class_is_harmless_and_else_removed(sp
     assert result[0] == "ask öl…, [term]: [email]"
     assert result[4] == "😀 İ öl…—[term]"
     assert result[5] == "pay [card] from [ip] or [phone]"
-    assert result[6] == "copied rare phrase at [email]"
+    assert result[6] == "[term] [term] [term] [term] [email]"
     assert [result[number] for number in range(11, len(texts))] == texts[11:]
 
 
+@pytest.mark.parametrize("ids", [range(2000), [7] * 2000], ids=["copies", "repeated rows"])
+def test_a_name_in_a_much_copied_signature_is_sanitised(spark, ids):
+    rows = [(number, "regards, Jane Doe, jd@mail.example") for number in ids]
+    rows += [(number, "regards to jam and dogs") for number in range(2000, 5000)]
+    result = sanitise(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    expected = [("regards, ja… do…, [email]", 2000), ("regards to jam and dogs", 3000)]
+    assert_rows(result.groupBy("text").count(), expected)
+
+
+@pytest.mark.parametrize(("others", "single"), [(100, "Xyzzy"), (2000, "[term]")])
+def test_one_or_two_mentions_count_unless_chance_explains_them(spark, others, single):
+    texts = ["ask Xyzzy: a@mail.example", "ask Quux: b@mail.example", "see Quux: b@mail.example"]
+    expected = [f"ask {single}: [email]", "ask [term]: [email]", "see [term]: [email]"]
+    plain = ["ask and see"] * others
+    result = sanitise(documents(spark, texts + plain))
+    assert_rows(result.drop("spans"), list(enumerate(expected + plain)))
+
+
 def test_a_long_list_of_addresses_is_sanitised_whole(spark):
     text = "é " + ", ".join(["a@mail.example"] * 30_000)
     expected = "é " + ", ".join(["[email]"] * 30_000)
