@@ -76,20 +76,19 @@ DETECTORS = (
 )
 BASE_KINDS = [detector.kind for detector in DETECTORS]
 
-_MENTION = pa.schema({**SPAN_FIELDS, "entity": pa.int64(), "context": pa.list_(pa.int64())})
+_MENTION = pa.schema({**SPAN_FIELDS, "entity": pa.int64(), "terms": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
 class Disclosure:
     """A term may disclose less than the share ``max_share`` of any entity's information.
 
-    It co-occurs with an entity if it is among the ``window`` words on either side. Any rare word
-    stands next to something, so a pair counts if unrelated ones would share as many documents with
-    a probability of ``max_chance`` at most (Fisher's exact test).
+    It co-occurs with an entity wherever one document holds both. Any rare word shares a document
+    with something, so a pair counts if unrelated ones would share as many with a probability of
+    ``max_chance`` at most (Fisher's exact test).
     """
 
     max_share: float = 0.9
-    window: int = 5
     max_chance: float = 0.001
 
 
@@ -99,7 +98,7 @@ def find_personal_data(docs: DataFrame, limits: Disclosure = Disclosure()) -> Da
     Repeated rows get the same spans. Every row counts as a document, copies included.
     """
     texts = keyed_texts(docs)
-    mentions = stored(_mentions(texts, limits.window), "mentions")
+    mentions = stored(_mentions(texts), "mentions")
     risky = stored(disclosing_terms(texts, mentions, limits), "disclosing-terms")
     label = F.concat(F.lit("["), "kind", F.lit("]")).alias("replacement")
     spans = mentions.select(*SPAN_FIELDS, label)
@@ -125,20 +124,17 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 def disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure) -> DataFrame:
     """The hash of each ``term`` or class above the limit, and the ``share`` that it discloses."""
     total = texts.count()
-    rows = mentions.groupBy(*ROW_KEY, "entity", "start").agg(F.count("*").alias("copies"))
-    rows = rows.drop("start").distinct()
-    pairs = (
-        mentions.select(*ROW_KEY, "entity", F.explode("context").alias("term"))
-        .distinct()
-        .join(rows, [*ROW_KEY, "entity"])
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("both"))
-    )
-    pairs = stored(pairs, "co-occurrences")
-    entities = rows.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    terms = mentions.select("text_key", "terms").dropna().dropDuplicates(["text_key"])
+    terms = terms.select("text_key", F.explode("terms").alias("term"))
+    sieve = _sieve(mentions.select(F.explode("terms").alias("term")))
+    # No pair shares more documents than its rarer side has, so this bound loses none.
+    can_disclose = _share(F.least("with_term", "with_entity"), total) >= limits.max_share
     return (
-        pairs.join(lookup_side(_document_counts(texts, _sieve(pairs))), "term")
-        .join(lookup_side(entities), "entity")
+        terms.join(lookup_side(_document_counts(texts, sieve)), "term")
+        .join(lookup_side(_entity_groups(mentions)), "text_key")
+        .where(can_disclose)
+        .groupBy("group", "with_entity", "term", "with_term")
+        .agg(F.sum("copies").alias("both"))
         .withColumn("share", _share(F.col("both"), total))
         .where(F.col("share") >= limits.max_share)
         .where(_chance(total) <= limits.max_chance)
@@ -147,6 +143,20 @@ def disclosing_terms(texts: DataFrame, mentions: DataFrame, limits: Disclosure)
     )
 
 
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """Each distinct text's number of ``copies``, and each ``group`` of entities that it holds.
+
+    Entities that stand in the very same texts have the same counts with any term. They form one
+    group, so that a long list of addresses is paired with its words only once.
+    """
+    held = mentions.groupBy("text_key", "entity", "start").agg(F.count("*").alias("copies"))
+    held = stored(held.drop("start").distinct(), "entities")
+    groups = held.groupBy("entity").agg(
+        F.bit_xor("text_key").alias("group"), F.sum("copies").alias("with_entity")
+    )
+    return held.join(lookup_side(groups), "entity").drop("entity").distinct()
+
+
 def _share(both: Column, total: int) -> Column:
     """How much of an entity's information a term discloses that is in ``both`` of its documents."""
     information = F.log(total / F.col("with_entity"))
@@ -200,25 +210,21 @@ def _code_points(words: Words, rows: np.ndarray, offsets: np.ndarray) -> np.ndar
     return (offsets - continuations.searchsorted(offsets) - origins[rows]).astype(np.int32)
 
 
-def _mentions(texts: DataFrame, window: int) -> DataFrame:
-    """Each entity's span and hash, with the terms and classes around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each entity's span and hash. A text's first in a batch has all its ``terms`` and classes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             found = list(detect(batch, DETECTORS))
-            numbers, rows = np.unique([number for number, _, _ in found], return_inverse=True)
-            words = bare_words(batch["text"].take(numbers.astype(np.int64)))
-            terms, classes = _terms_and_classes(words)
-            places = _code_points(words, terms.owners(), np.stack([words.starts, words.ends]))
-            starts, ends = (Ragged(edge, terms.bounds) for edge in places)
-            keys = Ragged(np.stack([terms.values, classes.values], axis=1), terms.bounds)
-            for row, (_, span, match) in zip(rows, found):
-                before = keys.run(row)[: ends.run(row).searchsorted(match.start(), "right")]
-                after = keys.run(row)[starts.run(row).searchsorted(match.end()) :]
-                context = np.unique(np.concatenate([before[::-1][:window], after[:window]]))
+            _, firsts = np.unique([span["text_key"] for _, span, _ in found], return_index=True)
+            numbers = np.array([found[first][0] for first in firsts], np.int64)
+            terms, classes = _terms_and_classes(bare_words(batch["text"].take(numbers)))
+            for row, first in enumerate(firsts):
+                held = np.union1d(terms.run(row), classes.run(row))
+                found[first][1]["terms"] = held.view(np.int64)
+            for _, span, match in found:
                 name = _digits(match) if span["kind"] in ("card", "phone") else match[0].lower()
                 span["entity"] = xxhash.xxh3_64_intdigest(f"{span['kind']}:{name}".encode()) >> 1
-                span["context"] = context.view(np.int64)
             yield pa.RecordBatch.from_pylist([span for _, span, _ in found], _MENTION)
 
     return texts.mapInArrow(scan, from_arrow_schema(_MENTION))
@@ -253,6 +259,20 @@ def _document_counts(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
+def _outside_entities(batch: pa.RecordBatch, words: Words) -> Words:
+    """Without the words that are part of an entity, and so are replaced along with it."""
+    rows = words.text_starts.searchsorted(words.starts, "right") - 1
+    holders = np.unique(rows)
+    reach = np.zeros(len(words.data), np.int64)
+    for number, span, _ in detect(batch.take(holders), DETECTORS):
+        start, end = words.text_starts[holders[number]] + (span["start"], span["end"])
+        reach[start] = max(reach[start], end)
+    places = _code_points(words, rows, np.stack([words.starts, words.ends]))
+    starts, ends = words.text_starts[rows] + places
+    outside = np.maximum.accumulate(reach)[starts] < ends
+    return words._replace(starts=words.starts[outside], ends=words.ends[outside])
+
+
 def _occurrences(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
     """Each word that passes the sieve, with its class and, if it is longer, its ``letters``."""
 
@@ -261,6 +281,7 @@ def _occurrences(texts: DataFrame, sieve: np.ndarray) -> DataFrame:
             words = bare_words(batch["text"])
             hits = _passes(sieve, words.hashes().values)
             words = words._replace(starts=words.starts[hits], ends=words.ends[hits])
+            words = _outside_entities(batch, words)
             terms, classes = _terms_and_classes(words)
             rows, cuts = terms.owners(), zip(words.starts, _classes(words).ends, words.ends)
             letters = [words.data[a:cut].tobytes() if cut < b else None for a, cut, b in cuts]

@@ -46,7 +46,7 @@ def test_disclosing_terms_equal_those_of_a_plain_count(spark):
     for number, words in enumerate(map(str.split, texts)):
         for word in words:
             holders[word].add(number)
-        for term in words[1:4] + words[5:8] if "@" in words[4] else ():
+        for term in words[:4] + words[5:] if "@" in words[4] else ():
             together[words[4], term].add(number)
     risky = {
         term
@@ -62,7 +62,7 @@ def test_disclosing_terms_equal_those_of_a_plain_count(spark):
         for word in re.finditer(r"\S+", text)
         if word[0] in risky
     ]
-    found = find_personal_data(documents(spark, texts), Disclosure(max_share=0.7, window=3))
+    found = find_personal_data(documents(spark, texts), Disclosure(max_share=0.7))
     terms = found.selectExpr("doc_id", "inline(spans)").where("kind = 'term'")
     assert_rows(terms.select("doc_id", "start", "end"), expected)
 
@@ -98,6 +98,23 @@ def test_one_or_two_mentions_count_unless_chance_explains_them(spark, others, si
     assert_rows(result.drop("spans"), list(enumerate(expected + plain)))
 
 
+@pytest.mark.parametrize("near", [0, 50])
+def test_a_name_counts_however_far_it_stands_from_the_address(spark, near):
+    body = "thank you for the letter that you sent us last week"
+    texts = [f"{body} Xyzzy x@mail.example"] * near
+    texts += [f"Xyzzy, {body} x@mail.example"] * (100 - near) + [body] * 9900
+    nameless = (text.replace("Xyzzy", "[term]") for text in texts)
+    expected = (text.replace("x@mail.example", "[email]") for text in nameless)
+    assert_rows(sanitise(documents(spark, texts)).drop("spans"), list(enumerate(expected)))
+
+
+def test_every_name_of_a_long_directory_is_sanitised(spark):
+    text = ", ".join(f"xy{number} p{number}@mail.example" for number in range(20_000))
+    result = sanitise(documents(spark, [text] + ["plain"] * 2000)).where("doc_id = 0").first()
+    assert result.text == ", ".join(["[term] [email]"] * 20_000)
+    assert len(result.spans) == 40_000
+
+
 def test_a_long_list_of_addresses_is_sanitised_whole(spark):
     text = "é " + ", ".join(["a@mail.example"] * 30_000)
     expected = "é " + ", ".join(["[email]"] * 30_000)
