@@ -10,13 +10,16 @@ Items that open with the same instruction share minima, and a document that quot
 be verified against them all. The items of such crowded buckets are looked up exactly instead, by so
 many of their rarest shingles that no leak can do without one.
 
+An item shorter than a shingle is looked up exactly too, among a document's runs of its own length.
+So is any item in a script without spaces, where each character then counts as a word.
+
 The index goes to the documents, so they are read once and never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.frames import enclose, whole_text
-from spokehouse.llm.hashing import Ragged, bare_words, cuts, mix, ranks, shingles
+from spokehouse.llm.hashing import Ragged, RunHashes, bare_words, cuts, mix, ranks, shingles
 from spokehouse.session import stored
 
 MAX_INDEX_BYTES = 64 * 1024 * 1024
@@ -35,6 +38,10 @@ MAX_INDEX_BYTES = 64 * 1024 * 1024
 _CROWDED_FROM_ITEMS = 16
 _LEAKS = "array<struct<containment double, item_id bigint>>"
 _FOUND = ("contaminated", "leaks")
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]"
+)
 
 
 @dataclass(frozen=True)
@@ -59,8 +66,8 @@ class Containment:
         return mix(np.arange(needed, dtype=np.uint64)) | np.uint64(1)
 
     def shingles(self, texts: pa.Array) -> Ragged:
-        """Shingles that ignore case and punctuation, for which ß has to count as ss."""
-        return shingles(bare_words(pc.replace_substring(texts, "ß", "ss")).hashes(), self.width)
+        """Shingles that ignore case and punctuation."""
+        return shingles(_words(texts), self.width)
 
 
 class Postings:
@@ -83,13 +90,47 @@ class Postings:
         return keys.view(np.int64) & (len(self.occupied) - 1)
 
 
+class Quotations:
+    """Finds items whole. Where a text has an item's opening, the run of its length is looked up."""
+
+    def __init__(self, texts: pa.Array, items: np.ndarray, width: int) -> None:
+        units = _units(texts.take(items))
+        filled = np.flatnonzero(units.sizes())
+        runs, starts, sizes = RunHashes(units.values), units.bounds[filled], units.sizes()[filled]
+        widths = np.minimum(sizes, width)
+        openings = np.stack([runs.at(starts, widths), sizes.astype(np.uint64)])
+        self.partitions = np.unique(widths).tolist()
+        self.sizes_by_opening = Postings(*np.unique(openings, axis=1))
+        self.by_run = Postings(runs.at(starts, sizes), items[filled])
+
+    def matches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size partition, the texts and the items that they quote."""
+        if not self.partitions:
+            return
+        units = _units(texts)
+        runs = RunHashes(units.values)
+        room = units.bounds[units.owners() + 1] - np.arange(len(units.values))
+        for width in self.partitions:
+            starts = np.flatnonzero(room >= width)
+            hits, sizes = self.sizes_by_opening.matches(runs.at(starts, width))
+            fitting = sizes <= room[starts[hits]]
+            starts, sizes = starts[hits[fitting]], sizes[fitting]
+            found = Ragged(runs.at(starts, sizes), starts.searchsorted(units.bounds)).distinct()
+            hits, items = self.by_run.matches(found.values)
+            yield found.owners()[hits], items
+
+
 class ItemIndex:
     """The shingle sets of some items, and their MinHash values by size partition."""
 
     def __init__(self, items: pa.Table, search: Containment) -> None:
         self.search = search
         self.ids = items["item_id"].combine_chunks()
-        self.sets = search.shingles(items["text"].combine_chunks()).distinct()
+        texts = items["text"].combine_chunks()
+        short = _words(texts).sizes() < search.width
+        self.quotations = Quotations(texts, np.flatnonzero(short | _unspaced(texts)), search.width)
+        sets = search.shingles(texts).distinct()
+        self.sets = sets.where(~short[sets.owners()])
         filled = np.flatnonzero(self.sets.sizes())
         values, starts = self.sets.values, self.sets.bounds[filled]
         multipliers = search.multipliers()
@@ -105,18 +146,19 @@ class ItemIndex:
         """The pairs of text and item that are worth verifying, given the texts' shingles."""
         places, items = self.by_shingle.matches(found.values)
         exact = found.bounds.searchsorted(places, "right") - 1, items
-        pairs, base = [exact, *self._equal_minima(found)], len(self.ids) + 1
-        packed = np.concatenate([rows * base + items for rows, items in pairs])
-        return np.divmod(np.unique(packed), base)
+        return np.divmod(self._packed([exact, *self._equal_minima(found)]), len(self.ids) + 1)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items that it contains."""
         found = self.search.shingles(texts)
-        rows, items = self.candidates(found)
-        bounds, shares = np.searchsorted(rows, np.arange(len(texts) + 1)), np.zeros(len(rows))
-        for row in np.unique(rows):
+        quoted = self._packed(self.quotations.matches(texts))
+        pairs = np.union1d(quoted, self._packed([self.candidates(found)]))
+        rows, items = np.divmod(pairs, len(self.ids) + 1)
+        bounds, shares = np.searchsorted(rows, np.arange(len(texts) + 1)), np.ones(len(rows))
+        unsure = Ragged(np.arange(len(rows)), bounds).where(~np.isin(pairs, quoted))
+        for row in np.flatnonzero(unsure.sizes()):
             whole = np.sort(found.run(row))
-            for pair in range(bounds[row], bounds[row + 1]):
+            for pair in unsure.run(row):
                 item = self.sets.run(items[pair])
                 shares[pair] = np.mean(whole.take(whole.searchsorted(item), mode="clip") == item)
         leaking = shares >= self.search.threshold
@@ -125,6 +167,11 @@ class ItemIndex:
         leaks = pa.StructArray.from_arrays(fields, ["containment", "item_id"])
         return pa.ListArray.from_arrays(kept.bounds, leaks)
 
+    def _packed(self, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Each distinct pair of text and item as one number, in order."""
+        packed = (rows * (len(self.ids) + 1) + items for rows, items in pairs)
+        return np.unique(np.concatenate([np.empty(0, np.int64), *packed]))
+
     def _rarest_shingles(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each of these items, one more shingle than a leak may lack, and whose each is."""
         owners, sizes = self.sets.owners(), self.sets.sizes()
@@ -163,8 +210,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add whether each row is ``contaminated``, and its ``leaks``, the most complete first.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. An item shorter than a shingle is only
-    found as a whole document. Null and wordless texts match nothing on either side, repeated items
+    ``benchmark`` has an integer ``item_id`` and a ``text``. An item shorter than a shingle is found
+    wherever it stands whole. Null and wordless texts match nothing on either side, repeated items
     count once, and each row of ``docs`` is judged on its own.
 
     A benchmark whose index would outgrow ``max_index_bytes`` is searched for block by block. That
@@ -196,6 +243,22 @@ def drop_contaminated(
     return searched.where("not contaminated").select("row.*")
 
 
+def _words(texts: pa.Array) -> Ragged:
+    """Word hashes that ignore case and punctuation, for which ß has to count as ss."""
+    return bare_words(pc.replace_substring(texts, "ß", "ss")).hashes()
+
+
+def _units(texts: pa.Array) -> Ragged:
+    """Like :func:`_words`, but by character in scripts without spaces, less their punctuation."""
+    bare = pc.replace_substring_regex(texts, r"[^\P{P}\x00-\x7F]", " ")
+    return _words(pc.replace_substring_regex(bare, _UNSPACED, r" \0 "))
+
+
+def _unspaced(texts: pa.Array) -> np.ndarray:
+    """Which texts use a script without spaces."""
+    return np.asarray(pc.match_substring_regex(texts, _UNSPACED).fill_null(False))
+
+
 def _frequencies(values: np.ndarray) -> np.ndarray:
     """For each value, how often it occurs."""
     _, places, counts = np.unique(values, return_inverse=True, return_counts=True)

@@ -94,6 +94,18 @@ class Words(NamedTuple):
         return Ragged(mix(hashes, lengths), np.searchsorted(self.starts, self.text_starts))
 
 
+class RunHashes:
+    """Hashes any run of these values in constant time, and equal runs alike wherever they lie."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
+        self._sums = np.insert(np.cumsum(values * np.cumprod(np.full(len(values), _ODD))), 0, 0)
+        self._shifts = np.cumprod(np.full(len(values), inverse))
+
+    def at(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return mix((self._sums[starts + sizes] - self._sums[starts]) * self._shifts[starts], sizes)
+
+
 def mix(values: np.ndarray, salt: np.ndarray | int = 1) -> np.ndarray:
     """Scramble 64-bit values one to one, differently for each salt (SplitMix64)."""
     mixed = values + np.atleast_1d(salt).astype(np.uint64) * _ODD

@@ -14,8 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingle_set
 ITEM = "item_id bigint, text string"
 
 
-def shingles(text):
-    return shingle_set(re.findall(r"[^\W_]+", (text or "").casefold()))
+def shingles(text, width=5):
+    return shingle_set(re.findall(r"[^\W_]+", (text or "").casefold()), width)
 
 
 @pytest.mark.parametrize("max_index_bytes", [10**8, 40_000])
@@ -31,7 +31,7 @@ def test_leaks_equal_those_of_exact_containment(spark, max_index_bytes):
     wanted = list(map(shingles, items))
     expected = [
         (number, len(item & held) / len(item), item_id)
-        for number, held in enumerate(map(shingles, texts))
+        for number, held in enumerate(shingles(text) | shingles(text, 2) for text in texts)
         for item_id, item in enumerate(wanted)
         if 2 * len(item & held) >= len(item)
     ]
@@ -57,6 +57,27 @@ def test_case_punctuation_and_distance_hide_no_item(spark):
     assert drop_contaminated(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_are_found_wherever_they_stand_whole():
+    chance = random.Random(7)
+    items, texts = (
+        [" ".join(chance.choices("abcdef", k=chance.randrange(limit))) for _ in range(200)]
+        for limit in (5, 30)
+    )
+    index = ItemIndex(pa.table({"item_id": range(len(items)), "text": items}), Containment())
+    for text, leaks in zip(texts, index.leaks(pa.array(texts)).to_pylist(), strict=True):
+        quoted = [place for place, item in enumerate(items) if item and f" {item} " in f" {text} "]
+        assert leaks == [{"containment": 1.0, "item_id": place} for place in quoted]
+
+
+def test_items_in_scripts_without_spaces_are_found_within_a_sentence(spark):
+    items = ["法国的首都是哪里？", "コーヒーはどこですか", "เมืองหลวงคืออะไร", "春天、夏天、秋天、冬天、雨季"]
+    quoting = ["他问法国的首都是哪里呢", f"ねえ{items[1]}と", f"ถามว่า{items[2]}ครับ", f"有{items[3]}等"]
+    others = ["德国的首都是哪里？", "法国的首都", "是哪里", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEM)
+    kept = drop_contaminated(documents(spark, others + quoting), benchmark)
+    assert_rows(kept, list(enumerate(others)))
+
+
 def test_documents_are_searched_once_where_they_lie(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     plan = final_plan(drop_contaminated(docs, read_table(spark, small_dir, "benchmark")))
