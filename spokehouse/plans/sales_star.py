@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from spokehouse.session import run_together, stored
 from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 
+FACTS_PER_TASK = 1_500_000
+
 
 def load_dimensions(warehouse: Warehouse, read: ReadTable, *names: str) -> None:
     """Add the absent members to the named sales dimensions, or to all six."""
@@ -56,12 +59,31 @@ def _by_year(placed: DataFrame) -> DataFrame:
     return placed.hint("rebalance", "order_year")
 
 
+def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataFrame:
+    """The facts of ``placed``, each task holding up to about ``FACTS_PER_TASK`` of one year.
+
+    A task sorts all that it writes. Spark would size it by the compressed bytes of its lines,
+    blind to their repetition per vendor, so the facts are counted first, from their keys alone.
+    """
+    years = facts_of(placed, read, one_vendor).groupBy("order_year").count().collect()
+    spans, tasks = [], 0
+    for year, count in sorted(years, reverse=True):
+        slices = math.ceil(count / FACTS_PER_TASK)
+        spans += [F.lit(year), F.lit([tasks, slices])]
+        tasks += slices
+    if tasks:
+        span = F.create_map(*spans)[F.col("order_year")]
+        task = span[0] + F.pmod(F.xxhash64("salesorderid", "salesorderdetailid"), span[1])
+        placed = placed.repartitionById(tasks, task.cast("int"))
+    return facts_of(placed, read, one_vendor)
+
+
 def append_sales_facts(
     warehouse: Warehouse, read: ReadTable, batch: str, one_vendor: bool = False
 ) -> None:
     """Add the facts of a batch of new orders. A batch that is offered again is left out."""
     if batch not in warehouse.table("fact_sales").batches():
-        facts = facts_of(_by_year(placed_lines(read, some_orders=True)), read, one_vendor)
+        facts = _sliced_facts(placed_lines(read, some_orders=True), read, one_vendor)
         append_facts(warehouse, "fact_sales", facts, batch)
 
 
