@@ -38,25 +38,20 @@ def load_dimensions(warehouse: Warehouse, read: ReadTable, *names: str) -> None:
 def load_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = False) -> None:
     """Replace ``fact_sales``, and keep the lines without a dated header as rejects.
 
-    Lines are read and joined once. The rejects lie apart in the result, as a year of their own.
+    Lines are read and joined to their orders once.
     """
-    placed = stored(_by_year(placed_lines(read)), "placed-lines")
+    placed = stored(placed_lines(read), "placed-lines")
     rejects = placed.where(F.col("order_year").isNull()).select("rejected.*")
     run_together(
         warehouse.spark,
-        lambda: replace_facts(warehouse, "fact_sales", facts_of(placed, read, one_vendor)),
+        lambda: replace_facts(warehouse, "fact_sales", _sliced_facts(placed, read, one_vendor)),
         lambda: warehouse.rejects("order_lines").replace(rejects),
     )
 
 
 def replace_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = False) -> None:
     """Replace ``fact_sales`` without keeping rejects."""
-    replace_facts(warehouse, "fact_sales", facts_of(_by_year(placed_lines(read)), read, one_vendor))
-
-
-def _by_year(placed: DataFrame) -> DataFrame:
-    """Spare each task a small file for every year, before lines are repeated per vendor."""
-    return placed.hint("rebalance", "order_year")
+    replace_facts(warehouse, "fact_sales", _sliced_facts(placed_lines(read), read, one_vendor))
 
 
 def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataFrame:
