@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.means import finite
+from spokehouse.operators.joins import lookup_side
 from spokehouse.operators.readings import usable_readings
 from spokehouse.plans.deliveries import merge_readings
 from spokehouse.plans.loading import upsert
@@ -49,11 +50,24 @@ def stream_current_climate(
     )
 
     def apply_batch(changes: DataFrame, batch: str) -> None:
-        upsert(current_climate(warehouse), changes, _newest_per_zone, batch)
+        upsert(current_climate(warehouse), _at_newest_times(changes), _newest_per_zone, batch)
 
     return start_stream(warehouse, "current_climate", states, apply_batch, interval)
 
 
+def _at_newest_times(readings: DataFrame) -> DataFrame:
+    """The readings taken when their zone was last seen, or last had a finite value of a measure.
+
+    Spark sorts all rows that go into :func:`_newest_per_zone`, but finds plain times in a table
+    with one row per zone. The join is on zone and time, so a busy zone is no hot key.
+    """
+    taken = F.col("last_seen")
+    measured = (F.max(F.when(finite(F.col(name)).isNotNull(), taken)) for name in _TAKEN_AT)
+    zones = readings.groupBy("zone_name").agg(F.array(F.max(taken), *measured).alias("times"))
+    newest = zones.select("zone_name", F.explode(F.array_distinct("times")).alias("last_seen"))
+    return readings.join(lookup_side(newest), newest.columns, "left_semi")
+
+
 def _newest_per_zone(states: DataFrame) -> DataFrame:
     """Pick each measure on its own: the latest finite value, and of equally late the greatest."""
     columns = [F.max("last_seen").alias("last_seen")]

@@ -108,6 +108,38 @@ def test_an_older_reading_never_replaces_a_newer(run, warehouse, duck):
     assert_rows(readings.current_climate(warehouse).read(), expected)
 
 
+def test_only_the_newest_readings_of_a_batch_are_sorted(spark, warehouse, tmp_path):
+    def reading(zone, minute, temperature, humidity):
+        measures = {"temperature_c": temperature, "humidity_percent": humidity}
+        return {"zone_id": zone, "reading_time": f"2023-01-01 9:{minute:02d}:00", **measures}
+
+    older = [reading(zone, minute, 90.0, None) for zone in "AB" for minute in range(50)]
+    newest = [
+        reading("A", 20, None, 40.0),
+        reading("A", 55, 2.0, None),
+        reading("A", 55, 3.0, float("inf")),
+        reading("A", 59, float("nan"), None),
+        reading("B", 50, -1.0, None),
+    ]
+    tables = write_tables(tmp_path / "tables", {"sensor_readings": older + newest})
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(pq.read_table(f"{tables}/sensor_readings.parquet"), tmp_path / "inbox/0.parquet")
+    stream = read_inbox(spark, tmp_path / "inbox", "sensor_readings")
+    sorted_rows, pick = [], readings._newest_per_zone
+
+    def counting_pick(states):
+        sorted_rows.append(states.count())
+        return pick(states)
+
+    with mock.patch.object(readings, "_newest_per_zone", counting_pick):
+        readings.stream_current_climate(warehouse, stream).awaitTermination()
+    at = partial(datetime, 2023, 1, 1, 9)
+    expected = [("A", at(59), 3.0, at(55), 40.0, at(20)), ("B", at(50), -1.0, at(50), None, None)]
+    assert_rows(readings.current_climate(warehouse).read(), expected)
+    # One older reading shares its minute with the newest humidity.
+    assert sorted_rows == [len(newest) + 1]
+
+
 def test_word_lists_count_the_posts_of_all_batches(spark, run, warehouse, duck, data_dir):
     start = partial(posts.stream_sentiment, lexicon=inputs.lexicon(spark, data_dir))
     run(start, ["social_posts"], crash_at="sentiment_days")
