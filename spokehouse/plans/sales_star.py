@@ -59,8 +59,10 @@ def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataF
 
     A task sorts all that it writes. Spark would size it by the compressed bytes of its lines,
     blind to their repetition per vendor, so the facts are counted first, from their keys alone.
+    They are dealt out after the last join, which would undo the slices if it had to shuffle.
     """
-    years = facts_of(placed, read, one_vendor).groupBy("order_year").count().collect()
+    facts = facts_of(placed, read, one_vendor)
+    years = facts.groupBy("order_year").count().collect()
     spans, tasks = [], 0
     for year, count in sorted(years, reverse=True):
         slices = math.ceil(count / FACTS_PER_TASK)
@@ -69,8 +71,8 @@ def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataF
     if tasks:
         span = F.create_map(*spans)[F.col("order_year")]
         task = span[0] + F.pmod(F.xxhash64("salesorderid", "salesorderdetailid"), span[1])
-        placed = placed.repartitionById(tasks, task.cast("int"))
-    return facts_of(placed, read, one_vendor)
+        facts = facts.repartitionById(tasks, task.cast("int"))
+    return facts
 
 
 def append_sales_facts(
