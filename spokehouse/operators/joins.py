@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from spokehouse.session import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_HASHED_ROWS = 1_000_000
 
 # What a row takes in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 48
 
 
-def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def lookup_side(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, otherwise: str = "merge"
+) -> DataFrame:
     """Compute the smaller side of a join, a table of numbers and strings, and measure it.
 
     If it is small it is broadcast, so that the other side stays where it is. If not, both sides
@@ -24,4 +27,14 @@ def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFr
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
     fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
     size = rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+    return F.broadcast(rows) if size <= max_bytes else rows.hint(otherwise)
+
+
+def shuffle_strategy(rows: DataFrame) -> str:
+    """The hint for a shuffled join with ``rows``, which are narrow and hold each key once.
+
+    If they are hashed, the other side streams past unsorted, so its hot keys cost no memory.
+    A hash table can't spill, so rows that are too many for the shuffle's tasks are merged instead.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if rows.count() <= tasks * MAX_HASHED_ROWS else "merge"

@@ -127,23 +127,27 @@ def with_store(orders: DataFrame, read: ReadTable) -> DataFrame:
 
 def sales_facts(read: ReadTable, one_vendor: bool = False) -> DataFrame:
     """One fact per dated order line and vendor of its product."""
-    return facts_of(placed_lines(read), read, one_vendor)
+    return facts_of(placed_lines(read), read, one_vendor).drop("line_no")
 
 
-def placed_lines(read: ReadTable, some_orders: bool = False) -> DataFrame:
+def placed_lines(read: ReadTable, some_orders: bool = False, strategy: str = "merge") -> DataFrame:
     """Every order line with its order's date, customer, store and salesperson, if there are any.
 
     A line without a dated order also comes whole in ``rejected``, with a ``reason``.
+    ``line_no`` tells even copies of a line apart. It is given before any shuffle, so lines that
+    are read from files keep their numbers when a task is run again.
 
     ``some_orders`` says that the headers are only a batch. They are then measured, and if they are
-    few the lines aren't shuffled.
+    few the lines aren't shuffled. ``strategy`` is the hint for a join that does shuffle them.
     """
     lines, headers = read("raw_salesorderdetail"), read("raw_salesorderheader")
     orders = with_store(headers.select(*_ORDER, F.lit(True).alias("has_header")), read)
     # Spark can't estimate the joined orders, and would rather broadcast well-compressed lines.
-    orders = lookup_side(orders) if some_orders else orders.hint("merge")
+    orders = lookup_side(orders, otherwise=strategy) if some_orders else orders.hint(strategy)
     reason = F.when(F.col("has_header"), "no_order_date").otherwise("no_header").alias("reason")
-    return lines.join(orders, "salesorderid", "left").select(
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    return numbered.join(orders, "salesorderid", "left").select(
+        "line_no",
         "salesorderid",
         "salesorderdetailid",
         "productid",
@@ -173,6 +177,7 @@ def facts_of(placed: DataFrame, read: ReadTable, one_vendor: bool = False) -> Da
         placed.where(F.col("order_year").isNotNull())
         .join(supply, "productid", "left")
         .select(
+            "line_no",
             "salesorderid",
             "salesorderdetailid",
             "productid",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.integrity import known_keys, stacked_keys
+from spokehouse.operators.joins import shuffle_strategy
 from spokehouse.operators.sales import SALES_DIMENSIONS, ReadTable, facts_of, placed_lines
 from spokehouse.plans.loading import append_facts, extend_calendar, insert_if_absent, replace_facts
 from spokehouse.plans.phases import Phases, run_phases
@@ -40,7 +41,7 @@ def load_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = F
 
     Lines are read and joined to their orders once.
     """
-    placed = stored(placed_lines(read), "placed-lines")
+    placed = stored(_placed(read), "placed-lines")
     rejects = placed.where(F.col("order_year").isNull()).select("rejected.*")
     run_together(
         warehouse.spark,
@@ -51,7 +52,12 @@ def load_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = F
 
 def replace_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = False) -> None:
     """Replace ``fact_sales`` without keeping rejects."""
-    replace_facts(warehouse, "fact_sales", _sliced_facts(placed_lines(read), read, one_vendor))
+    replace_facts(warehouse, "fact_sales", _sliced_facts(_placed(read), read, one_vendor))
+
+
+def _placed(read: ReadTable, some_orders: bool = False) -> DataFrame:
+    """The lines with their orders, joined if possible without a task sorting a giant order."""
+    return placed_lines(read, some_orders, shuffle_strategy(read("raw_salesorderheader")))
 
 
 def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataFrame:
@@ -59,7 +65,8 @@ def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataF
 
     A task sorts all that it writes. Spark would size it by the compressed bytes of its lines,
     blind to their repetition per vendor, so the facts are counted first, from their keys alone.
-    They are dealt out after the last join, which would undo the slices if it had to shuffle.
+    They are dealt out after the last join, which would undo the slices if it had to shuffle, and
+    by ``line_no``, since a line's key would send all its copies to one task.
     """
     facts = facts_of(placed, read, one_vendor)
     years = facts.groupBy("order_year").count().collect()
@@ -70,9 +77,10 @@ def _sliced_facts(placed: DataFrame, read: ReadTable, one_vendor: bool) -> DataF
         tasks += slices
     if tasks:
         span = F.create_map(*spans)[F.col("order_year")]
-        task = span[0] + F.pmod(F.xxhash64("salesorderid", "salesorderdetailid"), span[1])
+        task = span[0] + F.pmod(F.xxhash64("line_no"), span[1])
         facts = facts.repartitionById(tasks, task.cast("int"))
-    return facts
+    # Fact ids follow the orders. With the year first, the writer needs no sort of its own.
+    return facts.sortWithinPartitions("order_year", "salesorderid")
 
 
 def append_sales_facts(
@@ -80,7 +88,7 @@ def append_sales_facts(
 ) -> None:
     """Add the facts of a batch of new orders. A batch that is offered again is left out."""
     if batch not in warehouse.table("fact_sales").batches():
-        facts = _sliced_facts(placed_lines(read, some_orders=True), read, one_vendor)
+        facts = _sliced_facts(_placed(read, some_orders=True), read, one_vendor)
         append_facts(warehouse, "fact_sales", facts, batch)
 
 
