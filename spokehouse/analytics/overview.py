@@ -57,6 +57,16 @@ def totals_of(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def rebuilt_totals(warehouse: Warehouse) -> DataFrame:
+    """The :func:`control_totals` right after a rebuild, without scanning ``fact_sales`` again.
+
+    The rebuild's key check has counted and summed the stored facts per day, and each has a day.
+    """
+    days = warehouse.staging(SALES_KEY_USAGE).read().where(F.col("key_column") == "datekey")
+    sales = days.agg(F.lit("fact_sales"), F.zeroifnull(F.sum("fact_rows")), F.sum("total_sales"))
+    return control_totals(warehouse).where(F.col("table_name") != "fact_sales").union(sales)
+
+
 def sales_reconciliation(warehouse: Warehouse) -> DataFrame:
     """Per month: the facts of the last refresh, their sum, and how many find each dimension."""
 

@@ -15,7 +15,7 @@ from spokehouse.plans.loading import append_facts, extend_calendar, insert_if_ab
 from spokehouse.plans.phases import Phases, run_phases
 from spokehouse.plans.staging import stage_order_tables, staged_order_tables
 from spokehouse.schemas import SALES_FOREIGN_KEYS, SALES_KEY_USAGE, STAR_TABLES
-from spokehouse.session import run_together, stored
+from spokehouse.session import run_together, stored, unsorted_writes
 from spokehouse.sources.order_system import Source
 from spokehouse.warehouse import Warehouse
 
@@ -39,13 +39,16 @@ def load_dimensions(warehouse: Warehouse, read: ReadTable, *names: str) -> None:
 def load_sales_facts(warehouse: Warehouse, read: ReadTable, one_vendor: bool = False) -> None:
     """Replace ``fact_sales``, and keep the lines without a dated header as rejects.
 
-    Lines are read and joined to their orders once.
+    Lines are read and joined to their orders once. Dated and rejected ones are stored apart, so
+    that neither is read in search of the other.
     """
-    placed = stored(_placed(read), "placed-lines")
-    rejects = placed.where(F.col("order_year").isNull()).select("rejected.*")
+    lines = _placed(read).withColumn("dated", F.col("order_year").isNotNull())
+    with unsorted_writes(warehouse.spark):
+        placed = stored(lines, "placed-lines", partition_by="dated")
+    dated, rejects = placed.where("dated"), placed.where("not dated").select("rejected.*")
     run_together(
         warehouse.spark,
-        lambda: replace_facts(warehouse, "fact_sales", _sliced_facts(placed, read, one_vendor)),
+        lambda: replace_facts(warehouse, "fact_sales", _sliced_facts(dated, read, one_vendor)),
         lambda: warehouse.rejects("order_lines").replace(rejects),
     )
 
@@ -105,13 +108,15 @@ def check_sales_keys(warehouse: Warehouse) -> None:
     sales = F.sum(F.when(F.col("key_column") == "datekey", F.col("totalpenjualan")))
     known = known_keys(warehouse.read, SALES_FOREIGN_KEYS).withColumn("known", F.lit(True))
     usage = warehouse.staging(SALES_KEY_USAGE)
-    usage.replace(
+    counts = (
         stacked_keys(facts, columns, keep=[*month, "totalpenjualan"])
         .dropna(subset="key_value")
         .groupBy(*key, *month)
         .agg(F.count("*").alias("fact_rows"), sales.alias("total_sales"))
         .join(known, key, "left")
     )
+    with unsorted_writes(warehouse.spark):
+        usage.replace(counts)
     unknown = usage.read().where(F.col("known").isNull())
     orphans = unknown.groupBy(F.lit("fact_sales").alias("fact_table"), *key).agg(
         F.sum("fact_rows").alias("fact_rows"), F.lit("unknown_key").alias("reason")

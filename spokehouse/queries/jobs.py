@@ -38,7 +38,7 @@ def full_warehouse_rebuild(
     spark: SparkSession, data_dir: str, run_date: datetime.date = inputs.RUN_DATE
 ) -> DataFrame:
     """Rebuild the whole warehouse; each table with its row count and control total."""
-    return overview.control_totals(_rebuilt(spark, data_dir, run_date))
+    return overview.rebuilt_totals(_rebuilt(spark, data_dir, run_date))
 
 
 def warehouse_key_audit(

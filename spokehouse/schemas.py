@@ -176,3 +176,6 @@ SALES_FOREIGN_KEYS = tuple(key for key in FOREIGN_KEYS if key.fact == "fact_sale
 
 # The staged number of sales facts per month and key value.
 SALES_KEY_USAGE = "sales_key_usage"
+KEY_USAGE = """
+    key_column string, key_value bigint, year int, month int, fact_rows bigint,
+    total_sales decimal(38,4), known boolean"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -67,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table.
 
     Readers can skip its columns, and Spark knows its true size. A checkpoint inherits an estimate,
@@ -75,10 +76,26 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a write into two partitions keeps a file open for each.
+
+    By default a task sorts all its rows by partition first, and so has to hold them.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    # Spark goes back to sorting as soon as this many files are open.
+    spark.conf.set(setting, max(int(before), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results in order.
 

@@ -87,6 +87,7 @@ class Table:
         self._folder = Folder(spark, path)
         # A finished load never changes, so what is known about it needs no second look.
         self._finished: set[str] = set()
+        self._empty: set[str] = set()
         self._contents: dict[str, set[str]] = {}
         self._sizes: dict[str, int] = {}
         self._written: dict[str, StructType] = {}
@@ -177,6 +178,9 @@ class Table:
     def clear(self) -> None:
         """Leave the table with its schema and no rows."""
         self.replace(self.read().limit(0))
+        # With a declared schema this load need never be scanned, and joins with it fall away.
+        if self.schema:
+            self._empty.add(self.loads()[-1].name)
 
     def superseded(self) -> list[str]:
         """The files and folders that the table no longer uses, for a retention job to remove."""
@@ -198,6 +202,7 @@ class Table:
         return sorted(Load(int(found[1]), found[0], found[2], found[3]) for found in named)
 
     def _scan(self, loads: Sequence[Load], parts: Iterable[int] | None = None) -> DataFrame:
+        loads = [load for load in loads if load.name not in self._empty]
         wanted = None if parts is None else {f"{self.partition_by[0]}={part}" for part in parts}
         folders = [f"{self.path}/{name}" for name in self._live_folders(loads, wanted)]
         if not folders:

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.schemas import MANIFEST, RAW_FILES, STAGED_CSV, STAR_TABLES
+from spokehouse.schemas import (
+    KEY_USAGE,
+    MANIFEST,
+    RAW_FILES,
+    SALES_KEY_USAGE,
+    STAGED_CSV,
+    STAR_TABLES,
+)
 from spokehouse.session import scratch_path
 from spokehouse.sources.folders import Folder
 from spokehouse.sources.tables import Table
@@ -60,7 +67,12 @@ class Warehouse:
         return self._open("raw/manifest", MANIFEST)
 
     def staging(self, name: str) -> Table:
-        """A staging table, which takes the schema of whatever is staged."""
+        """A staging table, which takes the schema of whatever is staged.
+
+        Only the counts of the sales keys are declared, to keep unknown keys in their own partition.
+        """
+        if name == SALES_KEY_USAGE:
+            return self._open(f"staging/{name}", KEY_USAGE, ("known",))
         return self._open(f"staging/{name}")
 
     def staged_csv(self, name: str) -> Table:
