warehouse_publish: copy stored files instead of rewriting rows

Symptom: Each publication to a folder decoded and re-encoded all 16 tables, although they are stored as Parquet with just the published columns.
Evidence: On 2.4 million order lines, a rebuild and two publications read 31,222,180 rows in 128 scans at 2054 CPU s a GB; the rewrites were 32 of those scans and 7.7 million rows.
Fix: Executors copy each table's current files into the draft that is swapped in. Spark still writes the rows if a table has no Parquet files or only Spark can reach the store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1301 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.07 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5580 -> 4528 s, shuffle 18.34 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 28.82 -> 18.63 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1385 -> 1261 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.04 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,6 +14,7 @@ from spokehouse.schemas import STAGED_CSV, STAR_TABLES
 from spokehouse.session import run_together
 from spokehouse.sources.database import Database
 from spokehouse.sources.folders import Folder
+from spokehouse.sources.stores import can_reach, copy_files
 from spokehouse.warehouse import Warehouse
 
 
@@ -42,6 +43,7 @@ def publish_warehouse(warehouse: Warehouse, target: Database | str | os.PathLike
 
 
 def _rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """A table just as its files hold it, so that a copy of those files is a copy of the table."""
     if name in STAR_TABLES:
         return warehouse.read(name).drop(*STAR_TABLES[name].partition_by)
     staged = warehouse.staging(name)
@@ -54,7 +56,22 @@ def _write_plain(spark: SparkSession, folder: str, run: str, rows: DataFrame, na
     That one is kept below ``_earlier``, to go back to or for a retention job to remove.
     """
     target, draft = Folder(spark, folder), f"_drafts/{run}/{name}"
-    rows.write.parquet(f"{folder}/{draft}")
+    _copy_table(rows, Folder(spark, f"{folder}/{draft}"))
     if target.holds(name):
         target.move(name, f"_earlier/{run}/{name}")
     target.move(draft, name)
+
+
+def _copy_table(rows: DataFrame, draft: Folder) -> None:
+    """Copy the files of a stored table, which spares decoding and encoding each of its rows.
+
+    Spark writes the rows instead if there are no Parquet files, or if only Spark reaches a side.
+    """
+    files = sorted(file for file in rows.inputFiles() if file.endswith(".parquet"))
+    draft.touch("_SUCCESS")
+    if files and can_reach(files[0]) and can_reach(f"{draft.uri()}/_SUCCESS"):
+        # With new names each time, a reader can't mix up the files of two publications.
+        parts = {f"part-{at:05}-{uuid.uuid4()}.parquet": file for at, file in enumerate(files)}
+        copy_files(rows.sparkSession, parts, draft.path)
+    else:
+        rows.write.parquet(draft.path, mode="append")

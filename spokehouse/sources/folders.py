@@ -33,6 +33,10 @@ class Folder:
         """The number of bytes at or below this relative path."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def touch(self, name: str) -> None:
+        """Make an empty file at this relative path, unless there is one."""
+        self._files.createNewFile(self._child(name))
+
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder another relative path, which must be free."""
         self._files.mkdirs(self._child(new_name).getParent())

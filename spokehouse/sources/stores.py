@@ -6,9 +6,11 @@ underscore, and read a binary file only as a whole. Arrow's file systems have no
 
 from __future__ import annotations
 
+import math
 import re
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from spokehouse.session import stored
 from spokehouse.sources.folders import Folder
 
 _ENTRIES_PER_TASK = 1000
+_COPIES_PER_TASK = 4
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _ENTRY = "path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 
@@ -34,6 +37,32 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
+def can_reach(uri: str) -> bool:
+    """Whether Arrow finds this file. It knows fewer stores than Spark, and not Spark's settings."""
+    try:
+        files, path = open_store(uri)
+        return files.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def copy_files(spark: SparkSession, sources: Mapping[str, str], folder: str) -> None:
+    """Have the executors copy files into a folder. ``sources`` maps new names to full addresses."""
+    uri = Folder(spark, folder).uri()
+
+    def copy(some: Iterator[tuple[str, str]]) -> None:
+        files, top = open_store(uri)
+        for name, source in some:
+            origin, path = open_store(source)
+            # Hidden until it is whole, so readers see nothing of a task that dies or runs twice.
+            draft = f"{top}/.{uuid.uuid4().hex}"
+            fs.copy_files(path, draft, source_filesystem=origin, destination_filesystem=files)
+            files.move(draft, f"{top}/{name}")
+
+    tasks = math.ceil(len(sources) / _COPIES_PER_TASK)
+    spark.sparkContext.parallelize([*sources.items()], tasks).foreachPartition(copy)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at any depth: its relative ``path``, ``modified_at`` (UTC) and ``size_bytes``.
 
