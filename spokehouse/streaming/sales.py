stream_sales_facts: read each batch four times instead of eight

Symptom: Each micro-batch was read from its files eight times, and its lines were shuffled for three separate joins with the headers.
Evidence: Streaming 2.4 million lines and 600,000 headers read 40,641,141 rows in 91 stages and shuffled 372 MB; the largest task held 76 MB.
Fix: Take parts, id range and order ids from one pass, store new headers from the copy already kept, and find waiting and rejected lines with one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1123 -> 993 s, shuffle 3.72 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.76 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 4110 -> 3693 s, shuffle 23.69 -> 18.11 GB, spill 0.00 -> 0.00 GB, read 33.12 -> 22.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1034 -> 1071 s, shuffle 3.72 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.74 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -61,27 +61,31 @@ def stream_sales(
     seen = warehouse.running("order_headers", _HEADERS, partition_by=["part"])
 
     def apply_batch(arrivals: DataFrame, batch: str) -> None:
+        # Every use of ``arrivals`` reads all columns of both streams' files again.
         new_lines, new_headers = (
             arrivals.dropna(subset=kind).select(f"{kind}.*") for kind in ("line", "header")
         )
-        touched = materialize(arrivals.selectExpr("nvl(line.part, header.part) AS part").distinct())
-        parts = [row.part for row in touched.collect()]
+        keys = arrivals.selectExpr("line.salesorderid", "nvl(line.part, header.part) AS part")
+        keys = materialize(keys.distinct())
+        extent = F.collect_set("part"), F.min("salesorderid"), F.max("salesorderid")
+        parts, low, high = keys.agg(*extent).first()
         # Waiting lines match no earlier header, so only the new lines' orders are looked up.
-        earlier = _headers_of(new_lines, seen.read_before(batch, parts))
-        known = materialize(earlier.unionByName(new_headers))
+        earlier = _headers_of(keys, seen.read_before(batch, parts), low, high)
+        new_headers = new_headers.withColumn("is_new", F.lit(True))
+        known = materialize(earlier.unionByName(new_headers, allowMissingColumns=True))
         unmatched = waiting.read_before(batch, parts).where("is_line").unionByName(new_lines)
         tables = substitute(read, raw_salesorderdetail=unmatched, raw_salesorderheader=known)
-        undated = known.where(F.col("orderdate").isNull())
-        rejects = unmatched.join(undated, "salesorderid", "left_semi").drop("is_line", "part")
+        unsold = materialize(_unsold(unmatched, known))
+        rejects = unsold.where("not dated").drop("is_line", "part", "dated")
         rejects = rejects.withColumn("reason", F.lit("no_order_date"))
         # One row that is no line makes sure that a part is replaced even when none of it waits on.
-        left = unmatched.join(known, "salesorderid", "left_anti")
-        left = left.unionByName(touched, allowMissingColumns=True)
+        touched = keys.select("part").distinct()
+        left = unsold.where(F.isnull("dated")).unionByName(touched, allowMissingColumns=True)
         run_together(
             warehouse.spark,
             lambda: line_facts(warehouse).append_small(sales_facts(tables), batch),
             lambda: waiting.patch(left.hint("rebalance", "part"), batch),
-            lambda: seen.append_small(new_headers.hint("rebalance", "part"), batch),
+            lambda: seen.append_small(known.where("is_new").hint("rebalance", "part"), batch),
             lambda: warehouse.rejects("streamed_lines").append_small(rejects, batch),
         )
 
@@ -96,9 +100,16 @@ def stream_sales(
     return start_stream(warehouse, "sales", both, apply_batch, interval)
 
 
-def _headers_of(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pick the lines' headers from the history, skipping the row groups outside their id range."""
-    orders = lookup_side(lines.select("salesorderid").distinct())
-    low, high = lines.agg(F.min("salesorderid"), F.max("salesorderid")).first()
+def _headers_of(keys: DataFrame, stored: DataFrame, low: int | None, high: int | None) -> DataFrame:
+    """Pick the keys' headers from the history, skipping the row groups outside their id range."""
+    orders = lookup_side(keys.select("salesorderid").dropna())
     nearby = stored.where(F.col("salesorderid").between(low, high))
     return nearby.join(orders, "salesorderid", "left_semi")
+
+
+def _unsold(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines with an undated header (``dated`` is false) or with none (``dated`` is null)."""
+    orders = headers.select("salesorderid", F.col("orderdate").isNotNull().alias("dated"))
+    # An undated header that comes twice rejects its lines only once.
+    orders = orders.where("dated").union(orders.where("not dated").distinct())
+    return lines.join(orders, "salesorderid", "left").where("dated IS NOT TRUE")

@@ -228,3 +228,39 @@ def test_a_late_line_or_header_touches_only_its_own_range(spark, warehouse, deli
     assert last_written(warehouse, "waiting_lines") == ["part=7"]
     assert sales.waiting_lines(warehouse).count() == 4
     assert sales.line_facts(warehouse).read().count() == 2
+
+
+def test_a_sales_batch_is_read_at_most_four_times(spark, warehouse, data_dir, deliver):
+    started = []
+
+    def start(*streams):
+        started.append(sales.stream_sales(warehouse, *streams, read))
+        return started[0]
+
+    read, order = inputs.order_tables(spark, data_dir), [{"salesorderid": 1}]
+    deliver(start, raw_salesorderdetail=order * 9, raw_salesorderheader=order)
+    # Spark counts a batch's rows again each time that they are read.
+    assert 10 <= sum(progress.numInputRows for progress in started[0].recentProgress) <= 40
+
+
+def test_sales_with_null_ids_repeated_headers_and_empty_batches(
+    spark, warehouse, data_dir, deliver
+):
+    def arrive(lines, headers):
+        deliver(
+            partial(sales.stream_sales, warehouse, read=inputs.order_tables(spark, data_dir)),
+            raw_salesorderdetail=[{"salesorderid": order} for order in lines],
+            raw_salesorderheader=[{"salesorderid": n, "orderdate": day} for n, day in headers],
+        )
+
+    day = datetime(2020, 1, 1)
+    arrive([1, 2, 2, 3, None], [(1, day), (2, None), (2, None), (None, day)])
+    arrive([], [])
+    arrive([1, 2, 4, 4], [(1, day), (3, day), (3, None), (None, None)])
+    expected = [
+        (sales.line_facts(warehouse).read(), [1, 1, 1, 3]),
+        (warehouse.rejects("streamed_lines").read(), [2, 2, 2, 3]),
+        (sales.waiting_lines(warehouse), [4, 4, None]),
+    ]
+    for rows, orders in expected:
+        assert_rows(rows.select("salesorderid"), zip(orders))
